@@ -1,0 +1,608 @@
+"""Jobs over the insurance feeds, each a function of ``(spark, folder)``.
+
+``folder`` holds the landed feeds (``feed_<topic>.parquet``), the declared
+payload fields (``payload_fields.parquet``), the quality rules
+(``quality_rules.parquet``) and the agent register (``agent_roster.parquet``).
+Jobs that load tables write them to a fresh folder under the session's
+``spark.checkpoint.dir`` and return what they wrote, read back.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from streamvault.model import TopicSpec, VaultModel, topics_from_fields
+from streamvault.operators.flatten import flatten, flatten_with_rescue
+from streamvault.operators.history import late_versions
+from streamvault.operators.master import register_versions
+from streamvault.operators.profile import payload_profile as profile_op
+from streamvault.operators.profile import schema_drift as drift_op
+from streamvault.operators.quality import Rule, evaluate_table, orphan_flags, rules_from_table
+from streamvault.operators import reports
+from streamvault.operators.vault import satellite_rows
+from streamvault.functions.hashing import hash_key
+from streamvault.plans.audit import AuditLog
+from streamvault.plans.gold import GOLD, build_dimension, build_fact
+from streamvault.plans.insurance_model import DIMENSION_ORDER, FACT_ORDER, TOPIC_ORDER, vault_model
+from streamvault.plans.loads import VAULT, load_hub, load_link, load_satellite, load_topic, read_satellite, read_vault
+from streamvault.plans.stages import (
+    DEFAULT_DRIFT_SINCE,
+    DEFAULT_LOAD_TIME,
+    StageContext,
+    bronze_stage,
+    flatten_stage,
+    gold_checks,
+    gold_stage,
+    integrity_results,
+    refresh,
+    vault_stage,
+)
+from streamvault.session import new_work_dir, utc_timestamp
+from streamvault.sources.feeds import read_feed, read_table, stream_feed
+from streamvault.sources.tables import TableStore
+from streamvault.streaming.layers import FLATTEN, flatten_writer
+from streamvault.streaming.runner import run_streams
+
+DEFAULT_CUT = "2024-07-01 00:00:00"
+
+
+# ---------------------------------------------------------------- context
+
+
+def context(spark: SparkSession, folder: str, job: str, load_time: str = DEFAULT_LOAD_TIME, with_rules: bool = False) -> StageContext:
+    """Model, rules and a fresh table store for one job run."""
+    fields = read_table(spark, folder, "payload_fields")
+    model = vault_model(topics_from_fields(fields))
+    rules: tuple[Rule, ...] = ()
+    if with_rules:
+        rules = rules_from_table(read_table(spark, folder, "quality_rules"))
+    store = TableStore(spark, new_work_dir(spark, job))
+    return StageContext(spark, store, model, rules, fields, load_time=load_time)
+
+
+def flat_batch(ctx: StageContext, folder: str, topic: str) -> DataFrame:
+    """One topic's feed typed as in its flatten table (batch)."""
+    return flatten(read_feed(ctx.spark, folder, topic), ctx.model.topic(topic))
+
+
+def all_feeds(spark: SparkSession, folder: str, topics: Iterable[str] = TOPIC_ORDER) -> DataFrame:
+    frames = [read_feed(spark, folder, t) for t in topics]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def load_vault(ctx: StageContext, folder: str, topics: Iterable[str]) -> StageContext:
+    """Load hub, satellites and links of each topic from its typed feed."""
+    for t in topics:
+        load_topic(ctx.store, flat_batch(ctx, folder, t), ctx.model, t, utc_timestamp(ctx.load_time), ctx.load_seq)
+    return ctx
+
+
+def rebuild_gold(ctx: StageContext, tables: Iterable[str]) -> StageContext:
+    """Replace the named gold tables, dimensions before facts."""
+    wanted = set(tables)
+    for name in [*DIMENSION_ORDER, *FACT_ORDER]:
+        if name in wanted:
+            df = build_dimension(ctx.store, ctx.model, name) if name.startswith("dim_") else build_fact(ctx.store, ctx.model, name)
+            ctx.store.replace(df, GOLD, name)
+    return ctx
+
+
+# Topics each gold table is built from.
+GOLD_TOPICS = {
+    "dim_customer": ("customers",),
+    "dim_agent": ("agents",),
+    "dim_policy": ("policies",),
+    "fact_claims": ("claims", "policies"),
+    "fact_bookings": ("booking_line", "policies"),
+    "fact_policies": ("policies", "customers", "agents"),
+}
+GOLD_NEEDS = {
+    "fact_claims": ("dim_policy",),
+    "fact_bookings": ("dim_policy",),
+    "fact_policies": ("dim_customer", "dim_agent"),
+}
+
+
+def gold_tables(spark: SparkSession, folder: str, tables: Iterable[str], job: str) -> StageContext:
+    """Vault and gold built from the feeds for the given gold tables."""
+    tables = list(tables)
+    needed = set(tables)
+    for t in tables:
+        needed.update(GOLD_NEEDS.get(t, ()))
+    topics = [t for t in TOPIC_ORDER if any(t in GOLD_TOPICS[g] for g in needed)]
+    ctx = context(spark, folder, job)
+    load_vault(ctx, folder, topics)
+    return rebuild_gold(ctx, needed)
+
+
+# ---------------------------------------------------------------- flatten layer
+
+
+def flatten_topic(spark: SparkSession, folder: str, topic: str, rescue: bool = False) -> DataFrame:
+    """Stream a feed from its earliest row into its flatten table under its own
+    checkpoint, stop once drained, and return the table."""
+    ctx = context(spark, folder, f"flatten_{topic}")
+    spec = ctx.model.topic(topic)
+    runs = run_streams(spark, {topic: lambda: flatten_writer(spark, ctx.store, stream_feed(spark, folder, topic), spec, rescue)})
+    if runs[topic].status != "SUCCESS":
+        raise RuntimeError(runs[topic].error_message)
+    return ctx.store.read(FLATTEN, topic)
+
+
+def flatten_claims(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten_topic(spark, folder, "claims")
+
+
+def flatten_agents(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten_topic(spark, folder, "agents")
+
+
+def flatten_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten_topic(spark, folder, "customers")
+
+
+def flatten_policies(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten_topic(spark, folder, "policies")
+
+
+def flatten_booking_line(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten_topic(spark, folder, "booking_line")
+
+
+def flatten_risk_assessment(spark: SparkSession, folder: str) -> DataFrame:
+    return flatten_topic(spark, folder, "risk_assessment")
+
+
+def rescue_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims flatten table that also keeps unusable payload text and undeclared fields."""
+    return flatten_topic(spark, folder, "claims", rescue=True)
+
+
+def rescue_batch(spark: SparkSession, folder: str, topic: str = "claims") -> DataFrame:
+    ctx = context(spark, folder, "rescue")
+    return flatten_with_rescue(spark, read_feed(spark, folder, topic), ctx.model.topic(topic))
+
+
+def payload_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-level fields present in every topic's payloads, by JSON type."""
+    return profile_op(spark, all_feeds(spark, folder))
+
+
+def schema_drift(spark: SparkSession, folder: str, since: str = DEFAULT_DRIFT_SINCE) -> DataFrame:
+    """Fields added, removed or retyped in payloads since ``since`` against the declared schema."""
+    fields = read_table(spark, folder, "payload_fields")
+    return drift_op(spark, all_feeds(spark, folder), fields, utc_timestamp(since))
+
+
+def field_null_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL rate of every declared field of every topic's flatten rows (one scan per topic)."""
+    ctx = context(spark, folder, "null_rates")
+    frames = []
+    for t in ctx.topics():
+        spec = ctx.model.topic(t)
+        flat = flat_batch(ctx, folder, t)
+        counts = flat.agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count_if(F.col(f).isNull()).alias(f"_n{i}") for i, f in enumerate(spec.field_names)],
+        )
+        pairs = F.array(*[F.struct(F.lit(f).alias("field_name"), F.col(f"_n{i}").alias("nulls")) for i, f in enumerate(spec.field_names)])
+        long = counts.select(F.col("_rows").alias("rows"), F.inline(pairs))
+        frames.append(long.select(F.lit(t).alias("topic"), "field_name", "rows", "nulls"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    rate = F.coalesce(F.try_divide(F.col("nulls").cast("double"), F.col("rows").cast("double")), F.lit(0.0))
+    return out.select("topic", "field_name", F.col("rows").cast("bigint"), F.col("nulls").cast("bigint"), rate.alias("null_rate"))
+
+
+# ---------------------------------------------------------------- vault layer
+
+
+def _audited(ctx: StageContext, result, layer: str = VAULT) -> None:
+    import datetime as dt
+
+    log = AuditLog(ctx.store, "flatten_to_rdv")
+    log.run(layer, result.topic, result.entity, result.status, dt.datetime.now(dt.timezone.utc), result.records_in,
+            result.records_inserted, result.records_updated, target_table=result.target_table)
+    log.flush(ctx.spark)
+
+
+def hub_job(spark: SparkSession, folder: str, topic: str, load_time: str = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Load a topic's hub (created on first load, insert-only) and return it."""
+    ctx = context(spark, folder, f"hub_{topic}", load_time)
+    hub = ctx.model.hub_of_topic(topic)
+    _audited(ctx, load_hub(ctx.store, flat_batch(ctx, folder, topic), hub, utc_timestamp(load_time), ctx.model.record_source))
+    return ctx.store.read(VAULT, hub.table)
+
+
+def satellite_job(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+    """Load a topic's satellite (upsert on key and event time) and return it."""
+    ctx = context(spark, folder, f"sat_{topic}")
+    hub = ctx.model.hub_of_topic(topic)
+    sat = ctx.model.satellites_of_topic(topic)[0]
+    _audited(ctx, load_satellite(ctx.store, flat_batch(ctx, folder, topic), sat, hub.business_key, ctx.model.record_source, ctx.load_seq))
+    return read_satellite(ctx.store, sat)
+
+
+def link_job(spark: SparkSession, folder: str, topic: str, load_time: str = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Load a topic's link (created on first load, insert-only) and return it."""
+    ctx = context(spark, folder, f"link_{topic}", load_time)
+    link = ctx.model.links_of_topic(topic)[0]
+    load_link(ctx.store, flat_batch(ctx, folder, topic), link, utc_timestamp(load_time), ctx.model.record_source)
+    return ctx.store.read(VAULT, link.table)
+
+
+def hub_agent(spark: SparkSession, folder: str) -> DataFrame:
+    return hub_job(spark, folder, "agents")
+
+
+def hub_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return hub_job(spark, folder, "customers")
+
+
+def hub_policy(spark: SparkSession, folder: str) -> DataFrame:
+    return hub_job(spark, folder, "policies")
+
+
+def hub_claim(spark: SparkSession, folder: str) -> DataFrame:
+    return hub_job(spark, folder, "claims")
+
+
+def hub_booking(spark: SparkSession, folder: str) -> DataFrame:
+    return hub_job(spark, folder, "booking_line")
+
+
+def hub_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return hub_job(spark, folder, "risk_assessment")
+
+
+def sat_agent(spark: SparkSession, folder: str) -> DataFrame:
+    return satellite_job(spark, folder, "agents")
+
+
+def sat_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return satellite_job(spark, folder, "customers")
+
+
+def sat_policy(spark: SparkSession, folder: str) -> DataFrame:
+    return satellite_job(spark, folder, "policies")
+
+
+def sat_claim(spark: SparkSession, folder: str) -> DataFrame:
+    return satellite_job(spark, folder, "claims")
+
+
+def sat_booking(spark: SparkSession, folder: str) -> DataFrame:
+    return satellite_job(spark, folder, "booking_line")
+
+
+def sat_risk(spark: SparkSession, folder: str) -> DataFrame:
+    return satellite_job(spark, folder, "risk_assessment")
+
+
+def link_claim_policy(spark: SparkSession, folder: str) -> DataFrame:
+    return link_job(spark, folder, "claims")
+
+
+def link_booking_policy(spark: SparkSession, folder: str) -> DataFrame:
+    return link_job(spark, folder, "booking_line")
+
+
+def link_risk_policy(spark: SparkSession, folder: str) -> DataFrame:
+    return link_job(spark, folder, "risk_assessment")
+
+
+def link_policy_customer_agent(spark: SparkSession, folder: str) -> DataFrame:
+    return link_job(spark, folder, "policies")
+
+
+# ---------------------------------------------------------------- gold layer
+
+
+def gold_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    ctx = gold_tables(spark, folder, [table], table)
+    return ctx.store.read(GOLD, table)
+
+
+def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return gold_table(spark, folder, "dim_customer")
+
+
+def dim_agent(spark: SparkSession, folder: str) -> DataFrame:
+    return gold_table(spark, folder, "dim_agent")
+
+
+def dim_policy(spark: SparkSession, folder: str) -> DataFrame:
+    return gold_table(spark, folder, "dim_policy")
+
+
+def fact_claims(spark: SparkSession, folder: str) -> DataFrame:
+    return gold_table(spark, folder, "fact_claims")
+
+
+def fact_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    return gold_table(spark, folder, "fact_bookings")
+
+
+def fact_policies(spark: SparkSession, folder: str) -> DataFrame:
+    return gold_table(spark, folder, "fact_policies")
+
+
+def fact_grain_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Entities with several fact rows, per fact, against the one-row-per-entity grain."""
+    facts = ("fact_claims", "fact_bookings", "fact_policies")
+    ctx = gold_tables(spark, folder, facts, "grain")
+    out = None
+    for name in facts:
+        spec = ctx.model.fact(name)
+        keys = [fd.link_hash_key for fd in spec.dimensions]
+        part = reports.grain_violations(ctx.store.read(GOLD, name), name, spec.grain, keys)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def claims_by_policy_type(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = gold_tables(spark, folder, ["fact_claims"], "claims_by_type")
+    return reports.claims_by_policy_type(ctx.store.read(GOLD, "fact_claims"), ctx.store.read(GOLD, "dim_policy"))
+
+
+def bookings_by_policy_type(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = gold_tables(spark, folder, ["fact_bookings"], "bookings_by_type")
+    return reports.bookings_by_policy_type(ctx.store.read(GOLD, "fact_bookings"), ctx.store.read(GOLD, "dim_policy"))
+
+
+def premium_by_agent_region(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = gold_tables(spark, folder, ["fact_policies"], "premium_by_region")
+    return reports.premium_by_agent_region(ctx.store.read(GOLD, "fact_policies"), ctx.store.read(GOLD, "dim_agent"))
+
+
+def top_agents_by_premium(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = gold_tables(spark, folder, ["fact_policies"], "top_agents")
+    return reports.top_agents_by_premium(ctx.store.read(GOLD, "fact_policies"), ctx.store.read(GOLD, "dim_agent"))
+
+
+def loss_ratio_by_policy_type(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = gold_tables(spark, folder, ["fact_claims", "fact_policies"], "loss_ratio")
+    return reports.loss_ratio_by_policy_type(ctx.store.read(GOLD, "dim_policy"), ctx.store.read(GOLD, "fact_claims"))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def dq_flatten_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Flatten-layer rules on each topic's whole flatten rows, one result per rule."""
+    ctx = context(spark, folder, "dq_flatten", with_rules=True)
+    out = None
+    for t in ctx.topics():
+        rules = [r for r in ctx.rules if r.layer == "flatten" and r.topic == t]
+        if rules:
+            part = evaluate_table(flat_batch(ctx, folder, t), rules, rules[0].table_name or t)
+            out = part if out is None else out.unionByName(part)
+    log = AuditLog(ctx.store, "bronze_to_flatten")
+    log.dq_results(out, FLATTEN)
+    log.flush(spark)
+    return out
+
+
+def dq_row_count_max(spark: SparkSession, folder: str, threshold: float = 100000, severity: str = "WARNING") -> DataFrame:
+    """Upper row-count rule on each topic's flatten rows."""
+    ctx = context(spark, folder, "dq_count_max")
+    out = None
+    for i, t in enumerate(ctx.topics()):
+        rule = Rule(i + 1, "row_count_max", threshold, severity, topic=t, layer="flatten", table_name=t)
+        part = evaluate_table(flat_batch(ctx, folder, t), [rule], t).select("topic", "check_type", "severity", "threshold", "actual", "passed")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _full_vault(spark: SparkSession, folder: str, job: str) -> StageContext:
+    ctx = context(spark, folder, job, with_rules=True)
+    return load_vault(ctx, folder, ctx.topics())
+
+
+def dq_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Integrity rules after the whole vault is loaded, one result per rule."""
+    ctx = _full_vault(spark, folder, "dq_integrity")
+    out = integrity_results(ctx)
+    log = AuditLog(ctx.store, "flatten_to_rdv")
+    log.dq_results(out, "rdv")
+    log.flush(spark)
+    return out
+
+
+def dq_gold_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold rules on each of the six rebuilt gold tables."""
+    ctx = _full_vault(spark, folder, "dq_gold")
+    names = [*DIMENSION_ORDER, *FACT_ORDER]
+    rebuild_gold(ctx, names)
+    out = gold_checks(ctx, {n: ctx.store.read(GOLD, n) for n in names})
+    log = AuditLog(ctx.store, "rdv_to_gold")
+    log.dq_results(out, GOLD)
+    log.flush(spark)
+    return out.select("rule_id", "table_name", "check_type", "severity", "threshold", "actual", "passed")
+
+
+def orphan_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Every link row whose foreign hash key is NULL or has no hub row, per integrity rule,
+    with the foreign key text it was made from."""
+    ctx = _full_vault(spark, folder, "orphans")
+    out = None
+    for rule in (r for r in ctx.rules if r.layer == "rdv"):
+        link = ctx.model.link(rule.table_name)
+        fk = next(f for f in link.foreign_keys if f.hash_key == rule.column_name)
+        flagged = orphan_flags(ctx.store.read(VAULT, link.table), ctx.store.read(VAULT, rule.ref_table), rule.column_name, rule.ref_column)
+        orphans = flagged.where("_orphan").select(
+            F.col(link.hash_key).alias("link_hash_key"), F.col(rule.column_name).alias("foreign_hash_key")
+        )
+        texts = (
+            flat_batch(ctx, folder, link.topic)
+            .where(F.col(link.own_key).isNotNull() & F.col(fk.column).isNotNull())
+            .select(F.col(fk.column).alias("foreign_business_key"))
+            .distinct()
+            .withColumn("_h", hash_key("foreign_business_key"))
+        )
+        named = orphans.join(texts, orphans["foreign_hash_key"] == texts["_h"], "left").drop("_h")
+        part = named.select(
+            F.lit(rule.rule_id).cast("bigint").alias("rule_id"),
+            F.lit(rule.table_name).alias("table_name"),
+            F.lit(rule.column_name).alias("column_name"),
+            "link_hash_key",
+            "foreign_hash_key",
+            "foreign_business_key",
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# ---------------------------------------------------------------- incremental loads
+
+
+def hub_incremental_load(
+    spark: SparkSession, folder: str, cut: str = DEFAULT_CUT, t1: str = "2024-07-01 00:00:00", t2: str = DEFAULT_LOAD_TIME
+) -> DataFrame:
+    """Policy hub and link loaded from an early slice, then from the whole feed."""
+    ctx = context(spark, folder, "hub_incremental")
+    hub = ctx.model.hub_of_topic("policies")
+    link = ctx.model.links_of_topic("policies")[0]
+    feed = read_feed(spark, folder, "policies")
+    spec = ctx.model.topic("policies")
+    for rows, when in ((feed.where(F.col("timestamp") < utc_timestamp(cut)), t1), (feed, t2)):
+        flat = flatten(rows, spec)
+        for r in (load_hub(ctx.store, flat, hub, utc_timestamp(when), ctx.model.record_source),
+                  load_link(ctx.store, flat, link, utc_timestamp(when), ctx.model.record_source)):
+            _audited(ctx, r)
+    return ctx.store.read(VAULT, hub.table)
+
+
+def sat_incremental_load(spark: SparkSession, folder: str, cut: str = DEFAULT_CUT) -> DataFrame:
+    """Claim satellite loaded from an early slice, then from the whole feed; the
+    second run's counts."""
+    ctx = context(spark, folder, "sat_incremental")
+    hub = ctx.model.hub_of_topic("claims")
+    sat = ctx.model.satellites_of_topic("claims")[0]
+    feed = read_feed(spark, folder, "claims")
+    spec = ctx.model.topic("claims")
+    load_satellite(ctx.store, flatten(feed.where(F.col("timestamp") < utc_timestamp(cut)), spec), sat, hub.business_key,
+                   ctx.model.record_source, ctx.load_seq)
+    second = load_satellite(ctx.store, flatten(feed, spec), sat, hub.business_key, ctx.model.record_source, ctx.load_seq + 1)
+    _audited(ctx, second)
+    return spark.createDataFrame(
+        [(second.records_in, second.records_inserted, second.records_updated, second.records_skipped)],
+        "records_in bigint, records_inserted bigint, records_updated bigint, records_skipped bigint",
+    )
+
+
+def late_event_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Policy versions that arrived after a newer version of the same policy."""
+    ctx = gold_tables(spark, folder, ["dim_policy"], "late_events")
+    hub = ctx.model.hub_of_topic("policies")
+    sat = ctx.model.satellites_of_topic("policies")[0]
+    versions = satellite_rows(flat_batch(ctx, folder, "policies"), sat, hub.business_key, ctx.model.record_source, keep_order=True)
+    late = late_versions(versions.select(sat.hash_key, "load_date", F.col("kafka_timestamp").alias("arrived_at")), sat.hash_key)
+    dim = ctx.store.read(GOLD, "dim_policy").select(hub.hash_key, hub.business_key, F.col("load_date").alias("current_load_date"))
+    return late.join(dim, hub.hash_key, "inner").select(hub.hash_key, hub.business_key, "load_date", "arrived_at", "current_load_date")
+
+
+def agent_master_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Agent register lines loaded in batch into the streamed agents' hub and satellite."""
+    ctx = context(spark, folder, "agent_master")
+    load_vault(ctx, folder, ["agents"])
+    hub = ctx.model.hub_of_topic("agents")
+    sat = ctx.model.satellites_of_topic("agents")[0]
+    versions = register_versions(read_table(spark, folder, "agent_roster"))
+    master = versions.select(F.col("agent_id"), *[c for c in versions.columns if c != "agent_id"])
+    r_hub = load_hub(ctx.store, master, hub, utc_timestamp(ctx.load_time), "AGENT_REGISTER")
+    r_sat = load_satellite(ctx.store, None, sat, hub.business_key, "AGENT_REGISTER", ctx.load_seq + 1,
+                           candidates=versions.drop("agent_id"))
+    _audited(ctx, r_hub)
+    _audited(ctx, r_sat)
+    return versions.drop("agent_id")
+
+
+# ---------------------------------------------------------------- stage jobs
+
+
+def feed_sources(spark: SparkSession, folder: str, topics: Iterable[str] = TOPIC_ORDER) -> dict[str, Callable[[], DataFrame]]:
+    return {t: (lambda t=t: stream_feed(spark, folder, t)) for t in topics}
+
+
+def stage_context(spark: SparkSession, folder: str, job: str) -> StageContext:
+    return context(spark, folder, job, with_rules=True)
+
+
+def bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = stage_context(spark, folder, "bronze")
+    return bronze_stage(ctx, feed_sources(spark, folder, ctx.topics()))
+
+
+def flatten_stage_job(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = stage_context(spark, folder, "flatten_stage")
+    bronze_stage(ctx, feed_sources(spark, folder, ctx.topics()))
+    return flatten_stage(ctx)
+
+
+def vault_stage_job(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = stage_context(spark, folder, "vault_stage")
+    bronze_stage(ctx, feed_sources(spark, folder, ctx.topics()))
+    flatten_stage(ctx)
+    return vault_stage(ctx)
+
+
+def gold_stage_job(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = stage_context(spark, folder, "gold_stage")
+    bronze_stage(ctx, feed_sources(spark, folder, ctx.topics()))
+    flatten_stage(ctx)
+    vault_stage(ctx)
+    return gold_stage(ctx)
+
+
+def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Topics to gold as one refresh: the four stages in order."""
+    ctx = stage_context(spark, folder, "refresh")
+    return refresh(ctx, feed_sources(spark, folder, ctx.topics()))
+
+
+def landing_counts(ctx: StageContext, sources: dict[str, Callable[[], DataFrame]]) -> DataFrame:
+    """Rows and non-empty micro-batches each topic stream ingests in one landing run."""
+    from streamvault.streaming.layers import bronze_writer
+
+    runs = run_streams(ctx.spark, {t: (lambda t=t, m=m: bronze_writer(ctx.store, m(), t)) for t, m in sources.items()})
+    rows = [(t, r.batches, r.records_in) for t, r in runs.items()]
+    return ctx.spark.createDataFrame(rows, "topic string, batches bigint, records_in bigint")
+
+
+def microbatch_vault(ctx: StageContext, source: DataFrame, topic: str, start: str = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Load a topic's vault straight from its stream, per micro-batch; returns the satellite."""
+    from streamvault.streaming.layers import batch_time, vault_batch_loader
+
+    results: list = []
+    loader = vault_batch_loader(ctx.store, ctx.model, topic, batch_time(start), ctx.load_seq, results)
+    name = f"vault_{topic}"
+    runs = run_streams(
+        ctx.spark,
+        {name: lambda: source.writeStream.foreachBatch(loader).option("checkpointLocation", ctx.store.checkpoint(VAULT, topic))},
+    )
+    if runs[name].status != "SUCCESS":
+        raise RuntimeError(runs[name].error_message)
+    log = AuditLog(ctx.store, "microbatch_vault")
+    import datetime as dt
+
+    for r in results:
+        log.run(VAULT, r.topic, r.entity, r.status, dt.datetime.now(dt.timezone.utc), r.records_in, r.records_inserted,
+                r.records_updated, source_table=r.source_table, target_table=r.target_table, run_type="stream")
+    log.flush(ctx.spark)
+    return read_vault(ctx.store, ctx.model, ctx.model.satellites_of_topic(topic)[0].table)
+
+
+def topic_spec(ctx: StageContext, topic: str) -> TopicSpec:
+    return ctx.model.topic(topic)
+
+
+def model_of(spark: SparkSession, folder: str) -> VaultModel:
+    return vault_model(topics_from_fields(read_table(spark, folder, "payload_fields")))

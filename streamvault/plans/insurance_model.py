@@ -1,0 +1,85 @@
+"""The shipped model: six insurance topics, their vault and their star schema.
+
+Topics and fields come from the declared-fields table.  Vault names follow one
+rule: a topic's entity is its business key without ``_id`` (``claim_id`` ->
+``claim``), its hub is ``hub_<entity>``, its satellite ``sat_<entity>`` and,
+when it names foreign keys, its link ``link_<entity>_<fk entities>``.  A
+foreign key refers to the hub whose business key has the same name.
+"""
+
+from __future__ import annotations
+
+from streamvault.model import (
+    DimensionSpec,
+    FactDimension,
+    FactSpec,
+    ForeignKey,
+    HubSpec,
+    LinkSpec,
+    SatelliteSpec,
+    TopicSpec,
+    VaultModel,
+)
+
+# Topic names in load order: masters first, then the feeds that refer to them.
+TOPIC_ORDER = ("agents", "customers", "policies", "claims", "booking_line", "risk_assessment")
+
+# Gold tables of the shipped model: dimension -> attributes.
+DIMENSIONS = {
+    "dim_customer": ("customer", ("name", "email", "phone", "address")),
+    "dim_agent": ("agent", ("name", "region", "experience_years")),
+    "dim_policy": ("policy", ("policy_type", "premium_amount", "start_date", "end_date", "status")),
+}
+
+# Facts: table -> (entity, measures, dimensions reached through the entity's link).
+FACTS = {
+    "fact_claims": ("claim", ("claim_amount",), ("dim_policy",)),
+    "fact_policies": ("policy", ("premium_amount",), ("dim_customer", "dim_agent")),
+    "fact_bookings": ("booking", ("amount",), ("dim_policy",)),
+}
+
+DIMENSION_ORDER = ("dim_customer", "dim_agent", "dim_policy")
+FACT_ORDER = ("fact_claims", "fact_policies", "fact_bookings")
+
+
+def entity_of(business_key: str) -> str:
+    return business_key[:-3] if business_key.endswith("_id") else business_key
+
+
+def vault_model(topics: tuple[TopicSpec, ...], record_source: str = "KAFKA") -> VaultModel:
+    """Hubs, satellites, links, dimensions and facts for the given topics."""
+    by_key = {t.business_key: t for t in topics}
+    hubs, sats, links = [], [], []
+    for t in topics:
+        ent = entity_of(t.business_key)
+        hub = HubSpec(f"hub_{ent}", t.name, t.business_key, f"{ent}_hash_key")
+        hubs.append(hub)
+        sats.append(
+            SatelliteSpec(f"sat_{ent}", t.name, hub.table, hub.hash_key, (*t.attributes, "event_type", "event_id"), t.event_time)
+        )
+        if t.foreign_keys:
+            fks = []
+            for col in t.foreign_keys:
+                ref = by_key.get(col)
+                fk_ent = entity_of(ref.business_key if ref else col)
+                fks.append(ForeignKey(col, f"{fk_ent}_hash_key", f"hub_{fk_ent}"))
+            name = "_".join([ent, *[entity_of(fk.column) for fk in fks]])
+            links.append(
+                LinkSpec(f"link_{name}", t.name, hub.table, f"{name}_link_hash_key", t.business_key, hub.hash_key, tuple(fks))
+            )
+    hub_tables = {h.table for h in hubs}
+    dims = tuple(
+        DimensionSpec(name, f"hub_{ent}", f"sat_{ent}", attrs)
+        for name, (ent, attrs) in DIMENSIONS.items()
+        if f"hub_{ent}" in hub_tables
+    )
+    link_of = {link.hub: link for link in links}
+    facts = []
+    for name, (ent, measures, dim_names) in FACTS.items():
+        if f"hub_{ent}" not in hub_tables:
+            continue
+        link = link_of.get(f"hub_{ent}")
+        fds = tuple(FactDimension(f"{entity_of(d[4:])}_hash_key", d) for d in dim_names)
+        bk = next(h.business_key for h in hubs if h.table == f"hub_{ent}")
+        facts.append(FactSpec(name, f"hub_{ent}", f"sat_{ent}", measures, link.table if link else None, fds if link else (), bk))
+    return VaultModel(tuple(topics), tuple(hubs), tuple(sats), tuple(links), dims, tuple(facts), record_source).validate()
