@@ -20,8 +20,8 @@ MASTER_SOURCE = "AGENT_REGISTER"
 def effective_date(c: str) -> F.Column:
     """``yyyy-MM-dd`` or ``dd/MM/yyyy`` as a DATE; anything else (or impossible) NULL."""
     s = F.trim(F.col(c))
-    iso = F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, F.lit("yyyy-MM-dd")))
-    dmy = F.when(s.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(s, F.lit("dd/MM/yyyy")))
+    iso = F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
+    dmy = F.when(s.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(s, "dd/MM/yyyy"))
     return F.coalesce(iso, dmy)
 
 

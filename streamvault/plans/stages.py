@@ -20,7 +20,7 @@ from streamvault.operators.profile import schema_drift
 from streamvault.operators.quality import Rule, evaluate_table, integrity_check
 from streamvault.plans.audit import AuditLog
 from streamvault.plans.gold import GOLD, build_dimension, build_fact
-from streamvault.plans.insurance_model import DIMENSION_ORDER, FACT_ORDER, TOPIC_ORDER
+from streamvault.plans.insurance_model import TOPIC_ORDER
 from streamvault.plans.loads import VAULT, LoadResult, load_topic
 from streamvault.session import utc_timestamp
 from streamvault.sources.tables import TableStore
@@ -220,8 +220,7 @@ def gold_stage(ctx: StageContext) -> DataFrame:
     spark = ctx.spark
     audit = ctx.audit("rdv_to_gold")
     counts: dict[str, int] = {}
-    names = [d for d in DIMENSION_ORDER if d in {x.table for x in ctx.model.dimensions}]
-    names += [f for f in FACT_ORDER if f in {x.table for x in ctx.model.facts}]
+    names = [d.table for d in ctx.model.dimensions] + [f.table for f in ctx.model.facts]
     failed = None
     for name in names:
         start = _now()
