@@ -10,6 +10,7 @@ one after a failure inserts nothing twice.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -28,6 +29,7 @@ from streamvault.operators.vault import (
     new_keys,
     satellite_rows,
 )
+from streamvault.session import conf_set
 from streamvault.sources.tables import TableStore
 
 VAULT = "vault"
@@ -52,11 +54,30 @@ class LoadResult:
         return max(0, self.records_in - self.records_inserted - self.records_updated)
 
 
+def _observation(name: str) -> Observation:
+    """An observation with a name unique to this run (names must not repeat in a session)."""
+    return Observation(f"{name}_{uuid.uuid4().hex[:12]}")
+
+
 def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
+    obs = _observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
+# Adaptive execution replaces a finished stage that produced no rows with an empty
+# relation, which would drop the counters observed inside that stage.
+_KEEP_COUNTERS = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+
+
+def write_counted(store: TableStore, df: DataFrame, layer: str, name: str) -> None:
+    """Append ``df`` while keeping every observed counter of its plan."""
+    spark = store.spark
+    excluded = spark.conf.get("spark.sql.adaptive.optimizer.excludedRules", None) or ""
+    rules = ",".join(r for r in [excluded, _KEEP_COUNTERS] if r)
+    with conf_set(spark, "spark.sql.adaptive.optimizer.excludedRules", rules):
+        store.append(df, layer, name)
+
+
 def _rows(obs: Observation, key: str = "rows") -> int:
     return int(obs.get.get(key, 0) or 0)
 
@@ -68,7 +89,7 @@ def load_hub(
     src, obs_in = _counted(source.select(hub.business_key), f"in_{hub.table}")
     existing = store.read_or_none(layer, hub.table)
     fresh, obs_new = _counted(new_keys(hub_rows(src, hub, load_time, record_source), existing, hub.hash_key), f"new_{hub.table}")
-    store.append(fresh, layer, hub.table)
+    write_counted(store, fresh, layer, hub.table)
     return LoadResult(hub.table, hub.topic, _rows(obs_in), _rows(obs_new), target_table=hub.table)
 
 
@@ -80,7 +101,7 @@ def load_link(
     src, obs_in = _counted(source.select(*cols), f"in_{link.table}")
     existing = store.read_or_none(layer, link.table)
     fresh, obs_new = _counted(new_keys(link_rows(src, link, load_time, record_source), existing, link.hash_key), f"new_{link.table}")
-    store.append(fresh, layer, link.table)
+    write_counted(store, fresh, layer, link.table)
     return LoadResult(link.table, link.topic, _rows(obs_in), _rows(obs_new), target_table=link.table)
 
 
@@ -109,14 +130,14 @@ def load_satellite(
     else:
         candidates, obs_in = _counted(candidates, f"in_{sat.table}")
     labeled = label_satellite(candidates, read_satellite(store, sat, layer), sat.hash_key)
-    obs = Observation(f"act_{sat.table}")
+    obs = _observation(f"act_{sat.table}")
     labeled = labeled.observe(
         obs,
         F.count_if(F.col(ACTION) == "insert").alias("inserted"),
         F.count_if(F.col(ACTION) == "update").alias("updated"),
     )
     out = labeled.where(F.col(ACTION) != "skip").drop(ACTION).withColumn(LOAD_SEQ, F.lit(int(load_seq)).cast("bigint"))
-    store.append(out, layer, sat.table)
+    write_counted(store, out, layer, sat.table)
     metrics = obs.get
     return LoadResult(
         sat.table,

@@ -8,6 +8,7 @@ can run as its own scheduled job (see :mod:`streamvault.plans.cli`).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -226,7 +227,7 @@ def gold_stage(ctx: StageContext) -> DataFrame:
         start = _now()
         try:
             df = build_dimension(ctx.store, ctx.model, name) if name.startswith("dim_") else build_fact(ctx.store, ctx.model, name)
-            obs = Observation(f"gold_{name}")
+            obs = Observation(f"gold_{name}_{uuid.uuid4().hex[:12]}")
             ctx.store.replace(df.observe(obs, F.count(F.lit(1)).alias("rows")), GOLD, name)
             counts[name] = int(obs.get.get("rows", 0) or 0)
             audit.run(GOLD, None, name, "SUCCESS", start, counts[name], counts[name], 0, target_table=f"{GOLD}.{name}")
