@@ -29,9 +29,14 @@ def build_fact(store: TableStore, model: VaultModel, table: str, dimensions: dic
         link_spec = model.link(spec.link)
         link_df = read_vault(store, model, spec.link, VAULT)
         for fd in spec.dimensions:
-            dims[fd.dimension] = (dimensions or {}).get(fd.dimension) or store.read(GOLD, fd.dimension)
             dim_hub = model.hub(model.dimension(fd.dimension).hub)
             keys[fd.dimension] = dim_hub.hash_key
+            given = (dimensions or {}).get(fd.dimension)
+            if given is None:
+                given = store.read_or_none(GOLD, fd.dimension)
+            if given is None:
+                given = store.spark.createDataFrame([], f"{dim_hub.hash_key} string")
+            dims[fd.dimension] = given
     return fact(
         read_vault(store, model, hub.table),
         hub,
@@ -42,3 +47,10 @@ def build_fact(store: TableStore, model: VaultModel, table: str, dimensions: dic
         dims,
         keys,
     )
+
+
+def buildable(store: TableStore, model: VaultModel, table: str) -> bool:
+    """True when the vault tables a gold table is built from have been loaded."""
+    spec = model.dimension(table) if table.startswith("dim_") else model.fact(table)
+    needed = [spec.hub, spec.satellite] + ([spec.link] if getattr(spec, "link", None) else [])
+    return all(store.exists(VAULT, t) for t in needed)

@@ -20,7 +20,7 @@ from streamvault.model import VaultModel
 from streamvault.operators.profile import schema_drift
 from streamvault.operators.quality import Rule, evaluate_table, integrity_check
 from streamvault.plans.audit import AuditLog
-from streamvault.plans.gold import GOLD, build_dimension, build_fact
+from streamvault.plans.gold import GOLD, build_dimension, build_fact, buildable
 from streamvault.plans.insurance_model import TOPIC_ORDER
 from streamvault.plans.loads import VAULT, LoadResult, load_topic
 from streamvault.session import utc_timestamp
@@ -142,10 +142,11 @@ def flatten_stage(ctx: StageContext, max_files_per_trigger: int | None = None) -
     return df
 
 
-def integrity_results(ctx: StageContext, layer: str = VAULT) -> DataFrame:
-    """All referential-integrity rules, evaluated after every topic is loaded."""
+def integrity_results(ctx: StageContext, layer: str = VAULT, topics: list[str] | None = None) -> DataFrame:
+    """Referential-integrity rules (of ``topics``, default all), evaluated after every
+    topic is loaded.  A missing link or hub table is an error."""
     frames = []
-    for rule in (r for r in ctx.rules if r.layer == "rdv"):
+    for rule in (r for r in ctx.rules if r.layer == "rdv" and (topics is None or r.topic in topics)):
         link = ctx.store.read(layer, rule.table_name)
         hub = ctx.store.read(layer, rule.ref_table)
         frames.append(integrity_check(link, hub, rule))
@@ -169,10 +170,12 @@ def vault_stage(ctx: StageContext) -> DataFrame:
     audit = ctx.audit("flatten_to_rdv")
     rows: list[tuple] = []
     failed = False
+    loaded = []
     for topic in ctx.topics():
         start = _now()
         if not ctx.store.exists(FLATTEN, topic):
             continue
+        loaded.append(topic)
         flat = ctx.store.read(FLATTEN, topic)
         try:
             results: list[LoadResult] = load_topic(ctx.store, flat, ctx.model, topic, utc_timestamp(ctx.load_time), ctx.load_seq)
@@ -186,7 +189,7 @@ def vault_stage(ctx: StageContext) -> DataFrame:
                       source_table=f"{FLATTEN}.{topic}", target_table=f"{VAULT}.{r.entity}")
             rows.append((r.entity, topic, r.status, r.records_in, r.records_inserted, r.records_updated, r.records_skipped))
     if not failed:
-        audit.dq_results(integrity_results(ctx), "rdv")
+        audit.dq_results(integrity_results(ctx, topics=loaded), "rdv")
     audit.flush(spark)
     df = _frame(spark, rows, VAULT_RESULT)
     if failed:
@@ -222,6 +225,7 @@ def gold_stage(ctx: StageContext) -> DataFrame:
     audit = ctx.audit("rdv_to_gold")
     counts: dict[str, int] = {}
     names = [d.table for d in ctx.model.dimensions] + [f.table for f in ctx.model.facts]
+    names = [n for n in names if buildable(ctx.store, ctx.model, n)]
     failed = None
     for name in names:
         start = _now()
