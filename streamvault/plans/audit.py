@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,23 +107,33 @@ class AuditLog:
         ))
 
     def flush(self, spark: SparkSession) -> None:
-        """Append queued rows; errors are logged, never raised."""
-        try:
-            if self.runs:
-                self.store.append(spark.createDataFrame(self.runs, PIPELINE_RUNS), AUDIT, "pipeline_runs")
-            for name, frames, schema in (("dq_checks", self.dq, DQ_CHECKS), ("schema_changes", self.drift, SCHEMA_CHANGES)):
-                if frames:
-                    df = frames[0]
-                    for other in frames[1:]:
-                        df = df.unionByName(other)
-                    self.store.append(df.select(*schema.fieldNames()), AUDIT, name)
-        except Exception as exc:
-            log.warning("audit write failed: %s", exc)
-        finally:
-            self.runs, self.dq, self.drift = [], [], []
+        """Append queued rows, one append per audit table, concurrently; errors are
+        logged, never raised."""
+        writes = []
+        if self.runs:
+            writes.append((spark.createDataFrame(self.runs, PIPELINE_RUNS), "pipeline_runs"))
+        for name, frames, schema in (("dq_checks", self.dq, DQ_CHECKS), ("schema_changes", self.drift, SCHEMA_CHANGES)):
+            if frames:
+                df = frames[0]
+                for other in frames[1:]:
+                    df = df.unionByName(other)
+                writes.append((df.select(*schema.fieldNames()), name))
+        self.runs, self.dq, self.drift = [], [], []
+        self._run_all([(lambda df=df, name=name: self.store.append(df, AUDIT, name)) for df, name in writes])
 
     def ensure_tables(self, spark: SparkSession) -> None:
         """Create empty audit tables when missing."""
-        for name, schema in (("pipeline_runs", PIPELINE_RUNS), ("dq_checks", DQ_CHECKS), ("schema_changes", SCHEMA_CHANGES)):
-            if not self.store.exists(AUDIT, name):
-                self.store.append(spark.createDataFrame([], schema), AUDIT, name)
+        todo = [(name, schema) for name, schema in (("pipeline_runs", PIPELINE_RUNS), ("dq_checks", DQ_CHECKS),
+                                                    ("schema_changes", SCHEMA_CHANGES)) if not self.store.exists(AUDIT, name)]
+        self._run_all([(lambda n=n, sc=sc: self.store.append(spark.createDataFrame([], sc), AUDIT, n)) for n, sc in todo])
+
+    @staticmethod
+    def _run_all(actions) -> None:
+        if not actions:
+            return
+        with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+            for fut in [pool.submit(a) for a in actions]:
+                try:
+                    fut.result()
+                except Exception as exc:
+                    log.warning("audit write failed: %s", exc)

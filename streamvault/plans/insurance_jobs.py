@@ -10,6 +10,7 @@ Jobs that load tables write them to a fresh folder under the session's
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from streamvault.functions.hashing import hash_key
 from streamvault.plans.audit import AuditLog
 from streamvault.plans.gold import GOLD, build_dimension, build_fact
 from streamvault.plans.insurance_model import DIMENSION_ORDER, FACT_ORDER, TOPIC_ORDER, vault_model
-from streamvault.plans.loads import VAULT, load_hub, load_link, load_satellite, load_topic, read_satellite, read_vault
+from streamvault.plans.loads import VAULT, load_hub, load_link, load_satellite, load_topics, read_satellite, read_vault
 from streamvault.plans.stages import (
     DEFAULT_DRIFT_SINCE,
     DEFAULT_LOAD_TIME,
@@ -77,19 +78,27 @@ def all_feeds(spark: SparkSession, folder: str, topics: Iterable[str] = TOPIC_OR
 
 
 def load_vault(ctx: StageContext, folder: str, topics: Iterable[str]) -> StageContext:
-    """Load hub, satellites and links of each topic from its typed feed."""
-    for t in topics:
-        load_topic(ctx.store, flat_batch(ctx, folder, t), ctx.model, t, utc_timestamp(ctx.load_time), ctx.load_seq)
+    """Load hub, satellites and links of each topic from its typed feed, concurrently."""
+    flats = {t: flat_batch(ctx, folder, t) for t in topics}
+    results = load_topics(ctx.store, flats, ctx.model, utc_timestamp(ctx.load_time), ctx.load_seq)
+    for r in results.values():
+        if isinstance(r, BaseException):
+            raise r
     return ctx
 
 
 def rebuild_gold(ctx: StageContext, tables: Iterable[str]) -> StageContext:
-    """Replace the named gold tables, dimensions before facts."""
+    """Replace the named gold tables: dimensions concurrently, then facts concurrently."""
     wanted = set(tables)
-    for name in [*DIMENSION_ORDER, *FACT_ORDER]:
-        if name in wanted:
-            df = build_dimension(ctx.store, ctx.model, name) if name.startswith("dim_") else build_fact(ctx.store, ctx.model, name)
-            ctx.store.replace(df, GOLD, name)
+
+    def build(name: str) -> None:
+        df = build_dimension(ctx.store, ctx.model, name) if name.startswith("dim_") else build_fact(ctx.store, ctx.model, name)
+        ctx.store.replace(df, GOLD, name)
+
+    for group in ([d for d in DIMENSION_ORDER if d in wanted], [f for f in FACT_ORDER if f in wanted]):
+        with ThreadPoolExecutor(max_workers=max(1, len(group))) as pool:
+            for fut in [pool.submit(build, n) for n in group]:
+                fut.result()
     return ctx
 
 

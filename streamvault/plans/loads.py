@@ -10,11 +10,13 @@ one after a failure inserts nothing twice.
 
 from __future__ import annotations
 
+import contextlib
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from streamvault.model import HubSpec, LinkSpec, SatelliteSpec, VaultModel
@@ -69,12 +71,21 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 _KEEP_COUNTERS = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
 
 
-def write_counted(store: TableStore, df: DataFrame, layer: str, name: str) -> None:
-    """Append ``df`` while keeping every observed counter of its plan."""
-    spark = store.spark
+@contextlib.contextmanager
+def counters_kept(spark: SparkSession) -> Iterator[None]:
+    """Keep observed counters for writes run inside this block (set once, before threads start)."""
     excluded = spark.conf.get("spark.sql.adaptive.optimizer.excludedRules", None) or ""
+    if _KEEP_COUNTERS in excluded:
+        yield
+        return
     rules = ",".join(r for r in [excluded, _KEEP_COUNTERS] if r)
     with conf_set(spark, "spark.sql.adaptive.optimizer.excludedRules", rules):
+        yield
+
+
+def write_counted(store: TableStore, df: DataFrame, layer: str, name: str) -> None:
+    """Append ``df`` while keeping every observed counter of its plan."""
+    with counters_kept(store.spark):
         store.append(df, layer, name)
 
 
@@ -172,6 +183,69 @@ def load_topic(
     return results
 
 
+def topic_loads(
+    store: TableStore,
+    flat: DataFrame,
+    model: VaultModel,
+    topic: str,
+    load_time: Column,
+    load_seq: int,
+    record_source: str | None = None,
+    layer: str = VAULT,
+) -> list[tuple[str, Callable[[], LoadResult]]]:
+    """The independent loads of one topic (hub, satellites, links), not yet run."""
+    source = record_source or model.record_source
+    hub = model.hub_of_topic(topic)
+    if hub is None:
+        return []
+    tasks: list[tuple[str, Callable[[], LoadResult]]] = [
+        (hub.table, lambda: load_hub(store, flat, hub, load_time, source, layer))
+    ]
+    for sat in model.satellites_of_topic(topic):
+        tasks.append((sat.table, lambda sat=sat: load_satellite(store, flat, sat, hub.business_key, source, load_seq, layer=layer)))
+    for link in model.links_of_topic(topic):
+        tasks.append((link.table, lambda link=link: load_link(store, flat, link, load_time, source, layer)))
+    return tasks
+
+
+def run_concurrently(
+    spark: SparkSession, tasks: Sequence[tuple[str, Callable[[], LoadResult]]], workers: int = 8
+) -> dict[str, LoadResult | BaseException]:
+    """Run independent loads as concurrent Spark jobs; returns each result or its error.
+
+    Every load writes its own table, so they can share the cluster; small
+    tables no longer wait behind big ones.
+    """
+    out: dict[str, LoadResult | BaseException] = {}
+    if not tasks:
+        return out
+    with counters_kept(spark), ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks}
+        for name, fut in futures.items():
+            try:
+                out[name] = fut.result()
+            except BaseException as exc:
+                out[name] = exc
+    return out
+
+
+def load_topics(
+    store: TableStore,
+    flats: Mapping[str, DataFrame],
+    model: VaultModel,
+    load_time: Column,
+    load_seq: int,
+    record_source: str | None = None,
+    layer: str = VAULT,
+    workers: int = 8,
+) -> dict[str, LoadResult | BaseException]:
+    """Load every topic's vault tables concurrently; keys are table names."""
+    tasks = []
+    for topic, flat in flats.items():
+        tasks += topic_loads(store, flat, model, topic, load_time, load_seq, record_source, layer)
+    return run_concurrently(store.spark, tasks, workers)
+
+
 def read_vault(store: TableStore, model: VaultModel, table: str, layer: str = VAULT) -> DataFrame:
     """A vault table as users see it (satellites without load sequences)."""
     for sat in model.satellites:

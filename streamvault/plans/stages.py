@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from streamvault.model import VaultModel
 from streamvault.operators.profile import schema_drift
-from streamvault.operators.quality import Rule, evaluate_table, integrity_check
+from streamvault.operators.quality import INTEGRITY_SCHEMA, RESULT_SCHEMA, Rule, evaluate_table, integrity_check
 from streamvault.plans.audit import AuditLog
 from streamvault.plans.gold import GOLD, build_dimension, build_fact, buildable
 from streamvault.plans.insurance_model import TOPIC_ORDER
-from streamvault.plans.loads import VAULT, LoadResult, load_topic
+from streamvault.plans.loads import VAULT, LoadResult, run_concurrently, topic_loads
 from streamvault.session import utc_timestamp
 from streamvault.sources.tables import TableStore
 from streamvault.streaming.layers import BRONZE, FLATTEN, bronze_writer, flatten_writer, stream_bronze
@@ -94,12 +94,19 @@ def bronze_stage(ctx: StageContext, sources: Mapping[str, Callable[[], DataFrame
     return out
 
 
-def flatten_checks(ctx: StageContext, topic: str, flat: DataFrame) -> tuple[list, bool]:
-    """Flatten-layer rules of one topic, evaluated in one aggregate; returns rows and verdict."""
-    rules = [r for r in ctx.rules if r.layer == "flatten" and r.topic == topic]
-    rows = evaluate_table(flat, rules, topic).collect() if rules else []
-    ok = all(r["passed"] for r in rows if r["severity"] == "CRITICAL")
-    return rows, ok
+def flatten_results(ctx: StageContext, topics: list[str]) -> DataFrame:
+    """Flatten-layer rules of the given topics: one aggregate per table, one job for all."""
+    frames = []
+    for t in topics:
+        rules = [r for r in ctx.rules if r.layer == "flatten" and r.topic == t]
+        if rules:
+            frames.append(evaluate_table(ctx.store.read(FLATTEN, t), rules, rules[0].table_name or t))
+    if not frames:
+        return ctx.spark.createDataFrame([], RESULT_SCHEMA)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def flatten_stage(ctx: StageContext, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -118,20 +125,21 @@ def flatten_stage(ctx: StageContext, max_files_per_trigger: int | None = None) -
         for t in topics
     }
     runs = run_streams(spark, writers)
+    done = [t for t in topics if runs[t].status == "SUCCESS"]
+    checks = flatten_results(ctx, done).collect()
+    if checks:
+        audit.dq_results(spark.createDataFrame(checks, RESULT_SCHEMA), FLATTEN)
+    since = utc_timestamp(ctx.drift_since)
+    for t in done:
+        if not first[t]:
+            fields = ctx.payload_fields.where(F.col("topic") == t)
+            audit.schema_changes(schema_drift(spark, ctx.store.read(BRONZE, t), fields, since))
     out = []
-    from streamvault.operators.quality import RESULT_SCHEMA
-
     for t in topics:
         r = runs[t]
         dq_ok = None
-        if r.status == "SUCCESS":
-            envelopes = ctx.store.read(BRONZE, t)
-            if not first[t]:
-                fields = ctx.payload_fields.where(F.col("topic") == t)
-                audit.schema_changes(schema_drift(spark, envelopes, fields, utc_timestamp(ctx.drift_since)))
-            rows, dq_ok = flatten_checks(ctx, t, ctx.store.read(FLATTEN, t))
-            if rows:
-                audit.dq_results(spark.createDataFrame(rows, RESULT_SCHEMA), FLATTEN)
+        if t in done:
+            dq_ok = all(c["passed"] for c in checks if c["topic"] == t and c["severity"] == "CRITICAL")
         audit.run(FLATTEN, t, t, r.status, start, r.records_in, r.records_in, 0, source_table=f"{BRONZE}.{t}",
                   target_table=f"{FLATTEN}.{t}", run_type="stream", error=r.error_message)
         out.append((t, FLATTEN, r.status, r.records_in, dq_ok))
@@ -151,8 +159,6 @@ def integrity_results(ctx: StageContext, layer: str = VAULT, topics: list[str] |
         hub = ctx.store.read(layer, rule.ref_table)
         frames.append(integrity_check(link, hub, rule))
     if not frames:
-        from streamvault.operators.quality import INTEGRITY_SCHEMA
-
         return ctx.spark.createDataFrame([], INTEGRITY_SCHEMA)
     df = frames[0]
     for f in frames[1:]:
@@ -163,31 +169,35 @@ def integrity_results(ctx: StageContext, layer: str = VAULT, topics: list[str] |
 VAULT_RESULT = "entity string, topic string, status string, records_in bigint, records_inserted bigint, records_updated bigint, records_skipped bigint"
 
 
-def vault_stage(ctx: StageContext) -> DataFrame:
+def vault_stage(ctx: StageContext, workers: int = 8) -> DataFrame:
     """Load every topic's hub, satellites and links from its whole flatten table,
-    then run the integrity rules once.  Returns one row per vault table."""
+    then run the integrity rules once.  Returns one row per vault table.
+
+    The loads write different tables, so they run as concurrent Spark jobs.
+    """
     spark = ctx.spark
     audit = ctx.audit("flatten_to_rdv")
+    start = _now()
+    loaded = [t for t in ctx.topics() if ctx.store.exists(FLATTEN, t)]
+    tasks, owner = [], {}
+    for topic in loaded:
+        flat = ctx.store.read(FLATTEN, topic)
+        for name, fn in topic_loads(ctx.store, flat, ctx.model, topic, utc_timestamp(ctx.load_time), ctx.load_seq):
+            tasks.append((name, fn))
+            owner[name] = topic
+    results = run_concurrently(spark, tasks, workers)
     rows: list[tuple] = []
     failed = False
-    loaded = []
-    for topic in ctx.topics():
-        start = _now()
-        if not ctx.store.exists(FLATTEN, topic):
-            continue
-        loaded.append(topic)
-        flat = ctx.store.read(FLATTEN, topic)
-        try:
-            results: list[LoadResult] = load_topic(ctx.store, flat, ctx.model, topic, utc_timestamp(ctx.load_time), ctx.load_seq)
-        except Exception as exc:
+    for name, _ in tasks:
+        topic, r = owner[name], results[name]
+        if isinstance(r, BaseException):
             failed = True
-            audit.run(VAULT, topic, topic, "FAILED", start, error=str(exc))
-            rows.append((topic, topic, "FAILED", None, None, None, None))
+            audit.run(VAULT, topic, name, "FAILED", start, error=str(r), target_table=f"{VAULT}.{name}")
+            rows.append((name, topic, "FAILED", None, None, None, None))
             continue
-        for r in results:
-            audit.run(VAULT, topic, r.entity, r.status, start, r.records_in, r.records_inserted, r.records_updated,
-                      source_table=f"{FLATTEN}.{topic}", target_table=f"{VAULT}.{r.entity}")
-            rows.append((r.entity, topic, r.status, r.records_in, r.records_inserted, r.records_updated, r.records_skipped))
+        audit.run(VAULT, topic, r.entity, r.status, start, r.records_in, r.records_inserted, r.records_updated,
+                  source_table=f"{FLATTEN}.{topic}", target_table=f"{VAULT}.{r.entity}")
+        rows.append((r.entity, topic, r.status, r.records_in, r.records_inserted, r.records_updated, r.records_skipped))
     if not failed:
         audit.dq_results(integrity_results(ctx, topics=loaded), "rdv")
     audit.flush(spark)
@@ -208,51 +218,58 @@ def gold_checks(ctx: StageContext, tables: Mapping[str, DataFrame]) -> DataFrame
         rules = [r for r in gold_rules(ctx) if r.table_name in (None, name)]
         if rules:
             frames.append(evaluate_table(df, rules, name))
-    from streamvault.operators.quality import RESULT_SCHEMA
-
     out = frames[0] if frames else ctx.spark.createDataFrame([], RESULT_SCHEMA)
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
 
 
-def gold_stage(ctx: StageContext) -> DataFrame:
+def _replace_counted(ctx: StageContext, name: str) -> LoadResult:
+    df = build_dimension(ctx.store, ctx.model, name) if name.startswith("dim_") else build_fact(ctx.store, ctx.model, name)
+    obs = Observation(f"gold_{name}_{uuid.uuid4().hex[:12]}")
+    ctx.store.replace(df.observe(obs, F.count(F.lit(1)).alias("rows")), GOLD, name)
+    rows = int(obs.get.get("rows", 0) or 0)
+    return LoadResult(name, None, rows, rows, target_table=name)
+
+
+def gold_stage(ctx: StageContext, workers: int = 8) -> DataFrame:
     """Replace the dimensions, then the facts, from the vault; then the gold rules.
 
-    Returns ``table_name, records, dq_passed``.
+    Dimensions are rebuilt concurrently, then facts concurrently (facts read the
+    new dimensions).  Returns ``table_name, records, dq_passed``.
     """
     spark = ctx.spark
     audit = ctx.audit("rdv_to_gold")
+    dims = [d.table for d in ctx.model.dimensions if buildable(ctx.store, ctx.model, d.table)]
+    facts = [f.table for f in ctx.model.facts if buildable(ctx.store, ctx.model, f.table)]
     counts: dict[str, int] = {}
-    names = [d.table for d in ctx.model.dimensions] + [f.table for f in ctx.model.facts]
-    names = [n for n in names if buildable(ctx.store, ctx.model, n)]
-    failed = None
-    for name in names:
+    failed: BaseException | None = None
+    for group in (dims, facts):
         start = _now()
-        try:
-            df = build_dimension(ctx.store, ctx.model, name) if name.startswith("dim_") else build_fact(ctx.store, ctx.model, name)
-            obs = Observation(f"gold_{name}_{uuid.uuid4().hex[:12]}")
-            ctx.store.replace(df.observe(obs, F.count(F.lit(1)).alias("rows")), GOLD, name)
-            counts[name] = int(obs.get.get("rows", 0) or 0)
-            audit.run(GOLD, None, name, "SUCCESS", start, counts[name], counts[name], 0, target_table=f"{GOLD}.{name}")
-        except Exception as exc:
-            audit.run(GOLD, None, name, "FAILED", start, error=str(exc))
-            failed = exc
+        results = run_concurrently(spark, [(n, lambda n=n: _replace_counted(ctx, n)) for n in group], workers)
+        for name in group:
+            r = results[name]
+            if isinstance(r, BaseException):
+                audit.run(GOLD, None, name, "FAILED", start, error=str(r), target_table=f"{GOLD}.{name}")
+                failed = failed or r
+            else:
+                counts[name] = r.records_in
+                audit.run(GOLD, None, name, "SUCCESS", start, r.records_in, r.records_in, 0, target_table=f"{GOLD}.{name}")
+        if failed is not None:
             break
-    results = []
+    names = [*dims, *facts]
+    results_rows = []
     if failed is None:
         checks = gold_checks(ctx, {n: ctx.store.read(GOLD, n) for n in names}).collect()
-        from streamvault.operators.quality import RESULT_SCHEMA
-
         if checks:
             audit.dq_results(spark.createDataFrame(checks, RESULT_SCHEMA), GOLD)
         for name in names:
             mine = [c for c in checks if c["table_name"] == name]
-            results.append((name, counts[name], all(c["passed"] for c in mine)))
+            results_rows.append((name, counts[name], all(c["passed"] for c in mine)))
     audit.flush(spark)
     if failed is not None:
         raise StageFailed(f"gold stage failed: {failed}") from failed
-    return _frame(spark, results, "table_name string, records bigint, dq_passed boolean")
+    return _frame(spark, results_rows, "table_name string, records bigint, dq_passed boolean")
 
 
 def refresh(ctx: StageContext, sources: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
