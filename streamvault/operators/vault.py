@@ -27,9 +27,21 @@ ACTION = "_action"
 ARRIVAL_ORDER = ("kafka_timestamp", "partition", "offset")
 
 
+def _drop_null_group(grouped: DataFrame, key: str, witness: str) -> DataFrame:
+    """Drop the group whose ``key`` is NULL, after aggregating.
+
+    The predicate also reads ``witness`` (an aggregate output, never NULL), so the
+    optimizer keeps it above the aggregation instead of pushing it down under the
+    payload projection, where the JSON would be parsed a second time.
+    """
+    keep = F.when(F.col(key).isNull(), F.lit(False)).otherwise(F.col(witness).isNotNull())
+    return grouped.where(keep).drop(*([witness] if witness.startswith("_n") else []))
+
+
 def hub_rows(source: DataFrame, hub: HubSpec, load_time: Column, record_source: str) -> DataFrame:
     """One row per distinct non-NULL business key: hash key, key, load time, source."""
-    keys = source.select(F.col(hub.business_key).alias("_bk")).where(F.col("_bk").isNotNull()).distinct()
+    grouped = source.select(F.col(hub.business_key).alias("_bk")).groupBy("_bk").agg(F.max(F.lit(1)).alias("_n"))
+    keys = _drop_null_group(grouped, "_bk", "_n")
     return keys.select(
         hash_key("_bk").alias(hub.hash_key),
         F.col("_bk").alias(hub.business_key),
@@ -53,9 +65,11 @@ def link_rows(
     """
     fk_cols = [fk.column for fk in link.foreign_keys]
     combos = (
-        source.select(link.own_key, *fk_cols)
-        .where(F.col(link.own_key).isNotNull())
-        .distinct()
+        _drop_null_group(
+            source.select(link.own_key, *fk_cols).groupBy(link.own_key, *fk_cols).agg(F.max(F.lit(1)).alias("_n")),
+            link.own_key,
+            "_n",
+        )
         .select(
             link_hash_key([link.own_key, *fk_cols], null_token).alias(link.hash_key),
             hash_key(link.own_key).alias(link.own_hash_key),
@@ -95,7 +109,7 @@ def satellite_rows(
     if missing:
         raise ValueError(f"satellite {sat.table}: source lacks {missing}")
     diff = hash_diff([(a, schema[a]) for a in sat.attributes], null_token)
-    rows = source.where(F.col(business_key).isNotNull()).select(
+    rows = source.select(
         hash_key(business_key).alias(sat.hash_key),
         F.col(sat.time_column).alias("load_date"),
         *[F.col(c) for c in order],
@@ -103,7 +117,7 @@ def satellite_rows(
         *[F.col(a) for a in sat.attributes],
     )
     winner = F.max(F.struct(*order, "hash_diff", *sat.attributes)).alias("_w")
-    best = rows.groupBy(sat.hash_key, "load_date").agg(winner)
+    best = _drop_null_group(rows.groupBy(sat.hash_key, "load_date").agg(winner), sat.hash_key, "_w")
     return best.select(
         sat.hash_key,
         *[F.col(f"_w.{a}").alias(a) for a in sat.attributes],
