@@ -15,16 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamvault.model import DimensionSpec, FactSpec, HubSpec, LinkSpec
+from streamvault.operators.vault import LOAD_SEQ
 
 
 def latest_per_key(sat: DataFrame, hash_key: str, columns: Sequence[str], time_column: str = "load_date") -> DataFrame:
     """One row per key: the version with the greatest time, a NULL time oldest.
 
-    (key, time) must be unique, as it is in a satellite.
+    (key, time) must be unique, as it is in a satellite.  A satellite stored with
+    load sequences (corrections appended, not rewritten) may be passed as is: the
+    highest sequence at the greatest time wins, so one shuffle finds the row.
     """
     cols = [c for c in columns if c != time_column]
+    seq = [F.col(LOAD_SEQ).alias("_s")] if LOAD_SEQ in sat.columns else []
     best = sat.groupBy(hash_key).agg(
-        F.max(F.struct(F.col(time_column).isNotNull().alias("_has"), F.col(time_column).alias("_t"), *cols)).alias("_l")
+        F.max(F.struct(F.col(time_column).isNotNull().alias("_has"), F.col(time_column).alias("_t"), *seq, *cols)).alias("_l")
     )
     return best.select(
         hash_key, *[F.col(f"_l.{c}").alias(c) for c in cols], F.col("_l._t").alias(time_column)

@@ -15,7 +15,7 @@ GOLD = "gold"
 def build_dimension(store: TableStore, model: VaultModel, table: str) -> DataFrame:
     spec = model.dimension(table)
     hub = model.hub(spec.hub)
-    return dimension(read_vault(store, model, hub.table), hub, read_vault(store, model, spec.satellite), spec)
+    return dimension(read_vault(store, model, hub.table), hub, store.read(VAULT, spec.satellite), spec)
 
 
 def build_fact(store: TableStore, model: VaultModel, table: str, dimensions: dict[str, DataFrame] | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def build_fact(store: TableStore, model: VaultModel, table: str, dimensions: dic
     return fact(
         read_vault(store, model, hub.table),
         hub,
-        read_vault(store, model, spec.satellite),
+        store.read(VAULT, spec.satellite),
         spec,
         link_df,
         link_spec,
