@@ -11,18 +11,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def late_versions(versions: DataFrame, hash_key: str, arrived_at: str = "arrived_at") -> DataFrame:
+def late_versions(versions: DataFrame, hash_key: str, arrived_at: str = "arrived_at", partitions: int | None = None) -> DataFrame:
     """Versions with a non-NULL event time for which a version with a later event
     time arrived earlier.
 
     ``versions`` has one row per (``hash_key``, ``load_date``) with its arrival
-    time.  For each row the earliest arrival among the key's later versions is a
-    running minimum over event time, descending.
+    time.  A version is late when its arrival is after the earliest arrival among
+    the key's later versions (a suffix minimum over event time).
+
+    The rows are range-partitioned by (key, event time), so an entity with a huge
+    history is spread over many partitions instead of one task.  The suffix
+    minimum is then taken in two passes: inside each (partition, key) block, and
+    across the later blocks of the same key (at most one block per partition).
+    The partitioned rows are checkpointed so every pass sees the same blocks.
     """
-    later = Window.partitionBy(hash_key).orderBy(F.col("load_date").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    dated = versions.where(F.col("load_date").isNotNull())
-    return (
-        dated.withColumn("_first_later", F.min(arrived_at).over(later))
-        .where(F.col("_first_later") < F.col(arrived_at))
-        .drop("_first_later")
+    spark = versions.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dated = versions.where(F.col("load_date").isNotNull()).select(hash_key, "load_date", arrived_at)
+    ranged = (
+        dated.repartitionByRange(n, hash_key, "load_date")
+        .withColumn("_block", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    later_here = Window.partitionBy("_block", hash_key).orderBy(F.col("load_date").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
     )
+    local = ranged.withColumn("_here", F.min(arrived_at).over(later_here))
+    blocks = ranged.groupBy("_block", hash_key).agg(F.min(arrived_at).alias("_block_min"))
+    later_blocks = Window.partitionBy(hash_key).orderBy(F.col("_block").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_block", hash_key, F.min("_block_min").over(later_blocks).alias("_after"))
+    joined = local.join(blocks, ["_block", hash_key], "inner")
+    first_later = F.least(F.col("_here"), F.col("_after"))
+    late = joined.where(first_later < F.col(arrived_at)).select(hash_key, "load_date", arrived_at)
+    return late

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from streamvault.functions.hashing import hash_key
 from streamvault.model import HubSpec, LinkSpec, SatelliteSpec, VaultModel
 from streamvault.operators.vault import (
     ACTION,
@@ -93,32 +94,69 @@ def _rows(obs: Observation, key: str = "rows") -> int:
     return int(obs.get.get(key, 0) or 0)
 
 
+def _keys_of(source: DataFrame, key_col: str, hash_col: str) -> DataFrame:
+    return source.select(hash_key(key_col).alias(hash_col)).distinct()
+
+
+def _narrowed(existing: DataFrame | None, source: DataFrame, key_col: str, hash_col: str, narrow: bool) -> DataFrame | None:
+    """With ``narrow``, only the stored rows whose key occurs in ``source``.
+
+    For a small slice (a micro-batch) the planner broadcasts the slice's keys into
+    a semi-join, so the stored table is scanned but never shuffled.
+    """
+    if existing is None or not narrow:
+        return existing
+    return existing.join(_keys_of(source, key_col, hash_col), hash_col, "left_semi")
+
+
 def load_hub(
-    store: TableStore, source: DataFrame, hub: HubSpec, load_time: Column, record_source: str, layer: str = VAULT
+    store: TableStore,
+    source: DataFrame,
+    hub: HubSpec,
+    load_time: Column,
+    record_source: str,
+    layer: str = VAULT,
+    narrow: bool = False,
 ) -> LoadResult:
-    """Insert business keys not yet in the hub; existing rows never change."""
+    """Insert business keys not yet in the hub; existing rows never change.
+
+    ``narrow`` suits small slices: stored keys are first cut to the slice's keys.
+    """
     src, obs_in = _counted(source.select(hub.business_key), f"in_{hub.table}")
-    existing = store.read_or_none(layer, hub.table)
+    existing = _narrowed(store.read_or_none(layer, hub.table), source, hub.business_key, hub.hash_key, narrow)
     fresh, obs_new = _counted(new_keys(hub_rows(src, hub, load_time, record_source), existing, hub.hash_key), f"new_{hub.table}")
     write_counted(store, fresh, layer, hub.table)
     return LoadResult(hub.table, hub.topic, _rows(obs_in), _rows(obs_new), target_table=hub.table)
 
 
 def load_link(
-    store: TableStore, source: DataFrame, link: LinkSpec, load_time: Column, record_source: str, layer: str = VAULT
+    store: TableStore,
+    source: DataFrame,
+    link: LinkSpec,
+    load_time: Column,
+    record_source: str,
+    layer: str = VAULT,
+    narrow: bool = False,
 ) -> LoadResult:
     """Insert link hashes not yet in the link; links never expire."""
     cols = [link.own_key, *[fk.column for fk in link.foreign_keys]]
     src, obs_in = _counted(source.select(*cols), f"in_{link.table}")
-    existing = store.read_or_none(layer, link.table)
+    existing = _narrowed(store.read_or_none(layer, link.table), source, link.own_key, link.own_hash_key, narrow)
     fresh, obs_new = _counted(new_keys(link_rows(src, link, load_time, record_source), existing, link.hash_key), f"new_{link.table}")
     write_counted(store, fresh, layer, link.table)
     return LoadResult(link.table, link.topic, _rows(obs_in), _rows(obs_new), target_table=link.table)
 
 
-def read_satellite(store: TableStore, sat: SatelliteSpec, layer: str = VAULT) -> DataFrame | None:
+def read_satellite(
+    store: TableStore, sat: SatelliteSpec, layer: str = VAULT, keys: DataFrame | None = None
+) -> DataFrame | None:
+    """The live satellite rows (of the given hash keys only, when ``keys`` is given)."""
     stored = store.read_or_none(layer, sat.table)
-    return None if stored is None else current_satellite(stored, sat.hash_key).drop(LOAD_SEQ)
+    if stored is None:
+        return None
+    if keys is not None:
+        stored = stored.join(keys, sat.hash_key, "left_semi")
+    return current_satellite(stored, sat.hash_key).drop(LOAD_SEQ)
 
 
 def load_satellite(
@@ -131,16 +169,26 @@ def load_satellite(
     order: Sequence[str] = ARRIVAL_ORDER,
     layer: str = VAULT,
     candidates: DataFrame | None = None,
+    narrow: bool = False,
 ) -> LoadResult:
     """Upsert versions on (key, event time): insert new ones, replace those whose
-    ``hash_diff`` differs, skip the rest.  ``load_seq`` must grow from run to run."""
+    ``hash_diff`` differs, skip the rest.  ``load_seq`` must grow from run to run.
+
+    ``narrow`` suits small slices: only the stored versions of the slice's keys
+    are resolved and compared.
+    """
+    keys = None
+    if narrow and candidates is None:
+        keys = _keys_of(source, business_key, sat.hash_key)
+    elif narrow:
+        keys = candidates.select(sat.hash_key).distinct()
     if candidates is None:
         needed = [business_key, sat.time_column, *order, *sat.attributes]
         src, obs_in = _counted(source.select(*dict.fromkeys(needed)), f"in_{sat.table}")
         candidates = satellite_rows(src, sat, business_key, record_source, order)
     else:
         candidates, obs_in = _counted(candidates, f"in_{sat.table}")
-    labeled = label_satellite(candidates, read_satellite(store, sat, layer), sat.hash_key)
+    labeled = label_satellite(candidates, read_satellite(store, sat, layer, keys), sat.hash_key)
     obs = _observation(f"act_{sat.table}")
     labeled = labeled.observe(
         obs,
@@ -169,17 +217,18 @@ def load_topic(
     load_seq: int,
     record_source: str | None = None,
     layer: str = VAULT,
+    narrow: bool = False,
 ) -> list[LoadResult]:
     """Load a topic's hub, then its satellites, then its links from one flatten DataFrame."""
     source = record_source or model.record_source
     hub = model.hub_of_topic(topic)
     if hub is None:
         return []
-    results = [load_hub(store, flat, hub, load_time, source, layer)]
+    results = [load_hub(store, flat, hub, load_time, source, layer, narrow)]
     for sat in model.satellites_of_topic(topic):
-        results.append(load_satellite(store, flat, sat, hub.business_key, source, load_seq, layer=layer))
+        results.append(load_satellite(store, flat, sat, hub.business_key, source, load_seq, layer=layer, narrow=narrow))
     for link in model.links_of_topic(topic):
-        results.append(load_link(store, flat, link, load_time, source, layer))
+        results.append(load_link(store, flat, link, load_time, source, layer, narrow))
     return results
 
 

@@ -157,7 +157,8 @@ def test_satellite_upsert_counts(spark, scratch):
                    dt.datetime(2024, 1, 5): (1.5, "CLAIM_DELETED")}
 
 
-def test_sliced_loads_in_arrival_order_equal_one_load(spark, sf001, scratch):
+@pytest.mark.parametrize("narrow", [False, True])
+def test_sliced_loads_in_arrival_order_equal_one_load(spark, sf001, scratch, narrow):
     model = _model(spark, sf001)
     feed = read_feed(spark, sf001, "claims")
     spec = model.topic("claims")
@@ -166,7 +167,7 @@ def test_sliced_loads_in_arrival_order_equal_one_load(spark, sf001, scratch):
     sliced = TableStore(spark, scratch + "/sliced")
     cut = utc_timestamp("2024-03-01")
     for i, part in enumerate([feed.where(F.col("timestamp") < cut), feed.where(F.col("timestamp") >= cut)]):
-        load_topic(sliced, flatten(part, spec), model, "claims", utc_timestamp(LOAD), 10 + i)
+        load_topic(sliced, flatten(part, spec), model, "claims", utc_timestamp(LOAD), 10 + i, narrow=narrow)
     sat = model.satellite("sat_claim")
     a, b = read_satellite(once, sat), read_satellite(sliced, sat)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
