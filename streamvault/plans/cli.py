@@ -1,7 +1,7 @@
 """Run one stage (or the whole refresh) as its own scheduled job.
 
     python -m streamvault.plans.cli STAGE --catalog CAT --env ENV --base PATH --config DIR
-        [--feeds DIR | --kafka-bootstrap HOST:PORT [--kafka-option k=v ...]]
+        [--feeds DIR | --kafka-bootstrap HOST:PORT [--kafka-option k=v ...]] [--incremental]
 
 STAGE is ``bronze``, ``flatten``, ``vault``, ``gold`` or ``refresh``.  Tables live
 under ``<base>/<catalog>/<env>/<layer>/<table>``, checkpoints under
@@ -50,6 +50,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--kafka-bootstrap", help="broker list for topic streams")
     p.add_argument("--kafka-option", action="append", default=[], help="extra source option k=v")
     p.add_argument("--load-time", default=DEFAULT_LOAD_TIME, help="load time of hubs and links (UTC)")
+    p.add_argument("--incremental", action="store_true", help="vault: load only flatten rows added since the last run")
     return p.parse_args(argv)
 
 
@@ -73,11 +74,11 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.stage == "flatten":
         result = flatten_stage(ctx)
     elif args.stage == "vault":
-        result = vault_stage(ctx)
+        result = vault_stage(ctx, incremental=args.incremental)
     elif args.stage == "gold":
         result = gold_stage(ctx)
     else:
-        result = refresh(ctx, sources(spark, args, ctx.topics()))
+        result = refresh(ctx, sources(spark, args, ctx.topics()), incremental=args.incremental)
     result.show(truncate=False)
 
 

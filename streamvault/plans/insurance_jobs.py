@@ -28,7 +28,7 @@ from streamvault.functions.hashing import hash_key
 from streamvault.plans.audit import AuditLog
 from streamvault.plans.gold import GOLD, build_dimension, build_fact
 from streamvault.plans.insurance_model import DIMENSION_ORDER, FACT_ORDER, TOPIC_ORDER, vault_model
-from streamvault.plans.loads import VAULT, load_hub, load_link, load_satellite, load_topics, read_satellite, read_vault
+from streamvault.plans.loads import VAULT, counters_kept, load_hub, load_link, load_satellite, load_topics, read_satellite, read_vault
 from streamvault.plans.stages import (
     DEFAULT_DRIFT_SINCE,
     DEFAULT_LOAD_TIME,
@@ -593,10 +593,11 @@ def microbatch_vault(ctx: StageContext, source: DataFrame, topic: str, start: st
     results: list = []
     loader = vault_batch_loader(ctx.store, ctx.model, topic, batch_time(start), ctx.load_seq, results)
     name = f"vault_{topic}"
-    runs = run_streams(
-        ctx.spark,
-        {name: lambda: source.writeStream.foreachBatch(loader).option("checkpointLocation", ctx.store.checkpoint(VAULT, topic))},
-    )
+    with counters_kept(ctx.spark):
+        runs = run_streams(
+            ctx.spark,
+            {name: lambda: source.writeStream.foreachBatch(loader).option("checkpointLocation", ctx.store.checkpoint(VAULT, topic))},
+        )
     if runs[name].status != "SUCCESS":
         raise RuntimeError(runs[name].error_message)
     log = AuditLog(ctx.store, "microbatch_vault")

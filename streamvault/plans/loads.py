@@ -241,6 +241,7 @@ def topic_loads(
     load_seq: int,
     record_source: str | None = None,
     layer: str = VAULT,
+    narrow: bool = False,
 ) -> list[tuple[str, Callable[[], LoadResult]]]:
     """The independent loads of one topic (hub, satellites, links), not yet run."""
     source = record_source or model.record_source
@@ -248,12 +249,13 @@ def topic_loads(
     if hub is None:
         return []
     tasks: list[tuple[str, Callable[[], LoadResult]]] = [
-        (hub.table, lambda: load_hub(store, flat, hub, load_time, source, layer))
+        (hub.table, lambda: load_hub(store, flat, hub, load_time, source, layer, narrow))
     ]
     for sat in model.satellites_of_topic(topic):
-        tasks.append((sat.table, lambda sat=sat: load_satellite(store, flat, sat, hub.business_key, source, load_seq, layer=layer)))
+        tasks.append((sat.table, lambda sat=sat: load_satellite(
+            store, flat, sat, hub.business_key, source, load_seq, layer=layer, narrow=narrow)))
     for link in model.links_of_topic(topic):
-        tasks.append((link.table, lambda link=link: load_link(store, flat, link, load_time, source, layer)))
+        tasks.append((link.table, lambda link=link: load_link(store, flat, link, load_time, source, layer, narrow)))
     return tasks
 
 

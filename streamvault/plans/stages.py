@@ -8,11 +8,13 @@ can run as its own scheduled job (see :mod:`streamvault.plans.cli`).
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+import threading
 import time
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from streamvault.operators.quality import INTEGRITY_SCHEMA, RESULT_SCHEMA, Rule,
 from streamvault.plans.audit import AuditLog
 from streamvault.plans.gold import GOLD, build_dimension, build_fact, buildable
 from streamvault.plans.insurance_model import TOPIC_ORDER
-from streamvault.plans.loads import VAULT, LoadResult, run_concurrently, topic_loads
+from streamvault.plans.loads import VAULT, LoadResult, counters_kept, run_concurrently, topic_loads
 from streamvault.session import utc_timestamp
 from streamvault.sources.tables import TableStore
 from streamvault.streaming.layers import BRONZE, FLATTEN, bronze_writer, flatten_writer, stream_bronze
@@ -169,23 +171,89 @@ def integrity_results(ctx: StageContext, layer: str = VAULT, topics: list[str] |
 VAULT_RESULT = "entity string, topic string, status string, records_in bigint, records_inserted bigint, records_updated bigint, records_skipped bigint"
 
 
-def vault_stage(ctx: StageContext, workers: int = 8) -> DataFrame:
-    """Load every topic's hub, satellites and links from its whole flatten table,
-    then run the integrity rules once.  Returns one row per vault table.
+def _incremental_vault(ctx: StageContext, topics: list[str], workers: int) -> tuple[list, dict, dict]:
+    """Stream each flatten table from the vault's own checkpoint and load only rows
+    not loaded before, one micro-batch at a time, with key-narrowed merges."""
+    spark = ctx.spark
+    totals: dict[str, LoadResult | BaseException] = {}
+    owner: dict[str, str] = {}
+    order: list[tuple[str, None]] = []
+    lock = threading.Lock()
+
+    def loader(topic: str):
+        def load(batch: DataFrame, batch_id: int) -> None:
+            batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                tasks = topic_loads(ctx.store, batch, ctx.model, topic, utc_timestamp(ctx.load_time),
+                                    ctx.load_seq + batch_id, narrow=True)
+                done = run_concurrently(spark, tasks, workers)
+            finally:
+                batch.unpersist()
+            with lock:
+                for name, r in done.items():
+                    prev = totals.get(name)
+                    if isinstance(r, BaseException) or isinstance(prev, BaseException):
+                        totals[name] = r if isinstance(r, BaseException) else prev
+                    elif prev is None:
+                        totals[name] = r
+                    else:
+                        prev.records_in += r.records_in or 0
+                        prev.records_inserted += r.records_inserted
+                        prev.records_updated += r.records_updated
+            for name, r in done.items():
+                if isinstance(r, BaseException):
+                    raise r
+
+        return load
+
+    writers = {}
+    for topic in topics:
+        schema = ctx.store.read(FLATTEN, topic).schema
+        for name, _ in topic_loads(ctx.store, None, ctx.model, topic, utc_timestamp(ctx.load_time), ctx.load_seq):
+            owner[name] = topic
+            order.append((name, None))
+            totals.setdefault(name, LoadResult(name, topic, 0, target_table=name))
+
+        def make(topic=topic, schema=schema):
+            src = spark.readStream.schema(schema).parquet(ctx.store.path(FLATTEN, topic))
+            return src.writeStream.foreachBatch(loader(topic)).option("checkpointLocation", ctx.store.checkpoint(VAULT, topic))
+
+        writers[topic] = make
+    # Streams run on cloned sessions that copy the conf at start, so counters are
+    # kept for every micro-batch by setting it once here.
+    with counters_kept(spark):
+        runs = run_streams(spark, writers)
+    for topic, r in runs.items():
+        if r.status != "SUCCESS":
+            for name, t in owner.items():
+                if t == topic and not isinstance(totals.get(name), BaseException):
+                    totals[name] = RuntimeError(r.error_message or "stream failed")
+    return order, owner, totals
+
 
+def vault_stage(ctx: StageContext, workers: int = 8, incremental: bool = False) -> DataFrame:
+    """Load every topic's hub, satellites and links from its flatten table, then
+    run the integrity rules once.  Returns one row per vault table.
+
+    By default each run reads the whole flatten table.  With ``incremental`` the
+    flatten tables are read as streams under the vault's own checkpoints, so a
+    run loads only rows added since the previous run (and counts only those).
     The loads write different tables, so they run as concurrent Spark jobs.
     """
     spark = ctx.spark
     audit = ctx.audit("flatten_to_rdv")
     start = _now()
     loaded = [t for t in ctx.topics() if ctx.store.exists(FLATTEN, t)]
-    tasks, owner = [], {}
-    for topic in loaded:
-        flat = ctx.store.read(FLATTEN, topic)
-        for name, fn in topic_loads(ctx.store, flat, ctx.model, topic, utc_timestamp(ctx.load_time), ctx.load_seq):
-            tasks.append((name, fn))
-            owner[name] = topic
-    results = run_concurrently(spark, tasks, workers)
+    if incremental:
+        tasks, owner, results = _incremental_vault(ctx, loaded, workers)
+    else:
+        tasks, owner = [], {}
+        for topic in loaded:
+            flat = ctx.store.read(FLATTEN, topic)
+            for name, fn in topic_loads(ctx.store, flat, ctx.model, topic, utc_timestamp(ctx.load_time), ctx.load_seq):
+                tasks.append((name, fn))
+                owner[name] = topic
+        results = run_concurrently(spark, tasks, workers)
     rows: list[tuple] = []
     failed = False
     for name, _ in tasks:
@@ -272,10 +340,10 @@ def gold_stage(ctx: StageContext, workers: int = 8) -> DataFrame:
     return _frame(spark, results_rows, "table_name string, records bigint, dq_passed boolean")
 
 
-def refresh(ctx: StageContext, sources: Mapping[str, Callable[[], DataFrame]]) -> DataFrame:
+def refresh(ctx: StageContext, sources: Mapping[str, Callable[[], DataFrame]], incremental: bool = False) -> DataFrame:
     """Run bronze, flatten, vault and gold in order; a failed stage stops the run."""
     bronze_stage(ctx, sources)
     flatten_stage(ctx)
-    vault_stage(ctx)
+    vault_stage(ctx, incremental=incremental)
     return gold_stage(ctx)
 

@@ -97,3 +97,22 @@ def test_golden_claim_through_all_stages(spark, sf0001, scratch):
         ("08ec2002111ec9b0fd29e443cc1dec05", "562d82c914ca45a5114ae6da94de3e0a")]
     assert len(fact) == 1 and fact[0]["policy_hash_key"] is None
     assert sat[0]["load_date"] == fact[0]["load_date"] == dt.datetime(2024, 3, 1, 10, 0)
+
+
+def test_incremental_vault_equals_full_vault(spark, sf0001, scratch):
+    full = jobs.stage_context(spark, sf0001, "vault_full")
+    inc = jobs.stage_context(spark, sf0001, "vault_inc")
+    inc.load_seq = full.load_seq
+    feeds = jobs.feed_sources(spark, sf0001, full.topics())
+    for ctx in (full, inc):
+        bronze_stage(ctx, feeds)
+        flatten_stage(ctx)
+    vault_stage(full)
+    first = {r["entity"]: r for r in vault_stage(inc, incremental=True).collect()}
+    second = {r["entity"]: r for r in vault_stage(inc, incremental=True).collect()}
+    assert all(r["records_in"] == 0 and r["records_inserted"] == 0 for r in second.values())
+    for entity, r in first.items():
+        assert r["records_in"] == full.store.read("flatten", r["topic"]).count()
+        a = jobs.read_vault(full.store, full.model, entity)
+        b = jobs.read_vault(inc.store, inc.model, entity)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, entity
