@@ -616,3 +616,45 @@ def topic_spec(ctx: StageContext, topic: str) -> TopicSpec:
 
 def model_of(spark: SparkSession, folder: str) -> VaultModel:
     return vault_model(topics_from_fields(read_table(spark, folder, "payload_fields")))
+
+
+# ---------------------------------------------------------------- operations reports
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """After a full refresh, each audited load with its counts and whether they reconcile:
+    rows in = inserted + updated + skipped for vault loads, rows written = rows in elsewhere."""
+    ctx = stage_context(spark, folder, "reconcile")
+    refresh(ctx, feed_sources(spark, folder, ctx.topics()))
+    runs = ctx.store.read("audit", "pipeline_runs")
+    balanced = F.col("records_in") == F.col("records_inserted") + F.col("records_updated") + F.col("records_skipped")
+    return runs.select(
+        "layer",
+        "topic",
+        "entity",
+        "status",
+        "records_in",
+        "records_inserted",
+        "records_updated",
+        "records_skipped",
+        ((F.col("status") == "SUCCESS") & F.coalesce(balanced, F.lit(False))).alias("reconciled"),
+    )
+
+
+def satellite_version_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """History depth of every satellite: entities, versions, the deepest entity's
+    version count and versions without an event time."""
+    ctx = _full_vault(spark, folder, "version_counts")
+    out = None
+    for sat in ctx.model.satellites:
+        rows = read_vault(ctx.store, ctx.model, sat.table)
+        per_key = rows.groupBy(sat.hash_key).agg(F.count(F.lit(1)).alias("_v"), F.count_if(F.col("load_date").isNull()).alias("_n"))
+        part = per_key.agg(
+            F.count(F.lit(1)).alias("entities"),
+            F.sum("_v").cast("bigint").alias("versions"),
+            F.max("_v").cast("bigint").alias("max_versions"),
+            F.sum("_n").cast("bigint").alias("null_time_versions"),
+        )
+        part = part.select(F.lit(sat.table).alias("table_name"), "entities", "versions", "max_versions", "null_time_versions")
+        out = part if out is None else out.unionByName(part)
+    return out

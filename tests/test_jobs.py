@@ -164,3 +164,24 @@ def test_agent_master_load(spark, sf001):
         assert g["event_id"] == f"{w.file_name}:{w.line_no}" and g["record_source"] == "AGENT_REGISTER"
         parts = [g["name"], g["region"], None if g["experience_years"] is None else str(g["experience_years"]), "MASTER_FILE", g["event_id"]]
         assert g["hash_diff"] == brute.concat_hash(parts)
+
+
+def test_load_reconciliation(spark, sf0001):
+    rows = jobs.load_reconciliation(spark, sf0001).collect()
+    vault = [r for r in rows if r["layer"] == "vault"]
+    assert len(vault) == 16 and all(r["reconciled"] for r in rows)
+
+
+def test_satellite_version_counts(spark, sf001):
+    got = {r["table_name"]: r for r in jobs.satellite_version_counts(spark, sf001).collect()}
+    pf = pd.read_parquet(f"{sf001}/payload_fields.parquet")
+    fields = [(r.field_name, r.field_type) for r in pf[pf.topic == "claims"].sort_values("position").itertuples()]
+    rows = brute.flatten(pd.read_parquet(f"{sf001}/feed_claims.parquet"), fields)
+    attrs = ("claim_amount", "claim_date", "claim_status", "fraud_flag", "event_type", "event_id")
+    sat = brute.satellite(rows, "claim_id", attrs, dict(fields))
+    per_key = {}
+    for k, t in sat:
+        per_key[k] = per_key.get(k, 0) + 1
+    r = got["sat_claim"]
+    assert (r["entities"], r["versions"], r["max_versions"]) == (len(per_key), len(sat), max(per_key.values()))
+    assert r["null_time_versions"] == sum(1 for k, t in sat if t is None)
