@@ -182,3 +182,13 @@ def test_model_rejects_satellite_without_hub(spark, sf001):
     broken = VaultModel(model.topics, tuple(h for h in model.hubs if h.table != "hub_claim"), model.satellites, ())
     with pytest.raises(ValueError):
         broken.validate()
+
+
+def test_link_collisions_keep_smallest_foreign_keys_null_first(spark):
+    link = LinkSpec("l", "policies", "hub_policy", "lk", "p", "ph",
+                    (ForeignKey("c", "ch", "hub_customer"), ForeignKey("a", "ah", "hub_agent")))
+    df = spark.createDataFrame([("P", "X", None), ("P", None, "X"), ("P||X", None, None), ("Q", "C", "A")], "p string, c string, a string")
+    got = {r["lk"]: (r["ph"], r["ch"], r["ah"]) for r in link_rows(df, link, utc_timestamp(LOAD), "KAFKA").collect()}
+    rows = [{"p": p, "c": c, "a": a} for p, c, a in [("P", "X", None), ("P", None, "X"), ("P||X", None, None), ("Q", "C", "A")]]
+    assert got == brute.link(rows, "p", ["c", "a"])
+    assert got[brute.md5("P||X")] == (brute.md5("P||X"), None, None)
