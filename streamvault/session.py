@@ -66,14 +66,22 @@ def utc_timestamp(text: str | _dt.datetime) -> Column:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for tables and checkpoints, from ``spark.checkpoint.dir``."""
+    """The shared folder for tables and checkpoints, from ``spark.checkpoint.dir``.
+
+    Only a single-machine (``local``) session without the setting gets a fresh
+    scratch folder of its own; on a cluster the setting is required, since a
+    machine-local folder would not be seen by other executors.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
