@@ -9,8 +9,8 @@ Jobs that load tables write them to a fresh folder under the session's
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from streamvault.functions.hashing import hash_key
 from streamvault.plans.audit import AuditLog
 from streamvault.plans.gold import GOLD, build_dimension, build_fact
 from streamvault.plans.insurance_model import DIMENSION_ORDER, FACT_ORDER, TOPIC_ORDER, vault_model
-from streamvault.plans.loads import VAULT, counters_kept, load_hub, load_link, load_satellite, load_topics, read_satellite, read_vault
+from streamvault.plans.loads import VAULT, counters_kept, run_concurrently, load_hub, load_link, load_satellite, load_topics, read_satellite, read_vault
 from streamvault.plans.stages import (
     DEFAULT_DRIFT_SINCE,
     DEFAULT_LOAD_TIME,
@@ -39,6 +39,7 @@ from streamvault.plans.stages import (
     gold_stage,
     integrity_results,
     refresh,
+    replace_counted,
     vault_stage,
 )
 from streamvault.session import new_work_dir, utc_timestamp
@@ -88,17 +89,23 @@ def load_vault(ctx: StageContext, folder: str, topics: Iterable[str]) -> StageCo
 
 
 def rebuild_gold(ctx: StageContext, tables: Iterable[str]) -> StageContext:
-    """Replace the named gold tables: dimensions concurrently, then facts concurrently."""
+    """Replace the named gold tables (dimensions concurrently, then facts
+    concurrently), record the gold rules on them and one load-audit row each."""
     wanted = set(tables)
-
-    def build(name: str) -> None:
-        df = build_dimension(ctx.store, ctx.model, name) if name.startswith("dim_") else build_fact(ctx.store, ctx.model, name)
-        ctx.store.replace(df, GOLD, name)
-
+    audit = ctx.audit("rdv_to_gold")
+    start = dt.datetime.now(dt.timezone.utc)
+    built = []
     for group in ([d for d in DIMENSION_ORDER if d in wanted], [f for f in FACT_ORDER if f in wanted]):
-        with ThreadPoolExecutor(max_workers=max(1, len(group))) as pool:
-            for fut in [pool.submit(build, n) for n in group]:
-                fut.result()
+        results = run_concurrently(ctx.spark, [(n, lambda n=n: replace_counted(ctx, n)) for n in group])
+        for name in group:
+            r = results[name]
+            if isinstance(r, BaseException):
+                raise r
+            audit.run(GOLD, None, name, "SUCCESS", start, r.records_in, r.records_in, 0, target_table=f"{GOLD}.{name}")
+            built.append(name)
+    if ctx.rules:
+        audit.dq_results(gold_checks(ctx, {n: ctx.store.read(GOLD, n) for n in built}), GOLD)
+    audit.flush(ctx.spark)
     return ctx
 
 
@@ -125,7 +132,7 @@ def gold_tables(spark: SparkSession, folder: str, tables: Iterable[str], job: st
     for t in tables:
         needed.update(GOLD_NEEDS.get(t, ()))
     topics = [t for t in TOPIC_ORDER if any(t in GOLD_TOPICS[g] for g in needed)]
-    ctx = context(spark, folder, job)
+    ctx = context(spark, folder, job, with_rules=True)
     load_vault(ctx, folder, topics)
     return rebuild_gold(ctx, needed)
 
@@ -579,10 +586,8 @@ def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_counts(ctx: StageContext, sources: dict[str, Callable[[], DataFrame]]) -> DataFrame:
     """Rows and non-empty micro-batches each topic stream ingests in one landing run."""
-    from streamvault.streaming.layers import bronze_writer
-
-    runs = run_streams(ctx.spark, {t: (lambda t=t, m=m: bronze_writer(ctx.store, m(), t)) for t, m in sources.items()})
-    rows = [(t, r.batches, r.records_in) for t, r in runs.items()]
+    bronze_stage(ctx, sources)
+    rows = [(t, r.batches, r.records_in) for t, r in ctx.stream_runs.items()]
     return ctx.spark.createDataFrame(rows, "topic string, batches bigint, records_in bigint")
 
 

@@ -50,6 +50,7 @@ class StageContext:
     load_time: str = DEFAULT_LOAD_TIME
     drift_since: str = DEFAULT_DRIFT_SINCE
     load_seq: int = field(default_factory=lambda: time.time_ns() // 1000)
+    stream_runs: dict = field(default_factory=dict)
 
     def topics(self) -> list[str]:
         names = [t.name for t in self.model.topics]
@@ -84,6 +85,7 @@ def bronze_stage(ctx: StageContext, sources: Mapping[str, Callable[[], DataFrame
             make = sources[topic]
             writers[topic] = (lambda t=topic, m=make: bronze_writer(ctx.store, m(), t))
     runs = run_streams(ctx.spark, writers)
+    ctx.stream_runs = runs
     rows = []
     for topic, r in runs.items():
         audit.run(BRONZE, topic, topic, r.status, start, r.records_in, r.records_in, 0,
@@ -292,7 +294,8 @@ def gold_checks(ctx: StageContext, tables: Mapping[str, DataFrame]) -> DataFrame
     return out
 
 
-def _replace_counted(ctx: StageContext, name: str) -> LoadResult:
+def replace_counted(ctx: StageContext, name: str) -> LoadResult:
+    """Rebuild one gold table in full, counting its rows during the write."""
     df = build_dimension(ctx.store, ctx.model, name) if name.startswith("dim_") else build_fact(ctx.store, ctx.model, name)
     obs = Observation(f"gold_{name}_{uuid.uuid4().hex[:12]}")
     ctx.store.replace(df.observe(obs, F.count(F.lit(1)).alias("rows")), GOLD, name)
@@ -314,7 +317,7 @@ def gold_stage(ctx: StageContext, workers: int = 8) -> DataFrame:
     failed: BaseException | None = None
     for group in (dims, facts):
         start = _now()
-        results = run_concurrently(spark, [(n, lambda n=n: _replace_counted(ctx, n)) for n in group], workers)
+        results = run_concurrently(spark, [(n, lambda n=n: replace_counted(ctx, n)) for n in group], workers)
         for name in group:
             r = results[name]
             if isinstance(r, BaseException):

@@ -185,3 +185,13 @@ def test_satellite_version_counts(spark, sf001):
     r = got["sat_claim"]
     assert (r["entities"], r["versions"], r["max_versions"]) == (len(per_key), len(sat), max(per_key.values()))
     assert r["null_time_versions"] == sum(1 for k, t in sat if t is None)
+
+
+def test_gold_jobs_record_checks_and_audit(spark, sf0001):
+    ctx = jobs.gold_tables(spark, sf0001, ["fact_bookings"], "gold_audit")
+    runs = {r["entity"]: r for r in ctx.store.read("audit", "pipeline_runs").where("layer = 'gold'").collect()}
+    assert set(runs) == {"dim_policy", "fact_bookings"}
+    assert runs["fact_bookings"]["records_in"] == ctx.store.read("gold", "fact_bookings").count()
+    dq = ctx.store.read("audit", "dq_checks").where("layer = 'gold'").collect()
+    assert {r["table_name"] for r in dq} == {"dim_policy", "fact_bookings"}
+    assert all(r["check_type"] == "row_count_min" and r["threshold"] == "1.0" for r in dq)
