@@ -1,7 +1,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from streamvault.operators.history import late_versions
 from streamvault.plans import insurance_jobs as jobs

@@ -2,7 +2,6 @@
 
 import pytest
 
-from streamvault.operators.flatten import flatten
 from streamvault.operators.vault import hub_rows, link_rows, satellite_rows
 from streamvault.plans import insurance_jobs as jobs
 from streamvault.plans.keyed_tables import order_line_link, user_event_satellite

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from streamvault.operators.quality import Rule, evaluate_table, integrity_check, rules_from_table
 from streamvault.sources.feeds import read_table

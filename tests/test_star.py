@@ -1,13 +1,9 @@
-import datetime as dt
 from collections import Counter
 
 import pandas as pd
 import pytest
 
-from streamvault.model import topics_from_fields
 from streamvault.plans import insurance_jobs as jobs
-from streamvault.plans.insurance_model import vault_model
-from streamvault.sources.feeds import read_table
 from tests import brute
 
 
