@@ -406,6 +406,14 @@ def dq_flatten_checks(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+# The upper row-count rule with its default parameters, computed directly in SQL (DuckDB dialect).
+ROW_COUNT_MAX_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS topic, 'row_count_max' AS check_type, 'WARNING' AS severity, 100000.0::DOUBLE AS threshold, "
+    f"count(*)::DOUBLE AS actual, count(*) <= 100000 AS passed FROM feed_{t}"
+    for t in TOPIC_ORDER
+)
+
+
 def dq_row_count_max(spark: SparkSession, folder: str, threshold: float = 100000, severity: str = "WARNING") -> DataFrame:
     """Upper row-count rule on each topic's flatten rows."""
     ctx = context(spark, folder, "dq_count_max")
@@ -552,6 +560,12 @@ def stage_context(spark: SparkSession, folder: str, job: str) -> StageContext:
     return context(spark, folder, job, with_rules=True)
 
 
+# What a first landing run returns, computed directly in SQL (DuckDB dialect).
+BRONZE_LANDING_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS topic, 'bronze' AS layer, 'SUCCESS' AS status, count(*) AS records_in FROM feed_{t}" for t in TOPIC_ORDER
+)
+
+
 def bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
     ctx = stage_context(spark, folder, "bronze")
     return bronze_stage(ctx, feed_sources(spark, folder, ctx.topics()))

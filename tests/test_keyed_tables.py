@@ -33,3 +33,20 @@ def test_user_event_satellite_matches_sql(spark, sf001, odd):
         got = [tuple(r) for r in user_event_satellite(spark, folder).collect()]
         want = _duck(folder, USER_EVENT_SATELLITE_SQL, ["events"])
         assert _same(got, want)
+
+
+FEEDS = ["feed_agents", "feed_customers", "feed_policies", "feed_claims", "feed_booking_line", "feed_risk_assessment"]
+
+
+def test_bronze_landing_matches_sql(spark, sf001):
+    from streamvault.plans import insurance_jobs as jobs
+
+    got = [tuple(r) for r in jobs.bronze_landing(spark, sf001).collect()]
+    assert _same(got, _duck(sf001, jobs.BRONZE_LANDING_SQL, FEEDS))
+
+
+def test_row_count_max_matches_sql(spark, sf001):
+    from streamvault.plans import insurance_jobs as jobs
+
+    got = [tuple(r) for r in jobs.dq_row_count_max(spark, sf001).collect()]
+    assert _same(got, _duck(sf001, jobs.ROW_COUNT_MAX_SQL, FEEDS))
