@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamvault.model import TopicSpec, VaultModel, topics_from_fields
+from streamvault.model import topics_from_fields
 from streamvault.operators.flatten import flatten, flatten_with_rescue
 from streamvault.operators.history import late_versions
 from streamvault.operators.master import register_versions
@@ -181,6 +181,7 @@ def rescue_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rescue_batch(spark: SparkSession, folder: str, topic: str = "claims") -> DataFrame:
+    """A topic's typed rows with rescue columns, as a batch query (no table written)."""
     ctx = context(spark, folder, "rescue")
     return flatten_with_rescue(spark, read_feed(spark, folder, topic), ctx.model.topic(topic))
 
@@ -629,14 +630,6 @@ def microbatch_vault(ctx: StageContext, source: DataFrame, topic: str, start: st
     return read_vault(ctx.store, ctx.model, ctx.model.satellites_of_topic(topic)[0].table)
 
 
-def topic_spec(ctx: StageContext, topic: str) -> TopicSpec:
-    return ctx.model.topic(topic)
-
-
-def model_of(spark: SparkSession, folder: str) -> VaultModel:
-    return vault_model(topics_from_fields(read_table(spark, folder, "payload_fields")))
-
-
 # ---------------------------------------------------------------- operations reports
 
 
