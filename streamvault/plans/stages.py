@@ -113,11 +113,13 @@ def flatten_results(ctx: StageContext, topics: list[str]) -> DataFrame:
     return out
 
 
-def flatten_stage(ctx: StageContext, max_files_per_trigger: int | None = None) -> DataFrame:
+def flatten_stage(ctx: StageContext, max_files_per_trigger: int | None = None, gate: bool = False) -> DataFrame:
     """Type all bronze topics into flatten tables as streams, then drift and DQ checks.
 
     Returns ``topic, layer, status, records_in, dq_passed``.  Quality failures and
-    drift never fail the run; drift rows are not written on a topic's first run.
+    drift never fail the run unless ``gate`` is set, in which case a failed
+    CRITICAL rule fails the stage after its tables and audit rows are written.
+    Drift rows are not written on a topic's first run.
     """
     spark = ctx.spark
     audit = ctx.audit("bronze_to_flatten")
@@ -151,6 +153,8 @@ def flatten_stage(ctx: StageContext, max_files_per_trigger: int | None = None) -
     df = _frame(spark, out, "topic string, layer string, status string, records_in bigint, dq_passed boolean")
     if any(r.status != "SUCCESS" for r in runs.values()):
         raise StageFailed("flatten stage failed")
+    if gate and any(row[4] is False for row in out):
+        raise StageFailed(f"critical flatten rules failed for {[row[0] for row in out if row[4] is False]}")
     return df
 
 
@@ -233,7 +237,7 @@ def _incremental_vault(ctx: StageContext, topics: list[str], workers: int) -> tu
     return order, owner, totals
 
 
-def vault_stage(ctx: StageContext, workers: int = 8, incremental: bool = False) -> DataFrame:
+def vault_stage(ctx: StageContext, workers: int = 8, incremental: bool = False, gate: bool = False) -> DataFrame:
     """Load every topic's hub, satellites and links from its flatten table, then
     run the integrity rules once.  Returns one row per vault table.
 
@@ -268,12 +272,18 @@ def vault_stage(ctx: StageContext, workers: int = 8, incremental: bool = False)
         audit.run(VAULT, topic, r.entity, r.status, start, r.records_in, r.records_inserted, r.records_updated,
                   source_table=f"{FLATTEN}.{topic}", target_table=f"{VAULT}.{r.entity}")
         rows.append((r.entity, topic, r.status, r.records_in, r.records_inserted, r.records_updated, r.records_skipped))
+    critical_failures = []
     if not failed:
-        audit.dq_results(integrity_results(ctx, topics=loaded), "rdv")
+        checks = integrity_results(ctx, topics=loaded).collect()
+        if checks:
+            audit.dq_results(spark.createDataFrame(checks, INTEGRITY_SCHEMA), "rdv")
+        critical_failures = [c["rule_id"] for c in checks if c["severity"] == "CRITICAL" and not c["passed"]]
     audit.flush(spark)
     df = _frame(spark, rows, VAULT_RESULT)
     if failed:
         raise StageFailed("vault stage failed")
+    if gate and critical_failures:
+        raise StageFailed(f"critical integrity rules failed: {critical_failures}")
     return df
 
 
@@ -303,7 +313,7 @@ def replace_counted(ctx: StageContext, name: str) -> LoadResult:
     return LoadResult(name, None, rows, rows, target_table=name)
 
 
-def gold_stage(ctx: StageContext, workers: int = 8) -> DataFrame:
+def gold_stage(ctx: StageContext, workers: int = 8, gate: bool = False) -> DataFrame:
     """Replace the dimensions, then the facts, from the vault; then the gold rules.
 
     Dimensions are rebuilt concurrently, then facts concurrently (facts read the
@@ -340,13 +350,18 @@ def gold_stage(ctx: StageContext, workers: int = 8) -> DataFrame:
     audit.flush(spark)
     if failed is not None:
         raise StageFailed(f"gold stage failed: {failed}") from failed
+    if gate and any(c["severity"] == "CRITICAL" and not c["passed"] for c in checks):
+        raise StageFailed("critical gold rules failed")
     return _frame(spark, results_rows, "table_name string, records bigint, dq_passed boolean")
 
 
-def refresh(ctx: StageContext, sources: Mapping[str, Callable[[], DataFrame]], incremental: bool = False) -> DataFrame:
-    """Run bronze, flatten, vault and gold in order; a failed stage stops the run."""
+def refresh(
+    ctx: StageContext, sources: Mapping[str, Callable[[], DataFrame]], incremental: bool = False, gate: bool = False
+) -> DataFrame:
+    """Run bronze, flatten, vault and gold in order; a failed stage stops the run
+    (with ``gate``, so does a failed CRITICAL quality rule)."""
     bronze_stage(ctx, sources)
-    flatten_stage(ctx)
-    vault_stage(ctx, incremental=incremental)
-    return gold_stage(ctx)
+    flatten_stage(ctx, gate=gate)
+    vault_stage(ctx, incremental=incremental, gate=gate)
+    return gold_stage(ctx, gate=gate)
 

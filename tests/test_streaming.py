@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from streamvault.operators.flatten import ENVELOPE_SCHEMA, flatten
@@ -115,3 +116,17 @@ def test_incremental_vault_equals_full_vault(spark, sf0001, scratch):
         a = jobs.read_vault(full.store, full.model, entity)
         b = jobs.read_vault(inc.store, inc.model, entity)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, entity
+
+
+def test_quality_gate_is_opt_in(spark, sf001):
+    from streamvault.plans.stages import StageFailed
+
+    ctx = jobs.stage_context(spark, sf001, "gate")
+    bronze_stage(ctx, jobs.feed_sources(spark, sf001, ctx.topics()))
+    # The customers feed has messages without a customer id, which fails a CRITICAL rule.
+    with pytest.raises(StageFailed):
+        flatten_stage(ctx, gate=True)
+    assert ctx.store.read("audit", "dq_checks").where("layer = 'flatten'").count() == 12
+    assert ctx.store.read("flatten", "customers").count() > 0
+    again = {r["topic"]: r["dq_passed"] for r in flatten_stage(ctx).collect()}
+    assert again["customers"] is False
