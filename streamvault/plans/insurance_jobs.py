@@ -255,6 +255,52 @@ def link_job(spark: SparkSession, folder: str, topic: str, load_time: str = DEFA
     return ctx.store.read(VAULT, link.table)
 
 
+def _payload_text(field: str) -> str:
+    return f"try(json_extract_string(try(decode(value)), '$.{field}'))"
+
+
+def _hub_sql(topic: str, key: str, hash_col: str) -> str:
+    """A hub computed directly in SQL (DuckDB dialect): distinct non-NULL keys."""
+    return (
+        f"SELECT md5(k) AS {hash_col}, k AS {key}, TIMESTAMP '2025-04-01 00:00:00' AS load_date, 'KAFKA' AS record_source "
+        f"FROM (SELECT DISTINCT {_payload_text(key)} AS k FROM feed_{topic}) WHERE k IS NOT NULL"
+    )
+
+
+def _link_sql(topic: str, own: str, own_hash: str, fks: list[tuple[str, str]], link_hash: str) -> str:
+    """A link computed directly in SQL (DuckDB dialect): distinct combinations, the
+    smallest foreign hash keys (NULL first) winning a shared link hash."""
+    fk_cols = ", ".join(f"{_payload_text(c)} AS f{i}" for i, (c, _) in enumerate(fks))
+    parts = ", ".join(["o", *[f"f{i}" for i in range(len(fks))]])
+    hashes = ", ".join(f"md5(f{i}) AS {h}" for i, (_, h) in enumerate(fks))
+    order = ", ".join([*[f"{h} NULLS FIRST" for _, h in fks], own_hash])
+    cols = ", ".join([link_hash, own_hash, *[h for _, h in fks]])
+    return (
+        f"WITH c AS (SELECT DISTINCT {_payload_text(own)} AS o, {fk_cols} FROM feed_{topic}), "
+        f"h AS (SELECT md5(concat_ws('||', {parts})) AS {link_hash}, md5(o) AS {own_hash}, {hashes} FROM c WHERE o IS NOT NULL), "
+        f"r AS (SELECT *, row_number() OVER (PARTITION BY {link_hash} ORDER BY {order}) AS rn FROM h) "
+        f"SELECT {cols}, TIMESTAMP '2025-04-01 00:00:00' AS load_date, 'KAFKA' AS record_source FROM r WHERE rn = 1"
+    )
+
+
+# Hubs and links of the shipped model computed directly in SQL, for comparison in tests.
+HUB_AGENT_SQL = _hub_sql("agents", "agent_id", "agent_hash_key")
+HUB_CUSTOMER_SQL = _hub_sql("customers", "customer_id", "customer_hash_key")
+HUB_POLICY_SQL = _hub_sql("policies", "policy_id", "policy_hash_key")
+HUB_CLAIM_SQL = _hub_sql("claims", "claim_id", "claim_hash_key")
+HUB_BOOKING_SQL = _hub_sql("booking_line", "booking_id", "booking_hash_key")
+HUB_RISK_SQL = _hub_sql("risk_assessment", "risk_id", "risk_hash_key")
+LINK_CLAIM_POLICY_SQL = _link_sql("claims", "claim_id", "claim_hash_key", [("policy_id", "policy_hash_key")], "claim_policy_link_hash_key")
+LINK_BOOKING_POLICY_SQL = _link_sql(
+    "booking_line", "booking_id", "booking_hash_key", [("policy_id", "policy_hash_key")], "booking_policy_link_hash_key"
+)
+LINK_RISK_POLICY_SQL = _link_sql("risk_assessment", "risk_id", "risk_hash_key", [("policy_id", "policy_hash_key")], "risk_policy_link_hash_key")
+LINK_POLICY_CUSTOMER_AGENT_SQL = _link_sql(
+    "policies", "policy_id", "policy_hash_key", [("customer_id", "customer_hash_key"), ("agent_id", "agent_hash_key")],
+    "policy_customer_agent_link_hash_key",
+)
+
+
 def hub_agent(spark: SparkSession, folder: str) -> DataFrame:
     return hub_job(spark, folder, "agents")
 

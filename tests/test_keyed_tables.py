@@ -1,4 +1,5 @@
 import duckdb
+import pytest
 
 from streamvault.plans.keyed_tables import (
     ORDER_LINE_LINK_SQL,
@@ -50,3 +51,26 @@ def test_row_count_max_matches_sql(spark, sf001):
 
     got = [tuple(r) for r in jobs.dq_row_count_max(spark, sf001).collect()]
     assert _same(got, _duck(sf001, jobs.ROW_COUNT_MAX_SQL, FEEDS))
+
+
+VAULT_SQL = {
+    "hub_agent": ("HUB_AGENT_SQL", "feed_agents"),
+    "hub_customer": ("HUB_CUSTOMER_SQL", "feed_customers"),
+    "hub_policy": ("HUB_POLICY_SQL", "feed_policies"),
+    "hub_claim": ("HUB_CLAIM_SQL", "feed_claims"),
+    "hub_booking": ("HUB_BOOKING_SQL", "feed_booking_line"),
+    "hub_risk": ("HUB_RISK_SQL", "feed_risk_assessment"),
+    "link_claim_policy": ("LINK_CLAIM_POLICY_SQL", "feed_claims"),
+    "link_booking_policy": ("LINK_BOOKING_POLICY_SQL", "feed_booking_line"),
+    "link_risk_policy": ("LINK_RISK_POLICY_SQL", "feed_risk_assessment"),
+    "link_policy_customer_agent": ("LINK_POLICY_CUSTOMER_AGENT_SQL", "feed_policies"),
+}
+
+
+@pytest.mark.parametrize("name", sorted(VAULT_SQL))
+def test_vault_tables_match_sql(spark, sf001, name):
+    from streamvault.plans import insurance_jobs as jobs
+
+    const, feed = VAULT_SQL[name]
+    got = [tuple(r) for r in getattr(jobs, name)(spark, sf001).collect()]
+    assert _same(got, _duck(sf001, getattr(jobs, const), [feed]))
