@@ -129,10 +129,13 @@ def satellite_rows(
 
 
 def new_keys(candidates: DataFrame, existing: DataFrame | None, key: str) -> DataFrame:
-    """Candidates whose ``key`` is not present yet (insert-only merge)."""
+    """Candidates whose ``key`` is not present yet (insert-only merge).
+
+    An anti-join never multiplies rows, so the stored keys need no deduplication.
+    """
     if existing is None:
         return candidates
-    return candidates.join(existing.select(key).distinct(), on=key, how="left_anti")
+    return candidates.join(existing.select(key), on=key, how="left_anti")
 
 
 def current_satellite(stored: DataFrame, hash_key_col: str) -> DataFrame:
