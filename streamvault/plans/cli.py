@@ -1,7 +1,7 @@
 """Run one stage (or the whole refresh) as its own scheduled job.
 
     python -m streamvault.plans.cli STAGE --catalog CAT --env ENV --base PATH --config DIR
-        [--feeds DIR | --kafka-bootstrap HOST:PORT [--kafka-option k=v ...]] [--incremental] [--gate]
+        [--feeds DIR | --kafka-bootstrap HOST:PORT [--kafka-option k=v ...]] [--incremental] [--gate] [--rescue]
 
 STAGE is ``bronze``, ``flatten``, ``vault``, ``gold`` or ``refresh``.  Tables live
 under ``<base>/<catalog>/<env>/<layer>/<table>``, checkpoints under
@@ -52,6 +52,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--load-time", default=DEFAULT_LOAD_TIME, help="load time of hubs and links (UTC)")
     p.add_argument("--incremental", action="store_true", help="vault: load only flatten rows added since the last run")
     p.add_argument("--gate", action="store_true", help="fail the stage when a CRITICAL quality rule fails")
+    p.add_argument("--rescue", action="store_true", help="flatten: keep unusable payload text and undeclared fields")
     return p.parse_args(argv)
 
 
@@ -73,7 +74,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.stage == "bronze":
         result = bronze_stage(ctx, sources(spark, args, ctx.topics()))
     elif args.stage == "flatten":
-        result = flatten_stage(ctx, gate=args.gate)
+        result = flatten_stage(ctx, gate=args.gate, rescue=args.rescue)
     elif args.stage == "vault":
         result = vault_stage(ctx, incremental=args.incremental, gate=args.gate)
     elif args.stage == "gold":

@@ -113,13 +113,16 @@ def flatten_results(ctx: StageContext, topics: list[str]) -> DataFrame:
     return out
 
 
-def flatten_stage(ctx: StageContext, max_files_per_trigger: int | None = None, gate: bool = False) -> DataFrame:
+def flatten_stage(
+    ctx: StageContext, max_files_per_trigger: int | None = None, gate: bool = False, rescue: bool = False
+) -> DataFrame:
     """Type all bronze topics into flatten tables as streams, then drift and DQ checks.
 
     Returns ``topic, layer, status, records_in, dq_passed``.  Quality failures and
     drift never fail the run unless ``gate`` is set, in which case a failed
     CRITICAL rule fails the stage after its tables and audit rows are written.
-    Drift rows are not written on a topic's first run.
+    Drift rows are not written on a topic's first run.  With ``rescue`` every
+    flatten table also keeps ``_corrupt_record`` and ``_rescued_data``.
     """
     spark = ctx.spark
     audit = ctx.audit("bronze_to_flatten")
@@ -127,7 +130,7 @@ def flatten_stage(ctx: StageContext, max_files_per_trigger: int | None = None, g
     topics = [t for t in ctx.topics() if ctx.store.exists(BRONZE, t)]
     first = {t: not ctx.store.exists(FLATTEN, t) for t in topics}
     writers = {
-        t: (lambda t=t: flatten_writer(spark, ctx.store, stream_bronze(ctx.store, t, max_files_per_trigger), ctx.model.topic(t)))
+        t: (lambda t=t: flatten_writer(spark, ctx.store, stream_bronze(ctx.store, t, max_files_per_trigger), ctx.model.topic(t), rescue))
         for t in topics
     }
     runs = run_streams(spark, writers)

@@ -12,3 +12,12 @@ def test_stages_run_in_order_and_failures_exit_nonzero(spark, sf0001, scratch):
     runs = spark.read.parquet(f"{scratch}/main/dev/audit/pipeline_runs")
     assert {r[0] for r in runs.select("layer").distinct().collect()} == {"bronze", "flatten", "vault", "gold"}
     assert cli.main(["vault", "--catalog", "main", "--env", "dev", "--base", scratch, "--config", scratch + "/missing"]) == 1
+
+
+def test_flatten_with_rescue_columns(spark, sf0001, scratch):
+    base = ["--catalog", "main", "--env", "dev", "--base", scratch, "--config", sf0001]
+    assert cli.main(["bronze", *base, "--feeds", sf0001]) == 0
+    assert cli.main(["flatten", *base, "--rescue"]) == 0
+    cols = spark.read.parquet(f"{scratch}/main/dev/flatten/customers").columns
+    assert cols[-2:] == ["_corrupt_record", "_rescued_data"]
+    assert cli.main(["vault", *base]) == 0
