@@ -7,7 +7,7 @@ STAGE is ``bronze``, ``flatten``, ``vault``, ``gold`` or ``refresh``.  Tables li
 under ``<base>/<catalog>/<env>/<layer>/<table>``, checkpoints under
 ``<base>/<catalog>/<env>/_checkpoints``.  ``--config`` holds
 ``payload_fields.parquet`` and ``quality_rules.parquet``.  Bronze reads topics
-either from envelope files (``--feeds``, files ``feed_<topic>*.parquet``) or from
+either from envelope files (``--feeds``, files ``feed_<topic>[-<part>].parquet``) or from
 a broker.  The process exits with status 1 when the stage fails.
 """
 
@@ -46,7 +46,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--env", required=True)
     p.add_argument("--base", required=True, help="root folder of all layers")
     p.add_argument("--config", required=True, help="folder with payload_fields and quality_rules parquet")
-    p.add_argument("--feeds", help="folder of envelope files feed_<topic>*.parquet")
+    p.add_argument("--feeds", help="folder of envelope files feed_<topic>[-<part>].parquet")
     p.add_argument("--kafka-bootstrap", help="broker list for topic streams")
     p.add_argument("--kafka-option", action="append", default=[], help="extra source option k=v")
     p.add_argument("--load-time", default=DEFAULT_LOAD_TIME, help="load time of hubs and links (UTC)")

@@ -50,8 +50,9 @@ def stream_files(
 
 
 def stream_feed(spark: SparkSession, folder: str, topic: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream one topic's feed file(s) ``feed_<topic>*.parquet`` from a folder."""
-    return stream_files(spark, folder, f"{feed_table(topic)}*.parquet", max_files_per_trigger)
+    """Stream one topic's feed files from a folder: ``feed_<topic>.parquet`` and any
+    ``feed_<topic>-<part>.parquet`` (so ``customer`` never picks up ``customers``)."""
+    return stream_files(spark, folder, f"{feed_table(topic)}{{,-*}}.parquet", max_files_per_trigger)
 
 
 def stream_kafka(
