@@ -3,6 +3,7 @@ import json
 from collections import defaultdict
 
 import pandas as pd
+import pytest
 
 from streamvault.operators.profile import schema_drift
 from streamvault.plans import insurance_jobs as jobs
@@ -48,9 +49,11 @@ def _brute_profile(folder, since=None):
     return {k: tuple(v) for k, v in out.items()}
 
 
-def test_payload_profile_matches_brute_force(spark, sf001):
-    got = {(r[0], r[1], r[2]): (r[3], r[4], r[5]) for r in jobs.payload_profile(spark, sf001).collect()}
-    assert got == _brute_profile(sf001)
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_payload_profile_matches_brute_force(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    got = {(r[0], r[1], r[2]): (r[3], r[4], r[5]) for r in jobs.payload_profile(spark, folder).collect()}
+    assert got == _brute_profile(folder)
 
 
 def test_schema_drift_on_feeds(spark, sf001):
