@@ -39,6 +39,21 @@ def _check_names(topic: TopicSpec) -> None:
         raise ValueError(f"payload fields of {topic.name} clash with lineage columns: {sorted(clash)}")
 
 
+def spread(envelopes: DataFrame, min_partitions: int | None) -> DataFrame:
+    """Spread envelopes over at least ``min_partitions`` tasks before parsing.
+
+    JSON parsing is the costly, row-local step; a source that arrives in few
+    splits (one large file, a topic with few partitions) would otherwise parse in
+    few tasks.  A batch input already split that finely is left as it is, so big
+    inputs pay no shuffle; a stream is spread on every micro-batch.
+    """
+    if not min_partitions:
+        return envelopes
+    if not envelopes.isStreaming and envelopes.rdd.getNumPartitions() >= min_partitions:
+        return envelopes
+    return envelopes.repartition(min_partitions)
+
+
 def decode_envelope(envelopes: DataFrame) -> DataFrame:
     """Key and value as UTF-8 text; topic, partition, offset kept; timestamp renamed."""
     return envelopes.select(

@@ -53,6 +53,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--incremental", action="store_true", help="vault: load only flatten rows added since the last run")
     p.add_argument("--gate", action="store_true", help="fail the stage when a CRITICAL quality rule fails")
     p.add_argument("--rescue", action="store_true", help="flatten: keep unusable payload text and undeclared fields")
+    p.add_argument("--parse-partitions", type=int, help="flatten: spread each micro-batch over this many tasks before parsing")
     return p.parse_args(argv)
 
 
@@ -70,7 +71,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     model = vault_model(topics_from_fields(fields))
     rules = rules_from_table(read_table(spark, args.config, "quality_rules"))
     store = TableStore(spark, f"{args.base.rstrip('/')}/{args.catalog}/{args.env}")
-    ctx = StageContext(spark, store, model, rules, fields, args.catalog, args.env, load_time=args.load_time)
+    ctx = StageContext(spark, store, model, rules, fields, args.catalog, args.env, load_time=args.load_time,
+                       parse_partitions=args.parse_partitions)
     if args.stage == "bronze":
         result = bronze_stage(ctx, sources(spark, args, ctx.topics()))
     elif args.stage == "flatten":

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamvault.model import topics_from_fields
-from streamvault.operators.flatten import flatten, flatten_with_rescue
+from streamvault.operators.flatten import flatten, flatten_with_rescue, spread
 from streamvault.operators.history import late_versions
 from streamvault.operators.master import register_versions
 from streamvault.operators.profile import payload_profile as profile_op
@@ -43,7 +43,7 @@ from streamvault.plans.stages import (
     vault_stage,
 )
 from streamvault.session import new_work_dir, utc_timestamp
-from streamvault.sources.feeds import read_feed, read_table, stream_feed
+from streamvault.sources.feeds import feed_table, path_bytes, read_feed, read_table, stream_feed
 from streamvault.sources.tables import TableStore
 from streamvault.streaming.layers import FLATTEN, flatten_writer
 from streamvault.streaming.runner import run_streams
@@ -62,12 +62,23 @@ def context(spark: SparkSession, folder: str, job: str, load_time: str = DEFAULT
     if with_rules:
         rules = rules_from_table(read_table(spark, folder, "quality_rules"))
     store = TableStore(spark, new_work_dir(spark, job))
-    return StageContext(spark, store, model, rules, fields, load_time=load_time)
+    return StageContext(spark, store, model, rules, fields, load_time=load_time, parse_partitions=parse_partitions(spark, folder))
+
+
+# Below this many bytes per landed feed file, parsing in place beats spreading it first.
+SPREAD_FEED_BYTES = 16 * 1024 * 1024
+
+
+def parse_partitions(spark: SparkSession, folder: str, topics: Iterable[str] = TOPIC_ORDER) -> int | None:
+    """Landed feed files arrive whole (one per topic); when one is large, parsing is
+    spread over all cores, since a spread costs a shuffle that small files do not repay."""
+    largest = max((path_bytes(spark, f"{folder.rstrip('/')}/{feed_table(t)}.parquet") for t in topics), default=0)
+    return spark.sparkContext.defaultParallelism if largest >= SPREAD_FEED_BYTES else None
 
 
 def flat_batch(ctx: StageContext, folder: str, topic: str) -> DataFrame:
     """One topic's feed typed as in its flatten table (batch)."""
-    return flatten(read_feed(ctx.spark, folder, topic), ctx.model.topic(topic))
+    return flatten(spread(read_feed(ctx.spark, folder, topic), ctx.parse_partitions), ctx.model.topic(topic))
 
 
 def all_feeds(spark: SparkSession, folder: str, topics: Iterable[str] = TOPIC_ORDER) -> DataFrame:
@@ -145,7 +156,9 @@ def flatten_topic(spark: SparkSession, folder: str, topic: str, rescue: bool = F
     checkpoint, stop once drained, and return the table."""
     ctx = context(spark, folder, f"flatten_{topic}")
     spec = ctx.model.topic(topic)
-    runs = run_streams(spark, {topic: lambda: flatten_writer(spark, ctx.store, stream_feed(spark, folder, topic), spec, rescue)})
+    runs = run_streams(
+        spark, {topic: lambda: flatten_writer(spark, ctx.store, stream_feed(spark, folder, topic), spec, rescue, ctx.parse_partitions)}
+    )
     if runs[topic].status != "SUCCESS":
         raise RuntimeError(runs[topic].error_message)
     return ctx.store.read(FLATTEN, topic)

@@ -51,6 +51,7 @@ class StageContext:
     drift_since: str = DEFAULT_DRIFT_SINCE
     load_seq: int = field(default_factory=lambda: time.time_ns() // 1000)
     stream_runs: dict = field(default_factory=dict)
+    parse_partitions: int | None = None
 
     def topics(self) -> list[str]:
         names = [t.name for t in self.model.topics]
@@ -130,7 +131,8 @@ def flatten_stage(
     topics = [t for t in ctx.topics() if ctx.store.exists(BRONZE, t)]
     first = {t: not ctx.store.exists(FLATTEN, t) for t in topics}
     writers = {
-        t: (lambda t=t: flatten_writer(spark, ctx.store, stream_bronze(ctx.store, t, max_files_per_trigger), ctx.model.topic(t), rescue))
+        t: (lambda t=t: flatten_writer(spark, ctx.store, stream_bronze(ctx.store, t, max_files_per_trigger), ctx.model.topic(t), rescue,
+                                       ctx.parse_partitions))
         for t in topics
     }
     runs = run_streams(spark, writers)

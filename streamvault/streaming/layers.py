@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from streamvault.model import TopicSpec, VaultModel
-from streamvault.operators.flatten import ENVELOPE_SCHEMA, flatten, flatten_with_rescue
+from streamvault.operators.flatten import ENVELOPE_SCHEMA, flatten, flatten_with_rescue, spread
 from streamvault.plans.loads import LoadResult, load_topic
 from streamvault.session import utc_micros, utc_timestamp
 from streamvault.sources.tables import TableStore
@@ -42,9 +42,16 @@ def stream_bronze(store: TableStore, topic: str, max_files_per_trigger: int | No
 
 
 def flatten_writer(
-    spark: SparkSession, store: TableStore, source: DataFrame, topic: TopicSpec, rescue: bool = False
+    spark: SparkSession,
+    store: TableStore,
+    source: DataFrame,
+    topic: TopicSpec,
+    rescue: bool = False,
+    parse_partitions: int | None = None,
 ) -> DataStreamWriter:
-    """Append one topic's typed rows to its flatten table."""
+    """Append one topic's typed rows to its flatten table (parsed over at least
+    ``parse_partitions`` tasks per micro-batch when given)."""
+    source = spread(source, parse_partitions)
     flat = flatten_with_rescue(spark, source, topic) if rescue else flatten(source, topic)
     return file_sink(flat, store.path(FLATTEN, topic.name), store.checkpoint(FLATTEN, topic.name))
 

@@ -130,3 +130,13 @@ def test_flatten_keeps_every_row(spark, sf001):
     spec = _topic(spark, sf001, "booking_line")
     feed = read_feed(spark, sf001, "booking_line")
     assert flatten(feed, spec).count() == feed.count()
+
+
+def test_spread_keeps_rows_and_splits_small_inputs(spark, sf001):
+    from streamvault.operators.flatten import spread
+
+    feed = read_feed(spark, sf001, "claims")
+    wide = spread(feed, 8)
+    assert wide.rdd.getNumPartitions() >= 8
+    assert wide.exceptAll(feed).count() == 0 and feed.exceptAll(wide).count() == 0
+    assert spread(feed, None) is feed
