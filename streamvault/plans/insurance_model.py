@@ -79,7 +79,13 @@ def vault_model(topics: tuple[TopicSpec, ...], record_source: str = "KAFKA") ->
         if f"hub_{ent}" not in hub_tables:
             continue
         link = link_of.get(f"hub_{ent}")
-        fds = tuple(FactDimension(f"{entity_of(d[4:])}_hash_key", d) for d in dim_names)
+        reachable = {fk.hash_key for fk in link.foreign_keys} if link else set()
+        dim_tables = {d.table for d in dims}
+        fds = tuple(
+            FactDimension(f"{entity_of(d[4:])}_hash_key", d)
+            for d in dim_names
+            if d in dim_tables and f"{entity_of(d[4:])}_hash_key" in reachable
+        )
         bk = next(h.business_key for h in hubs if h.table == f"hub_{ent}")
         facts.append(FactSpec(name, f"hub_{ent}", f"sat_{ent}", measures, link.table if link else None, fds if link else (), bk))
     return VaultModel(tuple(topics), tuple(hubs), tuple(sats), tuple(links), dims, tuple(facts), record_source).validate()
