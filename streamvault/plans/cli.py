@@ -54,16 +54,21 @@ def parse(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--gate", action="store_true", help="fail the stage when a CRITICAL quality rule fails")
     p.add_argument("--rescue", action="store_true", help="flatten: keep unusable payload text and undeclared fields")
     p.add_argument("--parse-partitions", type=int, help="flatten: spread each micro-batch over this many tasks before parsing")
+    p.add_argument("--max-per-trigger", type=int, help="bronze/flatten: files (or broker offsets) per micro-batch")
+    p.add_argument("--min-partitions", type=int, help="bronze from a broker: Spark tasks per micro-batch at least")
     return p.parse_args(argv)
 
 
 def sources(spark: SparkSession, args: argparse.Namespace, topics: list[str]):
     if args.kafka_bootstrap:
         options = dict(kv.split("=", 1) for kv in args.kafka_option)
-        return {t: (lambda t=t: stream_kafka(spark, args.kafka_bootstrap, t, options)) for t in topics}
+        return {
+            t: (lambda t=t: stream_kafka(spark, args.kafka_bootstrap, t, options, args.max_per_trigger, args.min_partitions))
+            for t in topics
+        }
     if not args.feeds:
         raise SystemExit("bronze needs --feeds or --kafka-bootstrap")
-    return {t: (lambda t=t: stream_feed(spark, args.feeds, t)) for t in topics}
+    return {t: (lambda t=t: stream_feed(spark, args.feeds, t, args.max_per_trigger)) for t in topics}
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,7 +81,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.stage == "bronze":
         result = bronze_stage(ctx, sources(spark, args, ctx.topics()))
     elif args.stage == "flatten":
-        result = flatten_stage(ctx, gate=args.gate, rescue=args.rescue)
+        result = flatten_stage(ctx, args.max_per_trigger, gate=args.gate, rescue=args.rescue)
     elif args.stage == "vault":
         result = vault_stage(ctx, incremental=args.incremental, gate=args.gate)
     elif args.stage == "gold":

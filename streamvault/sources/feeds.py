@@ -71,11 +71,15 @@ def stream_kafka(
     topic: str,
     options: Mapping[str, str] | None = None,
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Stream a broker topic from its earliest offset (needs Spark's Kafka connector).
 
     ``options`` carries security settings such as ``kafka.security.protocol``,
-    ``kafka.sasl.mechanism`` and ``kafka.sasl.jaas.config``.
+    ``kafka.sasl.mechanism`` and ``kafka.sasl.jaas.config``.  ``min_partitions``
+    splits the topic's partitions into at least that many Spark tasks, so a topic
+    with few partitions is still read and parsed in parallel;
+    ``max_offsets_per_trigger`` bounds each micro-batch of a large backlog.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -86,6 +90,8 @@ def stream_kafka(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load().select(*ENVELOPE_SCHEMA.fieldNames())
