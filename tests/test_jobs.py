@@ -195,3 +195,40 @@ def test_gold_jobs_record_checks_and_audit(spark, sf0001):
     dq = ctx.store.read("audit", "dq_checks").where("layer = 'gold'").collect()
     assert {r["table_name"] for r in dq} == {"dim_policy", "fact_bookings"}
     assert all(r["check_type"] == "row_count_min" and r["threshold"] == "1.0" for r in dq)
+
+
+def _topic_rows(folder, topic):
+    pf = pd.read_parquet(f"{folder}/payload_fields.parquet")
+    fields = [(r.field_name, r.field_type) for r in pf[pf.topic == topic].sort_values("position").itertuples()]
+    return brute.flatten(pd.read_parquet(f"{folder}/feed_{topic}.parquet"), fields), dict(fields)
+
+
+def test_sat_incremental_load_counts(spark, sf001):
+    got = jobs.sat_incremental_load(spark, sf001).first()
+    rows, types = _topic_rows(sf001, "claims")
+    attrs = ("claim_amount", "claim_date", "claim_status", "fraud_flag", "event_type", "event_id")
+    early = brute.satellite([r for r in rows if r["kafka_timestamp"] < dt.datetime(2024, 7, 1)], "claim_id", attrs, types)
+    full = brute.satellite(rows, "claim_id", attrs, types)
+    inserted = sum(1 for k in full if k not in early)
+    updated = sum(1 for k, v in full.items() if k in early and early[k][0] != v[0])
+    assert (got["records_in"], got["records_inserted"], got["records_updated"]) == (len(rows), inserted, updated)
+    assert got["records_skipped"] == max(0, len(rows) - inserted - updated)
+
+
+def test_integrity_checks_match_brute_force(spark, sf001):
+    got = {r["rule_id"]: (r["link_rows"], r["orphans"]) for r in jobs.dq_integrity_checks(spark, sf001).collect()}
+    hubs = {t: set(brute.hub(_topic_rows(sf001, t)[0], bk)) for t, bk in
+            (("policies", "policy_id"), ("customers", "customer_id"), ("agents", "agent_id"))}
+    links = {
+        "link_claim_policy": brute.link(_topic_rows(sf001, "claims")[0], "claim_id", ["policy_id"]),
+        "link_booking_policy": brute.link(_topic_rows(sf001, "booking_line")[0], "booking_id", ["policy_id"]),
+        "link_risk_policy": brute.link(_topic_rows(sf001, "risk_assessment")[0], "risk_id", ["policy_id"]),
+        "link_policy_customer_agent": brute.link(_topic_rows(sf001, "policies")[0], "policy_id", ["customer_id", "agent_id"]),
+    }
+    rules = pd.read_parquet(f"{sf001}/quality_rules.parquet")
+    for rule in rules[rules.layer == "rdv"].itertuples():
+        link = links[rule.table_name]
+        pos = 1 if rule.column_name in ("policy_hash_key", "customer_hash_key") else 2
+        hub = hubs[{"hub_policy": "policies", "hub_customer": "customers", "hub_agent": "agents"}[rule.ref_table]]
+        orphans = sum(1 for v in link.values() if v[pos] is None or v[pos] not in hub)
+        assert got[rule.rule_id] == (len(link), orphans)
