@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamvault.session import work_root
+
 
 def late_versions(versions: DataFrame, hash_key: str, arrived_at: str = "arrived_at", partitions: int | None = None) -> DataFrame:
     """Versions with a non-NULL event time for which a version with a later event
@@ -23,9 +25,11 @@ def late_versions(versions: DataFrame, hash_key: str, arrived_at: str = "arrived
     history is spread over many partitions instead of one task.  The suffix
     minimum is then taken in two passes: inside each (partition, key) block, and
     across the later blocks of the same key (at most one block per partition).
-    The partitioned rows are checkpointed so every pass sees the same blocks.
+    The partitioned rows are checkpointed (into ``spark.checkpoint.dir``) so every
+    pass sees the same blocks.
     """
     spark = versions.sparkSession
+    work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     dated = versions.where(F.col("load_date").isNotNull()).select(hash_key, "load_date", arrived_at)
     ranged = (
