@@ -524,12 +524,15 @@ def orphan_links(spark: SparkSession, folder: str) -> DataFrame:
         orphans = flagged.where("_orphan").select(
             F.col(link.hash_key).alias("link_hash_key"), F.col(rule.column_name).alias("foreign_hash_key")
         )
+        # Only texts whose hash is an orphan are kept before deduplicating, so the
+        # shuffle carries the orphans' keys, not every foreign key of the feed.
+        orphan_hashes = orphans.select(F.col("foreign_hash_key").alias("_h")).where(F.col("_h").isNotNull())
         texts = (
             flat_batch(ctx, folder, link.topic)
             .where(F.col(link.own_key).isNotNull() & F.col(fk.column).isNotNull())
-            .select(F.col(fk.column).alias("foreign_business_key"))
+            .select(F.col(fk.column).alias("foreign_business_key"), hash_key(fk.column).alias("_h"))
+            .join(orphan_hashes, "_h", "left_semi")
             .distinct()
-            .withColumn("_h", hash_key("foreign_business_key"))
         )
         named = orphans.join(texts, orphans["foreign_hash_key"] == texts["_h"], "left").drop("_h")
         part = named.select(
