@@ -54,6 +54,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--gate", action="store_true", help="fail the stage when a CRITICAL quality rule fails")
     p.add_argument("--rescue", action="store_true", help="flatten: keep unusable payload text and undeclared fields")
     p.add_argument("--parse-partitions", type=int, help="flatten: spread each micro-batch over this many tasks before parsing")
+    p.add_argument("--partition-by-day", action="store_true", help="flatten: partition tables by arrival day")
     p.add_argument("--max-per-trigger", type=int, help="bronze/flatten: files (or broker offsets) per micro-batch")
     p.add_argument("--min-partitions", type=int, help="bronze from a broker: Spark tasks per micro-batch at least")
     return p.parse_args(argv)
@@ -81,7 +82,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.stage == "bronze":
         result = bronze_stage(ctx, sources(spark, args, ctx.topics()))
     elif args.stage == "flatten":
-        result = flatten_stage(ctx, args.max_per_trigger, gate=args.gate, rescue=args.rescue)
+        result = flatten_stage(ctx, args.max_per_trigger, gate=args.gate, rescue=args.rescue, partition_by_day=args.partition_by_day)
     elif args.stage == "vault":
         result = vault_stage(ctx, incremental=args.incremental, gate=args.gate)
     elif args.stage == "gold":

@@ -115,7 +115,11 @@ def flatten_results(ctx: StageContext, topics: list[str]) -> DataFrame:
 
 
 def flatten_stage(
-    ctx: StageContext, max_files_per_trigger: int | None = None, gate: bool = False, rescue: bool = False
+    ctx: StageContext,
+    max_files_per_trigger: int | None = None,
+    gate: bool = False,
+    rescue: bool = False,
+    partition_by_day: bool = False,
 ) -> DataFrame:
     """Type all bronze topics into flatten tables as streams, then drift and DQ checks.
 
@@ -123,7 +127,8 @@ def flatten_stage(
     drift never fail the run unless ``gate`` is set, in which case a failed
     CRITICAL rule fails the stage after its tables and audit rows are written.
     Drift rows are not written on a topic's first run.  With ``rescue`` every
-    flatten table also keeps ``_corrupt_record`` and ``_rescued_data``.
+    flatten table also keeps ``_corrupt_record`` and ``_rescued_data``; with
+    ``partition_by_day`` flatten tables are partitioned by arrival day.
     """
     spark = ctx.spark
     audit = ctx.audit("bronze_to_flatten")
@@ -132,7 +137,7 @@ def flatten_stage(
     first = {t: not ctx.store.exists(FLATTEN, t) for t in topics}
     writers = {
         t: (lambda t=t: flatten_writer(spark, ctx.store, stream_bronze(ctx.store, t, max_files_per_trigger), ctx.model.topic(t), rescue,
-                                       ctx.parse_partitions))
+                                       ctx.parse_partitions, partition_by_day))
         for t in topics
     }
     runs = run_streams(spark, writers)

@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from streamvault.model import TopicSpec, VaultModel
@@ -22,6 +23,7 @@ from streamvault.sources.tables import TableStore
 
 BRONZE = "bronze"
 FLATTEN = "flatten"
+INGEST_DATE = "ingest_date"
 
 
 def file_sink(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
@@ -48,12 +50,22 @@ def flatten_writer(
     topic: TopicSpec,
     rescue: bool = False,
     parse_partitions: int | None = None,
+    partition_by_day: bool = False,
 ) -> DataStreamWriter:
     """Append one topic's typed rows to its flatten table (parsed over at least
-    ``parse_partitions`` tasks per micro-batch when given)."""
+    ``parse_partitions`` tasks per micro-batch when given).
+
+    With ``partition_by_day`` the table gains ``ingest_date`` (the UTC day of
+    arrival) as a partition column, so reads limited to an arrival window and
+    retention by day touch only those folders.
+    """
     source = spread(source, parse_partitions)
     flat = flatten_with_rescue(spark, source, topic) if rescue else flatten(source, topic)
-    return file_sink(flat, store.path(FLATTEN, topic.name), store.checkpoint(FLATTEN, topic.name))
+    if partition_by_day:
+        day = F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("kafka_timestamp").cast("timestamp_ntz")))
+        flat = flat.withColumn(INGEST_DATE, day)
+    writer = file_sink(flat, store.path(FLATTEN, topic.name), store.checkpoint(FLATTEN, topic.name))
+    return writer.partitionBy(INGEST_DATE) if partition_by_day else writer
 
 
 def vault_batch_loader(

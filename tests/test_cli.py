@@ -21,3 +21,18 @@ def test_flatten_with_rescue_columns(spark, sf0001, scratch):
     cols = spark.read.parquet(f"{scratch}/main/dev/flatten/customers").columns
     assert cols[-2:] == ["_corrupt_record", "_rescued_data"]
     assert cli.main(["vault", *base]) == 0
+
+
+def test_flatten_partitioned_by_arrival_day(spark, sf0001, scratch):
+    import os
+
+    base = ["--catalog", "main", "--env", "dev", "--base", scratch, "--config", sf0001]
+    assert cli.main(["bronze", *base, "--feeds", sf0001]) == 0
+    assert cli.main(["flatten", *base, "--partition-by-day"]) == 0
+    path = f"{scratch}/main/dev/flatten/claims"
+    assert any(d.startswith("ingest_date=") for d in os.listdir(path))
+    flat = spark.read.parquet(path)
+    bad = flat.where("ingest_date <> to_date(kafka_timestamp)").count()
+    assert bad == 0 and flat.count() == spark.read.parquet(f"{sf0001}/feed_claims.parquet").count()
+    assert cli.main(["vault", *base]) == 0
+    assert cli.main(["gold", *base]) == 0
