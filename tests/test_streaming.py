@@ -130,3 +130,20 @@ def test_quality_gate_is_opt_in(spark, sf001):
     assert ctx.store.read("flatten", "customers").count() > 0
     again = {r["topic"]: r["dq_passed"] for r in flatten_stage(ctx).collect()}
     assert again["customers"] is False
+
+
+def test_incremental_vault_over_day_partitioned_flatten(spark, sf0001):
+    full = jobs.stage_context(spark, sf0001, "vault_full_days")
+    inc = jobs.stage_context(spark, sf0001, "vault_inc_days")
+    inc.load_seq = full.load_seq
+    feeds = jobs.feed_sources(spark, sf0001, full.topics())
+    bronze_stage(full, feeds)
+    flatten_stage(full)
+    bronze_stage(inc, feeds)
+    flatten_stage(inc, partition_by_day=True)
+    vault_stage(full)
+    vault_stage(inc, incremental=True)
+    for entity in ("hub_claim", "sat_claim", "link_policy_customer_agent", "sat_booking"):
+        a = jobs.read_vault(full.store, full.model, entity)
+        b = jobs.read_vault(inc.store, inc.model, entity)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, entity
