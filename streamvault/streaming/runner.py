@@ -85,24 +85,35 @@ def run_streams(
             except Exception as exc:
                 results[name] = StreamRun(name, "FAILED", None, 0, str(exc)[:2000])
         failed = bool(results)
+        stopped: dict[str, str] = {}
+
+        def stop_others() -> None:
+            for other_name, other in queries.items():
+                if other.isActive:
+                    other.stop()
+                    stopped[other_name] = "stopped after another stream failed"
+
+        if failed:
+            stop_others()
         for name, q in queries.items():
-            if failed:
-                q.stop()
             try:
                 q.awaitTermination(timeout) if timeout else q.awaitTermination()
                 if q.isActive:
                     q.stop()
+                    stopped[name] = f"stopped after {timeout} s without draining its backlog"
                 exc = q.exception()
             except Exception as err:
                 exc = err
             run_id = str(q.runId)
-            if exc is not None:
+            if exc is not None and name not in stopped:
                 failed = True
-                for other in queries.values():
-                    if other.isActive:
-                        other.stop()
+                stop_others()
                 results[name] = StreamRun(name, "FAILED", None, 0, str(exc)[:2000])
                 continue
+            if name in stopped:
+                # Its backlog was not drained; the next run resumes from its checkpoint.
+                results[name] = StreamRun(name, "FAILED", None, 0, stopped[name])
+                continue
             if counter.wait(run_id):
                 rows, batches = counter.rows.get(run_id, 0), counter.batches.get(run_id, 0)
             else:

@@ -147,3 +147,22 @@ def test_incremental_vault_over_day_partitioned_flatten(spark, sf0001):
         a = jobs.read_vault(full.store, full.model, entity)
         b = jobs.read_vault(inc.store, inc.model, entity)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, entity
+
+
+def test_failed_topic_is_recorded_and_fails_the_stage(spark, sf0001, scratch):
+    from streamvault.plans.stages import StageFailed
+
+    ctx = jobs.stage_context(spark, sf0001, "bronze_fail")
+    sources = {
+        "claims": lambda: stream_files(spark, f"{sf0001}", "feed_claims.parquet"),
+        "policies": lambda: stream_files(spark, f"{scratch}/does-not-exist"),
+    }
+    with pytest.raises(StageFailed):
+        bronze_stage(ctx, sources)
+    runs = {r["topic"]: r for r in ctx.store.read("audit", "pipeline_runs").collect()}
+    claims = runs["claims"]
+    finished = claims["status"] == "SUCCESS" and claims["records_in"] > 0
+    halted = claims["status"] == "FAILED" and claims["records_in"] is None and "stopped" in claims["error_message"]
+    assert finished or halted
+    assert runs["policies"]["status"] == "FAILED" and runs["policies"]["records_in"] is None
+    assert 0 < len(runs["policies"]["error_message"]) <= 2000
