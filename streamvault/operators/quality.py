@@ -119,6 +119,26 @@ def evaluate_table(df: DataFrame, rules: Sequence[Rule], table_name: str) -> Dat
     return totals.select(F.inline(F.array(*results)))
 
 
+def evaluate_counts(rules: Sequence[Rule], table_name: str, rows: int, nulls: dict[str, int]) -> list[tuple]:
+    """The same results as :func:`evaluate_table`, from counts already known
+    (rows, and NULLs per column), as rows in :data:`RESULT_SCHEMA` order."""
+    out = []
+    for r in rules:
+        if r.check_type == "null_rate":
+            if r.column_name not in nulls:
+                raise ValueError(f"rule {r.rule_id}: no NULL count for column {r.column_name!r}")
+            actual = nulls[r.column_name] / rows if rows else 0.0
+            passed = actual <= float(r.threshold)
+        elif r.check_type == "row_count_min":
+            actual, passed = float(rows), rows >= int(r.threshold)
+        elif r.check_type == "row_count_max":
+            actual, passed = float(rows), rows <= int(r.threshold)
+        else:
+            raise ValueError(f"rule {r.rule_id}: integrity rules need a link and a hub")
+        out.append((r.rule_id, r.topic, table_name, r.check_type, r.column_name, r.severity, float(r.threshold), actual, passed))
+    return out
+
+
 INTEGRITY_SCHEMA = T.StructType(
     [
         T.StructField("rule_id", T.LongType()),

@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 
 from streamvault.model import VaultModel
 from streamvault.operators.profile import schema_drift
-from streamvault.operators.quality import INTEGRITY_SCHEMA, RESULT_SCHEMA, Rule, evaluate_table, integrity_check
-from streamvault.plans.audit import AuditLog
+from streamvault.operators.quality import INTEGRITY_SCHEMA, RESULT_SCHEMA, Rule, evaluate_counts, evaluate_table, integrity_check
+from streamvault.plans.audit import AUDIT, AuditLog
 from streamvault.plans.gold import GOLD, build_dimension, build_fact, buildable
 from streamvault.plans.insurance_model import TOPIC_ORDER
 from streamvault.plans.loads import VAULT, LoadResult, counters_kept, run_concurrently, topic_loads
 from streamvault.session import utc_timestamp
 from streamvault.sources.tables import TableStore
-from streamvault.streaming.layers import BRONZE, FLATTEN, bronze_writer, flatten_writer, stream_bronze
+from streamvault.streaming.layers import BRONZE, COUNTS, FLATTEN, ROWS, bronze_writer, flatten_writer, stream_bronze
 from streamvault.streaming.runner import run_streams
 
 DEFAULT_LOAD_TIME = "2025-04-01 00:00:00"
@@ -99,19 +99,51 @@ def bronze_stage(ctx: StageContext, sources: Mapping[str, Callable[[], DataFrame
     return out
 
 
-def flatten_results(ctx: StageContext, topics: list[str]) -> DataFrame:
-    """Flatten-layer rules of the given topics: one aggregate per table, one job for all."""
-    frames = []
+DQ_TOTALS = "dq_totals"
+TOTALS_SCHEMA = "run_id string, topic string, column_name string, value bigint"
+
+
+def _null_rate_columns(ctx: StageContext, topic: str) -> list[str]:
+    return [r.column_name for r in ctx.rules if r.layer == "flatten" and r.topic == topic and r.check_type == "null_rate"]
+
+
+def flatten_results_from_counts(ctx: StageContext, topics: list[str], runs: Mapping, run_id: str) -> list[tuple]:
+    """Flatten-layer rule results from running totals instead of a rescan.
+
+    Each run adds the rows and NULL counts its micro-batches observed to a small
+    totals table.  The totals are used only when their row sum equals the flatten
+    table's row count (read from file metadata); otherwise the table is scanned
+    once and a correcting increment is stored, so the next run is cheap again.
+    """
+    spark = ctx.spark
+    stored = ctx.store.read_or_none(AUDIT, DQ_TOTALS)
+    prior: dict[tuple[str, str | None], int] = {}
+    if stored is not None and topics:
+        sums = stored.where(F.col("topic").isin(topics)).groupBy("topic", "column_name").agg(F.sum("value").alias("v"))
+        prior = {(r["topic"], r["column_name"]): int(r["v"]) for r in sums.collect()}
+    results: list[tuple] = []
+    increments: list[tuple] = []
     for t in topics:
         rules = [r for r in ctx.rules if r.layer == "flatten" and r.topic == t]
-        if rules:
-            frames.append(evaluate_table(ctx.store.read(FLATTEN, t), rules, rules[0].table_name or t))
-    if not frames:
-        return ctx.spark.createDataFrame([], RESULT_SCHEMA)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        if not rules:
+            continue
+        columns = list(dict.fromkeys(_null_rate_columns(ctx, t)))
+        seen = (runs[t].metrics or {}).get(COUNTS) if runs[t].metrics is not None else None
+        flat = ctx.store.read(FLATTEN, t)
+        rows = prior.get((t, None), 0) + (seen or {}).get(ROWS, 0)
+        nulls = {c: prior.get((t, c), 0) + (seen or {}).get(c, 0) for c in columns}
+        known = seen is not None or runs[t].records_in == 0
+        if known and all((t, c) in prior or seen is not None for c in columns) and rows == flat.count():
+            increments += [(run_id, t, None, (seen or {}).get(ROWS, 0))] + [(run_id, t, c, (seen or {}).get(c, 0)) for c in columns]
+        else:
+            exact = flat.agg(F.count(F.lit(1)).alias(ROWS), *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]).first()
+            increments += [(run_id, t, None, int(exact[ROWS]) - prior.get((t, None), 0))]
+            increments += [(run_id, t, c, int(exact[c]) - prior.get((t, c), 0)) for c in columns]
+            rows, nulls = int(exact[ROWS]), {c: int(exact[c]) for c in columns}
+        results += evaluate_counts(rules, rules[0].table_name or t, rows, nulls)
+    if increments:
+        ctx.store.append(spark.createDataFrame(increments, TOTALS_SCHEMA), AUDIT, DQ_TOTALS)
+    return results
 
 
 def flatten_stage(
@@ -137,14 +169,15 @@ def flatten_stage(
     first = {t: not ctx.store.exists(FLATTEN, t) for t in topics}
     writers = {
         t: (lambda t=t: flatten_writer(spark, ctx.store, stream_bronze(ctx.store, t, max_files_per_trigger), ctx.model.topic(t), rescue,
-                                       ctx.parse_partitions, partition_by_day))
+                                       ctx.parse_partitions, partition_by_day, _null_rate_columns(ctx, t)))
         for t in topics
     }
     runs = run_streams(spark, writers)
     done = [t for t in topics if runs[t].status == "SUCCESS"]
-    checks = flatten_results(ctx, done).collect()
-    if checks:
-        audit.dq_results(spark.createDataFrame(checks, RESULT_SCHEMA), FLATTEN)
+    raw = flatten_results_from_counts(ctx, done, runs, audit.run_id)
+    checks = [dict(zip(RESULT_SCHEMA.fieldNames(), c)) for c in raw]
+    if raw:
+        audit.dq_results(spark.createDataFrame(raw, RESULT_SCHEMA), FLATTEN)
     since = utc_timestamp(ctx.drift_since)
     for t in done:
         if not first[t]:

@@ -8,7 +8,7 @@ and one checkpoint per layer and topic.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,8 @@ from streamvault.sources.tables import TableStore
 BRONZE = "bronze"
 FLATTEN = "flatten"
 INGEST_DATE = "ingest_date"
+COUNTS = "rows_and_nulls"
+ROWS = "_rows"
 
 
 def file_sink(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
@@ -51,16 +53,25 @@ def flatten_writer(
     rescue: bool = False,
     parse_partitions: int | None = None,
     partition_by_day: bool = False,
+    counted_columns: Sequence[str] | None = None,
 ) -> DataStreamWriter:
     """Append one topic's typed rows to its flatten table (parsed over at least
     ``parse_partitions`` tasks per micro-batch when given).
 
     With ``partition_by_day`` the table gains ``ingest_date`` (the UTC day of
     arrival) as a partition column, so reads limited to an arrival window and
-    retention by day touch only those folders.
+    retention by day touch only those folders.  With ``counted_columns`` every
+    micro-batch reports its rows and the NULLs of those columns as observed
+    metrics named ``rows_and_nulls`` (so quality totals need no rescan).
     """
     source = spread(source, parse_partitions)
     flat = flatten_with_rescue(spark, source, topic) if rescue else flatten(source, topic)
+    if counted_columns is not None:
+        flat = flat.observe(
+            COUNTS,
+            F.count(F.lit(1)).alias(ROWS),
+            *[F.count_if(F.col(c).isNull()).alias(c) for c in dict.fromkeys(counted_columns)],
+        )
     if partition_by_day:
         day = F.to_date(F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("kafka_timestamp").cast("timestamp_ntz")))
         flat = flat.withColumn(INGEST_DATE, day)

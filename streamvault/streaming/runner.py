@@ -24,7 +24,7 @@ class StreamRun:
     records_in: int | None = 0
     batches: int = 0
     error_message: str | None = None
-    progress: list = field(default_factory=list)
+    metrics: dict = field(default_factory=dict)
 
 
 class BatchCounter(StreamingQueryListener):
@@ -34,6 +34,7 @@ class BatchCounter(StreamingQueryListener):
         self._lock = threading.Condition()
         self.rows: dict[str, int] = {}
         self.batches: dict[str, int] = {}
+        self.metrics: dict[str, dict[str, dict[str, int]]] = {}
         self.done: set[str] = set()
 
     def onQueryStarted(self, event) -> None:
@@ -43,10 +44,17 @@ class BatchCounter(StreamingQueryListener):
         p = event.progress
         run = str(p.runId)
         n = int(p.numInputRows or 0)
+        observed = getattr(p, "observedMetrics", None) or {}
         with self._lock:
             self.rows[run] = self.rows.get(run, 0) + n
             if n > 0:
                 self.batches[run] = self.batches.get(run, 0) + 1
+            sums = self.metrics.setdefault(run, {})
+            for name, row in observed.items():
+                values = row.asDict() if hasattr(row, "asDict") else dict(row)
+                into = sums.setdefault(name, {})
+                for k, v in values.items():
+                    into[k] = into.get(k, 0) + int(v or 0)
 
     def onQueryIdle(self, event) -> None:
         return None
@@ -114,13 +122,15 @@ def run_streams(
                 # Its backlog was not drained; the next run resumes from its checkpoint.
                 results[name] = StreamRun(name, "FAILED", None, 0, stopped[name])
                 continue
+            metrics = None
             if counter.wait(run_id):
                 rows, batches = counter.rows.get(run_id, 0), counter.batches.get(run_id, 0)
+                metrics = counter.metrics.get(run_id, {})
             else:
                 progress = [p for p in q.recentProgress if p.get("runId") == run_id]
                 rows = sum(int(p.get("numInputRows", 0)) for p in progress)
                 batches = sum(1 for p in progress if int(p.get("numInputRows", 0)) > 0)
-            results[name] = StreamRun(name, "SUCCESS", rows, batches)
+            results[name] = StreamRun(name, "SUCCESS", rows, batches, metrics=metrics)
     finally:
         spark.streams.removeListener(counter)
     return results

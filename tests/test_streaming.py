@@ -166,3 +166,46 @@ def test_failed_topic_is_recorded_and_fails_the_stage(spark, sf0001, scratch):
     assert finished or halted
     assert runs["policies"]["status"] == "FAILED" and runs["policies"]["records_in"] is None
     assert 0 < len(runs["policies"]["error_message"]) <= 2000
+
+
+def test_flatten_rules_from_running_totals_match_a_full_scan(spark, sf001, scratch):
+    from streamvault.operators.quality import evaluate_table
+
+    ctx = jobs.stage_context(spark, sf001, "dq_totals")
+    feed = read_feed(spark, sf001, "claims")
+    cut = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    feed.where(F.col("timestamp") < F.lit(cut)).write.parquet(f"{scratch}/part_0")
+    src = {"claims": lambda: stream_files(spark, f"{scratch}/part_*")}
+
+    def expected():
+        rules = [r for r in ctx.rules if r.layer == "flatten" and r.topic == "claims"]
+        return sorted(tuple(r) for r in evaluate_table(ctx.store.read("flatten", "claims"), rules, "claims").collect())
+
+    def recorded(run_id):
+        rows = ctx.store.read("audit", "dq_checks").where(F.col("run_id") == run_id).collect()
+        return sorted((r["check_type"], r["column_name"], float(r["actual"]), r["passed"]) for r in rows)
+
+    for part in (1, 2, 3):
+        if part == 2:
+            feed.where(F.col("timestamp") >= F.lit(cut)).write.parquet(f"{scratch}/part_1")
+        bronze_stage(ctx, src)
+        flatten_stage(ctx)
+        run_id = ctx.store.read("audit", "pipeline_runs").where("layer = 'flatten'").orderBy(F.col("end_time").desc()).first()["run_id"]
+        want = sorted((c[3], c[4], round(c[7], 6), c[8]) for c in expected())
+        assert recorded(run_id) == want
+    totals = ctx.store.read("audit", "dq_totals").where("topic = 'claims' AND column_name IS NULL")
+    assert totals.agg(F.sum("value")).first()[0] == feed.count()
+
+
+def test_inconsistent_totals_fall_back_to_a_scan_and_heal(spark, sf0001):
+    import streamvault.plans.stages as stages
+
+    ctx = jobs.stage_context(spark, sf0001, "dq_heal")
+    bronze_stage(ctx, jobs.feed_sources(spark, sf0001, ctx.topics()))
+    first = {r["topic"]: r["dq_passed"] for r in flatten_stage(ctx).collect()}
+    bogus = spark.createDataFrame([("bogus", "claims", None, 5)], stages.TOTALS_SCHEMA)
+    ctx.store.append(bogus, "audit", stages.DQ_TOTALS)
+    second = {r["topic"]: r["dq_passed"] for r in flatten_stage(ctx).collect()}
+    assert first == second
+    totals = ctx.store.read("audit", stages.DQ_TOTALS).where("topic = 'claims' AND column_name IS NULL")
+    assert totals.agg(F.sum("value")).first()[0] == ctx.store.read("flatten", "claims").count()
