@@ -36,3 +36,17 @@ def test_flatten_partitioned_by_arrival_day(spark, sf0001, scratch):
     assert bad == 0 and flat.count() == spark.read.parquet(f"{sf0001}/feed_claims.parquet").count()
     assert cli.main(["vault", *base]) == 0
     assert cli.main(["gold", *base]) == 0
+
+
+def test_incremental_refresh_twice(spark, sf0001, scratch):
+    base = ["--catalog", "main", "--env", "dev", "--base", scratch, "--config", sf0001, "--feeds", sf0001, "--incremental"]
+    assert cli.main(["refresh", *base]) == 0
+    first = spark.read.parquet(f"{scratch}/main/dev/gold/fact_policies").collect()
+    assert cli.main(["refresh", *base]) == 0
+    again = spark.read.parquet(f"{scratch}/main/dev/gold/fact_policies").collect()
+    assert sorted(map(repr, first)) == sorted(map(repr, again))
+    runs = spark.read.parquet(f"{scratch}/main/dev/audit/pipeline_runs").where("layer = 'vault'")
+    latest = runs.groupBy("entity").agg({"end_time": "max"}).count()
+    assert latest == 16
+    second = runs.orderBy("end_time").collect()[-16:]
+    assert all(r["records_in"] == 0 for r in second)
