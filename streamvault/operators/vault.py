@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamvault.functions.hashing import hash_diff, hash_key, link_hash_key
 from streamvault.model import HubSpec, LinkSpec, SatelliteSpec
@@ -27,6 +28,27 @@ ACTION = "_action"
 ARRIVAL_ORDER = ("kafka_timestamp", "partition", "offset")
 
 
+# Merge keys for (hash key, event time): the time with NULL replaced, plus a NULL flag.
+# Grouping and joining on these plain columns matches NULL to NULL and lets the
+# merge join reuse the partitioning of both aggregates instead of shuffling again.
+TIME_KEY = "_tk"
+TIME_NULL = "_tn"
+
+
+def with_time_keys(df: DataFrame, time_column: str = "load_date") -> DataFrame:
+    """Add the merge-key columns for ``time_column``."""
+    if TIME_KEY in df.columns:
+        return df
+    epoch = F.timestamp_micros(F.lit(0))
+    if isinstance(df.schema[time_column].dataType, T.TimestampNTZType):
+        epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    return df.withColumn(TIME_KEY, F.coalesce(F.col(time_column), epoch)).withColumn(TIME_NULL, F.col(time_column).isNull())
+
+
+def _time_from_keys() -> Column:
+    return F.when(~F.col(TIME_NULL), F.col(TIME_KEY))
+
+
 def _drop_null_group(grouped: DataFrame, key: str, witness: str) -> DataFrame:
     """Drop the group whose ``key`` is NULL, after aggregating.
 
@@ -95,13 +117,16 @@ def satellite_rows(
     order: Sequence[str] = ARRIVAL_ORDER,
     null_token: str | None = None,
     keep_order: bool = False,
+    merge_keys: bool = False,
 ) -> DataFrame:
     """One version per (hash key, event time) over messages with a non-NULL key.
 
     A NULL event time is one value.  Where messages share both, the one with the
     greatest ``order`` columns then ``hash_diff`` wins; exact repeats agree.
     ``load_date`` is the event time.  With ``keep_order`` the winner's order
-    columns (its arrival) are kept after ``record_source``.
+    columns (its arrival) are kept after ``record_source``; with ``merge_keys``
+    the rows are grouped by, and keep, the merge-key columns used by
+    :func:`label_satellite`.
     """
     types = dict(source.dtypes)
     schema = {f.name: f.dataType for f in source.schema.fields}
@@ -117,14 +142,21 @@ def satellite_rows(
         *[F.col(a) for a in sat.attributes],
     )
     winner = F.max(F.struct(*order, "hash_diff", *sat.attributes)).alias("_w")
-    best = _drop_null_group(rows.groupBy(sat.hash_key, "load_date").agg(winner), sat.hash_key, "_w")
+    if merge_keys:
+        grouped = with_time_keys(rows).groupBy(sat.hash_key, TIME_KEY, TIME_NULL).agg(winner)
+        time_col, extra = _time_from_keys().alias("load_date"), [TIME_KEY, TIME_NULL]
+    else:
+        grouped = rows.groupBy(sat.hash_key, "load_date").agg(winner)
+        time_col, extra = F.col("load_date"), []
+    best = _drop_null_group(grouped, sat.hash_key, "_w")
     return best.select(
         sat.hash_key,
         *[F.col(f"_w.{a}").alias(a) for a in sat.attributes],
-        "load_date",
+        time_col,
         F.col("_w.hash_diff").alias("hash_diff"),
         F.lit(record_source).alias("record_source"),
         *([F.col(f"_w.{c}").alias(c) for c in order] if keep_order else []),
+        *extra,
     )
 
 
@@ -138,11 +170,22 @@ def new_keys(candidates: DataFrame, existing: DataFrame | None, key: str) -> Dat
     return candidates.join(existing.select(key), on=key, how="left_anti")
 
 
-def current_satellite(stored: DataFrame, hash_key_col: str) -> DataFrame:
+def current_satellite(stored: DataFrame, hash_key_col: str, merge_keys: bool = False) -> DataFrame:
     """The live version per (key, event time) of a satellite stored with load sequences.
 
-    Updates are appended with a higher ``_load_seq``; the highest one wins.
+    Updates are appended with a higher ``_load_seq``; the highest one wins.  With
+    ``merge_keys`` the rows are grouped by, and keep, the merge-key columns.
     """
+    if merge_keys:
+        keyed = with_time_keys(stored)
+        cols = [c for c in stored.columns if c not in (hash_key_col, LOAD_SEQ)]
+        first = [F.col(LOAD_SEQ)] if LOAD_SEQ in stored.columns else []
+        best = keyed.groupBy(hash_key_col, TIME_KEY, TIME_NULL).agg(F.max(F.struct(*first, *cols)).alias("_v"))
+        return best.select(
+            *[F.col(c) if c == hash_key_col else F.col(f"_v.{c}").alias(c) for c in stored.columns if c != LOAD_SEQ],
+            TIME_KEY,
+            TIME_NULL,
+        )
     if LOAD_SEQ not in stored.columns:
         return stored
     cols = [c for c in stored.columns if c not in (hash_key_col, "load_date", LOAD_SEQ)]
@@ -154,16 +197,21 @@ def current_satellite(stored: DataFrame, hash_key_col: str) -> DataFrame:
 def label_satellite(candidates: DataFrame, current: DataFrame | None, hash_key_col: str) -> DataFrame:
     """Label each candidate ``insert`` (new key and time), ``update`` (new hash_diff)
     or ``skip``; event times match NULL to NULL."""
+    out_cols = [c for c in candidates.columns if c not in (TIME_KEY, TIME_NULL)]
     if current is None:
-        return candidates.withColumn(ACTION, F.lit("insert"))
+        return candidates.select(*out_cols, F.lit("insert").alias(ACTION))
+    candidates, current = with_time_keys(candidates), with_time_keys(current)
     cur = current.select(
-        F.col(hash_key_col).alias("_ck"), F.col("load_date").alias("_ct"), F.col("hash_diff").alias("_cd")
+        F.col(hash_key_col).alias("_ck"),
+        F.col(TIME_KEY).alias("_ctk"),
+        F.col(TIME_NULL).alias("_ctn"),
+        F.col("hash_diff").alias("_cd"),
     )
-    cond = (F.col(hash_key_col) == F.col("_ck")) & F.col("load_date").eqNullSafe(F.col("_ct"))
+    cond = (F.col(hash_key_col) == F.col("_ck")) & (F.col(TIME_KEY) == F.col("_ctk")) & (F.col(TIME_NULL) == F.col("_ctn"))
     joined = candidates.join(cur, cond, "left")
     action = (
         F.when(F.col("_ck").isNull(), F.lit("insert"))
         .when(F.col("hash_diff") != F.col("_cd"), F.lit("update"))
         .otherwise(F.lit("skip"))
     )
-    return joined.withColumn(ACTION, action).drop("_ck", "_ct", "_cd")
+    return joined.select(*out_cols, action.alias(ACTION))

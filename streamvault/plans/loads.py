@@ -185,10 +185,16 @@ def load_satellite(
     if candidates is None:
         needed = [business_key, sat.time_column, *order, *sat.attributes]
         src, obs_in = _counted(source.select(*dict.fromkeys(needed)), f"in_{sat.table}")
-        candidates = satellite_rows(src, sat, business_key, record_source, order)
+        candidates = satellite_rows(src, sat, business_key, record_source, order, merge_keys=True)
     else:
         candidates, obs_in = _counted(candidates, f"in_{sat.table}")
-    labeled = label_satellite(candidates, read_satellite(store, sat, layer, keys), sat.hash_key)
+    stored = store.read_or_none(layer, sat.table)
+    current = None
+    if stored is not None:
+        if keys is not None:
+            stored = stored.join(keys, sat.hash_key, "left_semi")
+        current = current_satellite(stored, sat.hash_key, merge_keys=True)
+    labeled = label_satellite(candidates, current, sat.hash_key)
     obs = _observation(f"act_{sat.table}")
     labeled = labeled.observe(
         obs,
