@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from streamvault.llm.bpe_tree import encode_documents
+from streamvault.llm.decontaminate import find_overlaps
 from streamvault.llm.exact_copies import exact_copies
 from streamvault.llm.sharding import assign_shards
 
@@ -14,6 +19,29 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def _benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/benchmark.parquet")
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in a ten-word window of a benchmark item, and of which items."""
+    found = find_overlaps(_documents(spark, folder), _benchmark(spark, folder))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document as byte-level BPE ids and back: token count and digests of the ids and of the decoded bytes."""
+    return encode_documents(_documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents have equal texts (A-Z in either case), and which one of each group stays."""
     return exact_copies(_documents(spark, folder), digest=True).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
