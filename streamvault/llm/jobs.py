@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from streamvault.llm.bpe_tree import encode_documents
 from streamvault.llm.decontaminate import find_overlaps
 from streamvault.llm.exact_copies import exact_copies
+from streamvault.llm.language import detect_language, learn_languages, vocabulary
 from streamvault.llm.sharding import assign_shards
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(256))
@@ -28,6 +29,18 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _hash_part(parts: int):
+    """The CRC-32 of the id as text, modulo ``parts``: splits documents into learned and held-out ones."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from the labelled ones of two thirds; the other third is held out."""
+    docs = _documents(spark, folder)
+    model = learn_languages(docs.where(_hash_part(3) != 1), vocabulary(tokenizer_file("piece_bpe_32k.model")))
+    return detect_language(docs, model).select("doc_id", F.coalesce(_hash_part(3) == 1, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document stand in a ten-word window of a benchmark item, and of which items."""
     found = find_overlaps(_documents(spark, folder), _benchmark(spark, folder))
