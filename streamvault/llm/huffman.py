@@ -50,23 +50,32 @@ class Code:
         self._symbol = np.zeros(1 << self.limit, np.int64)  # by the next ``limit`` bits
         self._symbol[: widths.sum()] = np.repeat(used, widths)
 
-    def pack(self, symbols: np.ndarray, mark_every: int = MARK_EVERY) -> tuple[bytes, np.ndarray]:
-        """The symbols' bits, and the bit offset of every ``mark_every``-th symbol."""
+    def pack(self, symbols: np.ndarray, counts: np.ndarray, mark_every: int = MARK_EVERY) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Several sequences, of ``counts`` symbols each, as bits that start at a whole byte.
+
+        Returns the bytes, how many each sequence has, and the bit offset, within its
+        sequence, of every ``mark_every``-th symbol.
+        """
         if not len(symbols):
-            return b"", np.empty(0, np.uint32)
+            return np.empty(0, np.uint8), np.zeros(len(counts), np.int64), np.empty(0, np.uint32)
         sizes = self.lengths[symbols]
-        ends = np.cumsum(sizes)
-        starts = ends - sizes
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        last = np.cumsum(counts)
+        bits = before[last] - before[last - counts]
+        n_bytes = (bits + 7) // 8
+        within = before[:-1] - np.repeat(before[last - counts], counts)
+        starts = within + np.repeat((np.cumsum(n_bytes) - n_bytes) * 8, counts)
         word, place = starts >> 6, starts & 63
         shift = 64 - place - sizes
         codes = self.codes[symbols]
         high = np.where(shift >= 0, codes << np.maximum(shift, 0).astype(np.uint64), codes >> np.maximum(-shift, 0).astype(np.uint64))
-        out = np.zeros((int(ends[-1]) + 63) // 64 + 1, np.uint64)
+        out = np.zeros(int(n_bytes.sum()) // 8 + 2, np.uint64)
         first = np.flatnonzero(np.diff(word, prepend=-1))
         out[word[first]] = np.bitwise_or.reduceat(high, first)
         over = np.flatnonzero(shift < 0)  # one symbol at most runs over the end of each 64 bits
         out[word[over] + 1] |= codes[over] << (64 + shift[over]).astype(np.uint64)
-        return out.astype(">u8").tobytes()[: (int(ends[-1]) + 7) // 8], starts[::mark_every].astype(np.uint32)
+        marked = (np.arange(len(symbols)) - np.repeat(last - counts, counts)) % mark_every == 0
+        return out.astype(">u8").view(np.uint8)[: int(n_bytes.sum())], n_bytes, within[marked].astype(np.uint32)
 
     def unpack(self, data: bytes, marks: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Symbols read from several marks side by side: ``counts[i]`` of them from bit ``marks[i]`` on."""

@@ -12,7 +12,7 @@ from streamvault.llm.decontaminate import find_overlaps
 from streamvault.llm.exact_copies import exact_copies
 from streamvault.llm.language import detect_language, learn_languages, vocabulary
 from streamvault.llm.sharding import assign_shards
-from streamvault.llm.token_files import ids_crc32, token_round_trip
+from streamvault.llm.token_files import token_round_trip
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(256))
 
@@ -68,5 +68,4 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's token ids stand in the corpus's token files, how many there are, and their checksum."""
-    read = token_round_trip(_documents(spark, folder), tokenizer_file("word_bpe_49k.json"))
-    return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), ids_crc32("ids").alias("ids_crc32"))
+    return token_round_trip(_documents(spark, folder), tokenizer_file("word_bpe_49k.json"), with_ids=False)

@@ -9,18 +9,16 @@ within it decoding starts at all those offsets side by side.
 
 from __future__ import annotations
 
-import functools
 import os
-import re
 import zlib
 from collections.abc import Iterator
-from itertools import count
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from streamvault.llm.huffman import MARK_EVERY, Code, code_lengths
@@ -31,14 +29,16 @@ END_ID = 1
 LONGEST_CODE = 18
 FILE_TOKENS = 16_000_000
 BLOCK_TOKENS = 250_000
-CACHED_WORDS = 250_000
-_WORD = re.compile(r"[^ \t\n\r]+")
+CACHED_WORDS = 300_000
+TOKENIZE_RUN_BYTES = 8 << 20
+_STOPS = ".,"
 
 
 class WordEncoder:
     """Token ids of texts for a tokenizer that drops white space and never joins across it.
 
-    A distinct word is then always encoded alike, so it is encoded once while it is remembered.
+    A distinct word is then always encoded alike, so it is encoded once while it is
+    remembered; a full stop or comma that ends a word after a letter is a token of its own.
     """
 
     def __init__(self, tokenizer: str, cached_words: int = CACHED_WORDS):
@@ -50,35 +50,55 @@ class WordEncoder:
         self._known, self._pool = {}, np.empty(0, np.uint32)
         self._first, self._size = np.empty(0, np.int64), np.empty(0, np.int64)
 
-    def __call__(self, texts: list[str | None], end_id: int | None = END_ID) -> list[np.ndarray]:
-        words = [_WORD.findall(t) if t else [] for t in texts]
-        if len(self._known) > self._limit:
-            self._forget()
-        new = list({w for ws in words for w in ws}.difference(self._known))
+    def _places(self, words: list[str]) -> np.ndarray:
+        """Where each word's ids are remembered, after encoding the new ones."""
+        new = list(set(words).difference(self._known))
         if new:
             ids = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             self._known.update(zip(new, count(len(self._first))))
             self._first = np.concatenate([self._first, len(self._pool) + np.cumsum(sizes) - sizes])
             self._size = np.concatenate([self._size, sizes])
-            self._pool = np.concatenate([self._pool, *(np.array(i, np.uint32) for i in ids)])
-        return [self._text_ids(ws, end_id) for ws in words]
-
-    def _text_ids(self, words: list[str], end_id: int | None) -> np.ndarray:
-        at = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
-        sizes = self._size[at]
-        shift = self._first[at] - (np.cumsum(sizes) - sizes)
-        ids = self._pool[np.repeat(shift, sizes) + np.arange(sizes.sum())]
-        return ids if end_id is None else np.append(ids, np.uint32(end_id))
-
+            self._pool = np.concatenate([self._pool, np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))])
+        return np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
 
-@functools.lru_cache(maxsize=1)
-def _encoder(tokenizer: str) -> WordEncoder:
-    return WordEncoder(tokenizer)
+    def __call__(self, texts: pa.Array, end_id: int | None = END_ID) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids in a row, and how many each text has."""
+        if len(self._known) > self._limit:
+            self._forget()
+        texts = texts.fill_null("")
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():  # the tokenizer lower-cases all but its special tokens
+            texts = pc.ascii_lower(texts)
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary
+        stop = pc.match_substring_regex(words, r"\p{L}[.,]$")
+        cores = pc.if_else(stop, pc.utf8_slice_codeunits(words, 0, -1), words).dictionary_encode()
+        place = self._places([*_STOPS, *cores.dictionary.to_pylist()])
+        core = place[len(_STOPS) :][cores.indices.to_numpy()]
+        last = np.where(stop.to_numpy(zero_copy_only=False), place[pc.ends_with(words, _STOPS[1]).to_numpy(zero_copy_only=False).astype(int)], -1)
+        at = coded.indices.to_numpy()
+        parts = np.stack([core[at], last[at]], axis=1)  # a word, and its stop or -1
+        owner = np.repeat(np.arange(len(split)), pc.list_value_length(split).to_numpy())
+        used = parts >= 0
+        parts, owner = parts[used], np.repeat(owner, used.sum(axis=1))
+        sizes = self._size[parts]
+        counts = np.bincount(owner, sizes, len(split)).astype(np.int64)
+        ids = self._pool[np.repeat(self._first[parts] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
+        if end_id is not None:
+            ids = np.insert(ids, np.cumsum(counts), np.uint32(end_id))
+            counts += 1
+        return ids, counts
+
+
+def _cut(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """A binary array with ``counts[i]`` values in each element."""
+    ends = np.concatenate([[0], np.cumsum(counts)]) * values.itemsize
+    return pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(values))]).cast(pa.binary())
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", end_id: int | None = END_ID) -> DataFrame:
-    """``doc_id, ids``: each text's token ids as little-endian 16-bit integers, or 32-bit for large vocabularies.
+    """``doc_id, ids``: each text's token ids as little-endian 32-bit integers.
 
     NULL counts as empty: it has the end id alone.
     """
@@ -86,10 +106,9 @@ def tokenize(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer.value)
-        for part in text_runs(batches):
-            ids = [i.astype("<u4").tobytes() for i in encoder(part.column("text").to_pylist(), end_id)]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        encoder = WordEncoder(tokenizer.value)
+        for part in text_runs(batches, run_bytes=TOKENIZE_RUN_BYTES):
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), _cut(*encoder(part.column("text"), end_id))], ["doc_id", "ids"])
 
     narrow = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return narrow.mapInArrow(run, "doc_id long, ids binary")
@@ -97,12 +116,11 @@ def tokenize(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_
 
 def _id_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch.column("ids"):
-            more = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
-            if len(more) > len(total):
-                more, total = total, more
-            total[: len(more)] += more
+    for part in text_runs(batches, "ids"):
+        more = np.bincount(np.frombuffer(b"".join(part.column("ids").to_pylist()), "<u4"))
+        if len(more) > len(total):
+            more, total = total, more
+        total[: len(more)] += more
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "times"])
 
@@ -112,16 +130,15 @@ def _pack(code, edges: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = Code(code.value)
-        for batch in batches:
-            for part in text_runs(iter([batch]), "ids"):
-                ids = [np.frombuffer(i.as_buffer(), "<u4") for i in part.column("ids")]
-                packed = [packer.pack(i) for i in ids]
-                doc_id = part.column("doc_id")
-                file = np.searchsorted(edges, doc_id.fill_null(np.iinfo(np.int64).min).to_numpy(), side="left")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(file, pa.int32()), doc_id, pa.array([len(i) for i in ids], pa.int64()), pa.array([p for p, _ in packed], pa.binary()), pa.array([m.tobytes() for _, m in packed], pa.binary())],
-                    ["file", "doc_id", "n_tokens", "bits", "marks"],
-                )
+        for part in text_runs(batches, "ids"):
+            counts = pc.binary_length(part.column("ids")).to_numpy() // 4
+            data, sizes, marks = packer.pack(np.frombuffer(b"".join(part.column("ids").to_pylist()), "<u4"), counts)
+            doc_id = part.column("doc_id")
+            file = np.searchsorted(edges, doc_id.fill_null(np.iinfo(np.int64).min).to_numpy(), side="left")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(file, pa.int32()), doc_id, pa.array(counts, pa.int64()), _cut(data, sizes), _cut(marks, -(-counts // MARK_EVERY))],
+                ["file", "doc_id", "n_tokens", "bits", "marks"],
+            )
 
     return run
 
@@ -173,10 +190,11 @@ def write_token_files(tokens: DataFrame, path: str, longest_code: int = LONGEST_
     spark.createDataFrame(table, "id int, bits int").coalesce(1).write.parquet(f"{path}/code")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, start, ids`` of every document: ``start`` counts the ids of all documents before it.
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """``doc_id, start, n_tokens, ids_crc32`` of every document, and with ``with_ids`` its ``ids``.
 
-    ``ids`` are little-endian 32-bit integers.
+    ``start`` counts the ids of all documents before it.  ``ids`` are little-endian 32-bit
+    integers, and ``ids_crc32`` is the unsigned CRC-32 of those bytes.
     """
     table = spark.read.parquet(f"{path}/code").toPandas()
     lengths = np.zeros(int(table["id"].max()) + 1 if len(table) else 1, np.uint8)
@@ -202,21 +220,17 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(sizes)
                 starts = before[block["file"]] + block["first"] + ends - sizes
                 raw = [i.tobytes() for i in np.split(ids, ends[:-1])]
-                yield pa.RecordBatch.from_arrays([pa.array(block["doc_ids"], pa.int64()), pa.array(starts), pa.array(raw, pa.binary())], ["doc_id", "start", "ids"])
+                columns = {"doc_id": pa.array(block["doc_ids"], pa.int64()), "start": starts, "n_tokens": sizes, "ids_crc32": pa.array(map(zlib.crc32, raw), pa.int64())}
+                yield pa.RecordBatch.from_pydict(columns | ({"ids": pa.array(raw, pa.binary())} if with_ids else {}))
 
-    return blocks.mapInArrow(run, "doc_id long, start long, ids binary")
+    return blocks.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long" + (", ids binary" if with_ids else ""))
 
 
-def token_round_trip(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def token_round_trip(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True) -> DataFrame:
     """Write a corpus as token files in the shared work folder and read them back (see :func:`read_token_files`)."""
     spark = docs.sparkSession
     path = new_work_dir(spark, "token-files")
     tokenize(docs, tokenizer_path, id_col, text_col).write.option("compression", "zstd").parquet(f"{path}/ids")
     write_token_files(spark.read.parquet(f"{path}/ids"), path)
-    return read_token_files(spark, path)
-
+    return read_token_files(spark, path, with_ids)
 
-@F.pandas_udf(LongType())
-def ids_crc32(ids):
-    """Unsigned CRC-32 of an id array's bytes."""
-    return ids.map(zlib.crc32)
