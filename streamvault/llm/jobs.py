@@ -11,6 +11,7 @@ from streamvault.llm.bpe_tree import encode_documents
 from streamvault.llm.decontaminate import find_overlaps
 from streamvault.llm.exact_copies import exact_copies
 from streamvault.llm.language import detect_language, learn_languages, vocabulary
+from streamvault.llm.near_copies import near_copies
 from streamvault.llm.sharding import assign_shards
 from streamvault.llm.token_files import token_round_trip
 
@@ -69,3 +70,8 @@ def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's token ids stand in the corpus's token files, how many there are, and their checksum."""
     return token_round_trip(_documents(spark, folder), tokenizer_file("word_bpe_49k.json"), with_ids=False)
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 75 % or more of their five-word shingles, directly or through others."""
+    return near_copies(_documents(spark, folder))
