@@ -12,8 +12,10 @@ from streamvault.llm.decontaminate import find_overlaps
 from streamvault.llm.exact_copies import exact_copies
 from streamvault.llm.language import detect_language, learn_languages, vocabulary
 from streamvault.llm.near_copies import near_copies
+from streamvault.llm.secret_scan import scan_secrets
 from streamvault.llm.sharding import assign_shards
 from streamvault.llm.token_files import token_round_trip
+from streamvault.llm.toxicity import learn_toxicity, score_toxicity
 
 SHARDS = tuple(f"shard-{i:03d}" for i in range(256))
 
@@ -75,3 +77,15 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 75 % or more of their five-word shingles, directly or through others."""
     return near_copies(_documents(spark, folder))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of four fifths; the other fifth is held out."""
+    docs, labels = _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    scored = score_toxicity(docs, learn_toxicity(docs, labels.where(_hash_part(5) != 0)))
+    return scored.select("doc_id", F.coalesce(_hash_part(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "n_windows")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and other secrets in each document, with their places."""
+    return scan_secrets(_documents(spark, folder))
