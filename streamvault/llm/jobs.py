@@ -12,6 +12,7 @@ from streamvault.llm.decontaminate import find_overlaps
 from streamvault.llm.exact_copies import exact_copies
 from streamvault.llm.language import detect_language, learn_languages, vocabulary
 from streamvault.llm.near_copies import near_copies
+from streamvault.llm.repeats import remove_repeats
 from streamvault.llm.secret_scan import scan_secrets
 from streamvault.llm.sharding import assign_shards
 from streamvault.llm.token_files import token_round_trip
@@ -89,3 +90,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Passwords, keys and other secrets in each document, with their places."""
     return scan_secrets(_documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the bytes of 100-byte strings that stand earlier in the corpus."""
+    return remove_repeats(_documents(spark, folder))
