@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -28,9 +29,10 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 BANDS, BAND_REGISTERS = 48, 5  # a pair at 75 % shares no band with a chance of 2 in a million
 BASE, RATE, TOP = 1.001, 20.0, 65_534  # spacing of the registers' scale, rate of the hashes, largest value
-_MARGIN = 0.15  # five standard errors of the estimate
+_MARGIN = 0.12  # over four standard errors of the estimate
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PIVOT_ROUNDS = 2
+BLOCK_DOCS = 500
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -127,13 +129,18 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(pa.array(similar >= MIN_PERCENT / 100 - _MARGIN))
 
 
+def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sorted sets share at least ``MIN_PERCENT`` of their union."""
+    if 100 * min(len(a), len(b)) < MIN_PERCENT * max(len(a), len(b)):
+        return False
+    both = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+    return 100 * both >= MIN_PERCENT * (len(a) + len(b) - both)
+
+
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = []
-        for a, b in zip(batch.column("shingles"), batch.column("other_shingles")):
-            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            both = len(a) + len(b) - len(np.union1d(a, b))
-            keep.append(100 * both >= MIN_PERCENT * (len(a) + len(b) - both))
+        sets = zip(batch.column("shingles"), batch.column("other_shingles"))
+        keep = [_similar(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)) for a, b in sets]
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -168,6 +175,46 @@ def connected(links: DataFrame) -> DataFrame:
         links = saved(moved.select("a", F.col("least").alias("b")).unionByName(moved.select(F.col("b").alias("a"), F.col("least").alias("b"))).where("a > b").distinct(), "links")
 
 
+def _spanning_links(members: pd.DataFrame) -> pd.DataFrame:
+    """Links between the members of two blocks, or within one, that connect what is not connected yet."""
+    members = members.sort_values(["block", "doc_id"])
+    block, size = members["block"].to_numpy(), members["n_shingles"].to_numpy()
+    sketch = np.frombuffer(b"".join(members["registers"]), "<u2").reshape(len(members), -1)
+    sets = [np.frombuffer(s, np.uint64) for s in members["shingles"]]
+    group = np.unique(members["root"], return_inverse=True)[1]
+    crossed, found = block[0] != block[-1], []
+    for i in range(len(members) - 1):
+        later = np.flatnonzero((group != group[i]) & (block != block[i] if crossed else True) & (np.arange(len(block)) > i))
+        if not len(later):
+            continue
+        own = np.broadcast_to(sketch[i], (len(later), sketch.shape[1]))
+        later = later[estimate_jaccard(own, sketch[later], np.full(len(later), size[i]), size[later]) >= MIN_PERCENT / 100 - _MARGIN]
+        for j in later:
+            if group[i] != group[j] and _similar(sets[i], sets[j]):
+                found.append((members["doc_id"].iat[i], members["doc_id"].iat[j]))
+                group[group == group[j]] = group[i]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+
+def _compared_in_blocks(current: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links still missing between documents that share a bucket but are not connected.
+
+    Buckets that overlap form a cluster.  A cluster is dealt into blocks of bounded size,
+    and a task compares one pair of blocks, so neither a task nor the output grows with
+    the square of a cluster.
+    """
+    mixed = saved(current.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("doc_id").alias("lead")).where("low < high").select("bucket", "lead"), "mixed-buckets")
+    open_ = saved(current.join(mixed, "bucket").select("doc_id", "root", "lead").distinct(), "open-members")
+    cluster = saved(connected(open_.select(F.col("doc_id").alias("a"), F.col("lead").alias("b"))), "clusters")
+    blocks = saved(cluster.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks")).withColumnRenamed("root", "cluster"), "cluster-sizes")
+    member = open_.select("doc_id", "root").distinct().join(cluster.select(F.col("node").alias("doc_id"), F.col("root").alias("cluster")), "doc_id").join(blocks, "cluster")
+    member = member.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    member = member.join(sketches.select("doc_id", "n_shingles", "registers"), "doc_id").join(sets, "doc_id")
+    dealt = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("blocks", "other")
+    return saved(dealt.groupBy("cluster", "low", "high").applyInPandas(_spanning_links, "a long, b long"), "links")
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Groups of near copies: ``doc_id, n_shingles, component_id, kept``, one row per input row.
 
@@ -198,12 +245,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         if turn < _PIVOT_ROUNDS:
             lead = saved(current.groupBy("bucket").agg(F.max(F.struct("popularity", "doc_id", "root")).alias("lead"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket", "lead"), "bucket-leads")
             pairs = current.join(lead, "bucket").where("root != lead.root").groupBy("doc_id").agg(F.max("lead").alias("lead")).select(F.col("doc_id").alias("a"), F.col("lead.doc_id").alias("b"))
+            found = _verified(pairs, firsts, sets)
         else:
-            mixed = saved(current.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket"), "mixed-buckets")
-            open_ = saved(current.join(mixed, "bucket", "left_semi"), "open-members")
-            other = open_.select("bucket", F.col("doc_id").alias("b"), F.col("root").alias("other_root"))
-            pairs = open_.join(other, "bucket").where("root < other_root").select(F.col("doc_id").alias("a"), "b").distinct()
-        found = _verified(pairs, firsts, sets)
+            found = _compared_in_blocks(current, firsts, sets)
         links = found if links is None else roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(found)
         roots = saved(connected(links), "roots")
 
@@ -211,3 +255,14 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     alone = sketches.where("set_id is null or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     grouped = sketches.where("set_id is not null and doc_id is not null").join(saved(classes, "components"), "set_id").select("doc_id", "n_shingles", "component_id")
     return grouped.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """The documents, with all their columns, without those whose group has one with a smaller id.
+
+    Only rows that may have to go are shuffled.
+    """
+    gone = saved(near_copies(docs, id_col, text_col, shingle_words).where("not kept").select(F.col("doc_id").alias("_gone")).distinct(), "near-copies")
+    hit = saved(key_bitmap(gone, "_gone"), "near-copy-bits")
+    key = F.coalesce(F.col(id_col).cast("long"), F.lit(-1))
+    return may_hold(docs, key, hit, keep=False).unionByName(may_hold(docs, key, hit).join(gone, F.col(id_col) == F.col("_gone"), "left_anti"))
