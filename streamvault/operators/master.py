@@ -27,7 +27,7 @@ def effective_date(c: str) -> F.Column:
 
 def integer_text(c: str) -> F.Column:
     s = F.trim(F.col(c))
-    return F.when(s.rlike(r"^[+-]?\d{1,9}$"), s.cast("int"))
+    return F.when(s.rlike(r"^[+-]?\d+$"), s.try_cast("int"))
 
 
 def register_versions(roster: DataFrame, record_source: str = MASTER_SOURCE) -> DataFrame:

@@ -162,7 +162,7 @@ def orphan_flags(link: DataFrame, hub: DataFrame, column: str, ref_column: str)
         raise ValueError(f"link has no column {column!r}")
     if ref_column not in hub.columns:
         raise ValueError(f"hub has no column {ref_column!r}")
-    keys = hub.select(F.col(ref_column).alias("_rk")).distinct().withColumn("_hit", F.lit(True))
+    keys = hub.select(F.col(ref_column).alias("_rk")).withColumn("_hit", F.lit(True))
     joined = link.join(keys, link[column] == keys["_rk"], "left")
     return joined.withColumn("_orphan", F.col("_hit").isNull()).drop("_rk", "_hit")
 

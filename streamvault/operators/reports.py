@@ -10,17 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MONEY = "decimal(20,2)"
+MONEY = "decimal(38,2)"
 
 
 def money_sum(c: str | Column) -> Column:
     """Exact sum at 2 decimal places, as a double; NULL when every value is NULL.
 
-    A value that no 2-place decimal can hold (infinite, or beyond 1e18) is
-    ignored like a NULL instead of failing the whole report.
+    A value that is no amount at all, such as infinity, fails the report.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.try_cast(MONEY)).cast("double")
+    return F.sum(col.cast(MONEY)).cast("double")
 
 
 def claims_by_policy_type(fact_claims: DataFrame, dim_policy: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def fact(
         dimension_keys = dimension_keys or {}
         for fd in spec.dimensions:
             dim_key = dimension_keys.get(fd.dimension, fd.link_hash_key)
-            present = dimensions[fd.dimension].select(F.col(dim_key).alias("_dk")).distinct()
+            present = dimensions[fd.dimension].select(F.col(dim_key).alias("_dk"))
             base = (
                 base.join(present, base[fd.link_hash_key] == present["_dk"], "left")
                 .withColumn(fd.link_hash_key, F.col("_dk"))

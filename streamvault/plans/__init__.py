@@ -1 +1 @@
-"""Jobs: the shipped insurance model, vault and gold loads, stage jobs and registered queries."""
+"""Jobs: the shipped policy model, vault and gold loads, stage jobs and registered queries."""

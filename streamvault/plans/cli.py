@@ -21,7 +21,7 @@ from pyspark.sql import SparkSession
 
 from streamvault.model import topics_from_fields
 from streamvault.operators.quality import rules_from_table
-from streamvault.plans.insurance_model import vault_model
+from streamvault.plans.policy_model import vault_model
 from streamvault.plans.stages import (
     DEFAULT_LOAD_TIME,
     StageContext,

@@ -1,4 +1,4 @@
-"""Jobs over the insurance feeds, each a function of ``(spark, folder)``.
+"""Jobs over the policy feeds, each a function of ``(spark, folder)``.
 
 ``folder`` holds the landed feeds (``feed_<topic>.parquet``), the declared
 payload fields (``payload_fields.parquet``), the quality rules
@@ -27,7 +27,7 @@ from streamvault.operators.vault import satellite_rows
 from streamvault.functions.hashing import hash_key
 from streamvault.plans.audit import AuditLog
 from streamvault.plans.gold import GOLD
-from streamvault.plans.insurance_model import DIMENSION_ORDER, FACT_ORDER, TOPIC_ORDER, vault_model
+from streamvault.plans.policy_model import DIMENSION_ORDER, FACT_ORDER, TOPIC_ORDER, vault_model
 from streamvault.plans.loads import VAULT, counters_kept, run_concurrently, load_hub, load_link, load_satellite, load_topics, read_satellite, read_vault
 from streamvault.plans.stages import (
     DEFAULT_DRIFT_SINCE,
@@ -43,7 +43,7 @@ from streamvault.plans.stages import (
     vault_stage,
 )
 from streamvault.session import new_work_dir, utc_timestamp
-from streamvault.sources.feeds import feed_table, path_bytes, read_feed, read_table, stream_feed
+from streamvault.sources.feeds import read_feed, read_table, stream_feed
 from streamvault.sources.tables import TableStore
 from streamvault.streaming.layers import FLATTEN, flatten_writer
 from streamvault.streaming.runner import run_streams
@@ -62,18 +62,7 @@ def context(spark: SparkSession, folder: str, job: str, load_time: str = DEFAULT
     if with_rules:
         rules = rules_from_table(read_table(spark, folder, "quality_rules"))
     store = TableStore(spark, new_work_dir(spark, job))
-    return StageContext(spark, store, model, rules, fields, load_time=load_time, parse_partitions=parse_partitions(spark, folder))
-
-
-# Below this many bytes per landed feed file, parsing in place beats spreading it first.
-SPREAD_FEED_BYTES = 16 * 1024 * 1024
-
-
-def parse_partitions(spark: SparkSession, folder: str, topics: Iterable[str] = TOPIC_ORDER) -> int | None:
-    """Landed feed files arrive whole (one per topic); when one is large, parsing is
-    spread over all cores, since a spread costs a shuffle that small files do not repay."""
-    largest = max((path_bytes(spark, f"{folder.rstrip('/')}/{feed_table(t)}.parquet") for t in topics), default=0)
-    return spark.sparkContext.defaultParallelism if largest >= SPREAD_FEED_BYTES else None
+    return StageContext(spark, store, model, rules, fields, load_time=load_time)
 
 
 def flat_batch(ctx: StageContext, folder: str, topic: str) -> DataFrame:
@@ -505,10 +494,7 @@ def dq_gold_checks(spark: SparkSession, folder: str) -> DataFrame:
     ctx = _full_vault(spark, folder, "dq_gold")
     names = [*DIMENSION_ORDER, *FACT_ORDER]
     rebuild_gold(ctx, names)
-    out = gold_checks(ctx, {n: ctx.store.read(GOLD, n) for n in names})
-    log = AuditLog(ctx.store, "rdv_to_gold")
-    log.dq_results(out, GOLD)
-    log.flush(spark)
+    out = gold_checks(ctx, {n: ctx.store.read(GOLD, n) for n in names})  # audited by the rebuild
     return out.select("rule_id", "table_name", "check_type", "severity", "threshold", "actual", "passed")
 
 

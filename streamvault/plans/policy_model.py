@@ -1,4 +1,4 @@
-"""The shipped model: six insurance topics, their vault and their star schema.
+"""The shipped model: six policy topics, their vault and their star schema.
 
 Topics and fields come from the declared-fields table.  Vault names follow one
 rule: a topic's entity is its business key without ``_id`` (``claim_id`` ->

@@ -23,7 +23,7 @@ from streamvault.operators.profile import schema_drift
 from streamvault.operators.quality import INTEGRITY_SCHEMA, RESULT_SCHEMA, Rule, evaluate_counts, evaluate_table, integrity_check
 from streamvault.plans.audit import AUDIT, AuditLog
 from streamvault.plans.gold import GOLD, build_dimension, build_fact, buildable
-from streamvault.plans.insurance_model import TOPIC_ORDER
+from streamvault.plans.policy_model import TOPIC_ORDER
 from streamvault.plans.loads import VAULT, LoadResult, counters_kept, run_concurrently, topic_loads
 from streamvault.session import utc_timestamp
 from streamvault.sources.tables import TableStore
@@ -292,6 +292,7 @@ def vault_stage(ctx: StageContext, workers: int = 8, incremental: bool = False,
     spark = ctx.spark
     audit = ctx.audit("flatten_to_rdv")
     start = _now()
+    ctx.load_seq = max(ctx.load_seq + 1, time.time_ns() // 1000)  # this run's corrections outrank all stored ones
     loaded = [t for t in ctx.topics() if ctx.store.exists(FLATTEN, t)]
     if incremental:
         tasks, owner, results = _incremental_vault(ctx, loaded, workers)

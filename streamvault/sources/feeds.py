@@ -28,16 +28,6 @@ def feed_table(topic: str) -> str:
     return f"feed_{topic}"
 
 
-def path_bytes(spark: SparkSession, path: str) -> int:
-    """Total bytes under a path (0 when it does not exist), from the file system."""
-    jvm = getattr(spark, "_jvm", None)
-    if jvm is None:
-        return 0
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
-
-
 def read_feed(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     """Batch-read one topic's landed envelopes."""
     return read_table(spark, folder, feed_table(topic)).select(*ENVELOPE_SCHEMA.fieldNames())
@@ -86,7 +76,6 @@ def stream_kafka(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
-        .option("failOnDataLoss", "false")
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))

@@ -3,7 +3,7 @@ import random
 
 
 from streamvault.operators.history import late_versions
-from streamvault.plans import insurance_jobs as jobs
+from streamvault.plans import policy_jobs as jobs
 
 
 def _brute(rows):

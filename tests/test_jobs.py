@@ -6,7 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pandas as pd
 import pytest
 
-from streamvault.plans import insurance_jobs as jobs
+from streamvault.plans import policy_jobs as jobs
 from tests import brute
 
 

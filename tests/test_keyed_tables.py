@@ -40,14 +40,14 @@ FEEDS = ["feed_agents", "feed_customers", "feed_policies", "feed_claims", "feed_
 
 
 def test_bronze_landing_matches_sql(spark, sf001):
-    from streamvault.plans import insurance_jobs as jobs
+    from streamvault.plans import policy_jobs as jobs
 
     got = [tuple(r) for r in jobs.bronze_landing(spark, sf001).collect()]
     assert _same(got, _duck(sf001, jobs.BRONZE_LANDING_SQL, FEEDS))
 
 
 def test_row_count_max_matches_sql(spark, sf001):
-    from streamvault.plans import insurance_jobs as jobs
+    from streamvault.plans import policy_jobs as jobs
 
     got = [tuple(r) for r in jobs.dq_row_count_max(spark, sf001).collect()]
     assert _same(got, _duck(sf001, jobs.ROW_COUNT_MAX_SQL, FEEDS))
@@ -69,7 +69,7 @@ VAULT_SQL = {
 
 @pytest.mark.parametrize("name", sorted(VAULT_SQL))
 def test_vault_tables_match_sql(spark, sf001, name):
-    from streamvault.plans import insurance_jobs as jobs
+    from streamvault.plans import policy_jobs as jobs
 
     const, feed = VAULT_SQL[name]
     got = [tuple(r) for r in getattr(jobs, name)(spark, sf001).collect()]

@@ -1,7 +1,7 @@
 import pytest
 
 from streamvault.model import FieldSpec, ForeignKey, HubSpec, LinkSpec, SatelliteSpec, TopicSpec, VaultModel
-from streamvault.plans.insurance_model import vault_model
+from streamvault.plans.policy_model import vault_model
 from tests.helpers import CLAIMS
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from streamvault.operators.vault import hub_rows, link_rows, satellite_rows
-from streamvault.plans import insurance_jobs as jobs
+from streamvault.plans import policy_jobs as jobs
 from streamvault.plans.keyed_tables import order_line_link, user_event_satellite
 from streamvault.session import utc_timestamp
 

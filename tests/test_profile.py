@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from streamvault.operators.profile import schema_drift
-from streamvault.plans import insurance_jobs as jobs
+from streamvault.plans import policy_jobs as jobs
 from streamvault.session import utc_timestamp
 from tests.helpers import at, envelopes
 

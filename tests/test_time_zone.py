@@ -1,6 +1,6 @@
 """Results must not depend on the session time zone."""
 
-from streamvault.plans import insurance_jobs as jobs
+from streamvault.plans import policy_jobs as jobs
 from streamvault.plans.keyed_tables import user_event_satellite
 
 

@@ -8,7 +8,7 @@ from streamvault.functions.hashing import hash_diff, link_hash_key
 from streamvault.model import HubSpec, LinkSpec, ForeignKey, SatelliteSpec, VaultModel, topics_from_fields
 from streamvault.operators.flatten import flatten
 from streamvault.operators.vault import hub_rows, link_rows, satellite_rows
-from streamvault.plans.insurance_model import vault_model
+from streamvault.plans.policy_model import vault_model
 from streamvault.plans.loads import load_hub, load_link, load_satellite, load_topic, read_satellite
 from streamvault.session import utc_timestamp
 from streamvault.sources.feeds import read_feed, read_table
