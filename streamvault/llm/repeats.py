@@ -164,13 +164,16 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     shared = saved(key_bitmap(often, "anchor"), "shared-anchors")
     context = "anchor long, doc_id long, start long, before int, context binary"
     found = may_hold(rows.mapInArrow(_contexts, context), F.col("anchor"), shared)
-    found = saved(found.withColumn("same", F.xxhash64("anchor", "before", "context")), "anchor-contexts")
-    # Of equal contexts all but the first are covered whole; only the first goes on, so copies don't crowd an anchor.
-    first = saved(found.groupBy("same").agg(F.min(F.struct("doc_id", "start")).alias("first")), "first-contexts")
-    marked = found.join(first, "same").withColumn("is_first", F.struct("doc_id", "start") == F.col("first"))
-    copies = marked.where("not is_first").select("doc_id", "start", (F.col("start") + F.octet_length("context")).alias("end"))
-    firsts = marked.where("is_first").select("anchor", "doc_id", "start", "before", "context")
-    return firsts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, "doc_id long, start long, end long").unionByName(copies)
+    end = F.col("start") + F.octet_length("context")
+    found = saved(found.withColumns({"same": F.xxhash64("anchor", "before", "context"), "end": end}), "anchor-contexts")
+    # Of equal contexts all but the first are covered whole; their places are compared without their texts.
+    first = saved(found.groupBy("same").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.min("anchor").alias("anchor")), "first-contexts")
+    copies = found.select("same", "doc_id", "start", "end").join(first.select("same", "first"), "same").where(F.struct("doc_id", "start") != F.col("first"))
+    # An anchor with one distinct context has nothing left to compare, so only the others' texts are moved, one of each.
+    varied = saved(key_bitmap(first.groupBy("anchor").count().where("count > 1"), "anchor"), "varied-anchors")
+    firsts = may_hold(found, F.col("anchor"), varied).groupBy("same").agg(F.min(F.struct("doc_id", "start", "anchor", "before", "context")).alias("first"))
+    firsts = firsts.select("first.anchor", "first.doc_id", "first.start", "first.before", "first.context")
+    return firsts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, "doc_id long, start long, end long").unionByName(copies.select("doc_id", "start", "end"))
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +196,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """What is left of each text: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``, one row per input row.
 
     NULL counts as empty.  Ids are integers and should be unique: rows that repeat one share
-    their removed stretches.  Only texts that may have such stretches are shuffled.
+    their removed stretches, and equal rows count as one document.  Only texts that may have such stretches are shuffled.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     stretches = repeated_stretches(docs, id_col, text_col).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("s"))
