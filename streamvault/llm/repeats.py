@@ -23,7 +23,7 @@ from streamvault.llm.texts import saved, text_runs
 
 LENGTH, GRAM = 100, 32
 SPAN = LENGTH - GRAM + 1  # grams in a string, and places before an anchor where its strings may start
-CHUNK = 4 << 20
+CHUNK = 1 << 20  # bytes of text hashed at once; the hashes take about 50 times as much
 GROUP_ROWS = 50_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -76,14 +76,14 @@ def _chunks(part: pa.RecordBatch) -> Iterator[tuple[list, bytes, np.ndarray, np.
 
 
 def _anchor_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in text_runs(batches):
+    for part in text_runs(batches, run_bytes=CHUNK):
         for _, data, ends, _ in _chunks(part):
             yield pa.RecordBatch.from_arrays([pa.array(anchors(np.frombuffer(data, np.uint8), ends)[0].view(np.int64))], ["anchor"])
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each anchor with the text that its strings cover."""
-    for part in text_runs(batches):
+    for part in text_runs(batches, run_bytes=CHUNK):
         for ids, data, ends, shift in _chunks(part):
             hashes, place, first, last = anchors(np.frombuffer(data, np.uint8), ends)
             owner = np.searchsorted(ends, place, side="right")
