@@ -1,7 +1,8 @@
-"""Audit tables: load runs, data-quality results and schema changes.
+"""Audit tables: what each load read and wrote, how each quality rule came out, and schema changes.
 
-Rows of one stage are gathered and appended once per audit table (not one
-commit per row).  A failed audit write is reported and does not fail the load.
+Every row carries the id and the name of the job run that wrote it, so the loads, rule
+results and schema changes of one run can be read together.  A run gathers its rows and
+appends them once per table.  A failed audit write is reported and does not fail the load.
 """
 
 from __future__ import annotations
@@ -9,131 +10,81 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from streamvault.sources.tables import TableStore
 
 AUDIT = "audit"
+LOADS, CHECKS, CHANGES = "pipeline_runs", "dq_checks", "schema_changes"
+RUN = "run_id string, job string"
+SCHEMAS = {
+    # The counts reconcile (in = inserted + updated + skipped); the times are those of the load itself.
+    LOADS: f"{RUN}, layer string, topic string, entity string, status string, records_in bigint, records_inserted bigint, "
+    "records_updated bigint, records_skipped bigint, error string, started_at timestamp, ended_at timestamp, seconds double",
+    # Limits and values are text, so that rules of any kind share the table.
+    CHECKS: f"{RUN}, layer string, topic string, table_name string, column_name string, check_type string, severity string, "
+    "threshold string, actual string, passed boolean, checked_at timestamp",
+    CHANGES: f"{RUN}, topic string, change_type string, field_name string, old_type string, new_type string, detected_at timestamp",
+}
+ERROR_LENGTH = 2_000
 log = logging.getLogger("streamvault.audit")
 
-PIPELINE_RUNS = T.StructType(
-    [T.StructField(n, t, True) for n, t in [
-        ("run_id", T.StringType()), ("pipeline", T.StringType()), ("layer", T.StringType()),
-        ("topic", T.StringType()), ("entity", T.StringType()), ("status", T.StringType()),
-        ("start_time", T.TimestampType()), ("end_time", T.TimestampType()), ("duration_secs", T.DoubleType()),
-        ("records_in", T.LongType()), ("records_inserted", T.LongType()), ("records_updated", T.LongType()),
-        ("records_skipped", T.LongType()), ("source_table", T.StringType()), ("target_table", T.StringType()),
-        ("run_type", T.StringType()), ("job_id", T.StringType()), ("job_run_id", T.StringType()),
-        ("catalog", T.StringType()), ("env", T.StringType()), ("error_message", T.StringType()),
-    ]]
-)
-
-DQ_CHECKS = T.StructType(
-    [T.StructField(n, t, True) for n, t in [
-        ("run_id", T.StringType()), ("pipeline", T.StringType()), ("layer", T.StringType()),
-        ("topic", T.StringType()), ("table_name", T.StringType()), ("column_name", T.StringType()),
-        ("check_type", T.StringType()), ("severity", T.StringType()), ("threshold", T.StringType()),
-        ("actual", T.StringType()), ("passed", T.BooleanType()), ("checked_at", T.TimestampType()),
-    ]]
-)
-
-SCHEMA_CHANGES = T.StructType(
-    [T.StructField(n, t, True) for n, t in [
-        ("topic", T.StringType()), ("pipeline", T.StringType()), ("detected_at", T.TimestampType()),
-        ("change_type", T.StringType()), ("field_name", T.StringType()), ("old_type", T.StringType()),
-        ("new_type", T.StringType()),
-    ]]
-)
-
-
-def _now() -> dt.datetime:
+
+def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
 @dataclass
 class AuditLog:
     store: TableStore
-    pipeline: str
-    catalog: str | None = None
-    env: str | None = None
-    job_id: str | None = None
-    job_run_id: str | None = None
+    job: str
     run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
-    runs: list[tuple] = field(default_factory=list)
-    dq: list[DataFrame] = field(default_factory=list)
-    drift: list[DataFrame] = field(default_factory=list)
-
-    def run(self, layer: str, topic: str | None, entity: str | None, status: str, start: dt.datetime,
-            records_in: int | None = None, inserted: int | None = None, updated: int | None = None,
-            source_table: str | None = None, target_table: str | None = None, run_type: str = "batch",
-            error: str | None = None) -> None:
-        end = _now()
-        skipped = None
-        if records_in is not None:
-            skipped = max(0, records_in - (inserted or 0) - (updated or 0))
-        self.runs.append((
-            self.run_id, self.pipeline, layer, topic, entity, status, start, end,
-            (end - start).total_seconds(), records_in, inserted, updated, skipped,
-            source_table, target_table, run_type, self.job_id, self.job_run_id,
-            self.catalog, self.env, error[:2000] if error else None,
-        ))
-
-    def dq_results(self, results: DataFrame, layer: str) -> None:
-        """Queue rule results (``topic, table_name, column_name, check_type, severity,
-        threshold, actual, passed``); numbers are stored as text, actual to 6 places."""
-        cols = set(results.columns)
-        self.dq.append(results.select(
-            F.lit(self.run_id).alias("run_id"), F.lit(self.pipeline).alias("pipeline"), F.lit(layer).alias("layer"),
-            (F.col("topic") if "topic" in cols else F.lit(None)).cast("string").alias("topic"),
-            F.col("table_name").cast("string"),
-            (F.col("column_name") if "column_name" in cols else F.lit(None)).cast("string").alias("column_name"),
-            (F.col("check_type") if "check_type" in cols else F.lit("referential_integrity")).alias("check_type"),
-            F.col("severity"),
-            F.col("threshold").cast("string").alias("threshold"),
-            F.round(F.col("actual"), 6).cast("string").alias("actual"),
-            F.col("passed"),
-            F.current_timestamp().alias("checked_at"),
-        ))
+    loads: list[tuple] = field(default_factory=list)
+    checks: list[tuple] = field(default_factory=list)
+    changes: list[DataFrame] = field(default_factory=list)
+
+    def load(self, layer: str, topic: str | None, entity: str | None, status: str, started_at: dt.datetime, records_in: int | None = None,
+             inserted: int | None = None, updated: int | None = None, error: str | None = None, ended_at: dt.datetime | None = None) -> None:
+        """Note one load.  Rows read but neither inserted nor updated count as skipped."""
+        ended_at = ended_at or utc_now()
+        skipped = None if records_in is None else max(0, records_in - (inserted or 0) - (updated or 0))
+        self.loads.append((self.run_id, self.job, layer, topic, entity, status, records_in, inserted, updated, skipped,
+                           error[:ERROR_LENGTH] if error else None, started_at, ended_at, (ended_at - started_at).total_seconds()))
+
+    def rule_results(self, results: Iterable[Row | Mapping], layer: str) -> None:
+        """Note evaluated rules, one row each, with actual values to 6 places."""
+        for result in results:
+            r = result.asDict() if isinstance(result, Row) else result
+            self.checks.append((self.run_id, self.job, layer, r.get("topic"), r["table_name"], r.get("column_name"), r.get("check_type", "referential_integrity"),
+                                r["severity"], repr(float(r["threshold"])), repr(round(float(r["actual"]), 6)), r["passed"], utc_now()))
 
     def schema_changes(self, findings: DataFrame) -> None:
-        self.drift.append(findings.select(
-            "topic", F.lit(self.pipeline).alias("pipeline"), F.current_timestamp().alias("detected_at"),
-            "change_type", "field_name", "old_type", "new_type",
-        ))
+        run = F.lit(self.run_id).alias("run_id"), F.lit(self.job).alias("job")
+        self.changes.append(findings.select(*run, "topic", "change_type", "field_name", "old_type", "new_type", F.current_timestamp().alias("detected_at")))
 
     def flush(self, spark: SparkSession) -> None:
-        """Append queued rows, one append per audit table, concurrently; errors are
-        logged, never raised."""
-        writes = []
-        if self.runs:
-            writes.append((spark.createDataFrame(self.runs, PIPELINE_RUNS), "pipeline_runs"))
-        for name, frames, schema in (("dq_checks", self.dq, DQ_CHECKS), ("schema_changes", self.drift, SCHEMA_CHANGES)):
-            if frames:
-                df = frames[0]
-                for other in frames[1:]:
-                    df = df.unionByName(other)
-                writes.append((df.select(*schema.fieldNames()), name))
-        self.runs, self.dq, self.drift = [], [], []
-        self._run_all([(lambda df=df, name=name: self.store.append(df, AUDIT, name)) for df, name in writes])
+        """Append the noted rows, one append per table, side by side; errors are logged, never raised."""
+        writes = {name: spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in ((LOADS, self.loads), (CHECKS, self.checks)) if rows}
+        for found in self.changes:
+            writes[CHANGES] = writes[CHANGES].unionByName(found) if CHANGES in writes else found
+        self.loads, self.checks, self.changes = [], [], []
+        self._append(writes)
 
     def ensure_tables(self, spark: SparkSession) -> None:
-        """Create empty audit tables when missing."""
-        todo = [(name, schema) for name, schema in (("pipeline_runs", PIPELINE_RUNS), ("dq_checks", DQ_CHECKS),
-                                                    ("schema_changes", SCHEMA_CHANGES)) if not self.store.exists(AUDIT, name)]
-        self._run_all([(lambda n=n, sc=sc: self.store.append(spark.createDataFrame([], sc), AUDIT, n)) for n, sc in todo])
-
-    @staticmethod
-    def _run_all(actions) -> None:
-        if not actions:
+        """Create the audit tables that are missing."""
+        self._append({name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items() if not self.store.exists(AUDIT, name)})
+
+    def _append(self, tables: Mapping[str, DataFrame]) -> None:
+        if not tables:
             return
-        with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-            for fut in [pool.submit(a) for a in actions]:
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            for name, write in [(n, pool.submit(self.store.append, df, AUDIT, n)) for n, df in tables.items()]:
                 try:
-                    fut.result()
+                    write.result()
                 except Exception as exc:
-                    log.warning("audit write failed: %s", exc)
+                    log.warning("writing %s failed: %s", name, exc)

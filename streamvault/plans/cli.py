@@ -14,6 +14,7 @@ a broker.  The process exits with status 1 when the stage fails.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import logging
 import sys
 
@@ -23,8 +24,8 @@ from streamvault.model import topics_from_fields
 from streamvault.operators.quality import rules_from_table
 from streamvault.plans.policy_model import vault_model
 from streamvault.plans.stages import (
-    DEFAULT_LOAD_TIME,
     StageContext,
+    StageFailed,
     bronze_stage,
     flatten_stage,
     gold_stage,
@@ -49,13 +50,13 @@ def parse(argv: list[str]) -> argparse.Namespace:
     p.add_argument("--feeds", help="folder of envelope files feed_<topic>[-<part>].parquet")
     p.add_argument("--kafka-bootstrap", help="broker list for topic streams")
     p.add_argument("--kafka-option", action="append", default=[], help="extra source option k=v")
-    p.add_argument("--load-time", default=DEFAULT_LOAD_TIME, help="load time of hubs and links (UTC)")
+    p.add_argument("--load-time", help="load time of hubs and links (UTC; default: now)")
     p.add_argument("--incremental", action="store_true", help="vault: load only flatten rows added since the last run")
     p.add_argument("--gate", action="store_true", help="fail the stage when a CRITICAL quality rule fails")
     p.add_argument("--rescue", action="store_true", help="flatten: keep unusable payload text and undeclared fields")
     p.add_argument("--parse-partitions", type=int, help="flatten: spread each micro-batch over this many tasks before parsing")
     p.add_argument("--partition-by-day", action="store_true", help="flatten: partition tables by arrival day")
-    p.add_argument("--max-per-trigger", type=int, help="bronze/flatten: files (or broker offsets) per micro-batch")
+    p.add_argument("--max-per-trigger", type=int, help="files (or broker offsets) per micro-batch of bronze, flatten and the incremental vault")
     p.add_argument("--min-partitions", type=int, help="bronze from a broker: Spark tasks per micro-batch at least")
     return p.parse_args(argv)
 
@@ -73,23 +74,28 @@ def sources(spark: SparkSession, args: argparse.Namespace, topics: list[str]):
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    load_time = args.load_time or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None).isoformat(sep=" ")
     fields = read_table(spark, args.config, "payload_fields")
     model = vault_model(topics_from_fields(fields))
     rules = rules_from_table(read_table(spark, args.config, "quality_rules"))
     store = TableStore(spark, f"{args.base.rstrip('/')}/{args.catalog}/{args.env}")
-    ctx = StageContext(spark, store, model, rules, fields, args.catalog, args.env, load_time=args.load_time,
+    ctx = StageContext(spark, store, model, rules, fields, load_time=load_time,
                        parse_partitions=args.parse_partitions)
     if args.stage == "bronze":
         result = bronze_stage(ctx, sources(spark, args, ctx.topics()))
     elif args.stage == "flatten":
         result = flatten_stage(ctx, args.max_per_trigger, gate=args.gate, rescue=args.rescue, partition_by_day=args.partition_by_day)
     elif args.stage == "vault":
-        result = vault_stage(ctx, incremental=args.incremental, gate=args.gate)
+        result = vault_stage(ctx, incremental=args.incremental, gate=args.gate, max_files_per_trigger=args.max_per_trigger)
     elif args.stage == "gold":
         result = gold_stage(ctx, gate=args.gate)
     else:
-        result = refresh(ctx, sources(spark, args, ctx.topics()), incremental=args.incremental, gate=args.gate)
+        result = refresh(ctx, sources(spark, args, ctx.topics()), incremental=args.incremental, gate=args.gate,
+                         max_files_per_trigger=args.max_per_trigger, rescue=args.rescue, partition_by_day=args.partition_by_day)
     result.show(truncate=False)
+    failed = [t for t, r in ctx.stream_runs.items() if r.status != "SUCCESS"]
+    if failed:
+        raise StageFailed(f"bronze landing failed for {failed}")
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -11,6 +11,8 @@ one after a failure inserts nothing twice.
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
+import functools
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -46,9 +48,8 @@ class LoadResult:
     records_inserted: int = 0
     records_updated: int = 0
     status: str = "SUCCESS"
-    error_message: str | None = None
-    source_table: str | None = None
-    target_table: str | None = None
+    started_at: dt.datetime | None = None
+    ended_at: dt.datetime | None = None
 
     @property
     def records_skipped(self) -> int | None:
@@ -57,6 +58,19 @@ class LoadResult:
         return max(0, self.records_in - self.records_inserted - self.records_updated)
 
 
+def timed(load: Callable[..., LoadResult]) -> Callable[..., LoadResult]:
+    """Note on a load's result when it started and ended."""
+
+    @functools.wraps(load)
+    def run(*args, **kwargs) -> LoadResult:
+        started_at = dt.datetime.now(dt.timezone.utc)
+        result = load(*args, **kwargs)
+        result.started_at, result.ended_at = started_at, dt.datetime.now(dt.timezone.utc)
+        return result
+
+    return run
+
+
 def _observation(name: str) -> Observation:
     """An observation with a name unique to this run (names must not repeat in a session)."""
     return Observation(f"{name}_{uuid.uuid4().hex[:12]}")
@@ -109,6 +123,7 @@ def _narrowed(existing: DataFrame | None, source: DataFrame, key_col: str, hash_
     return existing.join(_keys_of(source, key_col, hash_col), hash_col, "left_semi")
 
 
+@timed
 def load_hub(
     store: TableStore,
     source: DataFrame,
@@ -126,9 +141,10 @@ def load_hub(
     existing = _narrowed(store.read_or_none(layer, hub.table), source, hub.business_key, hub.hash_key, narrow)
     fresh, obs_new = _counted(new_keys(hub_rows(src, hub, load_time, record_source), existing, hub.hash_key), f"new_{hub.table}")
     write_counted(store, fresh, layer, hub.table)
-    return LoadResult(hub.table, hub.topic, _rows(obs_in), _rows(obs_new), target_table=hub.table)
+    return LoadResult(hub.table, hub.topic, _rows(obs_in), _rows(obs_new))
 
 
+@timed
 def load_link(
     store: TableStore,
     source: DataFrame,
@@ -144,7 +160,7 @@ def load_link(
     existing = _narrowed(store.read_or_none(layer, link.table), source, link.own_key, link.own_hash_key, narrow)
     fresh, obs_new = _counted(new_keys(link_rows(src, link, load_time, record_source), existing, link.hash_key), f"new_{link.table}")
     write_counted(store, fresh, layer, link.table)
-    return LoadResult(link.table, link.topic, _rows(obs_in), _rows(obs_new), target_table=link.table)
+    return LoadResult(link.table, link.topic, _rows(obs_in), _rows(obs_new))
 
 
 def read_satellite(
@@ -159,6 +175,7 @@ def read_satellite(
     return current_satellite(stored, sat.hash_key).drop(LOAD_SEQ)
 
 
+@timed
 def load_satellite(
     store: TableStore,
     source: DataFrame,
@@ -210,7 +227,6 @@ def load_satellite(
         _rows(obs_in),
         int(metrics.get("inserted", 0) or 0),
         int(metrics.get("updated", 0) or 0),
-        target_table=sat.table,
     )
 
 
@@ -226,16 +242,7 @@ def load_topic(
     narrow: bool = False,
 ) -> list[LoadResult]:
     """Load a topic's hub, then its satellites, then its links from one flatten DataFrame."""
-    source = record_source or model.record_source
-    hub = model.hub_of_topic(topic)
-    if hub is None:
-        return []
-    results = [load_hub(store, flat, hub, load_time, source, layer, narrow)]
-    for sat in model.satellites_of_topic(topic):
-        results.append(load_satellite(store, flat, sat, hub.business_key, source, load_seq, layer=layer, narrow=narrow))
-    for link in model.links_of_topic(topic):
-        results.append(load_link(store, flat, link, load_time, source, layer, narrow))
-    return results
+    return [load() for _, load in topic_loads(store, flat, model, topic, load_time, load_seq, record_source, layer, narrow)]
 
 
 def topic_loads(

@@ -9,7 +9,7 @@ Jobs that load tables write them to a fresh folder under the session's
 
 from __future__ import annotations
 
-import datetime as dt
+import functools
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,17 +21,18 @@ from streamvault.operators.history import late_versions
 from streamvault.operators.master import register_versions
 from streamvault.operators.profile import payload_profile as profile_op
 from streamvault.operators.profile import schema_drift as drift_op
-from streamvault.operators.quality import Rule, evaluate_table, orphan_flags, rules_from_table
+from streamvault.operators.quality import INTEGRITY_SCHEMA, RESULT_SCHEMA, Rule, evaluate_table, orphan_flags, rules_from_table
 from streamvault.operators import reports
 from streamvault.operators.vault import satellite_rows
 from streamvault.functions.hashing import hash_key
-from streamvault.plans.audit import AuditLog
+from streamvault.plans.audit import AUDIT, CHANGES, CHECKS, LOADS, AuditLog
 from streamvault.plans.gold import GOLD
 from streamvault.plans.policy_model import DIMENSION_ORDER, FACT_ORDER, TOPIC_ORDER, vault_model
-from streamvault.plans.loads import VAULT, counters_kept, run_concurrently, load_hub, load_link, load_satellite, load_topics, read_satellite, read_vault
+from streamvault.plans.loads import VAULT, LoadResult, counters_kept, run_concurrently, load_hub, load_link, load_satellite, load_topics, read_satellite, read_vault
 from streamvault.plans.stages import (
     DEFAULT_DRIFT_SINCE,
     DEFAULT_LOAD_TIME,
+    RULE_LAYER,
     StageContext,
     bronze_stage,
     flatten_stage,
@@ -93,7 +94,6 @@ def rebuild_gold(ctx: StageContext, tables: Iterable[str]) -> StageContext:
     concurrently), record the gold rules on them and one load-audit row each."""
     wanted = set(tables)
     audit = ctx.audit("rdv_to_gold")
-    start = dt.datetime.now(dt.timezone.utc)
     built = []
     for group in ([d for d in DIMENSION_ORDER if d in wanted], [f for f in FACT_ORDER if f in wanted]):
         results = run_concurrently(ctx.spark, [(n, lambda n=n: replace_counted(ctx, n)) for n in group])
@@ -101,10 +101,11 @@ def rebuild_gold(ctx: StageContext, tables: Iterable[str]) -> StageContext:
             r = results[name]
             if isinstance(r, BaseException):
                 raise r
-            audit.run(GOLD, None, name, "SUCCESS", start, r.records_in, r.records_in, 0, target_table=f"{GOLD}.{name}")
+            audit.load(GOLD, None, name.upper(), "SUCCESS", r.started_at, inserted=r.records_in, ended_at=r.ended_at)
             built.append(name)
     if ctx.rules:
-        audit.dq_results(gold_checks(ctx, {n: ctx.store.read(GOLD, n) for n in built}), GOLD)
+        ctx.gold_checks = gold_checks(ctx, {n: ctx.store.read(GOLD, n) for n in built}).collect()
+        audit.rule_results(ctx.gold_checks, GOLD)
     audit.flush(ctx.spark)
     return ctx
 
@@ -195,8 +196,11 @@ def payload_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, folder: str, since: str = DEFAULT_DRIFT_SINCE) -> DataFrame:
     """Fields added, removed or retyped in payloads since ``since`` against the declared schema."""
-    fields = read_table(spark, folder, "payload_fields")
-    return drift_op(spark, all_feeds(spark, folder), fields, utc_timestamp(since))
+    ctx = context(spark, folder, "schema_drift")
+    log = ctx.audit("schema_drift")
+    log.schema_changes(drift_op(spark, all_feeds(spark, folder), ctx.payload_fields, utc_timestamp(since)))
+    log.flush(spark)
+    return ctx.store.read(AUDIT, CHANGES).select("topic", "change_type", "field_name", "old_type", "new_type")
 
 
 def field_null_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,12 +227,10 @@ def field_null_rates(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- vault layer
 
 
-def _audited(ctx: StageContext, result, layer: str = VAULT) -> None:
-    import datetime as dt
-
-    log = AuditLog(ctx.store, "flatten_to_rdv")
-    log.run(layer, result.topic, result.entity, result.status, dt.datetime.now(dt.timezone.utc), result.records_in,
-            result.records_inserted, result.records_updated, target_table=result.target_table)
+def _audited(ctx: StageContext, *results: LoadResult, job: str = "flatten_to_rdv") -> None:
+    log = AuditLog(ctx.store, job)
+    for r in results:
+        log.load(RULE_LAYER, r.topic, r.entity.upper(), r.status, r.started_at, r.records_in, r.records_inserted, r.records_updated, ended_at=r.ended_at)
     log.flush(ctx.spark)
 
 
@@ -253,7 +255,7 @@ def link_job(spark: SparkSession, folder: str, topic: str, load_time: str = DEFA
     """Load a topic's link (created on first load, insert-only) and return it."""
     ctx = context(spark, folder, f"link_{topic}", load_time)
     link = ctx.model.links_of_topic(topic)[0]
-    load_link(ctx.store, flat_batch(ctx, folder, topic), link, utc_timestamp(load_time), ctx.model.record_source)
+    _audited(ctx, load_link(ctx.store, flat_batch(ctx, folder, topic), link, utc_timestamp(load_time), ctx.model.record_source))
     return ctx.store.read(VAULT, link.table)
 
 
@@ -433,7 +435,7 @@ def top_agents_by_premium(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def loss_ratio_by_policy_type(spark: SparkSession, folder: str) -> DataFrame:
-    ctx = gold_tables(spark, folder, ["fact_claims", "fact_policies"], "loss_ratio")
+    ctx = gold_tables(spark, folder, ["fact_claims"], "loss_ratio")
     return reports.loss_ratio_by_policy_type(ctx.store.read(GOLD, "dim_policy"), ctx.store.read(GOLD, "fact_claims"))
 
 
@@ -442,17 +444,10 @@ def loss_ratio_by_policy_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_flatten_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten-layer rules on each topic's whole flatten rows, one result per rule."""
-    ctx = context(spark, folder, "dq_flatten", with_rules=True)
-    out = None
-    for t in ctx.topics():
-        rules = [r for r in ctx.rules if r.layer == "flatten" and r.topic == t]
-        if rules:
-            part = evaluate_table(flat_batch(ctx, folder, t), rules, rules[0].table_name or t)
-            out = part if out is None else out.unionByName(part)
-    log = AuditLog(ctx.store, "bronze_to_flatten")
-    log.dq_results(out, FLATTEN)
-    log.flush(spark)
-    return out
+    ctx = stage_context(spark, folder, "dq_flatten")
+    bronze_stage(ctx, feed_sources(spark, folder, ctx.topics()))
+    flatten_stage(ctx)  # audits loads and rules under one run id and gives each topic's verdict
+    return spark.createDataFrame(ctx.flatten_checks, RESULT_SCHEMA)
 
 
 # The upper row-count rule with its default parameters, computed directly in SQL (DuckDB dialect).
@@ -482,11 +477,11 @@ def _full_vault(spark: SparkSession, folder: str, job: str) -> StageContext:
 def dq_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Integrity rules after the whole vault is loaded, one result per rule."""
     ctx = _full_vault(spark, folder, "dq_integrity")
-    out = integrity_results(ctx)
+    found = integrity_results(ctx).collect()
     log = AuditLog(ctx.store, "flatten_to_rdv")
-    log.dq_results(out, "rdv")
+    log.rule_results(found, RULE_LAYER)
     log.flush(spark)
-    return out
+    return spark.createDataFrame(found, INTEGRITY_SCHEMA)
 
 
 def dq_gold_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -494,8 +489,7 @@ def dq_gold_checks(spark: SparkSession, folder: str) -> DataFrame:
     ctx = _full_vault(spark, folder, "dq_gold")
     names = [*DIMENSION_ORDER, *FACT_ORDER]
     rebuild_gold(ctx, names)
-    out = gold_checks(ctx, {n: ctx.store.read(GOLD, n) for n in names})  # audited by the rebuild
-    return out.select("rule_id", "table_name", "check_type", "severity", "threshold", "actual", "passed")
+    return spark.createDataFrame(ctx.gold_checks, RESULT_SCHEMA).select("rule_id", "table_name", "check_type", "severity", "threshold", "actual", "passed")
 
 
 def orphan_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -593,8 +587,10 @@ def agent_master_load(spark: SparkSession, folder: str) -> DataFrame:
     r_hub = load_hub(ctx.store, master, hub, utc_timestamp(ctx.load_time), "AGENT_REGISTER")
     r_sat = load_satellite(ctx.store, None, sat, hub.business_key, "AGENT_REGISTER", ctx.load_seq + 1,
                            candidates=versions.drop("agent_id"))
-    _audited(ctx, r_hub)
-    _audited(ctx, r_sat)
+    lines = read_table(spark, folder, "agent_roster").count()
+    log = AuditLog(ctx.store, "agent_register")
+    log.load(RULE_LAYER, "agents", sat.table.upper(), r_sat.status, r_hub.started_at, lines, r_sat.records_inserted, r_sat.records_updated, ended_at=r_sat.ended_at)
+    log.flush(spark)
     return versions.drop("agent_id")
 
 
@@ -668,13 +664,7 @@ def microbatch_vault(ctx: StageContext, source: DataFrame, topic: str, start: st
         )
     if runs[name].status != "SUCCESS":
         raise RuntimeError(runs[name].error_message)
-    log = AuditLog(ctx.store, "microbatch_vault")
-    import datetime as dt
-
-    for r in results:
-        log.run(VAULT, r.topic, r.entity, r.status, dt.datetime.now(dt.timezone.utc), r.records_in, r.records_inserted,
-                r.records_updated, source_table=r.source_table, target_table=r.target_table, run_type="stream")
-    log.flush(ctx.spark)
+    _audited(ctx, *results, job="microbatch_vault")
     return read_vault(ctx.store, ctx.model, ctx.model.satellites_of_topic(topic)[0].table)
 
 
@@ -686,8 +676,9 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     rows in = inserted + updated + skipped for vault loads, rows written = rows in elsewhere."""
     ctx = stage_context(spark, folder, "reconcile")
     refresh(ctx, feed_sources(spark, folder, ctx.topics()))
-    runs = ctx.store.read("audit", "pipeline_runs")
-    balanced = F.col("records_in") == F.col("records_inserted") + F.col("records_updated") + F.col("records_skipped")
+    runs = ctx.store.read(AUDIT, LOADS)
+    written = F.coalesce("records_inserted", F.lit(0)) + F.coalesce("records_updated", F.lit(0)) + F.coalesce("records_skipped", F.lit(0))
+    balanced = F.coalesce("records_in", "records_inserted") == written
     return runs.select(
         "layer",
         "topic",
@@ -701,6 +692,27 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def audit_pipeline_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The load-audit rows that one full refresh writes."""
+    ctx = stage_context(spark, folder, "audited_loads")
+    refresh(ctx, feed_sources(spark, folder, ctx.topics()))
+    return ctx.store.read(AUDIT, LOADS).select("layer", "topic", "entity", "status", "records_in", "records_inserted", "records_updated", "records_skipped")
+
+
+def audit_dq_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality-audit rows that one full refresh writes."""
+    ctx = stage_context(spark, folder, "audited_checks")
+    refresh(ctx, feed_sources(spark, folder, ctx.topics()))
+    return ctx.store.read(AUDIT, CHECKS).select("layer", "topic", "table_name", "column_name", "check_type", "severity", "threshold", "actual", "passed")
+
+
+def rescue_all_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """What typing would lose of every topic: raw text of unusable payloads, and undeclared fields."""
+    kept = ["topic", "partition", "offset", "kafka_timestamp", "_corrupt_record", "_rescued_data"]
+    topics = context(spark, folder, "rescue_topics").topics()
+    return functools.reduce(DataFrame.unionByName, [flatten_topic(spark, folder, t, rescue=True).select(*kept) for t in topics])
+
+
 def satellite_version_counts(spark: SparkSession, folder: str) -> DataFrame:
     """History depth of every satellite: entities, versions, the deepest entity's
     version count and versions without an event time."""

@@ -24,12 +24,13 @@ from streamvault.operators.quality import INTEGRITY_SCHEMA, RESULT_SCHEMA, Rule,
 from streamvault.plans.audit import AUDIT, AuditLog
 from streamvault.plans.gold import GOLD, build_dimension, build_fact, buildable
 from streamvault.plans.policy_model import TOPIC_ORDER
-from streamvault.plans.loads import VAULT, LoadResult, counters_kept, run_concurrently, topic_loads
+from streamvault.plans.loads import VAULT, LoadResult, counters_kept, run_concurrently, timed, topic_loads
 from streamvault.session import utc_timestamp
 from streamvault.sources.tables import TableStore
 from streamvault.streaming.layers import BRONZE, COUNTS, FLATTEN, ROWS, bronze_writer, flatten_writer, stream_bronze
 from streamvault.streaming.runner import run_streams
 
+RULE_LAYER = "rdv"  # what rules and audit rows call the vault
 DEFAULT_LOAD_TIME = "2025-04-01 00:00:00"
 DEFAULT_DRIFT_SINCE = "2024-10-01 00:00:00"
 
@@ -45,12 +46,12 @@ class StageContext:
     model: VaultModel
     rules: tuple[Rule, ...]
     payload_fields: DataFrame
-    catalog: str | None = None
-    env: str | None = None
     load_time: str = DEFAULT_LOAD_TIME
     drift_since: str = DEFAULT_DRIFT_SINCE
     load_seq: int = field(default_factory=lambda: time.time_ns() // 1000)
     stream_runs: dict = field(default_factory=dict)
+    flatten_checks: list = field(default_factory=list)
+    gold_checks: list = field(default_factory=list)
     parse_partitions: int | None = None
 
     def topics(self) -> list[str]:
@@ -58,7 +59,7 @@ class StageContext:
         return [t for t in TOPIC_ORDER if t in names] + sorted(t for t in names if t not in TOPIC_ORDER)
 
     def audit(self, pipeline: str) -> AuditLog:
-        log = AuditLog(self.store, pipeline, self.catalog, self.env)
+        log = AuditLog(self.store, pipeline)
         log.ensure_tables(self.spark)
         return log
 
@@ -76,7 +77,8 @@ def bronze_stage(ctx: StageContext, sources: Mapping[str, Callable[[], DataFrame
 
     ``sources`` maps a topic to a function returning its streaming envelope
     DataFrame (a file stream or a broker topic).  Returns ``topic, layer, status,
-    records_in`` with records_in summed over all micro-batches of this run.
+    records_in`` with records_in summed over all micro-batches of this run.  A topic
+    that fails has status FAILED and NULL rows; the others still drain their backlog.
     """
     audit = ctx.audit("bronze_landing")
     start = _now()
@@ -89,14 +91,10 @@ def bronze_stage(ctx: StageContext, sources: Mapping[str, Callable[[], DataFrame
     ctx.stream_runs = runs
     rows = []
     for topic, r in runs.items():
-        audit.run(BRONZE, topic, topic, r.status, start, r.records_in, r.records_in, 0,
-                  source_table=topic, target_table=f"{BRONZE}.{topic}", run_type="stream", error=r.error_message)
+        audit.load(BRONZE, topic, None, r.status, start, r.records_in, r.records_in, error=r.error_message, ended_at=r.ended_at)
         rows.append((topic, BRONZE, r.status, r.records_in))
     audit.flush(ctx.spark)
-    out = _frame(ctx.spark, rows, "topic string, layer string, status string, records_in bigint")
-    if any(r.status != "SUCCESS" for r in runs.values()):
-        raise StageFailed(f"bronze landing failed for {[t for t, r in runs.items() if r.status != 'SUCCESS']}")
-    return out
+    return _frame(ctx.spark, rows, "topic string, layer string, status string, records_in bigint")
 
 
 DQ_TOTALS = "dq_totals"
@@ -177,7 +175,8 @@ def flatten_stage(
     raw = flatten_results_from_counts(ctx, done, runs, audit.run_id)
     checks = [dict(zip(RESULT_SCHEMA.fieldNames(), c)) for c in raw]
     if raw:
-        audit.dq_results(spark.createDataFrame(raw, RESULT_SCHEMA), FLATTEN)
+        audit.rule_results(checks, FLATTEN)
+    ctx.flatten_checks = raw
     since = utc_timestamp(ctx.drift_since)
     for t in done:
         if not first[t]:
@@ -189,8 +188,7 @@ def flatten_stage(
         dq_ok = None
         if t in done:
             dq_ok = all(c["passed"] for c in checks if c["topic"] == t and c["severity"] == "CRITICAL")
-        audit.run(FLATTEN, t, t, r.status, start, r.records_in, r.records_in, 0, source_table=f"{BRONZE}.{t}",
-                  target_table=f"{FLATTEN}.{t}", run_type="stream", error=r.error_message)
+        audit.load(FLATTEN, t, None, r.status, start, r.records_in, r.records_in, error=r.error_message, ended_at=r.ended_at)
         out.append((t, FLATTEN, r.status, r.records_in, dq_ok))
     audit.flush(spark)
     df = _frame(spark, out, "topic string, layer string, status string, records_in bigint, dq_passed boolean")
@@ -220,7 +218,7 @@ def integrity_results(ctx: StageContext, layer: str = VAULT, topics: list[str] |
 VAULT_RESULT = "entity string, topic string, status string, records_in bigint, records_inserted bigint, records_updated bigint, records_skipped bigint"
 
 
-def _incremental_vault(ctx: StageContext, topics: list[str], workers: int) -> tuple[list, dict, dict]:
+def _incremental_vault(ctx: StageContext, topics: list[str], workers: int, max_files_per_trigger: int | None) -> tuple[list, dict, dict]:
     """Stream each flatten table from the vault's own checkpoint and load only rows
     not loaded before, one micro-batch at a time, with key-narrowed merges."""
     spark = ctx.spark
@@ -249,6 +247,7 @@ def _incremental_vault(ctx: StageContext, topics: list[str], workers: int) -> tu
                         prev.records_in += r.records_in or 0
                         prev.records_inserted += r.records_inserted
                         prev.records_updated += r.records_updated
+                        prev.started_at, prev.ended_at = prev.started_at or r.started_at, r.ended_at
             for name, r in done.items():
                 if isinstance(r, BaseException):
                     raise r
@@ -261,10 +260,13 @@ def _incremental_vault(ctx: StageContext, topics: list[str], workers: int) -> tu
         for name, _ in topic_loads(ctx.store, None, ctx.model, topic, utc_timestamp(ctx.load_time), ctx.load_seq):
             owner[name] = topic
             order.append((name, None))
-            totals.setdefault(name, LoadResult(name, topic, 0, target_table=name))
+            totals.setdefault(name, LoadResult(name, topic, 0))
 
         def make(topic=topic, schema=schema):
-            src = spark.readStream.schema(schema).parquet(ctx.store.path(FLATTEN, topic))
+            reader = spark.readStream.schema(schema)
+            if max_files_per_trigger:
+                reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+            src = reader.parquet(ctx.store.path(FLATTEN, topic))
             return src.writeStream.foreachBatch(loader(topic)).option("checkpointLocation", ctx.store.checkpoint(VAULT, topic))
 
         writers[topic] = make
@@ -280,13 +282,14 @@ def _incremental_vault(ctx: StageContext, topics: list[str], workers: int) -> tu
     return order, owner, totals
 
 
-def vault_stage(ctx: StageContext, workers: int = 8, incremental: bool = False, gate: bool = False) -> DataFrame:
+def vault_stage(ctx: StageContext, workers: int = 8, incremental: bool = False, gate: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """Load every topic's hub, satellites and links from its flatten table, then
     run the integrity rules once.  Returns one row per vault table.
 
     By default each run reads the whole flatten table.  With ``incremental`` the
     flatten tables are read as streams under the vault's own checkpoints, so a
-    run loads only rows added since the previous run (and counts only those).
+    run loads only rows added since the previous run (and counts only those), at
+    most ``max_files_per_trigger`` files at a time.
     The loads write different tables, so they run as concurrent Spark jobs.
     """
     spark = ctx.spark
@@ -295,7 +298,7 @@ def vault_stage(ctx: StageContext, workers: int = 8, incremental: bool = False,
     ctx.load_seq = max(ctx.load_seq + 1, time.time_ns() // 1000)  # this run's corrections outrank all stored ones
     loaded = [t for t in ctx.topics() if ctx.store.exists(FLATTEN, t)]
     if incremental:
-        tasks, owner, results = _incremental_vault(ctx, loaded, workers)
+        tasks, owner, results = _incremental_vault(ctx, loaded, workers, max_files_per_trigger)
     else:
         tasks, owner = [], {}
         for topic in loaded:
@@ -310,17 +313,16 @@ def vault_stage(ctx: StageContext, workers: int = 8, incremental: bool = False,
         topic, r = owner[name], results[name]
         if isinstance(r, BaseException):
             failed = True
-            audit.run(VAULT, topic, name, "FAILED", start, error=str(r), target_table=f"{VAULT}.{name}")
+            audit.load(RULE_LAYER, topic, name.upper(), "FAILED", start, error=str(r))
             rows.append((name, topic, "FAILED", None, None, None, None))
             continue
-        audit.run(VAULT, topic, r.entity, r.status, start, r.records_in, r.records_inserted, r.records_updated,
-                  source_table=f"{FLATTEN}.{topic}", target_table=f"{VAULT}.{r.entity}")
+        audit.load(RULE_LAYER, topic, r.entity.upper(), r.status, r.started_at or start, r.records_in, r.records_inserted, r.records_updated, ended_at=r.ended_at)
         rows.append((r.entity, topic, r.status, r.records_in, r.records_inserted, r.records_updated, r.records_skipped))
     critical_failures = []
     if not failed:
         checks = integrity_results(ctx, topics=loaded).collect()
         if checks:
-            audit.dq_results(spark.createDataFrame(checks, INTEGRITY_SCHEMA), "rdv")
+            audit.rule_results(checks, RULE_LAYER)
         critical_failures = [c["rule_id"] for c in checks if c["severity"] == "CRITICAL" and not c["passed"]]
     audit.flush(spark)
     df = _frame(spark, rows, VAULT_RESULT)
@@ -348,13 +350,14 @@ def gold_checks(ctx: StageContext, tables: Mapping[str, DataFrame]) -> DataFrame
     return out
 
 
+@timed
 def replace_counted(ctx: StageContext, name: str) -> LoadResult:
     """Rebuild one gold table in full, counting its rows during the write."""
     df = build_dimension(ctx.store, ctx.model, name) if name.startswith("dim_") else build_fact(ctx.store, ctx.model, name)
     obs = Observation(f"gold_{name}_{uuid.uuid4().hex[:12]}")
     ctx.store.replace(df.observe(obs, F.count(F.lit(1)).alias("rows")), GOLD, name)
     rows = int(obs.get.get("rows", 0) or 0)
-    return LoadResult(name, None, rows, rows, target_table=name)
+    return LoadResult(name, None, rows, rows)
 
 
 def gold_stage(ctx: StageContext, workers: int = 8, gate: bool = False) -> DataFrame:
@@ -375,11 +378,11 @@ def gold_stage(ctx: StageContext, workers: int = 8, gate: bool = False) -> DataF
         for name in group:
             r = results[name]
             if isinstance(r, BaseException):
-                audit.run(GOLD, None, name, "FAILED", start, error=str(r), target_table=f"{GOLD}.{name}")
+                audit.load(GOLD, None, name.upper(), "FAILED", start, error=str(r))
                 failed = failed or r
             else:
                 counts[name] = r.records_in
-                audit.run(GOLD, None, name, "SUCCESS", start, r.records_in, r.records_in, 0, target_table=f"{GOLD}.{name}")
+                audit.load(GOLD, None, name.upper(), "SUCCESS", r.started_at, inserted=r.records_in, ended_at=r.ended_at)
         if failed is not None:
             break
     names = [*dims, *facts]
@@ -387,7 +390,7 @@ def gold_stage(ctx: StageContext, workers: int = 8, gate: bool = False) -> DataF
     if failed is None:
         checks = gold_checks(ctx, {n: ctx.store.read(GOLD, n) for n in names}).collect()
         if checks:
-            audit.dq_results(spark.createDataFrame(checks, RESULT_SCHEMA), GOLD)
+            audit.rule_results(checks, GOLD)
         for name in names:
             mine = [c for c in checks if c["table_name"] == name]
             results_rows.append((name, counts[name], all(c["passed"] for c in mine)))
@@ -400,12 +403,15 @@ def gold_stage(ctx: StageContext, workers: int = 8, gate: bool = False) -> DataF
 
 
 def refresh(
-    ctx: StageContext, sources: Mapping[str, Callable[[], DataFrame]], incremental: bool = False, gate: bool = False
+    ctx: StageContext, sources: Mapping[str, Callable[[], DataFrame]], incremental: bool = False, gate: bool = False,
+    max_files_per_trigger: int | None = None, rescue: bool = False, partition_by_day: bool = False,
 ) -> DataFrame:
-    """Run bronze, flatten, vault and gold in order; a failed stage stops the run
+    """Run bronze, flatten, vault and gold in order; a failed stage or topic stops the run
     (with ``gate``, so does a failed CRITICAL quality rule)."""
     bronze_stage(ctx, sources)
-    flatten_stage(ctx, gate=gate)
-    vault_stage(ctx, incremental=incremental, gate=gate)
+    failed = [t for t, r in ctx.stream_runs.items() if r.status != "SUCCESS"]
+    if failed:
+        raise StageFailed(f"bronze landing failed for {failed}")
+    flatten_stage(ctx, max_files_per_trigger, gate, rescue, partition_by_day)
+    vault_stage(ctx, incremental=incremental, gate=gate, max_files_per_trigger=max_files_per_trigger)
     return gold_stage(ctx, gate=gate)
-

@@ -9,6 +9,7 @@ can be a shared cluster folder.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -56,4 +57,24 @@ class TableStore:
         df.write.mode("append").parquet(self.path(layer, name))
 
     def replace(self, df: DataFrame, layer: str, name: str) -> None:
-        df.write.mode("overwrite").parquet(self.path(layer, name))
+        """Put a new table in the place of the old one once it is written whole.
+
+        If writing fails, the old table stays as it is.  A replaced table is kept under
+        ``_replaced``, where retention is up to the operator of the store.
+        """
+        run = f"{name}-{uuid.uuid4().hex}"
+        new, path = self.path("_new", run), self.path(layer, name)
+        df.write.parquet(new)
+        jvm = self.spark._jvm
+        fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+        def move(source: str, target: str) -> None:
+            target = jvm.org.apache.hadoop.fs.Path(target)
+            fs.mkdirs(target.getParent())
+            if not fs.rename(jvm.org.apache.hadoop.fs.Path(source), target):
+                raise OSError(f"cannot move {source} to {target}")
+
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(path)):
+            move(path, self.path("_replaced", f"{layer}/{run}"))
+        move(new, path)
+        self.spark.catalog.refreshByPath(path)

@@ -101,7 +101,6 @@ def vault_batch_loader(
             flat = flatten(batch, spec)
             load_time = load_time_of(batch_id)
             for r in load_topic(store, flat, model, topic, utc_timestamp(load_time), seq_base + batch_id, narrow=True):
-                r.source_table = f"batch_{batch_id}"
                 results.append(r)
         finally:
             batch.unpersist()

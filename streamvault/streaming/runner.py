@@ -3,11 +3,12 @@
 Queries run with ``trigger(availableNow=True)``: each drains its backlog in one
 or more micro-batches and stops, and the next run resumes from its checkpoint.
 A listener sums ``numInputRows`` over *all* micro-batches of a run (a query's
-own progress history is capped), and sibling queries are stopped when one fails.
+own progress history is capped).  A stream that fails leaves the others running.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 import time
 from collections.abc import Callable, Mapping
@@ -25,6 +26,7 @@ class StreamRun:
     batches: int = 0
     error_message: str | None = None
     metrics: dict = field(default_factory=dict)
+    ended_at: dt.datetime | None = None
 
 
 class BatchCounter(StreamingQueryListener):
@@ -64,7 +66,7 @@ class BatchCounter(StreamingQueryListener):
             self.done.add(str(event.runId))
             self._lock.notify_all()
 
-    def wait(self, run_id: str, timeout: float = 60.0) -> bool:
+    def wait(self, run_id: str, timeout: float = 600.0) -> bool:
         deadline = time.monotonic() + timeout
         with self._lock:
             while run_id not in self.done:
@@ -81,7 +83,8 @@ def run_streams(
     timeout: float | None = None,
 ) -> dict[str, StreamRun]:
     """Start every writer at once (each with an available-now trigger), wait for all
-    and return per-stream counts.  A failed stream stops the others."""
+    and return per-stream counts.  A stream counts as failed, and resumes from its
+    checkpoint next time, also if it outlasts ``timeout`` seconds or its counts stay incomplete."""
     counter = BatchCounter()
     spark.streams.addListener(counter)
     queries: dict[str, StreamingQuery] = {}
@@ -92,45 +95,23 @@ def run_streams(
                 queries[name] = make().trigger(availableNow=True).queryName(f"{name}_{int(time.time() * 1000)}").start()
             except Exception as exc:
                 results[name] = StreamRun(name, "FAILED", None, 0, str(exc)[:2000])
-        failed = bool(results)
-        stopped: dict[str, str] = {}
-
-        def stop_others() -> None:
-            for other_name, other in queries.items():
-                if other.isActive:
-                    other.stop()
-                    stopped[other_name] = "stopped after another stream failed"
-
-        if failed:
-            stop_others()
-        for name, q in queries.items():
+        for name, query in queries.items():
+            error = None
             try:
-                q.awaitTermination(timeout) if timeout else q.awaitTermination()
-                if q.isActive:
-                    q.stop()
-                    stopped[name] = f"stopped after {timeout} s without draining its backlog"
-                exc = q.exception()
-            except Exception as err:
-                exc = err
-            run_id = str(q.runId)
-            if exc is not None and name not in stopped:
-                failed = True
-                stop_others()
-                results[name] = StreamRun(name, "FAILED", None, 0, str(exc)[:2000])
-                continue
-            if name in stopped:
-                # Its backlog was not drained; the next run resumes from its checkpoint.
-                results[name] = StreamRun(name, "FAILED", None, 0, stopped[name])
-                continue
-            metrics = None
-            if counter.wait(run_id):
-                rows, batches = counter.rows.get(run_id, 0), counter.batches.get(run_id, 0)
-                metrics = counter.metrics.get(run_id, {})
+                query.awaitTermination(timeout) if timeout else query.awaitTermination()
+                if query.isActive:
+                    query.stop()
+                    error = f"stopped after {timeout} s without draining its backlog"
+            except Exception as exc:
+                error = str(exc)
+            ended_at, run_id = dt.datetime.now(dt.timezone.utc), str(query.runId)
+            if error is None and not counter.wait(run_id):
+                error = "drained, but its row counts did not arrive"
+            if error is None:
+                results[name] = StreamRun(name, "SUCCESS", counter.rows.get(run_id, 0), counter.batches.get(run_id, 0), metrics=counter.metrics.get(run_id, {}))
             else:
-                progress = [p for p in q.recentProgress if p.get("runId") == run_id]
-                rows = sum(int(p.get("numInputRows", 0)) for p in progress)
-                batches = sum(1 for p in progress if int(p.get("numInputRows", 0)) > 0)
-            results[name] = StreamRun(name, "SUCCESS", rows, batches, metrics=metrics)
+                results[name] = StreamRun(name, "FAILED", None, 0, error[:2000])
+            results[name].ended_at = ended_at
     finally:
         spark.streams.removeListener(counter)
     return results

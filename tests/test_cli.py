@@ -10,7 +10,7 @@ def test_stages_run_in_order_and_failures_exit_nonzero(spark, sf0001, scratch):
     dims = spark.read.parquet(f"{scratch}/main/dev/gold/dim_policy")
     assert dims.count() > 0
     runs = spark.read.parquet(f"{scratch}/main/dev/audit/pipeline_runs")
-    assert {r[0] for r in runs.select("layer").distinct().collect()} == {"bronze", "flatten", "vault", "gold"}
+    assert {r[0] for r in runs.select("layer").distinct().collect()} == {"bronze", "flatten", "rdv", "gold"}
     assert cli.main(["vault", "--catalog", "main", "--env", "dev", "--base", scratch, "--config", scratch + "/missing"]) == 1
 
 
@@ -45,8 +45,8 @@ def test_incremental_refresh_twice(spark, sf0001, scratch):
     assert cli.main(["refresh", *base]) == 0
     again = spark.read.parquet(f"{scratch}/main/dev/gold/fact_policies").collect()
     assert sorted(map(repr, first)) == sorted(map(repr, again))
-    runs = spark.read.parquet(f"{scratch}/main/dev/audit/pipeline_runs").where("layer = 'vault'")
-    latest = runs.groupBy("entity").agg({"end_time": "max"}).count()
+    runs = spark.read.parquet(f"{scratch}/main/dev/audit/pipeline_runs").where("layer = 'rdv'")
+    latest = runs.groupBy("entity").agg({"ended_at": "max"}).count()
     assert latest == 16
-    second = runs.orderBy("end_time").collect()[-16:]
+    second = runs.orderBy("ended_at").collect()[-16:]
     assert all(r["records_in"] == 0 for r in second)

@@ -168,7 +168,7 @@ def test_agent_master_load(spark, sf001):
 
 def test_load_reconciliation(spark, sf0001):
     rows = jobs.load_reconciliation(spark, sf0001).collect()
-    vault = [r for r in rows if r["layer"] == "vault"]
+    vault = [r for r in rows if r["layer"] == "rdv"]
     assert len(vault) == 16 and all(r["reconciled"] for r in rows)
 
 
@@ -190,8 +190,9 @@ def test_satellite_version_counts(spark, sf001):
 def test_gold_jobs_record_checks_and_audit(spark, sf0001):
     ctx = jobs.gold_tables(spark, sf0001, ["fact_bookings"], "gold_audit")
     runs = {r["entity"]: r for r in ctx.store.read("audit", "pipeline_runs").where("layer = 'gold'").collect()}
-    assert set(runs) == {"dim_policy", "fact_bookings"}
-    assert runs["fact_bookings"]["records_in"] == ctx.store.read("gold", "fact_bookings").count()
+    assert set(runs) == {"DIM_POLICY", "FACT_BOOKINGS"}
+    assert all(r["seconds"] > 0.01 and r["started_at"] < r["ended_at"] for r in runs.values())
+    assert runs["FACT_BOOKINGS"]["records_inserted"] == ctx.store.read("gold", "fact_bookings").count()
     dq = ctx.store.read("audit", "dq_checks").where("layer = 'gold'").collect()
     assert {r["table_name"] for r in dq} == {"dim_policy", "fact_bookings"}
     assert all(r["check_type"] == "row_count_min" and r["threshold"] == "1.0" for r in dq)
@@ -232,3 +233,40 @@ def test_integrity_checks_match_brute_force(spark, sf001):
         hub = hubs[{"hub_policy": "policies", "hub_customer": "customers", "hub_agent": "agents"}[rule.ref_table]]
         orphans = sum(1 for v in link.values() if v[pos] is None or v[pos] not in hub)
         assert got[rule.rule_id] == (len(link), orphans)
+
+
+def test_audited_loads_and_rules_of_a_refresh(spark, sf0001):
+    ctx = jobs.stage_context(spark, sf0001, "audited")
+    jobs.refresh(ctx, jobs.feed_sources(spark, sf0001, ctx.topics()))
+    loads = ctx.store.read("audit", "pipeline_runs").collect()
+    assert len(loads) == 34 and {r["status"] for r in loads} == {"SUCCESS"}
+    for r in loads:
+        assert r["records_in"] is None or r["records_in"] == r["records_inserted"] + (r["records_updated"] or 0) + r["records_skipped"]
+    rules = ctx.store.read("audit", "dq_checks").collect()
+    n_rules = pd.read_parquet(f"{sf0001}/quality_rules.parquet").layer.value_counts()
+    assert len(rules) == n_rules["flatten"] + n_rules["rdv"] + 6 * n_rules["gold"]
+    assert {r["run_id"] for r in rules} <= {r["run_id"] for r in loads}
+
+
+def test_failed_rebuild_leaves_the_old_table(spark, scratch):
+    from streamvault.sources.tables import TableStore
+
+    store = TableStore(spark, scratch)
+    store.replace(spark.range(5), "gold", "numbers")
+    with pytest.raises(Exception, match="too far"):
+        store.replace(spark.range(100).selectExpr("if(id > 90, raise_error('too far'), id) as id"), "gold", "numbers")
+    assert store.read("gold", "numbers").count() == 5
+    store.replace(spark.range(7), "gold", "numbers")
+    assert store.read("gold", "numbers").count() == 7
+
+
+def test_schema_drift_is_recorded(spark, sf0001):
+    found = jobs.schema_drift(spark, sf0001).collect()
+    assert ("customers", "FIELD_ADDED", "loyalty_tier") in {(r["topic"], r["change_type"], r["field_name"]) for r in found}
+
+
+def test_rescue_all_topics(spark, sf0001):
+    found = jobs.rescue_all_topics(spark, sf0001)
+    rows = sum(len(pd.read_parquet(f"{sf0001}/feed_{t}.parquet", columns=["topic"])) for t in jobs.TOPIC_ORDER)
+    kept = {r["topic"] for r in found.where("_rescued_data is not null").select("topic").distinct().collect()}
+    assert found.count() == rows and {"customers", "booking_line"} <= kept

@@ -10,7 +10,8 @@ from streamvault.sources.feeds import read_feed, stream_files
 from streamvault.sources.tables import TableStore
 from streamvault.streaming.layers import bronze_writer
 from streamvault.streaming.runner import run_streams
-from tests.helpers import at, envelopes
+from tests import brute
+from tests.helpers import at, claim_event, envelopes
 
 
 def _write_parts(df, folder, parts):
@@ -70,19 +71,13 @@ def test_refresh_laws(spark, sf0001):
     for t, rows in snap.items():
         assert sorted(map(repr, rows)) == sorted(map(repr, ctx.store.read("gold", t).collect()))
     runs = ctx.store.read("audit", "pipeline_runs")
-    assert runs.where("layer = 'vault'").select("run_id").distinct().count() == 2
+    assert runs.where("layer = 'rdv'").select("run_id").distinct().count() == 2
     assert ctx.store.read("audit", "dq_checks").where("layer = 'rdv'").count() == 10
 
 
-# The documented example of a claim event; the expected hashes are MD5s of its values.
-GOLDEN = ('{"claim_id":"CLM-001","policy_id":"POL-999","claim_amount":4200.0,"claim_date":"2024-03-01",'
-          '"claim_status":"OPEN","fraud_flag":false,"event_id":"EVT-1","event_timestamp":"2024-03-01T10:00:00",'
-          '"event_type":"CLAIM_CREATED"}')
-
-
-def test_golden_claim_through_all_stages(spark, sf0001, scratch):
+def test_one_claim_through_all_stages(spark, sf0001, scratch):
     ctx = jobs.stage_context(spark, sf0001, "golden")
-    envelopes(spark, [("CLM-001", GOLDEN, 0, 0, at("2024-03-01 10:00:01"))]).write.parquet(f"{scratch}/claims")
+    envelopes(spark, [("CLM-001", claim_event(), 0, 0, at("2024-03-01 10:00:01"))]).write.parquet(f"{scratch}/claims")
     for t in ctx.topics():
         if t != "claims":
             spark.createDataFrame([], ENVELOPE_SCHEMA).write.parquet(f"{scratch}/{t}")
@@ -92,11 +87,11 @@ def test_golden_claim_through_all_stages(spark, sf0001, scratch):
     link = ctx.store.read("vault", "link_claim_policy").collect()
     fact = ctx.store.read("gold", "fact_claims").collect()
     assert [r["claim_hash_key"] for r in hub] == ["b71508ae2a508bd1d71cb314b38d4ec5"]
-    assert [r["hash_diff"] for r in sat] == ["828f77fd5c3e03109432629973dd970b"]
+    assert [r["hash_diff"] for r in sat] == [brute.concat_hash(["4200.0", "2023-11-18", "NEW", "true", "CLAIM_OPENED", "EVT-1"])]
     assert [(r["claim_policy_link_hash_key"], r["policy_hash_key"]) for r in link] == [
         ("08ec2002111ec9b0fd29e443cc1dec05", "562d82c914ca45a5114ae6da94de3e0a")]
     assert len(fact) == 1 and fact[0]["policy_hash_key"] is None
-    assert sat[0]["load_date"] == fact[0]["load_date"] == dt.datetime(2024, 3, 1, 10, 0)
+    assert sat[0]["load_date"] == fact[0]["load_date"] == dt.datetime(2023, 11, 20, 16, 45, 30)
 
 
 def test_incremental_vault_equals_full_vault(spark, sf0001, scratch):
@@ -149,7 +144,7 @@ def test_incremental_vault_over_day_partitioned_flatten(spark, sf0001):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, entity
 
 
-def test_failed_topic_is_recorded_and_fails_the_stage(spark, sf0001, scratch):
+def test_failed_topic_is_recorded_and_the_others_drain(spark, sf0001, scratch):
     from streamvault.plans.stages import StageFailed
 
     ctx = jobs.stage_context(spark, sf0001, "bronze_fail")
@@ -157,15 +152,13 @@ def test_failed_topic_is_recorded_and_fails_the_stage(spark, sf0001, scratch):
         "claims": lambda: stream_files(spark, f"{sf0001}", "feed_claims.parquet"),
         "policies": lambda: stream_files(spark, f"{scratch}/does-not-exist"),
     }
-    with pytest.raises(StageFailed):
-        bronze_stage(ctx, sources)
+    landed = {r["topic"]: (r["status"], r["records_in"]) for r in bronze_stage(ctx, sources).collect()}
+    assert landed == {"claims": ("SUCCESS", spark.read.parquet(f"{sf0001}/feed_claims.parquet").count()), "policies": ("FAILED", None)}
     runs = {r["topic"]: r for r in ctx.store.read("audit", "pipeline_runs").collect()}
-    claims = runs["claims"]
-    finished = claims["status"] == "SUCCESS" and claims["records_in"] > 0
-    halted = claims["status"] == "FAILED" and claims["records_in"] is None and "stopped" in claims["error_message"]
-    assert finished or halted
     assert runs["policies"]["status"] == "FAILED" and runs["policies"]["records_in"] is None
-    assert 0 < len(runs["policies"]["error_message"]) <= 2000
+    assert 0 < len(runs["policies"]["error"]) <= 2000
+    with pytest.raises(StageFailed):
+        jobs.refresh(ctx, sources)
 
 
 def test_flatten_rules_from_running_totals_match_a_full_scan(spark, sf001, scratch):
@@ -190,7 +183,7 @@ def test_flatten_rules_from_running_totals_match_a_full_scan(spark, sf001, scrat
             feed.where(F.col("timestamp") >= F.lit(cut)).write.parquet(f"{scratch}/part_1")
         bronze_stage(ctx, src)
         flatten_stage(ctx)
-        run_id = ctx.store.read("audit", "pipeline_runs").where("layer = 'flatten'").orderBy(F.col("end_time").desc()).first()["run_id"]
+        run_id = ctx.store.read("audit", "pipeline_runs").where("layer = 'flatten'").orderBy(F.col("ended_at").desc()).first()["run_id"]
         want = sorted((c[3], c[4], round(c[7], 6), c[8]) for c in expected())
         assert recorded(run_id) == want
     totals = ctx.store.read("audit", "dq_totals").where("topic = 'claims' AND column_name IS NULL")
