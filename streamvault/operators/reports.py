@@ -100,3 +100,24 @@ def segment_report(fact_orders: DataFrame, dim_customer: DataFrame, segment_colu
     return joined.groupBy(F.col(segment_column).alias("segment")).agg(
         F.count(F.lit(1)).alias("n_orders"), money_sum(amount_column).alias("total_amount")
     )
+
+
+def customer_portfolio(customers: DataFrame, policies: DataFrame, claims: DataFrame, risks: DataFrame) -> DataFrame:
+    """Each customer's current policies and premium, their claims, and their highest risk score.
+
+    The other three hold the current state of one entity a row.  Claims and risks are reduced
+    to one row per policy first, so a policy's premium is added once.
+    """
+    claimed = claims.groupBy("policy_id").agg(F.count(F.lit(1)).alias("claims"), F.sum("claim_amount").alias("claim_total"))
+    scored = risks.groupBy("policy_id").agg(F.max("risk_score").alias("max_risk_score"))
+    held = policies.join(claimed, "policy_id", "left").join(scored, "policy_id", "left").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("policies"),
+        F.sum("premium_amount").alias("premium_total"),
+        F.sum("claims").alias("claims"),
+        F.sum("claim_total").alias("claim_total"),
+        F.max("max_risk_score").alias("max_risk_score"),
+    )
+    zero = {"policies": 0, "premium_total": 0.0, "claims": 0, "claim_total": 0.0}
+    return customers.join(held, "customer_id", "left").fillna(zero).select(
+        "customer_hash_key", "customer_id", "policies", "premium_total", "claims", "claim_total", "max_risk_score"
+    )

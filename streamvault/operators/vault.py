@@ -49,7 +49,7 @@ def _time_from_keys() -> Column:
     return F.when(~F.col(TIME_NULL), F.col(TIME_KEY))
 
 
-def _drop_null_group(grouped: DataFrame, key: str, witness: str) -> DataFrame:
+def drop_null_group(grouped: DataFrame, key: str, witness: str) -> DataFrame:
     """Drop the group whose ``key`` is NULL, after aggregating.
 
     The predicate also reads ``witness`` (an aggregate output, never NULL), so the
@@ -63,7 +63,7 @@ def _drop_null_group(grouped: DataFrame, key: str, witness: str) -> DataFrame:
 def hub_rows(source: DataFrame, hub: HubSpec, load_time: Column, record_source: str) -> DataFrame:
     """One row per distinct non-NULL business key: hash key, key, load time, source."""
     grouped = source.select(F.col(hub.business_key).alias("_bk")).groupBy("_bk").agg(F.max(F.lit(1)).alias("_n"))
-    keys = _drop_null_group(grouped, "_bk", "_n")
+    keys = drop_null_group(grouped, "_bk", "_n")
     return keys.select(
         hash_key("_bk").alias(hub.hash_key),
         F.col("_bk").alias(hub.business_key),
@@ -87,7 +87,7 @@ def link_rows(
     """
     fk_cols = [fk.column for fk in link.foreign_keys]
     combos = (
-        _drop_null_group(
+        drop_null_group(
             source.select(link.own_key, *fk_cols).groupBy(link.own_key, *fk_cols).agg(F.max(F.lit(1)).alias("_n")),
             link.own_key,
             "_n",
@@ -148,7 +148,7 @@ def satellite_rows(
     else:
         grouped = rows.groupBy(sat.hash_key, "load_date").agg(winner)
         time_col, extra = F.col("load_date"), []
-    best = _drop_null_group(grouped, sat.hash_key, "_w")
+    best = drop_null_group(grouped, sat.hash_key, "_w")
     return best.select(
         sat.hash_key,
         *[F.col(f"_w.{a}").alias(a) for a in sat.attributes],
