@@ -24,6 +24,7 @@ UNKNOWN = "und"
 SAMPLE_DOCS = 1_500
 ROUNDS = 3
 CACHED_WORDS = 250_000
+SCORED_BYTES = 1 << 20  # bytes of text whose new words are scored at once
 _WORD = re.compile(r"[^\W\d_]{1,24}")  # letters only; a longer word is scored in runs of 24
 _SCALE = 16.0  # each byte's factor is scaled up by this, so that long words don't underflow
 _PSEUDO_COUNT = 0.01
@@ -210,7 +211,7 @@ def detect_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(shared.value) if shared.value.languages else None
-        for run in text_runs(batches):
+        for run in text_runs(batches, run_bytes=SCORED_BYTES):
             names, scores = _predict(run.column("text").to_pylist(), shared.value, scorer)
             yield pa.RecordBatch.from_arrays([run.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
@@ -223,7 +224,7 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel, text_col: str =
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(shared.value) if shared.value.languages else None
-        for run in text_runs(batches, text_col):
+        for run in text_runs(batches, text_col, SCORED_BYTES):
             names, scores = _predict(run.column(text_col).to_pylist(), shared.value, scorer)
             yield run.filter(pa.array((np.array(names) != UNKNOWN) & (scores >= min_score)))
 

@@ -33,6 +33,7 @@ _MARGIN = 0.12  # over four standard errors of the estimate
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PIVOT_ROUNDS = 2
 BLOCK_DOCS = 500
+ESTIMATED_PAIRS = 1_000  # pairs whose likelihoods a task holds at once
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -122,8 +123,8 @@ def _sets(width: int):
 
 
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
+    for whole in batches:
+        for batch in (whole.slice(at, ESTIMATED_PAIRS) for at in range(0, whole.num_rows, ESTIMATED_PAIRS)):
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(batch.num_rows, -1) for c in ("registers", "other_registers"))
             similar = estimate_jaccard(a, b, batch.column("n_shingles").to_numpy(), batch.column("other_n").to_numpy())
             yield batch.select(["a", "b"]).filter(pa.array(similar >= MIN_PERCENT / 100 - _MARGIN))

@@ -22,6 +22,8 @@ def text_runs(batches: Iterator[pa.RecordBatch], column: str = "text", run_bytes
     """Cut Arrow batches into runs of whole rows with about ``run_bytes`` of text each.
 
     Bounds what a task holds at once; a text longer than that is a run with few others.
+    At the end, memory that Arrow keeps for reuse goes back to the system, since Spark's
+    Python workers stay for later tasks.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -30,6 +32,7 @@ def text_runs(batches: Iterator[pa.RecordBatch], column: str = "text", run_bytes
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def lower_ascii(text: str) -> bytes:
