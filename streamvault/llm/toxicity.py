@@ -1,13 +1,14 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on wording typical of toxic documents and one
-on ordinary wording.  A window is one word of a text; where the toxic dictionary packs it
-into fewer bytes than the ordinary one, by at least a calibrated threshold, it counts.
-The share of toxic documents among learned ones with as many such windows is the score.
+Two zstandard dictionaries are made of labelled texts, one of ordinary wording and one that also
+holds the wording typical of toxic texts.  A window is a few words of a text; the bytes that the
+second dictionary saves on it speak for or against toxicity, as much as such a gain is more or
+less frequent in toxic texts.  Their sum decides about a text.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,77 +22,95 @@ from pyspark.sql import functions as F
 from streamvault.llm.texts import saved, text_runs
 
 SAMPLE_DOCS = 10_000
-MIN_SHARE, MIN_LIFT = 0.05, 8.0  # of a word typical of toxic documents: share of them with it, and against ordinary ones
-TOXIC_WORDS, ORDINARY_WORDS = 1_000, 10_000
-THRESHOLDS = tuple(range(2, 9))
-MOST_WINDOWS = 4  # more of them than this say no more
-CACHED_WORDS = 300_000
+BEGINNINGS = 4, 6  # letters by which related words are recognized
+MIN_LIFT = 4.0  # of a typical beginning: share of toxic documents with it, against ordinary ones
+LEAST_TYPICAL, MOST_TYPICAL = 10, 1_000  # beginnings
+TOXIC_WORDS, ORDINARY_WORDS = 3_000, 20_000
+WINDOW_WORDS = 3
+GAP = " " * 6  # before each word, long enough for a match to begin there rather than inside a word
+END = "\n" * 8  # zstandard looks for no match in the last bytes
+GAINS = 16  # gains are counted from -3 to 12 bytes
+LEVELS = 24  # of a document's evidence, which is counted from -8 to 15
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     toxic: bytes
     ordinary: bytes
-    threshold: int = THRESHOLDS[0]
-    scores: tuple[float, ...] = (0.0,) * (MOST_WINDOWS + 1)  # by the number of toxic windows
-
-
-def train_dictionary(words: list[tuple[str, int]], size: int) -> bytes:
-    """A dictionary for words, trained on samples in which they stand as often as counted."""
-    if not words:
-        return b""
-    counts = np.array([n for _, n in words], float)
-    drawn = np.random.default_rng(7).choice(len(words), max(20_000, 20 * len(words)), p=counts / counts.sum())
-    text = [f" {words[i][0]} ".encode() for i in drawn]
-    samples = [b"".join(text[i : i + 8]) for i in range(0, len(text), 8)]
-    try:
-        return zstandard.train_dictionary(size, samples, k=32, d=6).as_bytes()
-    except zstandard.ZstdError:  # too little variety to train on: the words themselves serve as the dictionary
-        return b"".join(f" {w} ".encode() for w, _ in reversed(words))[-size:]
-
-
-class WindowGains:
-    """Bytes by which the toxic dictionary packs each word better than the ordinary one."""
-
-    def __init__(self, model: ToxicityModel, cached_words: int = CACHED_WORDS):
-        self._packers = [zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(d), write_content_size=False, write_dict_id=False) for d in (model.ordinary, model.toxic)]
-        self._known, self._limit = {}, cached_words
-
-    def _gain(self, word: str) -> int:
-        window = f" {word} ".encode()
-        ordinary, toxic = (len(p.compress(window)) for p in self._packers)
-        return ordinary - toxic
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The gain of every word of all texts in a row, and the text each belongs to."""
-        if len(self._known) > self._limit:
-            self._known = {}
-        plain = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), r"\PL+", " ")
-        split = pc.ascii_split_whitespace(plain)
-        coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        for word in words:
-            if word not in self._known:
-                self._known[word] = self._gain(word) if word else 0
-        gains = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
-        return gains[coded.indices.to_numpy()], np.repeat(np.arange(len(split)), pc.list_value_length(split).to_numpy())
-
-
-def _windows_over(model: ToxicityModel, thresholds: tuple[int, ...]):
-    """Task function: per document, how many windows gain as much as each threshold."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gains_of = WindowGains(model)
-        for part in text_runs(batches):
-            gains, owner = gains_of(part.column("text"))
-            found = np.stack([np.bincount(owner[gains >= t], minlength=part.num_rows) for t in thresholds], axis=1)
-            yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(found.tolist(), pa.list_(pa.int64()))], ["key", "found"])
-
-    return run
+    evidence: tuple[float, ...] = (0.0,) * GAINS  # for toxicity, by a window's gain
+    scores: tuple[float, ...] = (0.0,) * LEVELS  # by a document's level of evidence
+
+
+def dictionaries(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
+    """The toxic and the ordinary dictionary, from words in order of frequency.
+
+    Both hold the ordinary words at the same distance from the end, so these cost the same in either.
+    """
+    special, common = ("".join(GAP + w for w in reversed(words)).encode() + GAP.encode() for words in (toxic, ordinary))
+    return common + special, common + bytes(len(special))
+
+
+def _window_gains(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document, a byte for each window: what the toxic dictionary saves on it, from 0 for -3 bytes or less."""
+    ordinary, toxic = (
+        zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(d, dict_type=zstandard.DICT_TYPE_RAWCONTENT), write_content_size=False, write_dict_id=False).compress
+        for d in (model.ordinary, model.toxic)
+    )
+    for part in text_runs(batches):
+        gains = []
+        for text in pc.replace_substring_regex(pc.utf8_lower(part.column("text").fill_null("")), r"\PL+", " ").to_pylist():
+            words = text.split()
+            windows = [(GAP + GAP.join(words[i : i + WINDOW_WORDS]) + END).encode() for i in range(0, len(words), WINDOW_WORDS)]
+            found = np.array([len(ordinary(w)) - len(toxic(w)) for w in windows], np.int64)
+            gains.append((found + 3).clip(0, GAINS - 1).astype(np.uint8).tobytes())
+        yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(gains, pa.binary())], ["key", "gains"])
+
+
+def _gain_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = [np.bincount(np.frombuffer(g, np.uint8), minlength=GAINS).tolist() for g in batch.column("gains").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(counts, pa.list_(pa.int64()))], ["key", "counts"])
+
+
+def _judged(evidence: tuple[float, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document, the level of its evidence, and how many windows speak clearly for toxicity."""
+    weight = np.array(evidence)
+    for batch in batches:
+        levels, found = [], []
+        for gains in batch.column("gains").to_pylist():
+            each = weight[np.frombuffer(gains, np.uint8)]
+            levels.append(int(np.clip(each.sum() + 8, 0, LEVELS - 1)) if len(each) else 0)
+            found.append(int((each >= 1).sum()))
+        yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(levels, pa.int32()), pa.array(found, pa.int64())], ["key", "level", "found"])
+
+
+def rising_shares(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """The share of toxic documents by level, levels pooled where it would fall (isotonic regression)."""
+    hits, total = (np.concatenate([[0.0], np.cumsum(n)]) for n in (toxic + 0.01, toxic + ordinary + 0.02))
+    n = len(toxic)
+    return np.array([max(min((hits[j] - hits[i]) / (total[j] - total[i]) for j in range(k + 1, n + 1)) for i in range(k + 1)) for k in range(n)])
+
+
+def _typical_beginnings(texts: DataFrame, toxic: int, ordinary: int) -> list[str]:
+    """Beginnings of words that more toxic documents hold than chance explains, and the best few in any case."""
+    starts = F.flatten(F.transform("words", lambda w: F.array(*[F.substring(F.concat(w, F.lit(" ")), 1, n) for n in BEGINNINGS])))
+    counts = texts.select("toxic", F.explode(F.array_distinct(starts)).alias("start")).groupBy("start")
+    counts = saved(counts.agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o")), "word-beginnings")
+    share = toxic / (toxic + ordinary)
+
+    def part(n, expected):
+        return F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
+
+    t, o = F.col("t"), F.col("o")
+    surprise = 2 * (part(t, (t + o) * share) + part(o, (t + o) * (1 - share)) + part(toxic - t, (toxic + ordinary - t - o) * share) + part(ordinary - o, (toxic + ordinary - t - o) * (1 - share)))
+    best = counts.where((t > 1) & (t / toxic >= MIN_LIFT * (o + 1) / (ordinary + 1))).select("start", surprise.alias("surprise"))
+    best = best.orderBy(F.desc("surprise"), "start").limit(MOST_TYPICAL).collect()
+    chance = 2 * math.log(max(2, counts.count()))  # the most that one of so many beginnings reaches by chance
+    return [r["start"] for i, r in enumerate(best) if i < LEAST_TYPICAL or r["surprise"] > chance]
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
-    """Train both dictionaries and calibrate the threshold on labelled documents.
+    """Make both dictionaries and weigh what they save, on labelled documents.
 
     Learns from at most ``sample_docs`` documents of each label, chosen by a hash of the id;
     rows without an id or with another label are ignored.  Without toxic ones every score is 0.
@@ -103,38 +122,36 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     total = {r["toxic"]: r["count"] for r in learned.groupBy("toxic").count().collect()}
     if not total.get(1):
         return ToxicityModel(b"", b"")
-    words = learned.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,32})"), 1))).alias("word"))
-    words = saved(words.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")), "words")
-    lift = (F.col("toxic") / total[1]) / ((F.col("ordinary") + 1) / (total.get(0, 0) + 1))
-    typical = words.where((F.col("toxic") >= max(3, MIN_SHARE * total[1])) & (lift >= MIN_LIFT)).orderBy(F.desc("toxic"), "word").limit(TOXIC_WORDS)
-    ordinary = words.where("ordinary > 0").orderBy(F.desc("ordinary"), "word").limit(ORDINARY_WORDS)
-    model = ToxicityModel(
-        train_dictionary([(r["word"], r["toxic"]) for r in typical.collect()], 8_192),
-        train_dictionary([(r["word"], r["ordinary"]) for r in ordinary.collect()], 65_536),
-    )
-    if not model.toxic:
-        return model
-    found = learned.select(F.col("toxic").alias("key"), "text").mapInArrow(_windows_over(model, THRESHOLDS), "key int, found array<long>")
-    found = found.select("key", F.posexplode("found").alias("threshold", "n")).groupBy("key", "threshold", F.least("n", F.lit(MOST_WINDOWS)).alias("n")).count()
-    table = np.full((len(THRESHOLDS), MOST_WINDOWS + 1, 2), 0.0)
-    for row in found.collect():
-        table[row["threshold"], row["n"], row["key"]] = row["count"]
-    share = (table[:, :, 1] + 0.5) / (table.sum(axis=2) + 1)
-    share = np.maximum.accumulate(share, axis=1)  # more toxic windows never lower the score
-    fit = (table[:, :, 1] * np.log(share) + table[:, :, 0] * np.log(1 - share)).sum(axis=1)
-    best = int(fit.argmax())
-    return ToxicityModel(model.toxic, model.ordinary, THRESHOLDS[best], tuple(share[best].tolist()))
+    texts = saved(learned.select("toxic", F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,32})"), 1)).alias("words")), "labelled-words")
+    typical = _typical_beginnings(texts, total[1], total.get(0, 0))
+    words = texts.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o"))
+    special = F.lit(False)
+    for n in BEGINNINGS:
+        special |= F.substring(F.concat("word", F.lit(" ")), 1, n).isin(typical)
+    words = saved(words.withColumn("special", special), "words")
+    toxic = words.where("special and t > 0").orderBy(F.desc("t"), "word").limit(TOXIC_WORDS)
+    ordinary = words.where("not special and o > 0").orderBy(F.desc("o"), "word").limit(ORDINARY_WORDS)
+    pair = ToxicityModel(*dictionaries(*([r["word"] for r in rows.collect()] for rows in (toxic, ordinary))))
+    gains = saved(learned.select(F.col("toxic").alias("key"), "text").mapInArrow(lambda rows: _window_gains(pair, rows), "key int, gains binary"), "window-gains")
+    seen = np.full((2, GAINS), 0.5)
+    for r in gains.mapInArrow(_gain_counts, "key int, counts array<long>").select("key", F.posexplode("counts").alias("gain", "n")).groupBy("key", "gain").agg(F.sum("n").alias("n")).collect():
+        seen[r["key"], r["gain"]] += r["n"]
+    share = seen / seen.sum(axis=1, keepdims=True)
+    evidence = tuple(np.log(share[1] / share[0]).tolist())
+    levels = np.zeros((2, LEVELS))
+    for r in gains.mapInArrow(lambda rows: _judged(evidence, rows), "key int, level int, found long").groupBy("key", "level").count().collect():
+        levels[r["key"], r["level"]] = r["count"]
+    return ToxicityModel(pair.toxic, pair.ordinary, evidence, tuple(rising_shares(levels[1], levels[0]).tolist()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, score, n_windows``: how likely each whole text is toxic, and its number of toxic windows.
 
-    NULL and empty texts have no windows and get the score of texts without toxic ones.
+    NULL and empty texts have no windows and get the lowest score.
     """
     narrow = docs.selectExpr(f"`{id_col}` as key", f"cast(`{text_col}` as string) as text")
-    schema = f"key {narrow.schema['key'].dataType.simpleString()}, found array<long>"
-    windows = F.lit(0).cast("long")
-    if model.toxic:
-        narrow, windows = narrow.mapInArrow(_windows_over(model, (model.threshold,)), schema), F.get("found", F.lit(0))
-    scores = F.array(*[F.lit(s) for s in model.scores])
-    return narrow.select(F.col("key").alias("doc_id"), F.get(scores, F.least(windows, F.lit(MOST_WINDOWS)).cast("int")).alias("score"), windows.alias("n_windows"))
+    if not model.toxic:
+        return narrow.select(F.col("key").alias("doc_id"), F.lit(model.scores[0]).alias("score"), F.lit(0).cast("long").alias("n_windows"))
+    schema = f"key {narrow.schema['key'].dataType.simpleString()}, level int, found long"
+    judged = narrow.mapInArrow(lambda rows: _judged(model.evidence, _window_gains(model, rows)), schema)
+    return judged.select(F.col("key").alias("doc_id"), F.get(F.array(*[F.lit(s) for s in model.scores]), F.col("level")).alias("score"), F.col("found").alias("n_windows"))

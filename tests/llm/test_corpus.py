@@ -186,6 +186,17 @@ def test_toxicity(spark, docs, empty):
     assert {r["score"] for r in score_toxicity(docs, nothing).collect()} == {0.0}
 
 
+def test_toxicity_of_related_words(spark):
+    """Insults of one family, each single form too rare to stand out, are found in forms never seen before."""
+    endings = ["".join(DRAW.choice("abcdefgh") for _ in range(5)) for _ in range(400)]
+    rows = [(i, " ".join([prose(20)] + [f"grumblo{DRAW.choice(endings)} {prose(10)}" for _ in range(4 * (i % 4 == 0))]), int(i % 4 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = learn_toxicity(table, table.where("doc_id < 300").select("doc_id", "toxic"))
+    found = {r["doc_id"] for r in score_toxicity(table.where("doc_id >= 300"), model).where("score >= 0.5").collect()}
+    toxic = set(range(300, 400, 4))
+    assert found <= toxic and len(found) >= 0.8 * len(toxic)
+
+
 def test_secrets(spark):
     secret = "".join(DRAW.choice("abcXYZ0123456789") for _ in range(32))
     texts = {1: None, 2: 'é token = "abcdefghijkl" AKIA' + "A1" * 8, 3: "0123456789abcdef", 4: f"bearer {secret}", 5: "token: api_key = abcdefghijklmnop"}
