@@ -6,6 +6,8 @@ occur once are dropped, which leaves little of a corpus.  For the others a suffi
 the text from the anchor on gives, with the common prefixes of neighbours, the intervals of
 suffixes that agree to a depth; what they extend to on the left splits each interval into
 the sets of places where one and the same string stands.  All but the first place go.
+Anchors with very many different texts around them are compared string by string instead,
+spread over all tasks by a hash of the string.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ LENGTH, GRAM = 100, 32
 SPAN = LENGTH - GRAM + 1  # grams in a string, and places before an anchor where its strings may start
 CHUNK = 1 << 20  # bytes of text hashed at once; the hashes take about 50 times as much
 GROUP_ROWS = 50_000
+CROWD = 1_000  # distinct contexts of an anchor that one task compares
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -154,7 +157,17 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield stretches(pa.Table.from_batches(held))
 
 
-def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _repeated_one_by_one(contexts: DataFrame) -> DataFrame:
+    """The places of all strings of the contexts that stand earlier, found by a hash of each string."""
+    at = F.explode(F.sequence(F.lit(0), F.octet_length("context") - LENGTH)).alias("at")
+    strings = contexts.select("doc_id", "start", "context", at)
+    strings = saved(strings.select(F.xxhash64(F.expr(f"substring(context, at + 1, {LENGTH})")).alias("string"), "doc_id", (F.col("start") + F.col("at")).alias("start")), "crowded-strings")
+    first = saved(strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").select("string", "first"), "first-strings")
+    again = strings.join(first, "string").where(F.struct("doc_id", "start") != F.col("first"))
+    return again.select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
+
+
+def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", crowd: int = CROWD) -> DataFrame:
     """``doc_id, start, end``: byte stretches covered by 100-byte strings that stand earlier; they may overlap.
 
     Earlier means in a document with a smaller id, or further left in the same one.
@@ -170,10 +183,14 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     first = saved(found.groupBy("same").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.min("anchor").alias("anchor")), "first-contexts")
     copies = found.select("same", "doc_id", "start", "end").join(first.select("same", "first"), "same").where(F.struct("doc_id", "start") != F.col("first"))
     # An anchor with one distinct context has nothing left to compare, so only the others' texts are moved, one of each.
-    varied = saved(key_bitmap(first.groupBy("anchor").count().where("count > 1"), "anchor"), "varied-anchors")
+    contexts = saved(first.groupBy("anchor").count().where("count > 1"), "contexts-by-anchor")
+    varied = saved(key_bitmap(contexts, "anchor"), "varied-anchors")
+    crowded = saved(key_bitmap(contexts.where(F.col("count") > crowd), "anchor"), "crowded-anchors")
     firsts = may_hold(found, F.col("anchor"), varied).groupBy("same").agg(F.min(F.struct("doc_id", "start", "anchor", "before", "context")).alias("first"))
-    firsts = firsts.select("first.anchor", "first.doc_id", "first.start", "first.before", "first.context")
-    return firsts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, "doc_id long, start long, end long").unionByName(copies.select("doc_id", "start", "end"))
+    firsts = saved(firsts.select("first.anchor", "first.doc_id", "first.start", "first.before", "first.context"), "distinct-contexts")
+    few = may_hold(firsts, F.col("anchor"), crowded, keep=False).repartition("anchor").sortWithinPartitions("anchor")
+    found = few.mapInArrow(_repeats, "doc_id long, start long, end long").unionByName(_repeated_one_by_one(may_hold(firsts, F.col("anchor"), crowded)))
+    return found.unionByName(copies.select("doc_id", "start", "end"))
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,14 +209,14 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "n_bytes": pa.array(sizes, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64()), "kept_sha256": pa.array(digests, pa.string())})
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", crowd: int = CROWD) -> DataFrame:
     """What is left of each text: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``, one row per input row.
 
     NULL counts as empty.  Ids are integers and should be unique: rows that repeat one share
     their removed stretches, and equal rows count as one document.  Only texts that may have such stretches are shuffled.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    stretches = repeated_stretches(docs, id_col, text_col).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("s"))
+    stretches = repeated_stretches(docs, id_col, text_col, crowd).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("s"))
     stretches = saved(stretches.select("doc_id", F.col("s.start").alias("starts"), F.col("s.end").alias("ends")), "repeated-stretches")
     hit = saved(key_bitmap(stretches, "doc_id"), "texts-with-repeats")
     key = F.coalesce("doc_id", F.lit(-1))

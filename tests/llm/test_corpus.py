@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from streamvault.llm import repeats
 from streamvault.llm.bpe_tree import TreeCodec, encode_documents
 from streamvault.llm.decontaminate import drop_contaminated, find_overlaps, words_of
 from streamvault.llm.exact_copies import drop_copies, exact_copies
@@ -79,9 +80,10 @@ def test_near_copies(docs, empty):
     assert near_copies(empty).count() == 0
 
 
-def test_repeats(docs, empty):
+@pytest.mark.parametrize("crowd", [1_000, 1])
+def test_repeats(docs, empty, crowd):
     seen = set()
-    got = {r["doc_id"]: r for r in remove_repeats(docs).collect()}
+    got = {r["doc_id"]: r for r in remove_repeats(docs, crowd=crowd).collect()}
     for i, text in enumerate(TEXTS):
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
@@ -91,7 +93,23 @@ def test_repeats(docs, empty):
             seen.add(data[at : at + 100])
         left = np.frombuffer(data, np.uint8)[~gone].tobytes()
         assert (got[i * 3]["n_removed"], got[i * 3]["kept_sha256"]) == (gone.sum(), hashlib.sha256(left).hexdigest())
-    assert remove_repeats(empty).count() == 0
+    assert remove_repeats(empty, crowd=crowd).count() == 0
+
+
+def test_common_line_is_spread(spark, monkeypatch):
+    """A line in ever new surroundings brings no more of its contexts into one task than allowed."""
+    line = prose(40)
+    rows = [(i, f"{prose(30)} {line} {prose(30)}") for i in range(300)]
+    compare = repeats._repeats
+
+    def bounded(batches):
+        for batch in batches:
+            assert np.unique(batch.column("anchor").to_numpy(), return_counts=True)[1].max(initial=0) <= 100
+            yield from compare(iter([batch]))
+
+    monkeypatch.setattr(repeats, "_repeats", bounded)
+    removed = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), crowd=100)
+    assert removed.where("n_removed >= 100").count() == len(rows) - 1
 
 
 @pytest.mark.parametrize("block_words", [2_000_000, 5])
