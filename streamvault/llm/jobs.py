@@ -11,6 +11,7 @@ from streamvault.llm.bpe_tree import encode_documents
 from streamvault.llm.decontaminate import find_overlaps
 from streamvault.llm.exact_copies import exact_copies
 from streamvault.llm.language import detect_language, learn_languages, vocabulary
+from streamvault.llm.manifest import folded, leaf_digest, manifest, proof_digest
 from streamvault.llm.near_copies import near_copies
 from streamvault.llm.repeats import remove_repeats
 from streamvault.llm.secret_scan import scan_secrets
@@ -18,6 +19,7 @@ from streamvault.llm.sharding import assign_shards
 from streamvault.llm.token_files import token_round_trip
 from streamvault.llm.toxicity import learn_toxicity, score_toxicity
 
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SHARDS = tuple(f"shard-{i:03d}" for i in range(256))
 
 
@@ -95,3 +97,17 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the bytes of 100-byte strings that stand earlier in the corpus."""
     return remove_repeats(_documents(spark, folder))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests that fix every document, source and the whole corpus, checked on rows of which a fifth was tampered with.
+
+    Tampering lower-cases A-Z in the text of the documents whose id has a CRC-32 divisible by five.
+    """
+    docs = _documents(spark, folder)
+    text = F.col("text")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.when(_hash_part(5) == 0, leaf_digest([*fields, F.translate(text, UPPER, LOWER)]))
+    found = manifest(docs, "source", "doc_id", leaf_digest([*fields, text]), keep=[changed.alias("changed")])
+    checked = found.withColumn("folded_root", folded(F.coalesce("changed", "leaf"), F.col("path")))
+    return checked.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
