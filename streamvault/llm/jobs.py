@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamvault.llm.alignment import align_documents
 from streamvault.llm.bpe_tree import encode_documents
 from streamvault.llm.decontaminate import find_overlaps
 from streamvault.llm.exact_copies import exact_copies
@@ -111,3 +112,10 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     found = manifest(docs, "source", "doc_id", leaf_digest([*fields, text]), keep=[changed.alias("changed")])
     checked = found.withColumn("folded_root", folded(F.coalesce("changed", "leaf"), F.col("path")))
     return checked.select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens of two tokenizers fit together, and how usual their links are in the corpus."""
+    found = align_documents(_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
