@@ -14,6 +14,7 @@ from streamvault.llm.exact_copies import exact_copies
 from streamvault.llm.language import detect_language, learn_languages, vocabulary
 from streamvault.llm.manifest import folded, leaf_digest, manifest, proof_digest
 from streamvault.llm.near_copies import near_copies
+from streamvault.llm.quality import learn_quality, score_quality
 from streamvault.llm.repeats import remove_repeats
 from streamvault.llm.secret_scan import scan_secrets
 from streamvault.llm.sharding import assign_shards
@@ -119,3 +120,10 @@ def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     found = align_documents(_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
     return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How good each document is, learned from the labels of four fifths; the other fifth is held out."""
+    docs, labels = _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    scored = score_quality(docs, learn_quality(docs, labels.where(_hash_part(5) != 0)))
+    return scored.select("doc_id", F.coalesce(_hash_part(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
