@@ -13,7 +13,7 @@ while it is remembered.
 
 from __future__ import annotations
 
-import os
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,15 +22,17 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from streamvault.llm.bpe_tree import SPLIT_PATTERN
 from streamvault.llm.texts import text_runs
 
 PIECE_ENDS = 65_536  # token ends merged in one piece
-CACHED_CHARS = 2 << 20
+CACHED_CHARS = 6 << 20
 _CUT = re.compile(r"(?<=[!-~\w])(?= )")
+_GAP = re.compile(r"[^!-~\w] ")  # a blank before which there is no cut
 
 
 def merge_cuts(a: np.ndarray, b: np.ndarray, piece: int = PIECE_ENDS) -> np.ndarray:
@@ -75,18 +77,21 @@ def _byte_alphabet() -> dict[str, int]:
 
 
 class ByteTokenizer:
-    """A byte-level BPE of the tokenizers library; strings of special tokens are plain text."""
+    """A byte-level BPE from a file of the tokenizers library; strings of special tokens are plain text.
+
+    Its merges are in the order of their ids, so the ids serve as ranks.
+    """
 
     def __init__(self, file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
-        self._tokenizer, alphabet = Tokenizer.from_str(file), _byte_alphabet()
-        self._tokenizer.encode_special_tokens = True
-        size = max(self._tokenizer.get_vocab().values()) + 1
-        tokens = map(self._tokenizer.id_to_token, range(size))
-        self.bytes = [bytes(alphabet.get(c, 63) for c in token or "") for token in tokens]
+        content, alphabet = json.loads(file), _byte_alphabet()
+        special = {t["content"] for t in content["added_tokens"]}
+        ranks = {bytes(map(alphabet.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in special}
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = list(map(len, ranks))
+        self._encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
     def __call__(self, stretches: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(stretches, add_special_tokens=False)]
+        return [self._encode(" " + s) for s in stretches]
 
 
 class PieceTokenizer:
@@ -99,9 +104,16 @@ class PieceTokenizer:
             bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else model.id_to_piece(i).replace("▁", " ").encode()
             for i in range(model.get_piece_size())
         ]
+        self.sizes = np.array(list(map(len, self.bytes)))
 
     def __call__(self, stretches: list[str]) -> list[list[int]]:
-        return [ids or self._blank for ids in self._model.encode([s[1:] for s in stretches], num_threads=1)]
+        return [ids or self._blank for ids in self._model.encode(stretches, num_threads=1)]
+
+    def changed(self, stretches: list[str], ids: list[list[int]]) -> np.ndarray:
+        """Which stretches the tokens do not give back byte by byte."""
+        if b"".join(map(self.bytes.__getitem__, chain.from_iterable(ids))) == (" " + " ".join(stretches)).encode():
+            return np.zeros(len(stretches), bool)
+        return np.array([b"".join(map(self.bytes.__getitem__, i)) != (" " + s).encode() for s, i in zip(stretches, ids)])
 
 
 @dataclass(frozen=True)
@@ -113,25 +125,33 @@ class LinkCounts:
     best: np.ndarray
 
 
+def stretches_of(text: str | None) -> list[str]:
+    """A text, after one blank, cut before blanks that follow a visible character; each stretch without its first blank."""
+    if not text:
+        return []
+    return [s[1:] for s in _CUT.split(" " + text)] if text[0] == " " or _GAP.search(text) else text.split(" ")
+
+
 class Aligner:
     """Aligns texts; remembers the stretches it has seen."""
 
     def __init__(self, byte_file: str, piece_file: bytes, counts: LinkCounts | None = None, piece: int = PIECE_ENDS, cached_chars: int = CACHED_CHARS):
         self._a, self._b, self._counts, self._piece, self._limit = ByteTokenizer(byte_file), PieceTokenizer(piece_file), counts, piece, cached_chars
+        self._names = [f"{i}{mark}" for mark in ",|;" for i in range(max(len(self._a.sizes), len(self._b.sizes)))]
+        self._widths = np.array(list(map(len, self._names)))
         self.forget()
 
     def forget(self) -> None:
-        """Start with no stretches; row 0 of each table stands for a text without tokens."""
-        self.chars, self._known = 0, {}
-        self.groups, self.links, self.sums = [""], [np.empty(0, np.int64)], np.zeros((1, 7), np.int64)
+        self._chars, self._known, self.groups, self.links = 0, {}, [], np.empty(0, np.int64)
+        self.sums = np.zeros((0, 7), np.int64)  # per stretch: changed, tokens of both, groups, links, best links, their counts
 
     @property
     def full(self) -> bool:
-        return self.chars > self._limit
+        return self._chars > self._limit
 
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The texts' stretches as rows of the tables, and where each text's begin."""
-        texts = [_CUT.split(" " + t) if t else [] for t in texts]
+        """The texts' stretches as rows of ``sums`` and ``groups``, and where each text's begin."""
+        texts = list(map(stretches_of, texts))
         new = list(set(chain.from_iterable(texts)).difference(self._known))
         if new:
             self._align(new)
@@ -139,32 +159,46 @@ class Aligner:
         return np.fromiter(map(self._known.__getitem__, chain.from_iterable(texts)), np.int64, begin[-1]), begin
 
     def _align(self, new: list[str]) -> None:
-        self._known.update(zip(new, range(len(self.groups), len(self.groups) + len(new))))
-        self.chars += sum(map(len, new))
+        self._known.update(zip(new, range(len(self.sums), len(self.sums) + len(new))))
+        self._chars += sum(map(len, new))
         ids = [self._a(new), self._b(new)]
-        whole = [all(b"".join(map(t.bytes.__getitem__, i)) == s.encode() for t, i in ((self._a, a), (self._b, b))) for s, a, b in zip(new, *ids)]
-        flat = [np.fromiter(chain.from_iterable(i for i, w in zip(side, whole) if w), np.int64) for side in ids]
-        ends = [np.cumsum(np.fromiter((len(t.bytes[i]) for i in side), np.int64, len(side))) for t, side in zip((self._a, self._b), flat)]
-        i, j, closes = overlaps(*ends, self._piece)
+        changed = self._b.changed(new, ids[1])
+        sums = np.zeros((len(new), 7), np.int64)
+        sums[:, 0] = changed
+        for k, side in enumerate(ids):
+            sums[:, k + 1] = np.fromiter(map(len, side), np.int64, len(new)) * ~changed
+        if changed.any():
+            ids = [[i for i, c in zip(side, changed) if not c] for side in ids]
+        a, b = (np.fromiter(chain.from_iterable(side), np.int64, n) for side, n in zip(ids, sums[:, 1:3].sum(axis=0)))
+        i, j, closes = overlaps(np.cumsum(self._a.sizes[a]), np.cumsum(self._b.sizes[b]), self._piece)
         last_a, last_b = i[closes > 0], j[closes > 0]  # the groups, stitched over all pieces
-        codes = (flat[0][last_a] << 32) | flat[1][last_b]
-        texts = [list(map(str, side.tolist())) for side in flat]
-        groups = [f"{','.join(texts[0][a0:a1])}|{','.join(texts[1][b0:b1])}" for a0, a1, b0, b1 in zip(
-            [0, *(last_a + 1).tolist()], (last_a + 1).tolist(), [0, *(last_b + 1).tolist()], (last_b + 1).tolist())]
-        stops = np.searchsorted(last_a, np.cumsum([len(a) if w else 0 for a, w in zip(ids[0], whole)]))
-        sums = np.zeros((len(new), 7), np.int64)  # broken, tokens of both, groups, links, best links, their counts
-        for k, stop in enumerate(stops.tolist()):
-            start = stops[k - 1] if k else 0
-            self.groups.append(";".join(groups[start:stop]))
-            self.links.append(codes[start:stop])
-            sums[k, :5] = not whole[k], len(ids[0][k]), len(ids[1][k]), stop - start, stop - start
-        if self._counts is not None and len(codes):
-            at = np.searchsorted(self._counts.pairs, codes)
-            for column, values in ((5, self._counts.best[at].astype(np.int64)), (6, self._counts.times[at])):
-                total = np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], stops])]
-                sums[:, column] = np.diff(total)
+        links = (a[last_a] << 32) | b[last_b]
+        stops = np.searchsorted(last_a, np.cumsum(sums[:, 1]))
+        sums[:, 3] = sums[:, 4] = np.diff(stops, prepend=0)
+        if self._counts is None:
+            self.links = np.concatenate([self.links, links])
+        elif len(links):
+            at = np.searchsorted(self._counts.pairs, links)
+            for column, values in ((5, self._counts.best), (6, self._counts.times)):
+                sums[:, column] = np.diff(np.concatenate([[0], np.cumsum(values[at], dtype=np.int64)])[stops], prepend=0)
+            self.groups += self._written(a, b, last_a, last_b, np.cumsum(sums[:, 1] + sums[:, 2]))
+        else:
+            self.groups += [""] * len(new)
         self.sums = np.concatenate([self.sums, sums])
 
+    def _written(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, stops: np.ndarray) -> list[str]:
+        """Each stretch's groups as text, every group with a semicolon after it."""
+        place_a = np.arange(len(a)) + np.concatenate([[0], last_b + 1])[np.searchsorted(last_a, np.arange(len(a)))]
+        place_b = np.arange(len(b)) + (last_a + 1)[np.searchsorted(last_b, np.arange(len(b)))]
+        size = len(self._names) // 3
+        names = np.empty(len(a) + len(b), np.int64)
+        names[place_a], names[place_b] = a, b
+        names[place_a[last_a]] += size
+        names[place_b[last_b]] += 2 * size
+        text = "".join(map(self._names.__getitem__, names.tolist()))
+        ends = np.concatenate([[0], np.cumsum(self._widths[names])])[stops].tolist()
+        return [text[s:e] for s, e in zip([0, *ends], ends)]
+
 
 def _broken(aligner: Aligner, rows: np.ndarray, begin: np.ndarray) -> np.ndarray:
     """Which texts have a stretch whose tokens do not give back its bytes."""
@@ -175,22 +209,21 @@ def _link_times(byte_file, piece_file):
     """Task function: how often each pair is linked in the task's texts."""
 
     def flush(aligner: Aligner, times: np.ndarray) -> pa.RecordBatch:
-        sizes = np.fromiter(map(len, aligner.links), np.int64, len(aligner.links))
-        pairs, where = np.unique(np.concatenate(aligner.links), return_inverse=True)
+        pairs, where = np.unique(aligner.links, return_inverse=True)
         total = np.zeros(len(pairs), np.int64)
-        np.add.at(total, where, np.repeat(times, sizes))
+        np.add.at(total, where, np.repeat(times, aligner.sums[:, 4]))
         return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total)], ["pair", "times"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, times = Aligner(byte_file.value, piece_file.value), np.zeros(1, np.int64)
+        aligner, times = Aligner(byte_file.value, piece_file.value), np.zeros(0, np.int64)
         for part in text_runs(batches):
             rows, begin = aligner(part.column("text").to_pylist())
             rows = rows[np.repeat(~_broken(aligner, rows, begin), np.diff(begin))]
-            times = np.bincount(rows, minlength=len(aligner.groups)) + np.pad(times, (0, len(aligner.groups) - len(times)))
+            times = np.bincount(rows, minlength=len(aligner.sums)) + np.pad(times, (0, len(aligner.sums) - len(times)))
             if aligner.full:
                 yield flush(aligner, times)
                 aligner.forget()
-                times = np.zeros(1, np.int64)
+                times = np.zeros(0, np.int64)
         yield flush(aligner, times)
 
     return run
@@ -234,7 +267,7 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, id_col: st
             rows, begin = aligner(part.column("text").to_pylist())
             kept = ~_broken(aligner, rows, begin)
             sums = np.diff(np.concatenate([np.zeros((1, 6), np.int64), np.cumsum(aligner.sums[rows, 1:], axis=0)])[begin], axis=0) * kept[:, None]
-            groups = [";".join(map(aligner.groups.__getitem__, rows[s:e].tolist())) if k else "" for s, e, k in zip(begin, begin[1:], kept)]
+            groups = ["".join(map(aligner.groups.__getitem__, rows[s:e].tolist()))[:-1] if k else "" for s, e, k in zip(begin, begin[1:], kept)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, sums.T), pa.array(groups, pa.string())], _COLUMNS)
 
     return narrow.mapInArrow(run, SCHEMA.format(id=narrow.schema["doc_id"].dataType.simpleString()))
