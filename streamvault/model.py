@@ -57,11 +57,19 @@ class FieldSpec:
 
 @dataclass(frozen=True)
 class TopicSpec:
-    """One keyed feed: its name and declared payload fields in order."""
+    """One keyed feed: its name, its declared payload fields in order, and the gold tables made of it.
+
+    A ``dimension`` takes all attributes, a ``fact`` the ``measures``.  Declare fields that a
+    producer began to send later at the end, after the event fields: they then come last in
+    the satellite, where they leave the fingerprints of earlier versions as they were.
+    """
 
     name: str
     fields: tuple[FieldSpec, ...]
     event_time: str = "event_timestamp"
+    dimension: str | None = None
+    fact: str | None = None
+    measures: tuple[str, ...] = ()
 
     @property
     def business_key(self) -> str:
@@ -78,6 +86,14 @@ class TopicSpec:
     def attributes(self) -> tuple[str, ...]:
         return tuple(f.name for f in self.fields if f.role == "attribute")
 
+    @property
+    def versioned(self) -> tuple[str, ...]:
+        """What a satellite keeps: attributes, the event's type and id, then attributes declared after these."""
+        names = self.field_names
+        first = next((i for i, f in enumerate(self.fields) if f.role == "event"), len(names))
+        late = tuple(a for a in self.attributes if names.index(a) > first)
+        return (*[a for a in self.attributes if a not in late], "event_type", "event_id", *late)
+
     @property
     def field_names(self) -> tuple[str, ...]:
         return tuple(f.name for f in self.fields)

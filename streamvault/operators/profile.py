@@ -8,11 +8,13 @@ with the declared fields, both as DataFrames.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamvault.functions.payload import utf8_text
-from streamvault.model import JSON_CLASS
+from streamvault.model import JSON_CLASS, TopicSpec
 from streamvault.session import conf_set
 
 
@@ -73,17 +75,22 @@ def observed_classes(profile: DataFrame) -> DataFrame:
     return profile.groupBy("topic", "field_name").agg(F.min(non_null)["json_type"].alias("observed_class"))
 
 
+def declared_fields(spark: SparkSession, topics: Iterable[TopicSpec]) -> DataFrame:
+    """The declared fields of some topics as a table: ``topic, field_name, field_type``."""
+    return spark.createDataFrame([(t.name, f.name, f.type) for t in topics for f in t.fields], "topic string, field_name string, field_type string")
+
+
 def schema_drift(
-    spark: SparkSession, envelopes: DataFrame, payload_fields: DataFrame, since: Column
+    spark: SparkSession, envelopes: DataFrame, payload_fields: DataFrame, since: Column | None = None
 ) -> DataFrame:
-    """Fields added, removed or retyped in payloads that arrived at or after ``since``.
+    """Fields added, removed or retyped in payloads, of those that arrived at or after ``since`` if it is given.
 
     FIELD_ADDED: an observed field that is not declared (never for null-only
     fields).  FIELD_REMOVED: a declared field absent from every payload in the
     window.  TYPE_CHANGED: both classes exist and differ.  Topics with no object
     payload in the window report nothing.
     """
-    recent = envelopes.where(F.col("timestamp") >= since)
+    recent = envelopes if since is None else envelopes.where(F.col("timestamp") >= since)
     observed = observed_classes(payload_profile(spark, recent)).withColumn("_seen", F.lit(True))
     active = observed.select("topic").distinct()
     declared = declared_classes(payload_fields).join(active, "topic", "left_semi")

@@ -75,12 +75,10 @@ def sources(spark: SparkSession, args: argparse.Namespace, topics: list[str]):
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     load_time = args.load_time or dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None).isoformat(sep=" ")
-    fields = read_table(spark, args.config, "payload_fields")
-    model = vault_model(topics_from_fields(fields))
+    model = vault_model(topics_from_fields(read_table(spark, args.config, "payload_fields")))
     rules = rules_from_table(read_table(spark, args.config, "quality_rules"))
     store = TableStore(spark, f"{args.base.rstrip('/')}/{args.catalog}/{args.env}")
-    ctx = StageContext(spark, store, model, rules, fields, load_time=load_time,
-                       parse_partitions=args.parse_partitions)
+    ctx = StageContext(spark, store, model, rules, load_time=load_time, parse_partitions=args.parse_partitions)
     if args.stage == "bronze":
         result = bronze_stage(ctx, sources(spark, args, ctx.topics()))
     elif args.stage == "flatten":

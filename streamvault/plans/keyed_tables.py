@@ -142,11 +142,6 @@ def order_model() -> VaultModel:
     return VaultModel((customer, orders), hubs, sats, links, dims, facts).validate()
 
 
-def declared_fields(spark: SparkSession, model: VaultModel) -> DataFrame:
-    rows = [(t.name, i + 1, f.name, f.type, f.role) for t in model.topics for i, f in enumerate(t.fields)]
-    return spark.createDataFrame(rows, "topic string, position int, field_name string, field_type string, role string")
-
-
 def segment_order_report_job(spark: SparkSession, orders_feed: str, customer_feed: str) -> DataFrame:
     """Order count and value per customer segment, through bronze, flatten, vault and gold.
 
@@ -155,7 +150,7 @@ def segment_order_report_job(spark: SparkSession, orders_feed: str, customer_fee
     """
     model = order_model()
     store = TableStore(spark, new_work_dir(spark, "segment_orders"))
-    ctx = StageContext(spark, store, model, (), declared_fields(spark, model))
+    ctx = StageContext(spark, store, model, ())
     feeds = {"orders": orders_feed, "customer": customer_feed}
     refresh(ctx, {t: (lambda p=p: stream_files(spark, p)) for t, p in feeds.items()})
     return reports.segment_report(store.read(GOLD, "fact_orders"), store.read(GOLD, "dim_customer"), "c_mktsegment", "o_totalprice")

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streamvault.functions.hashing import hash_key
 from streamvault.model import HubSpec, LinkSpec, SatelliteSpec, VaultModel
@@ -27,6 +28,8 @@ from streamvault.operators.vault import (
     ACTION,
     ARRIVAL_ORDER,
     LOAD_SEQ,
+    TIME_KEY,
+    TIME_NULL,
     current_satellite,
     hub_rows,
     label_satellite,
@@ -192,7 +195,8 @@ def load_satellite(
     ``hash_diff`` differs, skip the rest.  ``load_seq`` must grow from run to run.
 
     ``narrow`` suits small slices: only the stored versions of the slice's keys
-    are resolved and compared.
+    are resolved and compared.  An attribute that the stored satellite lacks is
+    added to it; versions without a value for it keep their fingerprint.
     """
     keys = None
     if narrow and candidates is None:
@@ -208,6 +212,10 @@ def load_satellite(
     stored = store.read_or_none(layer, sat.table)
     current = None
     if stored is not None:
+        if not set(sat.attributes) <= set(stored.columns):  # declared since the last load
+            merged = {f.name: f for f in (*candidates.schema.fields, *stored.schema.fields) if f.name not in (TIME_KEY, TIME_NULL)}
+            store.change_schema(layer, sat.table, T.StructType([T.StructField(f.name, f.dataType) for f in merged.values()]))
+            stored = store.read(layer, sat.table)
         if keys is not None:
             stored = stored.join(keys, sat.hash_key, "left_semi")
         current = current_satellite(stored, sat.hash_key, merge_keys=True)

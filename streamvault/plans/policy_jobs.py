@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamvault.model import topics_from_fields
+from streamvault.model import FieldSpec, TopicSpec, topics_from_fields
 from streamvault.operators.flatten import flatten, flatten_with_rescue, spread
 from streamvault.operators.history import late_versions
 from streamvault.operators.master import register_versions
 from streamvault.operators.profile import payload_profile as profile_op
+from streamvault.operators.profile import declared_fields
 from streamvault.operators.profile import schema_drift as drift_op
 from streamvault.operators.quality import INTEGRITY_SCHEMA, RESULT_SCHEMA, Rule, evaluate_table, orphan_flags, rules_from_table
 from streamvault.operators import reports
@@ -27,10 +29,9 @@ from streamvault.operators.vault import satellite_rows
 from streamvault.functions.hashing import hash_key
 from streamvault.plans.audit import AUDIT, CHANGES, CHECKS, LOADS, AuditLog
 from streamvault.plans.gold import GOLD
-from streamvault.plans.policy_model import DIMENSION_ORDER, FACT_ORDER, TOPIC_ORDER, vault_model
+from streamvault.plans.policy_model import GOLD_ORDER, PAYMENTS, TOPIC_ORDER, vault_model
 from streamvault.plans.loads import VAULT, LoadResult, counters_kept, run_concurrently, load_hub, load_link, load_satellite, load_topics, read_satellite, read_vault
 from streamvault.plans.stages import (
-    DEFAULT_DRIFT_SINCE,
     DEFAULT_LOAD_TIME,
     RULE_LAYER,
     StageContext,
@@ -41,6 +42,7 @@ from streamvault.plans.stages import (
     integrity_results,
     refresh,
     replace_counted,
+    retype_topic,
     vault_stage,
 )
 from streamvault.session import new_work_dir, utc_timestamp
@@ -50,20 +52,22 @@ from streamvault.streaming.layers import FLATTEN, flatten_writer
 from streamvault.streaming.runner import run_streams
 
 DEFAULT_CUT = "2024-07-01 00:00:00"
+DEFAULT_DRIFT_SINCE = "2024-10-01 00:00:00"
 
 
 # ---------------------------------------------------------------- context
 
 
-def context(spark: SparkSession, folder: str, job: str, load_time: str = DEFAULT_LOAD_TIME, with_rules: bool = False) -> StageContext:
+def context(
+    spark: SparkSession, folder: str, job: str, load_time: str = DEFAULT_LOAD_TIME, with_rules: bool = False, more_topics: Iterable[TopicSpec] = ()
+) -> StageContext:
     """Model, rules and a fresh table store for one job run."""
-    fields = read_table(spark, folder, "payload_fields")
-    model = vault_model(topics_from_fields(fields))
+    model = vault_model((*topics_from_fields(read_table(spark, folder, "payload_fields")), *more_topics))
     rules: tuple[Rule, ...] = ()
     if with_rules:
         rules = rules_from_table(read_table(spark, folder, "quality_rules"))
     store = TableStore(spark, new_work_dir(spark, job))
-    return StageContext(spark, store, model, rules, fields, load_time=load_time)
+    return StageContext(spark, store, model, rules, load_time=load_time)
 
 
 def flat_batch(ctx: StageContext, folder: str, topic: str) -> DataFrame:
@@ -79,9 +83,12 @@ def all_feeds(spark: SparkSession, folder: str, topics: Iterable[str] = TOPIC_OR
     return out
 
 
-def load_vault(ctx: StageContext, folder: str, topics: Iterable[str]) -> StageContext:
-    """Load hub, satellites and links of each topic from its typed feed, concurrently."""
+def load_vault(ctx: StageContext, folder: str, topics: Iterable[str], before: str | None = None) -> StageContext:
+    """Load hub, satellites and links of each topic from its typed feed, concurrently; with ``before``, from what had arrived by then."""
     flats = {t: flat_batch(ctx, folder, t) for t in topics}
+    if before:
+        flats = {t: flat.where(F.col("kafka_timestamp") < utc_timestamp(before)) for t, flat in flats.items()}
+    ctx.load_seq += 1
     results = load_topics(ctx.store, flats, ctx.model, utc_timestamp(ctx.load_time), ctx.load_seq)
     for r in results.values():
         if isinstance(r, BaseException):
@@ -95,7 +102,7 @@ def rebuild_gold(ctx: StageContext, tables: Iterable[str]) -> StageContext:
     wanted = set(tables)
     audit = ctx.audit("rdv_to_gold")
     built = []
-    for group in ([d for d in DIMENSION_ORDER if d in wanted], [f for f in FACT_ORDER if f in wanted]):
+    for group in ([d.table for d in ctx.model.dimensions if d.table in wanted], [f.table for f in ctx.model.facts if f.table in wanted]):
         results = run_concurrently(ctx.spark, [(n, lambda n=n: replace_counted(ctx, n)) for n in group])
         for name in group:
             r = results[name]
@@ -110,31 +117,13 @@ def rebuild_gold(ctx: StageContext, tables: Iterable[str]) -> StageContext:
     return ctx
 
 
-# Topics each gold table is built from.
-GOLD_TOPICS = {
-    "dim_customer": ("customers",),
-    "dim_agent": ("agents",),
-    "dim_policy": ("policies",),
-    "fact_claims": ("claims", "policies"),
-    "fact_bookings": ("booking_line", "policies"),
-    "fact_policies": ("policies", "customers", "agents"),
-}
-GOLD_NEEDS = {
-    "fact_claims": ("dim_policy",),
-    "fact_bookings": ("dim_policy",),
-    "fact_policies": ("dim_customer", "dim_agent"),
-}
-
-
 def gold_tables(spark: SparkSession, folder: str, tables: Iterable[str], job: str) -> StageContext:
     """Vault and gold built from the feeds for the given gold tables."""
-    tables = list(tables)
-    needed = set(tables)
-    for t in tables:
-        needed.update(GOLD_NEEDS.get(t, ()))
-    topics = [t for t in TOPIC_ORDER if any(t in GOLD_TOPICS[g] for g in needed)]
     ctx = context(spark, folder, job, with_rules=True)
-    load_vault(ctx, folder, topics)
+    needed = set(tables)
+    needed.update(fd.dimension for f in ctx.model.facts if f.table in needed for fd in f.dimensions)
+    sources = {ctx.model.hub(g.hub).topic for g in (*ctx.model.dimensions, *ctx.model.facts) if g.table in needed}
+    load_vault(ctx, folder, [t for t in ctx.topics() if t in sources])
     return rebuild_gold(ctx, needed)
 
 
@@ -197,10 +186,13 @@ def payload_profile(spark: SparkSession, folder: str) -> DataFrame:
 def schema_drift(spark: SparkSession, folder: str, since: str = DEFAULT_DRIFT_SINCE) -> DataFrame:
     """Fields added, removed or retyped in payloads since ``since`` against the declared schema."""
     ctx = context(spark, folder, "schema_drift")
+    found = drift_op(spark, all_feeds(spark, folder), declared_fields(spark, ctx.model.topics), utc_timestamp(since))
+    ctx.store.append(found, "reports", "schema_drift")  # judged once, and a failed write is an error
+    found = ctx.store.read("reports", "schema_drift")
     log = ctx.audit("schema_drift")
-    log.schema_changes(drift_op(spark, all_feeds(spark, folder), ctx.payload_fields, utc_timestamp(since)))
+    log.schema_changes(found)
     log.flush(spark)
-    return ctx.store.read(AUDIT, CHANGES).select("topic", "change_type", "field_name", "old_type", "new_type")
+    return found
 
 
 def field_null_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -487,8 +479,7 @@ def dq_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
 def dq_gold_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The gold rules on each of the six rebuilt gold tables."""
     ctx = _full_vault(spark, folder, "dq_gold")
-    names = [*DIMENSION_ORDER, *FACT_ORDER]
-    rebuild_gold(ctx, names)
+    rebuild_gold(ctx, GOLD_ORDER)
     return spark.createDataFrame(ctx.gold_checks, RESULT_SCHEMA).select("rule_id", "table_name", "check_type", "severity", "threshold", "actual", "passed")
 
 
@@ -668,6 +659,41 @@ def microbatch_vault(ctx: StageContext, source: DataFrame, topic: str, start: st
     return read_vault(ctx.store, ctx.model, ctx.model.satellites_of_topic(topic)[0].table)
 
 
+# ---------------------------------------------------------------- changes of the model
+
+
+def new_topic_onboarding(spark: SparkSession, folder: str, topic: TopicSpec = PAYMENTS) -> DataFrame:
+    """Carry a topic that is new to the model through all stages, by its definition alone; returns its fact table."""
+    ctx = context(spark, folder, f"onboard_{topic.name}", more_topics=[topic])
+    reached = {ctx.model.hub(ctx.model.dimension(fd.dimension).hub).topic for fd in ctx.model.fact(topic.fact).dimensions}
+    refresh(ctx, feed_sources(spark, folder, [t for t in ctx.topics() if t == topic.name or t in reached]))
+    return ctx.store.read(GOLD, topic.fact)
+
+
+def declare_field(ctx: StageContext, topic: str, field: FieldSpec) -> StageContext:
+    """The same context with a further declared field of a topic."""
+    topics = (replace(t, fields=(*t.fields, field)) if t.name == topic else t for t in ctx.model.topics)
+    return replace(ctx, model=vault_model(tuple(topics), ctx.model.record_source))
+
+
+def new_field_backfill(spark: SparkSession, folder: str, field: FieldSpec = FieldSpec("loyalty_tier", "string")) -> DataFrame:
+    """Declare a field that producers of the customers topic began to send, and fill it into the history already loaded.
+
+    The messages are typed again from the bronze layer and loaded into the same satellite,
+    which updates the versions whose message had a value.  Returns the satellite.
+    """
+    ctx = context(spark, folder, "backfill")
+    bronze_stage(ctx, feed_sources(spark, folder, ["customers"]))
+    flatten_stage(ctx)
+    vault_stage(ctx)
+    ctx = declare_field(ctx, "customers", field)
+    retype_topic(ctx, "customers")
+    vault_stage(ctx)
+    gold_stage(ctx)
+    sat = ctx.model.satellites_of_topic("customers")[0]
+    return read_satellite(ctx.store, sat).select(sat.hash_key, *sat.attributes, "load_date", "hash_diff", "record_source")
+
+
 # ---------------------------------------------------------------- operations reports
 
 

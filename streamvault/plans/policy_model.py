@@ -9,10 +9,13 @@ foreign key refers to the hub whose business key has the same name.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from streamvault.model import (
     DimensionSpec,
     FactDimension,
     FactSpec,
+    FieldSpec,
     ForeignKey,
     HubSpec,
     LinkSpec,
@@ -24,22 +27,35 @@ from streamvault.model import (
 # Topic names in load order: masters first, then the feeds that refer to them.
 TOPIC_ORDER = ("agents", "customers", "policies", "claims", "booking_line", "risk_assessment")
 
-# Gold tables of the shipped model: dimension -> attributes.
-DIMENSIONS = {
-    "dim_customer": ("customer", ("name", "email", "phone", "address")),
-    "dim_agent": ("agent", ("name", "region", "experience_years")),
-    "dim_policy": ("policy", ("policy_type", "premium_amount", "start_date", "end_date", "status")),
+# Gold tables made of the shipped topics, for topics that do not name their own.
+GOLD_OF_TOPIC = {
+    "customers": {"dimension": "dim_customer"},
+    "agents": {"dimension": "dim_agent"},
+    "policies": {"dimension": "dim_policy", "fact": "fact_policies", "measures": ("premium_amount",)},
+    "claims": {"fact": "fact_claims", "measures": ("claim_amount",)},
+    "booking_line": {"fact": "fact_bookings", "measures": ("amount",)},
 }
 
-# Facts: table -> (entity, measures, dimensions reached through the entity's link).
-FACTS = {
-    "fact_claims": ("claim", ("claim_amount",), ("dim_policy",)),
-    "fact_policies": ("policy", ("premium_amount",), ("dim_customer", "dim_agent")),
-    "fact_bookings": ("booking", ("amount",), ("dim_policy",)),
-}
+# Order in which gold tables are built and reported; others follow, by name.
+GOLD_ORDER = ("dim_customer", "dim_agent", "dim_policy", "fact_claims", "fact_policies", "fact_bookings")
 
-DIMENSION_ORDER = ("dim_customer", "dim_agent", "dim_policy")
-FACT_ORDER = ("fact_claims", "fact_policies", "fact_bookings")
+# A topic that can be added to the shipped ones: this definition is all it takes.
+PAYMENTS = TopicSpec(
+    "payments",
+    (
+        FieldSpec("payment_id", "string", "business_key"),
+        FieldSpec("policy_id", "string", "foreign_key"),
+        FieldSpec("amount", "double"),
+        FieldSpec("currency", "string"),
+        FieldSpec("payment_date", "date"),
+        FieldSpec("status", "string"),
+        FieldSpec("event_id", "string", "event"),
+        FieldSpec("event_timestamp", "timestamp", "event"),
+        FieldSpec("event_type", "string", "event"),
+    ),
+    fact="fact_payments",
+    measures=("amount",),
+)
 
 
 def entity_of(business_key: str) -> str:
@@ -47,7 +63,11 @@ def entity_of(business_key: str) -> str:
 
 
 def vault_model(topics: tuple[TopicSpec, ...], record_source: str = "KAFKA") -> VaultModel:
-    """Hubs, satellites, links, dimensions and facts for the given topics."""
+    """Hubs, satellites, links, dimensions and facts for the given topics.
+
+    A fact reaches every dimension whose key its topic names.
+    """
+    topics = tuple(t if t.dimension or t.fact else replace(t, **GOLD_OF_TOPIC.get(t.name, {})) for t in topics)
     by_key = {t.business_key: t for t in topics}
     hubs, sats, links = [], [], []
     for t in topics:
@@ -55,7 +75,7 @@ def vault_model(topics: tuple[TopicSpec, ...], record_source: str = "KAFKA") ->
         hub = HubSpec(f"hub_{ent}", t.name, t.business_key, f"{ent}_hash_key")
         hubs.append(hub)
         sats.append(
-            SatelliteSpec(f"sat_{ent}", t.name, hub.table, hub.hash_key, (*t.attributes, "event_type", "event_id"), t.event_time)
+            SatelliteSpec(f"sat_{ent}", t.name, hub.table, hub.hash_key, t.versioned, t.event_time)
         )
         if t.foreign_keys:
             fks = []
@@ -67,25 +87,19 @@ def vault_model(topics: tuple[TopicSpec, ...], record_source: str = "KAFKA") ->
             links.append(
                 LinkSpec(f"link_{name}", t.name, hub.table, f"{name}_link_hash_key", t.business_key, hub.hash_key, tuple(fks))
             )
-    hub_tables = {h.table for h in hubs}
-    dims = tuple(
-        DimensionSpec(name, f"hub_{ent}", f"sat_{ent}", attrs)
-        for name, (ent, attrs) in DIMENSIONS.items()
-        if f"hub_{ent}" in hub_tables
-    )
-    link_of = {link.hub: link for link in links}
+    by_order = {name: i for i, name in enumerate(GOLD_ORDER)}
+
+    def ordered(tables):
+        return tuple(sorted(tables, key=lambda t: (by_order.get(t.table, len(by_order)), t.table)))
+
+    entity = {t.name: entity_of(t.business_key) for t in topics}
+    dims = ordered(DimensionSpec(t.dimension, f"hub_{entity[t.name]}", f"sat_{entity[t.name]}", t.attributes) for t in topics if t.dimension)
+    dim_of_hub = {d.hub: d.table for d in dims}
+    link_of = {link.topic: link for link in links}
     facts = []
-    for name, (ent, measures, dim_names) in FACTS.items():
-        if f"hub_{ent}" not in hub_tables:
-            continue
-        link = link_of.get(f"hub_{ent}")
-        reachable = {fk.hash_key for fk in link.foreign_keys} if link else set()
-        dim_tables = {d.table for d in dims}
-        fds = tuple(
-            FactDimension(f"{entity_of(d[4:])}_hash_key", d)
-            for d in dim_names
-            if d in dim_tables and f"{entity_of(d[4:])}_hash_key" in reachable
-        )
-        bk = next(h.business_key for h in hubs if h.table == f"hub_{ent}")
-        facts.append(FactSpec(name, f"hub_{ent}", f"sat_{ent}", measures, link.table if link else None, fds if link else (), bk))
-    return VaultModel(tuple(topics), tuple(hubs), tuple(sats), tuple(links), dims, tuple(facts), record_source).validate()
+    for t in topics:
+        if t.fact:
+            link = link_of.get(t.name)
+            reached = tuple(FactDimension(fk.hash_key, dim_of_hub[fk.hub]) for fk in (link.foreign_keys if link else ()) if fk.hub in dim_of_hub)
+            facts.append(FactSpec(t.fact, f"hub_{entity[t.name]}", f"sat_{entity[t.name]}", t.measures, link.table if link else None, reached, t.business_key))
+    return VaultModel(topics, tuple(hubs), tuple(sats), tuple(links), dims, ordered(facts), record_source).validate()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from streamvault.model import VaultModel
-from streamvault.operators.profile import schema_drift
+from streamvault.operators.profile import declared_fields, schema_drift
 from streamvault.operators.quality import INTEGRITY_SCHEMA, RESULT_SCHEMA, Rule, evaluate_counts, evaluate_table, integrity_check
 from streamvault.plans.audit import AUDIT, AuditLog
 from streamvault.plans.gold import GOLD, build_dimension, build_fact, buildable
@@ -32,7 +32,6 @@ from streamvault.streaming.runner import run_streams
 
 RULE_LAYER = "rdv"  # what rules and audit rows call the vault
 DEFAULT_LOAD_TIME = "2025-04-01 00:00:00"
-DEFAULT_DRIFT_SINCE = "2024-10-01 00:00:00"
 
 
 class StageFailed(RuntimeError):
@@ -45,9 +44,7 @@ class StageContext:
     store: TableStore
     model: VaultModel
     rules: tuple[Rule, ...]
-    payload_fields: DataFrame
     load_time: str = DEFAULT_LOAD_TIME
-    drift_since: str = DEFAULT_DRIFT_SINCE
     load_seq: int = field(default_factory=lambda: time.time_ns() // 1000)
     stream_runs: dict = field(default_factory=dict)
     flatten_checks: list = field(default_factory=list)
@@ -55,6 +52,7 @@ class StageContext:
     parse_partitions: int | None = None
 
     def topics(self) -> list[str]:
+        """Topic names, those that others refer to first."""
         names = [t.name for t in self.model.topics]
         return [t for t in TOPIC_ORDER if t in names] + sorted(t for t in names if t not in TOPIC_ORDER)
 
@@ -81,7 +79,6 @@ def bronze_stage(ctx: StageContext, sources: Mapping[str, Callable[[], DataFrame
     that fails has status FAILED and NULL rows; the others still drain their backlog.
     """
     audit = ctx.audit("bronze_landing")
-    start = _now()
     writers = {}
     for topic in ctx.topics():
         if topic in sources:
@@ -91,7 +88,7 @@ def bronze_stage(ctx: StageContext, sources: Mapping[str, Callable[[], DataFrame
     ctx.stream_runs = runs
     rows = []
     for topic, r in runs.items():
-        audit.load(BRONZE, topic, None, r.status, start, r.records_in, r.records_in, error=r.error_message, ended_at=r.ended_at)
+        audit.load(BRONZE, topic, None, r.status, r.started_at, r.records_in, r.records_in, error=r.error_message, ended_at=r.ended_at)
         rows.append((topic, BRONZE, r.status, r.records_in))
     audit.flush(ctx.spark)
     return _frame(ctx.spark, rows, "topic string, layer string, status string, records_in bigint")
@@ -156,15 +153,15 @@ def flatten_stage(
     Returns ``topic, layer, status, records_in, dq_passed``.  Quality failures and
     drift never fail the run unless ``gate`` is set, in which case a failed
     CRITICAL rule fails the stage after its tables and audit rows are written.
-    Drift rows are not written on a topic's first run.  With ``rescue`` every
+    Drift is judged on the messages that this run took in, which are read back from
+    the files it added; a topic's first run reports none.  With ``rescue`` every
     flatten table also keeps ``_corrupt_record`` and ``_rescued_data``; with
     ``partition_by_day`` flatten tables are partitioned by arrival day.
     """
     spark = ctx.spark
     audit = ctx.audit("bronze_to_flatten")
-    start = _now()
     topics = [t for t in ctx.topics() if ctx.store.exists(BRONZE, t)]
-    first = {t: not ctx.store.exists(FLATTEN, t) for t in topics}
+    typed = {t: ctx.store.files(FLATTEN, t) for t in topics if ctx.store.has_streamed(FLATTEN, t)}
     writers = {
         t: (lambda t=t: flatten_writer(spark, ctx.store, stream_bronze(ctx.store, t, max_files_per_trigger), ctx.model.topic(t), rescue,
                                        ctx.parse_partitions, partition_by_day, _null_rate_columns(ctx, t)))
@@ -177,18 +174,18 @@ def flatten_stage(
     if raw:
         audit.rule_results(checks, FLATTEN)
     ctx.flatten_checks = raw
-    since = utc_timestamp(ctx.drift_since)
-    for t in done:
-        if not first[t]:
-            fields = ctx.payload_fields.where(F.col("topic") == t)
-            audit.schema_changes(schema_drift(spark, ctx.store.read(BRONZE, t), fields, since))
+    for t in (t for t in done if t in typed):
+        new = sorted(ctx.store.files(FLATTEN, t) - typed[t])
+        if new:
+            taken = spark.read.parquet(*new).select("topic", F.col("raw_json").alias("value"), F.col("kafka_timestamp").alias("timestamp"))
+            audit.schema_changes(schema_drift(spark, taken, declared_fields(spark, [ctx.model.topic(t)])))
     out = []
     for t in topics:
         r = runs[t]
         dq_ok = None
         if t in done:
             dq_ok = all(c["passed"] for c in checks if c["topic"] == t and c["severity"] == "CRITICAL")
-        audit.load(FLATTEN, t, None, r.status, start, r.records_in, r.records_in, error=r.error_message, ended_at=r.ended_at)
+        audit.load(FLATTEN, t, None, r.status, r.started_at, r.records_in, r.records_in, error=r.error_message, ended_at=r.ended_at)
         out.append((t, FLATTEN, r.status, r.records_in, dq_ok))
     audit.flush(spark)
     df = _frame(spark, out, "topic string, layer string, status string, records_in bigint, dq_passed boolean")
@@ -199,6 +196,21 @@ def flatten_stage(
     return df
 
 
+def retype_topic(ctx: StageContext, topic: str) -> None:
+    """Type all landed messages of a topic again, by its fields as they are declared now.
+
+    A stream with a checkpoint of its own writes a new version of the flatten table; readers
+    move to it once it is complete, and later runs carry on from there.
+    """
+    draft = ctx.store.draft(FLATTEN, topic)
+    counted = _null_rate_columns(ctx, topic)
+    runs = run_streams(ctx.spark, {topic: lambda: flatten_writer(
+        ctx.spark, draft, stream_bronze(ctx.store, topic), ctx.model.topic(topic), parse_partitions=ctx.parse_partitions, counted_columns=counted)})
+    if runs[topic].status != "SUCCESS":
+        raise StageFailed(f"typing {topic} again failed: {runs[topic].error_message}")
+    draft.publish(FLATTEN, topic)
+
+
 def integrity_results(ctx: StageContext, layer: str = VAULT, topics: list[str] | None = None) -> DataFrame:
     """Referential-integrity rules (of ``topics``, default all), evaluated after every
     topic is loaded.  A missing link or hub table is an error."""
@@ -267,7 +279,8 @@ def _incremental_vault(ctx: StageContext, topics: list[str], workers: int, max_f
             if max_files_per_trigger:
                 reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
             src = reader.parquet(ctx.store.path(FLATTEN, topic))
-            return src.writeStream.foreachBatch(loader(topic)).option("checkpointLocation", ctx.store.checkpoint(VAULT, topic))
+            seen = ctx.store.checkpoint(VAULT, topic, ctx.store.version(FLATTEN, topic))
+            return src.writeStream.foreachBatch(loader(topic)).option("checkpointLocation", seen)
 
         writers[topic] = make
     # Streams run on cloned sessions that copy the conf at start, so counters are
@@ -360,11 +373,11 @@ def replace_counted(ctx: StageContext, name: str) -> LoadResult:
     return LoadResult(name, None, rows, rows)
 
 
-def gold_stage(ctx: StageContext, workers: int = 8, gate: bool = False) -> DataFrame:
+def gold_stage(ctx: StageContext, workers: int = 8, gate: bool = False, one_by_one: bool = False) -> DataFrame:
     """Replace the dimensions, then the facts, from the vault; then the gold rules.
 
     Dimensions are rebuilt concurrently, then facts concurrently (facts read the
-    new dimensions).  Returns ``table_name, records, dq_passed``.
+    new dimensions); with ``one_by_one``, each after the other, up to the first that fails.  Returns ``table_name, records, dq_passed``.
     """
     spark = ctx.spark
     audit = ctx.audit("rdv_to_gold")
@@ -372,7 +385,7 @@ def gold_stage(ctx: StageContext, workers: int = 8, gate: bool = False) -> DataF
     facts = [f.table for f in ctx.model.facts if buildable(ctx.store, ctx.model, f.table)]
     counts: dict[str, int] = {}
     failed: BaseException | None = None
-    for group in (dims, facts):
+    for group in [[n] for n in (*dims, *facts)] if one_by_one else (dims, facts):
         start = _now()
         results = run_concurrently(spark, [(n, lambda n=n: replace_counted(ctx, n)) for n in group], workers)
         for name in group:

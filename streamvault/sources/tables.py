@@ -2,53 +2,111 @@
 
 Appends are the only in-place change.  Insert-only loads append new keys;
 satellite updates append a newer version with a higher load sequence (read
-back with :func:`streamvault.operators.vault.current_satellite`); gold tables
-are replaced in full.  Any Hadoop-compatible file system works, so the root
-can be a shared cluster folder.
+back with :func:`streamvault.operators.vault.current_satellite`).
+
+A table that is replaced in full gets numbered versions under ``<root>/_versions``.
+Readers take the newest published one.  Publishing creates one empty file, so at
+every moment they see a whole table, the old or the new one.  Old versions stay
+readable; their retention is up to the operator of the store.
+
+Any Hadoop-compatible file system works, so the root can be a shared cluster folder.
 """
 
 from __future__ import annotations
 
+import dataclasses
+import json
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+READY = ".ready"
 
 
 @dataclass(frozen=True)
 class TableStore:
     spark: SparkSession
     root: str
+    drafts: Mapping[tuple[str, str], str] = field(default_factory=dict)  # versions in the making, seen through this store only
+
+    def _folder(self, kind: str, layer: str, name: str) -> str:
+        return f"{self.root.rstrip('/')}/{kind}/{layer}/{name}"
+
+    def _fs(self, path: str):
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _names(self, folder: str) -> list[str]:
+        fs, path = self._fs(folder)
+        return sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
+
+    def version(self, layer: str, name: str) -> str | None:
+        """The newest published version of a table; None if it was never replaced."""
+        if (layer, name) in self.drafts:
+            return self.drafts[layer, name]
+        ready = [n for n in self._names(self._folder("_versions", layer, name)) if n.endswith(READY)]
+        return ready[-1][: -len(READY)] if ready else None
 
     def path(self, layer: str, name: str) -> str:
-        return f"{self.root.rstrip('/')}/{layer}/{name}"
+        version = self.version(layer, name)
+        return f"{self.root.rstrip('/')}/{layer}/{name}" if version is None else f"{self._folder('_versions', layer, name)}/{version}"
+
+    def checkpoint(self, layer: str, name: str, version: str | None = None) -> str:
+        """The checkpoint of the stream that writes a table, or of one that reads the given ``version`` of its source."""
+        version = version or self.version(layer, name)
+        return self._folder("_checkpoints", layer, name) + (f"-{version}" if version else "")
+
+    def draft(self, layer: str, name: str) -> TableStore:
+        """This store with a new, empty version of a table, which others see once it is published."""
+        taken = [n.removesuffix(READY) for n in self._names(self._folder("_versions", layer, name))]
+        return dataclasses.replace(self, drafts={**self.drafts, (layer, name): f"{int(max(taken, default='0')) + 1:08d}"})
 
-    def checkpoint(self, layer: str, name: str) -> str:
-        return f"{self.root.rstrip('/')}/_checkpoints/{layer}/{name}"
+    def publish(self, layer: str, name: str) -> None:
+        """Make this store's draft of a table the one that every reader sees."""
+        fs, path = self._fs(self.path(layer, name) + READY)
+        fs.create(path, False).close()
+
+    def has_streamed(self, layer: str, name: str) -> bool:
+        """True when the stream that writes a table has run before, with or without rows."""
+        fs, path = self._fs(self.checkpoint(layer, name))
+        return fs.exists(path)
 
     def exists(self, layer: str, name: str) -> bool:
         """True when the table folder holds data files (or a streaming sink log)."""
-        path = self.path(layer, name)
-        jvm = getattr(self.spark, "_jvm", None)
-        if jvm is None:
-            try:
-                self.spark.read.parquet(path).schema
-                return True
-            except AnalysisException:
-                return False
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return False
-        for status in fs.listStatus(hpath):
-            child = status.getPath().getName()
-            if child == "_spark_metadata" or (not child.startswith(("_", ".")) and status.isFile()):
-                return True
-        return False
+        names = self._names(self.path(layer, name))
+        return any(n == "_spark_metadata" or not n.startswith(("_", ".")) for n in names)
+
+    def files(self, layer: str, name: str) -> set[str]:
+        """The data files that a reader of the table opens."""
+        try:
+            return set(map(unquote, self.read(layer, name).inputFiles()))
+        except AnalysisException:  # a stream has written the table, but no file yet
+            return set()
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+        schema = self._schema(layer, name)
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(layer, name))
+
+    def _schema(self, layer: str, name: str) -> StructType | None:
+        folder = self._folder("_schemas", layer, name)
+        names = [n for n in self._names(folder) if not n.startswith(("_", "."))]
+        return StructType.fromJson(json.loads(self.spark.read.text(f"{folder}/{names[-1]}", wholetext=True).first()[0])) if names else None
+
+    def change_schema(self, layer: str, name: str, schema: StructType) -> None:
+        """Read the table with these columns from now on; those that a file lacks are NULL in its rows."""
+        folder = self._folder("_schemas", layer, name)
+        fs, draft = self._fs(f"{folder}/_{uuid.uuid4().hex}")
+        out = fs.create(draft)
+        out.write(bytearray(schema.json().encode()))
+        out.close()
+        if not fs.rename(draft, self._fs(f"{folder}/{len(self._names(folder)):08d}")[1]):
+            raise OSError(f"cannot change the columns of {name}")
 
     def read_or_none(self, layer: str, name: str) -> DataFrame | None:
         return self.read(layer, name) if self.exists(layer, name) else None
@@ -57,24 +115,7 @@ class TableStore:
         df.write.mode("append").parquet(self.path(layer, name))
 
     def replace(self, df: DataFrame, layer: str, name: str) -> None:
-        """Put a new table in the place of the old one once it is written whole.
-
-        If writing fails, the old table stays as it is.  A replaced table is kept under
-        ``_replaced``, where retention is up to the operator of the store.
-        """
-        run = f"{name}-{uuid.uuid4().hex}"
-        new, path = self.path("_new", run), self.path(layer, name)
-        df.write.parquet(new)
-        jvm = self.spark._jvm
-        fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-        def move(source: str, target: str) -> None:
-            target = jvm.org.apache.hadoop.fs.Path(target)
-            fs.mkdirs(target.getParent())
-            if not fs.rename(jvm.org.apache.hadoop.fs.Path(source), target):
-                raise OSError(f"cannot move {source} to {target}")
-
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(path)):
-            move(path, self.path("_replaced", f"{layer}/{run}"))
-        move(new, path)
-        self.spark.catalog.refreshByPath(path)
+        """Put a new table in the place of the old one once it is written whole; if writing fails, the old one stays."""
+        draft = self.draft(layer, name)
+        df.write.parquet(draft.path(layer, name))
+        draft.publish(layer, name)

@@ -26,6 +26,7 @@ class StreamRun:
     batches: int = 0
     error_message: str | None = None
     metrics: dict = field(default_factory=dict)
+    started_at: dt.datetime | None = None
     ended_at: dt.datetime | None = None
 
 
@@ -37,7 +38,7 @@ class BatchCounter(StreamingQueryListener):
         self.rows: dict[str, int] = {}
         self.batches: dict[str, int] = {}
         self.metrics: dict[str, dict[str, dict[str, int]]] = {}
-        self.done: set[str] = set()
+        self.done: dict[str, dt.datetime] = {}
 
     def onQueryStarted(self, event) -> None:
         return None
@@ -63,7 +64,7 @@ class BatchCounter(StreamingQueryListener):
 
     def onQueryTerminated(self, event) -> None:
         with self._lock:
-            self.done.add(str(event.runId))
+            self.done[str(event.runId)] = dt.datetime.now(dt.timezone.utc)
             self._lock.notify_all()
 
     def wait(self, run_id: str, timeout: float = 600.0) -> bool:
@@ -88,9 +89,11 @@ def run_streams(
     counter = BatchCounter()
     spark.streams.addListener(counter)
     queries: dict[str, StreamingQuery] = {}
+    started: dict[str, dt.datetime] = {}
     results: dict[str, StreamRun] = {}
     try:
         for name, make in writers.items():
+            started[name] = dt.datetime.now(dt.timezone.utc)
             try:
                 queries[name] = make().trigger(availableNow=True).queryName(f"{name}_{int(time.time() * 1000)}").start()
             except Exception as exc:
@@ -104,14 +107,16 @@ def run_streams(
                     error = f"stopped after {timeout} s without draining its backlog"
             except Exception as exc:
                 error = str(exc)
-            ended_at, run_id = dt.datetime.now(dt.timezone.utc), str(query.runId)
+            waited_until, run_id = dt.datetime.now(dt.timezone.utc), str(query.runId)
             if error is None and not counter.wait(run_id):
                 error = "drained, but its row counts did not arrive"
             if error is None:
                 results[name] = StreamRun(name, "SUCCESS", counter.rows.get(run_id, 0), counter.batches.get(run_id, 0), metrics=counter.metrics.get(run_id, {}))
             else:
                 results[name] = StreamRun(name, "FAILED", None, 0, error[:2000])
-            results[name].ended_at = ended_at
+            results[name].ended_at = counter.done.get(run_id, waited_until)
+        for name, result in results.items():
+            result.started_at = started[name]
     finally:
         spark.streams.removeListener(counter)
     return results
