@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "dateFormat": "yyyy-MM-dd",
-    "timestampFormat": "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSSSSS][XXX]",
+    "timestampFormat": "[yyyy-MM-dd HH:mm:ss][yyyy-MM-dd'T'HH:mm:ss][.SSSSSSSSS][XXX]",
     "enableDateTimeParsingFallback": "false",
     "timeZone": "UTC",
     "allowNonNumericNumbers": "false",

@@ -11,15 +11,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,2)"
+MOST = 1e20
 
 
 def money_sum(c: str | Column) -> Column:
     """Exact sum at 2 decimal places, as a double; NULL when every value is NULL.
 
-    A value that is no amount at all, such as infinity, fails the report.
+    Values beyond any real amount (from 1e20, infinite ones included) are added as doubles:
+    the total then shows them instead of failing or leaving them out.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast(MONEY)).cast("double")
+    col = (F.col(c) if isinstance(c, str) else c).cast("double")
+    exact, huge = F.sum(F.when(F.abs(col) < MOST, col.cast(MONEY))).cast("double"), F.sum(F.when(F.abs(col) >= MOST, col))
+    return F.when(huge.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + huge)
 
 
 def claims_by_policy_type(fact_claims: DataFrame, dim_policy: DataFrame) -> DataFrame:

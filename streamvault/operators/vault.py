@@ -170,11 +170,12 @@ def new_keys(candidates: DataFrame, existing: DataFrame | None, key: str) -> Dat
     return candidates.join(existing.select(key), on=key, how="left_anti")
 
 
-def current_satellite(stored: DataFrame, hash_key_col: str, merge_keys: bool = False) -> DataFrame:
+def current_satellite(stored: DataFrame, hash_key_col: str, merge_keys: bool = False, keep_seq: bool = False) -> DataFrame:
     """The live version per (key, event time) of a satellite stored with load sequences.
 
     Updates are appended with a higher ``_load_seq``; the highest one wins.  With
-    ``merge_keys`` the rows are grouped by, and keep, the merge-key columns.
+    ``merge_keys`` the rows are grouped by, and keep, the merge-key columns; with
+    ``keep_seq`` they keep their load sequence, as they are stored.
     """
     if merge_keys:
         keyed = with_time_keys(stored)
@@ -190,7 +191,7 @@ def current_satellite(stored: DataFrame, hash_key_col: str, merge_keys: bool = F
         return stored
     cols = [c for c in stored.columns if c not in (hash_key_col, "load_date", LOAD_SEQ)]
     best = stored.groupBy(hash_key_col, "load_date").agg(F.max(F.struct(LOAD_SEQ, *cols)).alias("_v"))
-    ordered = [c for c in stored.columns if c != LOAD_SEQ]
+    ordered = [c for c in stored.columns if keep_seq or c != LOAD_SEQ]
     return best.select(*[F.col(c) if c in (hash_key_col, "load_date") else F.col(f"_v.{c}").alias(c) for c in ordered])
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,11 +84,24 @@ def all_feeds(spark: SparkSession, folder: str, topics: Iterable[str] = TOPIC_OR
     return out
 
 
+def typed_feeds(ctx: StageContext, folder: str, topics: Iterable[str], before: str | None = None) -> dict[str, DataFrame]:
+    """The topics' typed rows (that arrived before ``before``), stored so that several loads share one parse."""
+    needless = ("key", "raw_json", "topic")
+
+    def store(topic: str) -> DataFrame:
+        flat = flat_batch(ctx, folder, topic).drop(*needless)
+        name = f"{topic}-{ctx.load_seq}"
+        ctx.store.append(flat.where(F.col("kafka_timestamp") < utc_timestamp(before)) if before else flat, "typed", name)
+        return ctx.store.read("typed", name)
+
+    topics = list(topics)
+    with ThreadPoolExecutor(max_workers=max(1, len(topics))) as pool:
+        return dict(zip(topics, pool.map(store, topics)))
+
+
 def load_vault(ctx: StageContext, folder: str, topics: Iterable[str], before: str | None = None) -> StageContext:
-    """Load hub, satellites and links of each topic from its typed feed, concurrently; with ``before``, from what had arrived by then."""
-    flats = {t: flat_batch(ctx, folder, t) for t in topics}
-    if before:
-        flats = {t: flat.where(F.col("kafka_timestamp") < utc_timestamp(before)) for t, flat in flats.items()}
+    """Load hub, satellites and links of each topic from its feed, concurrently; with ``before``, from what had arrived by then."""
+    flats = typed_feeds(ctx, folder, topics, before)
     ctx.load_seq += 1
     results = load_topics(ctx.store, flats, ctx.model, utc_timestamp(ctx.load_time), ctx.load_seq)
     for r in results.values():

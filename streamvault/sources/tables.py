@@ -9,6 +9,10 @@ Readers take the newest published one.  Publishing creates one empty file, so at
 every moment they see a whole table, the old or the new one.  Old versions stay
 readable; their retention is up to the operator of the store.
 
+A table that grows by appends gathers small files.  :meth:`TableStore.compact` merges them
+into larger ones beside the table and then switches readers over in one step.  The small
+files stay where they are, so streams that read or write the table notice nothing.
+
 Any Hadoop-compatible file system works, so the root can be a shared cluster folder.
 """
 
@@ -17,17 +21,26 @@ from __future__ import annotations
 import dataclasses
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 READY = ".ready"
 
 
+def _base(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
+def _mergeable(sizes: Iterable[int], target_bytes: int) -> bool:
+    """True when two of the files together are smaller than the target."""
+    least = sorted(sizes)[:2]
+    return len(least) == 2 and sum(least) < target_bytes
+
+
 @dataclass(frozen=True)
 class TableStore:
     spark: SparkSession
@@ -84,29 +97,78 @@ class TableStore:
 
     def files(self, layer: str, name: str) -> set[str]:
         """The data files that a reader of the table opens."""
-        try:
-            return set(map(unquote, self.read(layer, name).inputFiles()))
-        except AnalysisException:  # a stream has written the table, but no file yet
-            return set()
+        state = self._noted("_compacted", layer, name) or {"merged": [], "files": []}
+        appended = self.spark.read.schema("any int").parquet(self.path(layer, name)).inputFiles()
+        return {f for f in map(unquote, appended) if _base(f) not in set(state["merged"])} | set(state["files"])
 
     def read(self, layer: str, name: str) -> DataFrame:
-        schema = self._schema(layer, name)
-        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(layer, name))
+        schema = self._noted("_schemas", layer, name)
+        reader = self.spark.read.schema(StructType.fromJson(schema)) if schema else self.spark.read
+        return reader.parquet(*(sorted(self.files(layer, name)) if self._noted("_compacted", layer, name) else [self.path(layer, name)]))
 
-    def _schema(self, layer: str, name: str) -> StructType | None:
-        folder = self._folder("_schemas", layer, name)
-        names = [n for n in self._names(folder) if not n.startswith(("_", "."))]
-        return StructType.fromJson(json.loads(self.spark.read.text(f"{folder}/{names[-1]}", wholetext=True).first()[0])) if names else None
+    def _notes(self, kind: str, layer: str, name: str) -> str:
+        version = self.version(layer, name)
+        return self._folder(kind, layer, name) + (f"-{version}" if version else "")
+
+    def _noted(self, kind: str, layer: str, name: str) -> dict | None:
+        """The newest note of a kind about the present version of a table."""
+        folder = self._notes(kind, layer, name)
+        names = [n for n in self._names(folder) if n.isdigit()]
+        if not names:
+            return None
+        fs, path = self._fs(f"{folder}/{names[-1]}")
+        stream = fs.open(path)
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
 
-    def change_schema(self, layer: str, name: str, schema: StructType) -> None:
-        """Read the table with these columns from now on; those that a file lacks are NULL in its rows."""
-        folder = self._folder("_schemas", layer, name)
+    def _note(self, kind: str, layer: str, name: str, content: dict) -> None:
+        """Write a note and make it the newest in one step."""
+        folder = self._notes(kind, layer, name)
         fs, draft = self._fs(f"{folder}/_{uuid.uuid4().hex}")
         out = fs.create(draft)
-        out.write(bytearray(schema.json().encode()))
+        out.write(bytearray(json.dumps(content).encode()))
         out.close()
         if not fs.rename(draft, self._fs(f"{folder}/{len(self._names(folder)):08d}")[1]):
-            raise OSError(f"cannot change the columns of {name}")
+            raise OSError(f"cannot write a note about {name}")
+
+    def _sizes(self, folder: str) -> dict[str, int]:
+        fs, path = self._fs(folder)
+        return {s.getPath().toString(): s.getLen() for s in fs.listStatus(path) if s.getPath().getName().startswith("part-")}
+
+    def compact(self, layer: str, name: str, target_bytes: int, resolve: Callable[[DataFrame], DataFrame] | None = None) -> bool:
+        """Merge a table's small files, so that no two remain that together are below ``target_bytes``.
+
+        Readers see the same rows before, during and after.  ``resolve`` may drop rows that
+        readers ignore anyway; all files are then rewritten, if any was added since the last
+        time.  Returns whether anything was merged.  Tables partitioned by day are not supported.
+        """
+        state = self._noted("_compacted", layer, name) or {"merged": [], "files": []}
+        live = self.files(layer, name)
+        known = {_base(f): size for folder in {f.rpartition("/")[0] for f in live} for f, size in self._sizes(folder).items()}
+        sizes = {f: known[_base(f)] for f in live}
+        if not _mergeable(sizes.values(), target_bytes) and not (resolve and live - set(state["files"])):
+            return False
+        small = sorted(f for f in live if resolve or sizes[f] < target_bytes)
+        rows = self.spark.read.schema(self.read(layer, name).schema).parquet(*small)
+        rows = resolve(rows) if resolve else rows
+        parts = max(1, sum(sizes[f] for f in small) // target_bytes)
+        while True:
+            folder = f"{self._notes('_compacted', layer, name)}/files-{uuid.uuid4().hex}"
+            rows.repartition(parts).write.parquet(folder)
+            merged = self._sizes(folder)
+            if not _mergeable(merged.values(), target_bytes):
+                break
+            parts = max(1, min(len(merged) - 1, sum(merged.values()) // target_bytes))  # merged rows took less room than before
+        kept = [f for f in state["files"] if f not in small]
+        gone = [_base(f) for f in small if f not in state["files"]]
+        self._note("_compacted", layer, name, {"merged": state["merged"] + gone, "files": kept + sorted(merged)})
+        return True
+
+    def change_schema(self, layer: str, name: str, schema: StructType) -> None:
+        """Read the table with these columns from now on; those that a file lacks are NULL in its rows."""
+        self._note("_schemas", layer, name, schema.jsonValue())
 
     def read_or_none(self, layer: str, name: str) -> DataFrame | None:
         return self.read(layer, name) if self.exists(layer, name) else None

@@ -138,3 +138,12 @@ def test_spread_keeps_rows_and_splits_small_inputs(spark, sf001):
     assert wide.rdd.getNumPartitions() >= 8
     assert wide.exceptAll(feed).count() == 0 and feed.exceptAll(wide).count() == 0
     assert spread(feed, None) is feed
+
+
+def test_time_forms(spark):
+    """A ``T`` or one space between date and time, and nothing else."""
+    read = ["2024-01-02 03:04:05", "2024-01-02T03:04:05", "2024-01-02T03:04:05.000Z", "2024-01-02 04:04:05+01:00"]
+    unread = ["2024-01-0203:04:05", "2024-01-02 T03:04:05", "2024-01-02T 03:04:05", "2024-01-02", "02/01/2024 03:04", "2024-13-02 03:04:05", "soon", ""]
+    rows = [("k", claim_event(event_timestamp=t), 0, i, at("2024-03-01 10:00:01")) for i, t in enumerate(read + unread)]
+    found = [r[0] for r in flatten(envelopes(spark, rows), CLAIMS).orderBy("offset").select("event_timestamp").collect()]
+    assert found == [dt.datetime(2024, 1, 2, 3, 4, 5)] * len(read) + [None] * len(unread)

@@ -1,10 +1,13 @@
 """New topics, new fields and replaced tables, against plain Python and the laws they promise."""
 
+import os
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from streamvault.plans import policy_jobs as jobs
+from streamvault.plans.maintenance import compact_tables
 from streamvault.plans.policy_model import PAYMENTS
 from streamvault.plans.stages import bronze_stage, flatten_stage, retype_topic, vault_stage
 from streamvault.sources.feeds import read_feed, stream_files
@@ -93,3 +96,43 @@ def test_replaced_table_is_always_whole(spark, scratch):
     assert store.read("gold", "numbers").count() == 9 and reading.count() == 5
     with pytest.raises(Exception, match="exists"):
         draft.publish("gold", "numbers")
+
+
+@pytest.mark.parametrize("target", [1 << 30, 20_000])
+def test_compaction_is_unnoticed(spark, sf0001, scratch, target):
+    """Readers and streams go on as before, and no two small files remain."""
+    ctx = jobs.context(spark, sf0001, "compaction")
+    feed = read_feed(spark, sf0001, "claims")
+    source = {"claims": lambda: stream_files(spark, f"{scratch}/part_*")}
+    times = ["2000-01-01", "2023-08-01", "2024-02-01", "2024-08-01", "2030-01-01"]
+
+    def run(part):
+        arrived = (F.col("timestamp") >= F.lit(times[part]).cast("timestamp")) & (F.col("timestamp") < F.lit(times[part + 1]).cast("timestamp"))
+        feed.where(arrived).write.parquet(f"{scratch}/part_{part}")
+        bronze_stage(ctx, source)
+        flatten_stage(ctx)
+        return vault_stage(ctx, incremental=True)
+
+    for part in range(3):
+        run(part)
+    tables = [("bronze", "claims"), ("flatten", "claims"), ("vault", "hub_claim"), ("vault", "link_claim_policy"), ("vault", "sat_claim")]
+
+    def contents():
+        return [jobs.read_vault(ctx.store, ctx.model, t) if layer == "vault" else ctx.store.read(layer, t) for layer, t in tables]
+
+    before = [(df, df.count()) for df in contents()]
+    found = compact_tables(ctx, target).collect()
+    assert len(found) == 5 and all(r["files_after"] <= r["files_before"] for r in found)
+    for (old, n), new in zip(before, contents()):
+        assert old.count() == n == new.count() and same(old, new)
+    for layer, t in tables:
+        sizes = sorted(os.path.getsize(f.removeprefix("file:")) for f in ctx.store.files(layer, t))
+        assert len(sizes) == 1 or sum(sizes[:2]) >= target
+        sat = ctx.store.read("vault", "sat_claim")
+        assert sat.count() == sat.select("claim_hash_key", "load_date").distinct().count()
+    files = [ctx.store.files(*t) for t in tables]
+    compact_tables(ctx, target)
+    assert [ctx.store.files(*t) for t in tables] == files
+    run(3)
+    assert same(ctx.store.read("bronze", "claims"), feed) and ctx.store.read("flatten", "claims").count() == feed.count()
+    assert same(jobs.read_vault(ctx.store, ctx.model, "sat_claim"), jobs.sat_claim(spark, sf0001))

@@ -58,3 +58,11 @@ def test_filters_reach_the_scan(spark, sf001):
     feed = jobs.read_feed(spark, sf001, "policies")
     plan = _plan(feed.where(F.col("timestamp") < utc_timestamp("2024-07-01")).select("value"))
     assert "PushedFilters: [IsNotNull(timestamp), LessThan(timestamp" in plan
+
+
+def test_feed_is_parsed_once_for_all_its_vault_tables(spark, sf0001):
+    ctx = jobs.context(spark, sf0001, "one_parse")
+    flats = jobs.typed_feeds(ctx, sf0001, ["claims", "policies"], before="2024-07-01")
+    for topic, flat in flats.items():
+        assert "from_json" not in _plan(flat) and "from_json" in _plan(jobs.flat_batch(ctx, sf0001, topic))
+        assert {*ctx.model.topic(topic).field_names, "kafka_timestamp", "partition", "offset"} == set(flat.columns)

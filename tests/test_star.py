@@ -3,6 +3,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
+from streamvault.operators.reports import money_sum
 from streamvault.plans import policy_jobs as jobs
 from tests import brute
 
@@ -96,3 +97,9 @@ def test_reports_against_pandas(spark, policy_gold):
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
     totals = [r["total_premium"] for r in top]
     assert totals == sorted(totals, reverse=True)
+
+
+def test_huge_amounts_show_in_totals(spark):
+    rows = [("a", 0.1), ("a", 0.2), ("a", None), ("b", 1e37), ("b", 5.0), ("c", float("inf")), ("c", 1.0), ("d", None)]
+    totals = spark.createDataFrame(rows, "k string, v double").groupBy("k").agg(money_sum("v").alias("t")).collect()
+    assert {r["k"]: r["t"] for r in totals} == {"a": 0.3, "b": 1e37, "c": float("inf"), "d": None}

@@ -1,4 +1,6 @@
 import datetime as dt
+import time
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +8,7 @@ from pyspark.sql import functions as F
 from streamvault.operators.flatten import ENVELOPE_SCHEMA, flatten
 from streamvault.plans import policy_jobs as jobs
 from streamvault.plans.stages import bronze_stage, flatten_stage, gold_stage, vault_stage
-from streamvault.sources.feeds import read_feed, stream_files
+from streamvault.sources.feeds import read_feed, stream_files, stream_kafka
 from streamvault.sources.tables import TableStore
 from streamvault.streaming.layers import bronze_writer
 from streamvault.streaming.runner import run_streams
@@ -86,12 +88,36 @@ def test_one_claim_through_all_stages(spark, sf0001, scratch):
     sat = jobs.read_vault(ctx.store, ctx.model, "sat_claim").collect()
     link = ctx.store.read("vault", "link_claim_policy").collect()
     fact = ctx.store.read("gold", "fact_claims").collect()
-    assert [r["claim_hash_key"] for r in hub] == ["b71508ae2a508bd1d71cb314b38d4ec5"]
-    assert [r["hash_diff"] for r in sat] == [brute.concat_hash(["4200.0", "2023-11-18", "NEW", "true", "CLAIM_OPENED", "EVT-1"])]
-    assert [(r["claim_policy_link_hash_key"], r["policy_hash_key"]) for r in link] == [
-        ("08ec2002111ec9b0fd29e443cc1dec05", "562d82c914ca45a5114ae6da94de3e0a")]
+    assert [r["claim_hash_key"] for r in hub] == [brute.md5("claim/é7")]
+    assert [r["hash_diff"] for r in sat] == [brute.concat_hash(["312.75", "2024-01-31", "HELD", "false", "CLAIM_OPENED", "made-up-71"])]
+    assert [(r["claim_policy_link_hash_key"], r["policy_hash_key"]) for r in link] == [(brute.concat_hash(["claim/é7", "policy/3"]), brute.md5("policy/3"))]
     assert len(fact) == 1 and fact[0]["policy_hash_key"] is None
-    assert sat[0]["load_date"] == fact[0]["load_date"] == dt.datetime(2023, 11, 20, 16, 45, 30)
+    assert sat[0]["load_date"] == fact[0]["load_date"] == dt.datetime(2024, 2, 5, 8, 9, 10)
+
+
+def test_streams_end_when_they_end(spark, scratch):
+    """A stream that is waited for last still has its own, earlier end."""
+    envelopes(spark, [("k", "{}", 0, 0, at("2024-03-01 10:00:01"))]).write.parquet(f"{scratch}/in")
+
+    def writer(name, seconds):
+        return lambda: stream_files(spark, f"{scratch}/in").writeStream.foreachBatch(lambda batch, i: time.sleep(seconds)).option("checkpointLocation", f"{scratch}/{name}")
+
+    runs = run_streams(spark, {"slow": writer("slow", 4), "fast": writer("fast", 0)})
+    assert all(r.status == "SUCCESS" and r.started_at < r.ended_at for r in runs.values())
+    assert (runs["slow"].ended_at - runs["fast"].ended_at).total_seconds() > 2
+
+
+def test_broker_source_options():
+    """What the broker source is asked for; a stand-in takes the place of a session with the connector."""
+    asked, session = {}, MagicMock()
+    reader = session.readStream.format.return_value
+    reader.option.side_effect = lambda key, value: asked.update({key: value}) or reader
+    rows = stream_kafka(session, "b1:9093,b2:9093", "claims", {"kafka.security.protocol": "SASL_SSL"}, max_offsets_per_trigger=500, min_partitions=24)
+    session.readStream.format.assert_called_once_with("kafka")
+    assert asked == {"kafka.bootstrap.servers": "b1:9093,b2:9093", "subscribe": "claims", "startingOffsets": "earliest",
+                     "maxOffsetsPerTrigger": "500", "minPartitions": "24", "kafka.security.protocol": "SASL_SSL"}
+    assert rows is reader.load.return_value.select.return_value
+    reader.load.return_value.select.assert_called_once_with(*ENVELOPE_SCHEMA.fieldNames())
 
 
 def test_incremental_vault_equals_full_vault(spark, sf0001, scratch):
