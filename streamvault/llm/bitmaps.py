@@ -30,6 +30,6 @@ def may_hold(rows: DataFrame, key: Column, bitmap: DataFrame, keep: bool = True)
     """The rows whose key may be in the bitmap's set, or with ``keep=False`` those surely outside it."""
     slot = _slot(key)
     place = F.bitmap_bit_position(slot)
-    byte = F.conv(F.hex(F.substring(F.col("_bits"), (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    hit = (F.col("_part") == F.bitmap_bucket_number(slot)) & (F.getbit(byte, (place % 8).cast("int")) == 1)
+    byte = F.conv(F.hex(F.substring(bitmap["_bits"], (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    hit = (bitmap["_part"] == F.bitmap_bucket_number(slot)) & (F.getbit(byte, (place % 8).cast("int")) == 1)
     return rows.join(F.broadcast(bitmap), hit, "left_semi" if keep else "left_anti")

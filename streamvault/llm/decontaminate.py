@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamvault.llm.texts import lower_ascii, text_runs
+from streamvault.llm.texts import lower_ascii, saved, text_runs
 
 WINDOW = 10
 BLOCK_WORDS = 2_000_000
@@ -187,11 +187,14 @@ def find_overlaps(
     ``n_hit`` counts the document's words inside any window's occurrence, ``item_ids`` has
     the ids of items with such windows, sorted as strings, and ``matches`` the longest
     verbatim matches with their places.  NULL and empty texts have no words; items without
-    an id hit words but are not named.  One row per input row; if the benchmark takes more
-    than one block of ``block_words``, rows that repeat an id are merged.
+    an id hit words but are not named.  One row per input row, however many blocks of
+    ``block_words`` the benchmark takes.
     """
-    narrow = docs.selectExpr(f"`{id_col}` as doc_id", f"cast(`{text_col}` as string) as text")
-    schema = f"doc_id {narrow.schema['doc_id'].dataType.simpleString()}, n_words long, runs array<int>, matches array<{MATCH}>, items array<string>"
+    blocks = [docs.sparkSession.sparkContext.broadcast(tests) for tests in benchmark_blocks(benchmark, item_id_col, item_text_col, window, block_words)]
+    narrow = docs.selectExpr("monotonically_increasing_id() as row", f"`{id_col}` as doc_id", f"cast(`{text_col}` as string) as text")
+    if len(blocks) > 1:
+        narrow = saved(narrow, "numbered-texts")  # each block's findings are put together by row
+    schema = f"row long, doc_id {narrow.schema['doc_id'].dataType.simpleString()}, n_words long, runs array<int>, matches array<{MATCH}>, items array<string>"
     match = pa.list_(pa.struct([("item_id", pa.string()), ("doc_word", pa.int32()), ("item_word", pa.int32()), ("n_words", pa.int32())]))
 
     def search(tests):
@@ -200,25 +203,22 @@ def find_overlaps(
                 found = list(_search_shard(part.column("text"), tests.value))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        part.column("doc_id"), pa.array([n for n, _, _ in found], pa.int64()), pa.array([_runs(hit) for _, hit, _ in found], pa.list_(pa.int32())),
+                        part.column("row"), part.column("doc_id"), pa.array([n for n, _, _ in found], pa.int64()), pa.array([_runs(hit) for _, hit, _ in found], pa.list_(pa.int32())),
                         pa.array([[dict(zip(("item_id", "doc_word", "item_word", "n_words"), m)) for m in ms] for _, _, ms in found], match),
                         pa.array([sorted({m[0] for m in ms if m[0] is not None}) for _, _, ms in found], pa.list_(pa.string())),
                     ],
-                    ["doc_id", "n_words", "runs", "matches", "items"],
+                    ["row", "doc_id", "n_words", "runs", "matches", "items"],
                 )
 
         return run
 
-    parts = [
-        narrow.mapInArrow(search(docs.sparkSession.sparkContext.broadcast(tests)), schema)
-        for tests in benchmark_blocks(benchmark, item_id_col, item_text_col, window, block_words)
-    ]
+    parts = [narrow.mapInArrow(search(tests), schema) for tests in blocks]
     found = parts[0]
     if len(parts) > 1:
         for part in parts[1:]:
             found = found.unionByName(part)
-        found = found.groupBy("doc_id").agg(
-            F.max("n_words").alias("n_words"), F.collect_list("runs").alias("runs"),
+        found = found.groupBy("row").agg(
+            F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.collect_list("runs").alias("runs"),
             F.flatten(F.collect_list("matches")).alias("matches"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         )
     n_hit = _covered(F.col("runs")) if len(parts) == 1 else _covered_by_any(F.col("runs"))

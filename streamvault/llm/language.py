@@ -9,6 +9,8 @@ expectation-maximisation from labelled documents.
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +27,9 @@ SAMPLE_DOCS = 1_500
 ROUNDS = 3
 CACHED_WORDS = 250_000
 SCORED_BYTES = 1 << 20  # bytes of text whose new words are scored at once
-_WORD = re.compile(r"[^\W\d_]{1,24}")  # letters only; a longer word is scored in runs of 24
+#: Signs that Python counts among word characters, though they are numbers, such as fractions.
+_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isdecimal() and unicodedata.category(c)[0] != "L")
+_WORD = re.compile(rf"[^\W\d_{_SIGNS}]{{1,24}}")  # letters only; a longer word is scored in runs of 24
 _SCALE = 16.0  # each byte's factor is scaled up by this, so that long words don't underflow
 _PSEUDO_COUNT = 0.01
 

@@ -30,7 +30,8 @@ ASSIGN_HINTS = ("passw", "secret", "token", "api")
 #: Words near which a string may be a secret.
 SENSITIVE = ("password", "passwd", "passphrase", "secret", "token", "api_key", "apikey", "credential", "bearer", "private key", "authorization")
 _NEAR = re.compile("|".join(SENSITIVE))
-_CANDIDATE = re.compile(r"(?=[A-Za-z+/_=-]*\d)(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_CAPITAL = re.compile(r"[a-z][A-Z]")
 REACH = 64  # characters after a sensitive word in which candidates are looked for, and of context before each
 MIN_NOVELTY = 0.7  # added bytes per character
 
@@ -40,6 +41,11 @@ def identifier_dictionary() -> bytes:
     return " ".join([*sorted(sys.stdlib_module_names), *dir(builtins), *keyword.kwlist, *SENSITIVE]).encode()
 
 
+def _is_wording(string: str) -> bool:
+    """A number, or letters with as few capitals inside as words and names joined by capitals have."""
+    return string.isdigit() or not any(map(str.isdigit, string)) and 8 * len(_CAPITAL.findall(string)) < len(string)
+
+
 class SecretScanner:
     def __init__(self, identifiers: bytes, min_novelty: float = MIN_NOVELTY):
         self._packer = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(identifiers, dict_type=zstandard.DICT_TYPE_RAWCONTENT), write_content_size=False, write_checksum=False)
@@ -64,14 +70,19 @@ class SecretScanner:
         return sorted(found, key=lambda s: (s[0], KINDS.index(s[1])))
 
     def _novel(self, text: str, lower: str, known: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
-        found, done = [], 0
-        for near in _NEAR.finditer(lower):
-            for m in _CANDIDATE.finditer(text, max(near.end(), done)):
-                if m.start() > near.end() + REACH:
-                    break
-                done = m.end()
-                if all(m.end() <= start or end <= m.start() for start, _, end in known) and self.novelty(text[max(0, m.start() - REACH) : m.start()], m[0]) >= self._least:
-                    found.append((m.start(), "novel", m.end()))
+        """Strings soon after a sensitive word that are new to their surroundings, unless a known span holds them whole.
+
+        Words, strings and known spans are each gone through once, side by side.
+        """
+        found, near, last, spans, reached = [], _NEAR.finditer(lower), -REACH - 1, iter(sorted(known)), 0
+        word, span = next(near, None), next(spans, None)
+        for m in _CANDIDATE.finditer(text):
+            while word and word.end() <= m.start():
+                last, word = word.end(), next(near, None)
+            while span and span[0] <= m.start():
+                reached, span = max(reached, span[2]), next(spans, None)
+            if m.start() - last <= REACH and reached < m.end() and not _is_wording(m[0]) and self.novelty(text[max(0, m.start() - REACH) : m.start()], m[0]) >= self._least:
+                found.append((m.start(), "novel", m.end()))
         return found
 
 

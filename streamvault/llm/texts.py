@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import hashlib
 from collections.abc import Iterator
 
@@ -18,13 +20,22 @@ from streamvault.session import new_work_dir
 RUN_BYTES = 4 << 20
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system where the C library can (GNU's)."""
+    gc.collect()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_runs(batches: Iterator[pa.RecordBatch], column: str = "text", run_bytes: int = RUN_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into runs of whole rows with about ``run_bytes`` of text each.
 
     Bounds what a task holds at once; a text longer than that is a run with few others.
-    At the end, memory that Arrow keeps for reuse goes back to the system, since Spark's
-    Python workers stay for later tasks.
+    Spark's Python workers stay for later tasks, so memory that earlier ones have freed goes
+    back to the system first, and at the end what Arrow keeps for reuse.
     """
+    return_memory()
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         run = np.cumsum(sizes, dtype=np.int64) // run_bytes

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -16,7 +17,7 @@ from streamvault.llm.bpe_tree import TreeCodec, encode_documents
 from streamvault.llm.decontaminate import drop_contaminated, find_overlaps, words_of
 from streamvault.llm.exact_copies import drop_copies, exact_copies
 from streamvault.llm.huffman import Code, code_lengths
-from streamvault.llm.language import detect_language, learn_languages, vocabulary
+from streamvault.llm.language import Lattice, detect_language, learn_languages, vocabulary
 from streamvault.llm.near_copies import drop_near_copies, near_copies
 from streamvault.llm.repeats import remove_repeats
 from streamvault.llm.secret_scan import scan_secrets
@@ -216,8 +217,66 @@ def test_toxicity_of_related_words(spark):
 
 
 def test_secrets(spark):
-    secret = "".join(DRAW.choice("abcXYZ0123456789") for _ in range(32))
-    texts = {1: None, 2: 'é token = "abcdefghijkl" AKIA' + "A1" * 8, 3: "0123456789abcdef", 4: f"bearer {secret}", 5: "token: api_key = abcdefghijklmnop"}
+    secret, letters = "x7Qp2LmZ9vTb4KsW1hYd8RfN5cGj3aEu", "kQwZbTyLmRxVnJsHdPfGcA"
+    texts = {
+        1: None, 2: 'é token = "abcdefghijkl" AKIA' + "A1" * 8, 3: "0123456789abcdef", 4: f"bearer {secret}", 5: "token: api_key = abcdefghijklmnop", 6: "",
+        7: f"bearer {letters} getUserAuthenticationToken Internationalisierung", 8: f"bearer XY{'0a1b2c3d4e5f6789'}ZW{secret}", 9: "secret word " * 50_000,
+    }
     frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    spans = {r["doc_id"]: r["spans"] for r in scan_secrets(frame).collect()}
-    assert spans == {1: "", 2: "assign:2:23,access:25:45", 3: "hex:0:16", 4: "novel:7:39", 5: ""}
+    rows = {r["doc_id"]: r for r in scan_secrets(frame).collect()}
+    assert {i: r["spans"] for i, r in rows.items()} == {
+        1: "", 2: "assign:2:23,access:25:45", 3: "hex:0:16", 4: "novel:7:39", 5: "", 6: "", 7: "novel:7:29", 8: "novel:7:59,hex:9:25", 9: ""}
+    assert scan_secrets(frame.where("doc_id > 99")).count() == 0
+
+
+def test_base_patterns_of_secrets(spark):
+    """Random mixtures of made-up parts against the three patterns, each applied on its own."""
+    parts = ["token", "SECRET", "api-key", "api_key", "apikey", '"', "'", " ", "  ", ":", "=", "AKIA", "AB12CD34EF56GH", "abcdef0123456789", "deadbeef", "x/y+z.-_=", "é", "ſecret", "\n"]
+    texts = ["".join(DRAW.choice(parts) for _ in range(DRAW.randint(1, 30))) for _ in range(1_500)]
+    forms = {
+        "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 12),
+        "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 18), "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 16),
+    }
+    got = {r["doc_id"]: r for r in scan_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for i, text in enumerate(texts):
+        found = {kind: [m.span() for m in re.finditer(form, text) if fits(m)] for kind, (form, fits) in forms.items()}
+        spans = sorted((start, k, f"{kind}:{start}:{end}") for k, kind in enumerate(found) for start, end in found[kind])
+        assert got[i]["base_sha256"] == hashlib.sha256(",".join(s for _, _, s in spans).encode()).hexdigest(), text
+        assert [got[i][f"n_{kind}"] for kind in found] == [len(f) for f in found.values()]
+
+
+def test_rows_lie_on_the_claimed_slots(spark, empty):
+    names = [f"s{i}" for i in range(5)]
+    owner = claim_slots(names, 101)
+    placed = assign_shards(spark.range(2_000).withColumnRenamed("id", "doc_id"), names, slots=101)
+    assert all(r["shard"] == names[owner[r["slot"]]] for r in placed.collect())
+    want = spark.range(2_000).selectExpr("id as doc_id", "pmod(xxhash64(cast(id as string)), 101) as slot")
+    assert placed.select("doc_id", "slot").exceptAll(want).count() == 0
+    assert assign_shards(empty, names).count() == 0
+
+
+def test_forward_sum_over_all_segmentations():
+    pieces = [b" ", b"a", b"b", b" a", b"ab", b"ba", b"bab", b" ab"]
+    chance = np.random.default_rng(1).random((len(pieces), 2))
+    weights = np.vstack([np.zeros(2), chance])
+
+    def total(word):
+        return sum((chance[k] * total(word[len(p) :]) for k, p in enumerate(pieces) if word.startswith(p)), np.zeros(2)) if word else np.ones(2)
+
+    words = ["".join(DRAW.choice("ab") for _ in range(DRAW.randint(1, 9))) for _ in range(50)]
+    for where, found in Lattice(pieces).groups(words):
+        assert np.allclose(Lattice.forward(found, weights)[-1], [total(f" {words[i]}".encode()) for i in where])
+
+
+def test_signs_are_no_letters(spark):
+    labelled = spark.createDataFrame([(i, "some words", "en") for i in range(9)], "doc_id long, text string, lang string")
+    model = learn_languages(labelled, vocabulary(vocabulary_file("piece_bpe_32k.model")))
+    texts = spark.createDataFrame(list(enumerate(["½ ² Ⅷ 12 _ !", "½x"])), "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in detect_language(texts, model).collect()} == {0: "und", 1: "en"}
+
+
+def test_repeated_ids_in_many_benchmark_blocks(spark):
+    rows = [(1, "a b c"), (1, "d e f x"), (None, "a b c"), (None, "nothing")]
+    benchmark = spark.createDataFrame([("p", "a b c"), ("q", "d e f")], "item_id string, text string")
+    got = find_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), benchmark, block_words=1).select("doc_id", "n_words", "n_hit").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([(1, 3, 3), (1, 4, 3), (None, 3, 3), (None, 1, 0)], key=repr)
