@@ -69,7 +69,7 @@ def overlaps(a: np.ndarray, b: np.ndarray, piece: int = PIECE_ENDS) -> np.ndarra
     return np.concatenate([np.empty((3, 0), np.int64), *[merge_piece(a, b, cuts[:, k], cuts[:, k + 1]) for k in range(cuts.shape[1] - 1)]], axis=1)
 
 
-def _byte_alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for: itself if it is visible Latin-1, else the next free one from 256."""
     visible = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
     hidden = [b for b in range(256) if b not in visible]
@@ -83,7 +83,7 @@ class ByteTokenizer:
     """
 
     def __init__(self, file: str):
-        content, alphabet = json.loads(file), _byte_alphabet()
+        content, alphabet = json.loads(file), byte_alphabet()
         special = {t["content"] for t in content["added_tokens"]}
         ranks = {bytes(map(alphabet.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in special}
         self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)

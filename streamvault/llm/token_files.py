@@ -9,7 +9,10 @@ within it decoding starts at all those offsets side by side.
 
 from __future__ import annotations
 
+import bisect
+import json
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from itertools import chain, count
@@ -17,10 +20,12 @@ from itertools import chain, count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from streamvault.llm.alignment import byte_alphabet
 from streamvault.llm.huffman import MARK_EVERY, Code, code_lengths
 from streamvault.llm.texts import text_runs
 from streamvault.session import new_work_dir
@@ -34,16 +39,48 @@ TOKENIZE_RUN_BYTES = 8 << 20
 _STOPS = ".,"
 
 
+class LetterWords:
+    """Encodes words of lower-case letters alone by rank, much faster than the tokenizer that they belong to.
+
+    The vocabulary marks the last byte of a word.  Such words leave capitals, digits and
+    control characters unused, so a marked byte is written as one of these.
+    """
+
+    def __init__(self, tokenizer: str):
+        model, plain = json.loads(tokenizer)["model"], {c: bytes([b]) for c, b in byte_alphabet().items()}
+        end, ranks = model["end_of_word_suffix"], {}
+        for token, rank in model["vocab"].items():
+            last = token.endswith(end) and len(token) > len(end)
+            raw = b"".join(plain.get(c, b"?") for c in (token.removesuffix(end) if last else token))
+            if all(b >= 0x80 or chr(b).islower() for b in raw) and (not last or raw[-1] < 0xC0):
+                ranks[raw[:-1] + self.marked(raw[-1]) if last else raw] = rank
+        for byte in range(256):
+            ranks.setdefault(bytes([byte]), len(model["vocab"]) + byte)  # never met in such words
+        self._encode = tiktoken.Encoding("letters", pat_str=".+", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
+
+    @staticmethod
+    def marked(byte: int) -> bytes:
+        return bytes([byte - 0x80 if byte >= 0x80 else byte - 0x20])
+
+    @staticmethod
+    def fits(word: str) -> bool:
+        return word.isalpha() and word.islower() and unicodedata.is_normalized("NFC", word)
+
+    def __call__(self, word: str) -> list[int]:
+        raw = word.encode()
+        return self._encode(raw[:-1] + self.marked(raw[-1]))
+
+
 class WordEncoder:
     """Token ids of texts for a tokenizer that drops white space and never joins across it.
 
     A distinct word is then always encoded alike, so it is encoded once while it is
-    remembered; a full stop or comma that ends a word after a letter is a token of its own.
+    remembered; a full stop or comma that ends a word after a lower-case letter is a token of its own.
     """
 
     def __init__(self, tokenizer: str, cached_words: int = CACHED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side
-        self._tokenizer, self._limit = Tokenizer.from_str(tokenizer), cached_words
+        self._tokenizer, self._letters, self._limit = Tokenizer.from_str(tokenizer), LetterWords(tokenizer), cached_words
         self._forget()
 
     def _forget(self) -> None:
@@ -54,7 +91,9 @@ class WordEncoder:
         """Where each word's ids are remembered, after encoding the new ones."""
         new = list(set(words).difference(self._known))
         if new:
-            ids = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            new.sort(key=LetterWords.fits)
+            other = bisect.bisect_left(new, True, key=LetterWords.fits)
+            ids = [e.ids for e in self._tokenizer.encode_batch_fast(new[:other], add_special_tokens=False)] + list(map(self._letters, new[other:]))
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             self._known.update(zip(new, count(len(self._first))))
             self._first = np.concatenate([self._first, len(self._pool) + np.cumsum(sizes) - sizes])
@@ -72,7 +111,7 @@ class WordEncoder:
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary
-        stop = pc.match_substring_regex(words, r"\p{L}[.,]$")
+        stop = pc.match_substring_regex(words, r"\p{Ll}[.,]$")
         cores = pc.if_else(stop, pc.utf8_slice_codeunits(words, 0, -1), words).dictionary_encode()
         place = self._places([*_STOPS, *cores.dictionary.to_pylist()])
         core = place[len(_STOPS) :][cores.indices.to_numpy()]

@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from streamvault.llm.alignment import _byte_alphabet, align_documents, overlaps
+from streamvault.llm.alignment import byte_alphabet, align_documents, overlaps
 
 # Pieces of text made up for the test: blanks, marks, special tokens' names, characters that one tokenizer changes.
 PARTS = [" ", "  ", "\n", "\t", "a", "The", "tokenizer", "'s", "é", "日本", "▁", "<|endoftext|>", "<0x41>", "</s>", "12", "!?", " ", " ", "İ", "\x1c", "\x00"]
@@ -28,7 +28,7 @@ def test_overlaps(piece):
 
 def test_alignment(spark):
     a_path, b_path = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
-    draw, alphabet = random.Random(3), _byte_alphabet()
+    draw, alphabet = random.Random(3), byte_alphabet()
     texts = [None, "", " ", "one", "a" * 30_000, "long text " * 9_000] + ["".join(draw.choice(PARTS) for _ in range(draw.randint(1, 25))) for _ in range(400)]
     a_model, b_model = Tokenizer.from_file(a_path), sentencepiece.SentencePieceProcessor(model_file=b_path)
     a_model.encode_special_tokens = True

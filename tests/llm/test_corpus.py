@@ -22,7 +22,7 @@ from streamvault.llm.near_copies import drop_near_copies, near_copies
 from streamvault.llm.repeats import remove_repeats
 from streamvault.llm.secret_scan import scan_secrets
 from streamvault.llm.sharding import assign_shards, claim_slots
-from streamvault.llm.token_files import token_round_trip
+from streamvault.llm.token_files import WordEncoder, token_round_trip
 from streamvault.llm.toxicity import learn_toxicity, score_toxicity
 
 # All texts below are made up for the tests, secrets and insults included.
@@ -280,3 +280,17 @@ def test_repeated_ids_in_many_benchmark_blocks(spark):
     benchmark = spark.createDataFrame([("p", "a b c"), ("q", "d e f")], "item_id string, text string")
     got = find_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), benchmark, block_words=1).select("doc_id", "n_words", "n_hit").collect()
     assert sorted(map(tuple, got), key=repr) == sorted([(1, 3, 3), (1, 4, 3), (None, 3, 3), (None, 1, 0)], key=repr)
+
+
+def test_word_encoder_equals_the_tokenizer():
+    """Random texts of awkward characters: marks, capitals that grow when lower-cased, stops, decomposed letters."""
+    with open(vocabulary_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        content = file.read()
+    tokenizer, encoder = Tokenizer.from_str(content), WordEncoder(content, cached_words=500)
+    parts = ["İ", "i", "e\u0301", "\u0301", "é", "É", "ß", "ẞ", "Σ", "ς", "σ", ".", ",", " ", " ", " ", "'s", "The", "house", "ing", "日本", "\u0958", "\u212b", "ﬁ", "1", "½", "ǆ", "ʰ", "ж", "\u1f71", "<|", "|>", "-", "\n", "\u00a0", "ª"]
+    texts = ["".join(DRAW.choice(parts) for _ in range(DRAW.randint(0, 25))) for _ in range(8_000)]
+    for at in range(0, len(texts), 1_000):
+        some = texts[at : at + 1_000]
+        ids, counts = encoder(pa.array(some), end_id=None)
+        for text, got in zip(some, np.split(ids, np.cumsum(counts)[:-1])):
+            assert got.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
