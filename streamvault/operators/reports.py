@@ -124,3 +124,32 @@ def customer_portfolio(customers: DataFrame, policies: DataFrame, claims: DataFr
     return customers.join(held, "customer_id", "left").fillna(zero).select(
         "customer_hash_key", "customer_id", "policies", "premium_total", "claims", "claim_total", "max_risk_score"
     )
+
+
+def _quarter(day: Column) -> Column:
+    """Quarters since the year 0."""
+    return F.year(day) * 4 + F.quarter(day) - 1
+
+
+def claims_triangle(versions: DataFrame, key: str, valuation_date: str) -> DataFrame:
+    """What the claims of each loss quarter were known to cost at every later quarter's end.
+
+    ``versions`` has a claim's ``claim_date`` and ``claim_amount`` as known from ``load_date`` on.
+    Only changes from quarter to quarter are added up, so no claim is repeated for each quarter.
+    """
+    last = _quarter(F.lit(valuation_date).cast("date"))
+    day = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("load_date").cast("timestamp_ntz"))
+    known = versions.where("load_date is not null").withColumn("quarter", _quarter(day)).where(F.col("quarter") <= last)
+    state = F.max(F.struct("load_date", "claim_date", F.coalesce(F.col("claim_amount").cast(MONEY), F.lit(0).cast(MONEY)).alias("amount"))).alias("s")
+    claim = Window.partitionBy(key).orderBy("quarter")
+    steps = known.groupBy(key, "quarter").agg(state).select(
+        "quarter", F.lag("s.amount").over(claim).alias("before"), F.col("s.amount").alias("amount"),
+        F.last("s.claim_date").over(claim.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("loss_date"))
+    steps = steps.where(F.col("loss_date") <= F.lit(valuation_date).cast("date")).withColumn("loss", _quarter(F.col("loss_date")))
+    changes = steps.groupBy("loss", F.greatest("quarter", "loss").alias("quarter")).agg(
+        F.count_if(F.col("before").isNull()).alias("claims"), F.sum(F.col("amount") - F.coalesce("before", F.lit(0).cast(MONEY))).cast(MONEY).alias("change"))
+    cells = changes.select("loss").distinct().withColumn("quarter", F.explode(F.sequence("loss", last)))
+    so_far = Window.partitionBy("loss").orderBy("quarter")
+    return cells.join(changes, ["loss", "quarter"], "left").select(
+        F.make_date((F.col("loss") / 4).cast("int"), F.col("loss") % 4 * 3 + 1, F.lit(1)).alias("loss_quarter"), (F.col("quarter") - F.col("loss")).alias("development"),
+        F.coalesce(F.sum("claims").over(so_far), F.lit(0)).alias("reported"), F.coalesce(F.sum("change").over(so_far).cast("double"), F.lit(0.0)).alias("incurred"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from streamvault.functions.hashing import hash_key
 from streamvault.operators import reports
 from streamvault.operators.history import as_of_day, latest_messages, periods
-from streamvault.plans.policy_jobs import context, flat_batch
+from streamvault.plans.policy_jobs import context, flat_batch, sat_claim
 
 
 def customer_portfolio(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,3 +46,8 @@ def claim_policy_at_loss(spark: SparkSession, folder: str) -> DataFrame:
         "claim_id", "claim_date", "claim_amount", "policy_id", F.col("version.event_timestamp").alias("version_time"),
         "version.policy_type", "version.premium_amount", "version.status",
     )
+
+
+def claims_triangle(spark: SparkSession, folder: str, valuation_date: str = "2024-12-31") -> DataFrame:
+    """Loss development: the claims and cost of each loss quarter as known at every later quarter's end."""
+    return reports.claims_triangle(sat_claim(spark, folder), "claim_hash_key", valuation_date)
