@@ -4,8 +4,8 @@
         [--feeds DIR | --kafka-bootstrap HOST:PORT [--kafka-option k=v ...]] [--incremental] [--gate] [--rescue]
 
 STAGE is ``bronze``, ``flatten``, ``vault``, ``gold`` or ``refresh``.  Tables live
-under ``<base>/<catalog>/<env>/<layer>/<table>``, checkpoints under
-``<base>/<catalog>/<env>/_checkpoints``.  ``--config`` holds
+under ``<base>/<catalog>/<env>``; read them with a ``TableStore`` of that folder, since gold
+tables have versions and compacted tables merged files.  ``--config`` holds
 ``payload_fields.parquet`` and ``quality_rules.parquet``.  Bronze reads topics
 either from envelope files (``--feeds``, files ``feed_<topic>[-<part>].parquet``) or from
 a broker.  The process exits with status 1 when the stage fails.

@@ -1,4 +1,5 @@
 from streamvault.plans import cli
+from streamvault.sources.tables import TableStore
 
 
 def test_stages_run_in_order_and_failures_exit_nonzero(spark, sf0001, scratch):
@@ -7,7 +8,7 @@ def test_stages_run_in_order_and_failures_exit_nonzero(spark, sf0001, scratch):
     assert cli.main(["flatten", *base]) == 0
     assert cli.main(["vault", *base]) == 0
     assert cli.main(["gold", *base]) == 0
-    dims = spark.read.parquet(f"{scratch}/main/dev/gold/dim_policy")
+    dims = TableStore(spark, f"{scratch}/main/dev").read("gold", "dim_policy")
     assert dims.count() > 0
     runs = spark.read.parquet(f"{scratch}/main/dev/audit/pipeline_runs")
     assert {r[0] for r in runs.select("layer").distinct().collect()} == {"bronze", "flatten", "rdv", "gold"}
@@ -41,9 +42,9 @@ def test_flatten_partitioned_by_arrival_day(spark, sf0001, scratch):
 def test_incremental_refresh_twice(spark, sf0001, scratch):
     base = ["--catalog", "main", "--env", "dev", "--base", scratch, "--config", sf0001, "--feeds", sf0001, "--incremental"]
     assert cli.main(["refresh", *base]) == 0
-    first = spark.read.parquet(f"{scratch}/main/dev/gold/fact_policies").collect()
+    first = TableStore(spark, f"{scratch}/main/dev").read("gold", "fact_policies").collect()
     assert cli.main(["refresh", *base]) == 0
-    again = spark.read.parquet(f"{scratch}/main/dev/gold/fact_policies").collect()
+    again = TableStore(spark, f"{scratch}/main/dev").read("gold", "fact_policies").collect()
     assert sorted(map(repr, first)) == sorted(map(repr, again))
     runs = spark.read.parquet(f"{scratch}/main/dev/audit/pipeline_runs").where("layer = 'rdv'")
     latest = runs.groupBy("entity").agg({"ended_at": "max"}).count()
