@@ -6,8 +6,9 @@ occur once are dropped, which leaves little of a corpus.  For the others a suffi
 the text from the anchor on gives, with the common prefixes of neighbours, the intervals of
 suffixes that agree to a depth; what they extend to on the left splits each interval into
 the sets of places where one and the same string stands.  All but the first place go.
-Anchors with very many different texts around them are compared string by string instead,
-spread over all tasks by a hash of the string.
+Equal strings also agree on their second-smallest gram, so what stands around an anchor is
+first divided by it: a common line in ever new surroundings then falls into pieces that are
+mostly equal, and of equal pieces only the first is compared.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ LENGTH, GRAM = 100, 32
 SPAN = LENGTH - GRAM + 1  # grams in a string, and places before an anchor where its strings may start
 CHUNK = 1 << 20  # bytes of text hashed at once; the hashes take about 50 times as much
 GROUP_ROWS = 50_000
-CROWD = 1_000  # distinct contexts of an anchor that one task compares
+PIECE_ROWS = 4_000  # contexts divided at once
+_LOW = np.uint64((1 << 24) - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -54,15 +56,14 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     if len(data) < LENGTH:
         return (np.empty(0, np.uint64), *(np.empty(0, np.int64),) * 3)
     hashes = gram_hashes(data)
-    low = np.uint64((1 << 24) - 1)
-    least = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
+    least = (hashes & ~_LOW) | np.arange(len(hashes), dtype=np.uint64)
     for size in (1, 2, 4, 8, 16, 32):
         least = np.minimum(least[:-size], least[size:])
     least = np.minimum(least[: len(data) - LENGTH + 1], least[SPAN - 64 :])
     start = np.arange(len(least))
     document = np.searchsorted(ends, start, side="right")
     inside = start + LENGTH <= ends[document]
-    start, place, document = start[inside], (least[inside] & low).astype(np.int64), document[inside]
+    start, place, document = start[inside], (least[inside] & _LOW).astype(np.int64), document[inside]
     first = np.flatnonzero((np.diff(place, prepend=-1) != 0) | (np.diff(document, prepend=-1) != 0))
     return hashes[place[first]], place[first], start[first], start[np.append(first[1:], len(start)) - 1] if len(start) else start
 
@@ -98,13 +99,58 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _aligned(before: np.ndarray, sizes: np.ndarray, texts: list[bytes]) -> np.ndarray:
+    """One row of bytes per context, with all anchors in column ``SPAN - 1``."""
+    table = np.zeros((len(texts), SPAN - 1 + LENGTH + 4), np.uint8)
+    at = np.repeat(np.arange(len(texts)) * table.shape[1] + SPAN - 1 - before - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+    table.reshape(-1)[at] = np.frombuffer(b"".join(texts), np.uint8)
+    return table
+
+
+def second_grams(before: np.ndarray, texts: list[bytes]) -> np.ndarray:
+    """Hash of the second-smallest gram of each string, by context and distance before the anchor.
+
+    Defined only for the distances at which the context has a string.
+    """
+    table = _aligned(before, np.fromiter(map(len, texts), np.int64, len(texts)), texts)
+    hashes = gram_hashes(np.append(table.reshape(-1), np.zeros(GRAM, np.uint8)))[: table.size].reshape(table.shape)
+    ranked = (hashes & ~_LOW) | np.arange(table.shape[1], dtype=np.uint64)
+    least = np.full((len(texts), SPAN), np.iinfo(np.uint64).max)
+    least[:, 1:] = np.minimum.accumulate(ranked[:, SPAN - 2 :: -1], axis=1)
+    right = np.minimum.accumulate(ranked[:, SPAN : 2 * SPAN - 1], axis=1)
+    least[:, :-1] = np.minimum(least[:, :-1], right[:, ::-1])
+    return np.take_along_axis(hashes, (least & _LOW).astype(np.int64), axis=1)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Contexts divided into runs of strings with the same second-smallest gram, which becomes part of the anchor."""
+    for batch in batches:
+        for part in (batch.slice(at, PIECE_ROWS) for at in range(0, batch.num_rows, PIECE_ROWS)):
+            before, texts = part.column("before").to_numpy().astype(np.int64), part.column("context").to_pylist()
+            counts = np.fromiter(map(len, texts), np.int64, len(texts)) - LENGTH + 1
+            row = np.repeat(np.arange(len(texts)), counts)
+            at = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            second = second_grams(before, texts)[row, before[row] - at]
+            first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (second != np.roll(second, 1)))
+            last = at[np.append(first[1:], len(row)) - 1]
+            row, at, second = row[first], at[first], second[first]
+            anchor = _mixed(part.column("anchor").to_numpy().view(np.uint64)[row] * np.uint64(3) + second)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(anchor.view(np.int64)),
+                    part.column("doc_id").take(pa.array(row)),
+                    pa.array(part.column("start").to_numpy()[row] + at),
+                    pa.array((before[row] - at).astype(np.int32)),
+                    pa.array([texts[r][a : b + LENGTH] for r, a, b in zip(row.tolist(), at.tolist(), last.tolist())], pa.binary()),
+                ],
+                ["anchor", "doc_id", "start", "before", "context"],
+            )
+
+
 def repeated_strings(before: np.ndarray, texts: list[bytes], anchor: np.ndarray) -> np.ndarray:
     """For contexts in reading order: which strings stand in an earlier one, by context and distance before the anchor."""
-    count, width = len(texts), SPAN - 1 + LENGTH
-    table = np.zeros((count, width + 4), np.uint8)
-    sizes = np.fromiter(map(len, texts), np.int64, count)
-    at = np.repeat(np.arange(count) * table.shape[1] + SPAN - 1 - before - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-    table.reshape(-1)[at] = np.frombuffer(b"".join(texts), np.uint8)
+    count, sizes = len(texts), np.fromiter(map(len, texts), np.int64, len(texts))
+    table = _aligned(before, sizes, texts)
     ahead = np.ascontiguousarray(table[:, SPAN - 1 : SPAN - 1 + 104])
     ahead[:, LENGTH:] = 0
     words = ahead.view(">u8").astype(np.uint64)
@@ -157,17 +203,22 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield stretches(pa.Table.from_batches(held))
 
 
-def _repeated_one_by_one(contexts: DataFrame) -> DataFrame:
-    """The places of all strings of the contexts that stand earlier, found by a hash of each string."""
-    at = F.explode(F.sequence(F.lit(0), F.octet_length("context") - LENGTH)).alias("at")
-    strings = contexts.select("doc_id", "start", "context", at)
-    strings = saved(strings.select(F.xxhash64(F.expr(f"substring(context, at + 1, {LENGTH})")).alias("string"), "doc_id", (F.col("start") + F.col("at")).alias("start")), "crowded-strings")
-    first = saved(strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").select("string", "first"), "first-strings")
-    again = strings.join(first, "string").where(F.struct("doc_id", "start") != F.col("first"))
-    return again.select("doc_id", "start", (F.col("start") + LENGTH).alias("end"))
+def _compare_equal(contexts: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The stretches of all contexts that equal an earlier one, and the distinct contexts that are left to compare.
 
+    Copies are compared without their texts.  An anchor with one distinct context has
+    nothing left to compare, so only the others' texts are moved, one of each.
+    """
+    end = F.col("start") + F.octet_length("context")
+    found = saved(contexts.withColumns({"same": F.xxhash64("before", "context"), "end": end}), name)
+    first = saved(found.groupBy("anchor", "same").agg(F.min(F.struct("doc_id", "start")).alias("first")), f"{name}-first")
+    copies = found.select("anchor", "same", "doc_id", "start", "end").join(first, ["anchor", "same"]).where(F.struct("doc_id", "start") != F.col("first"))
+    varied = saved(key_bitmap(first.groupBy("anchor").count().where("count > 1"), "anchor"), f"{name}-varied")
+    left = may_hold(found, F.col("anchor"), varied).groupBy("anchor", "same").agg(F.min(F.struct("doc_id", "start", "before", "context")).alias("first"))
+    return copies.select("doc_id", "start", "end"), left.select("anchor", "first.doc_id", "first.start", "first.before", "first.context")
 
-def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", crowd: int = CROWD) -> DataFrame:
+
+def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, start, end``: byte stretches covered by 100-byte strings that stand earlier; they may overlap.
 
     Earlier means in a document with a smaller id, or further left in the same one.
@@ -176,21 +227,10 @@ def repeated_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     often = rows.mapInArrow(_anchor_hashes, "anchor long").groupBy("anchor").count().where("count > 1")
     shared = saved(key_bitmap(often, "anchor"), "shared-anchors")
     context = "anchor long, doc_id long, start long, before int, context binary"
-    found = may_hold(rows.mapInArrow(_contexts, context), F.col("anchor"), shared)
-    end = F.col("start") + F.octet_length("context")
-    found = saved(found.withColumns({"same": F.xxhash64("anchor", "before", "context"), "end": end}), "anchor-contexts")
-    # Of equal contexts all but the first are covered whole; their places are compared without their texts.
-    first = saved(found.groupBy("same").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.min("anchor").alias("anchor")), "first-contexts")
-    copies = found.select("same", "doc_id", "start", "end").join(first.select("same", "first"), "same").where(F.struct("doc_id", "start") != F.col("first"))
-    # An anchor with one distinct context has nothing left to compare, so only the others' texts are moved, one of each.
-    contexts = saved(first.groupBy("anchor").count().where("count > 1"), "contexts-by-anchor")
-    varied = saved(key_bitmap(contexts, "anchor"), "varied-anchors")
-    crowded = saved(key_bitmap(contexts.where(F.col("count") > crowd), "anchor"), "crowded-anchors")
-    firsts = may_hold(found, F.col("anchor"), varied).groupBy("same").agg(F.min(F.struct("doc_id", "start", "anchor", "before", "context")).alias("first"))
-    firsts = saved(firsts.select("first.anchor", "first.doc_id", "first.start", "first.before", "first.context"), "distinct-contexts")
-    few = may_hold(firsts, F.col("anchor"), crowded, keep=False).repartition("anchor").sortWithinPartitions("anchor")
-    found = few.mapInArrow(_repeats, "doc_id long, start long, end long").unionByName(_repeated_one_by_one(may_hold(firsts, F.col("anchor"), crowded)))
-    return found.unionByName(copies.select("doc_id", "start", "end"))
+    copies, contexts = _compare_equal(may_hold(rows.mapInArrow(_contexts, context), F.col("anchor"), shared), "contexts")
+    equal_pieces, pieces = _compare_equal(contexts.mapInArrow(_pieces, context), "pieces")
+    found = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_repeats, "doc_id long, start long, end long")
+    return found.unionByName(copies).unionByName(equal_pieces)
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,14 +249,14 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "n_bytes": pa.array(sizes, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64()), "kept_sha256": pa.array(digests, pa.string())})
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", crowd: int = CROWD) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """What is left of each text: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``, one row per input row.
 
     NULL counts as empty.  Ids are integers and should be unique: rows that repeat one share
     their removed stretches, and equal rows count as one document.  Only texts that may have such stretches are shuffled.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    stretches = repeated_stretches(docs, id_col, text_col, crowd).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("s"))
+    stretches = repeated_stretches(docs, id_col, text_col).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("s"))
     stretches = saved(stretches.select("doc_id", F.col("s.start").alias("starts"), F.col("s.end").alias("ends")), "repeated-stretches")
     hit = saved(key_bitmap(stretches, "doc_id"), "texts-with-repeats")
     key = F.coalesce("doc_id", F.lit(-1))

@@ -81,11 +81,12 @@ def test_near_copies(docs, empty):
     assert near_copies(empty).count() == 0
 
 
-@pytest.mark.parametrize("crowd", [1_000, 1])
-def test_repeats(docs, empty, crowd):
+def check_repeats(spark, texts):
+    """Compare with marking every 100-byte string that was seen before."""
     seen = set()
-    got = {r["doc_id"]: r for r in remove_repeats(docs, crowd=crowd).collect()}
-    for i, text in enumerate(TEXTS):
+    rows = spark.createDataFrame([(i * 3, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in remove_repeats(rows).collect()}
+    for i, text in enumerate(texts):
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
         for at in range(len(data) - 99):
@@ -94,23 +95,24 @@ def test_repeats(docs, empty, crowd):
             seen.add(data[at : at + 100])
         left = np.frombuffer(data, np.uint8)[~gone].tobytes()
         assert (got[i * 3]["n_removed"], got[i * 3]["kept_sha256"]) == (gone.sum(), hashlib.sha256(left).hexdigest())
-    assert remove_repeats(empty, crowd=crowd).count() == 0
 
 
-def test_common_line_is_spread(spark, monkeypatch):
-    """A line in ever new surroundings brings no more of its contexts into one task than allowed."""
-    line = prose(40)
-    rows = [(i, f"{prose(30)} {line} {prose(30)}") for i in range(300)]
-    compare = repeats._repeats
+def test_repeats(spark, empty):
+    check_repeats(spark, TEXTS)
+    assert remove_repeats(empty).count() == 0
+
+
+def test_repeats_of_a_common_line(spark):
+    """A line in ever new surroundings, a few of which repeat in part."""
+    line, near = prose(40), [prose(12) for _ in range(8)]
+    check_repeats(spark, [f"{prose(20)} {DRAW.choice(near)} {line} {DRAW.choice(near)} {prose(20)}" for _ in range(300)])
 
-    def bounded(batches):
-        for batch in batches:
-            assert np.unique(batch.column("anchor").to_numpy(), return_counts=True)[1].max(initial=0) <= 100
-            yield from compare(iter([batch]))
 
-    monkeypatch.setattr(repeats, "_repeats", bounded)
-    removed = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), crowd=100)
-    assert removed.where("n_removed >= 100").count() == len(rows) - 1
+def test_repeats_in_a_text_cut_into_parts(spark):
+    """Texts over a megabyte are hashed in parts; a passage across the cut is found all the same."""
+    cut = repeats.CHUNK
+    passage, filler = prose(60), "".join(DRAW.choices("abcdefghij ", k=cut + 5_000))
+    check_repeats(spark, [f"{prose(30)} {passage}", filler[: cut - 150] + passage + filler[cut - 150 :]])
 
 
 @pytest.mark.parametrize("block_words", [2_000_000, 5])
