@@ -5,13 +5,16 @@ Each is a function of ``(spark, folder)``, as in :mod:`streamvault.plans.policy_
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamvault.functions.hashing import hash_key
 from streamvault.operators import reports
 from streamvault.operators.history import as_of_day, latest_messages, periods
-from streamvault.plans.policy_jobs import context, flat_batch, sat_claim
+from streamvault.operators.lineage import key_messages, value_messages
+from streamvault.plans.policy_jobs import context, flat_batch, sat_claim, typed_feeds
 
 
 def customer_portfolio(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +54,27 @@ def claim_policy_at_loss(spark: SparkSession, folder: str) -> DataFrame:
 def claims_triangle(spark: SparkSession, folder: str, valuation_date: str = "2024-12-31") -> DataFrame:
     """Loss development: the claims and cost of each loss quarter as known at every later quarter's end."""
     return reports.claims_triangle(sat_claim(spark, folder), "claim_hash_key", valuation_date)
+
+
+def gold_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every gold row traced to its messages, for audits and for replaying a suspicious value.
+
+    Part ``values`` names the message behind each entity's attributes or measures, part
+    ``keys`` the first one that brought the keys of each link row that a fact uses.
+    """
+    ctx = context(spark, folder, "lineage")
+    tables: dict[str, list[str]] = {}
+    for gold in (*ctx.model.dimensions, *ctx.model.facts):
+        tables.setdefault(ctx.model.hub(gold.hub).topic, []).append(gold.table)
+    typed = typed_feeds(ctx, folder, tables)
+
+    def traced(names: list[str], part: str, topic: str, found: DataFrame) -> DataFrame:
+        table = F.explode(F.array(*[F.lit(n) for n in names])).alias("table_name")
+        return found.select(table, F.lit(part).alias("part"), "business_key", F.lit(topic).alias("topic"), "partition", "offset", "arrived_at")
+
+    parts = [traced(names, "values", topic, value_messages(typed[topic], ctx.model.topic(topic).business_key)) for topic, names in tables.items()]
+    for fact in ctx.model.facts:
+        if fact.link:
+            link = ctx.model.link(fact.link)
+            parts.append(traced([fact.table], "keys", link.topic, key_messages(typed[link.topic], link)))
+    return reduce(DataFrame.unionByName, parts)

@@ -9,6 +9,7 @@ import pytest
 
 from streamvault.operators.history import periods
 from streamvault.plans import policy_history as jobs
+from streamvault.plans.policy_jobs import gold_tables
 from tests import brute
 
 
@@ -96,3 +97,41 @@ def test_claim_policy_at_loss(spark, folder):
     rows = jobs.claim_policy_at_loss(spark, folder).collect()
     assert len(rows) == len(want) and {r[0]: tuple(r)[1:] for r in rows} == want
     assert any(w[3] for w in want.values())
+
+
+def _messages(folder, topic):
+    fields = pd.read_parquet(f"{folder}/payload_fields.parquet")
+    fields = [(r.field_name, r.field_type) for r in fields[fields.topic == topic].sort_values("position").itertuples()]
+    return sorted(brute.flatten(pd.read_parquet(f"{folder}/feed_{topic}.parquet"), fields), key=lambda r: (r["kafka_timestamp"], r["partition"], r["offset"]))
+
+
+def test_gold_lineage(spark, folder):
+    want = set()
+    for topic, tables, own, others in (
+        ("customers", ["dim_customer"], "customer_id", None),
+        ("agents", ["dim_agent"], "agent_id", None),
+        ("policies", ["dim_policy", "fact_policies"], "policy_id", ["customer_id", "agent_id"]),
+        ("claims", ["fact_claims"], "claim_id", ["policy_id"]),
+        ("booking_line", ["fact_bookings"], "booking_id", ["policy_id"]),
+    ):
+        for key, row in _current(folder, topic, own).items():
+            want |= {(table, "values", key, topic, row["partition"], row["offset"]) for table in tables}
+        first = {}
+        for row in _messages(folder, topic) if others else ():
+            if row[own] is not None:
+                first.setdefault((row[own], *[row[c] for c in others]), row)
+        kept = {}
+        for keys, row in first.items():
+            rank = [(k is not None, brute.md5(k) or "") for k in keys[1:]]
+            link = brute.concat_hash(keys)
+            kept[link] = min(kept.get(link, (rank, row)), (rank, row), key=lambda r: r[0])
+        want |= {(tables[-1], "keys", row[own], topic, row["partition"], row["offset"]) for _, row in kept.values()}
+    got = jobs.gold_lineage(spark, folder).collect()
+    assert len(got) == len(want) and {tuple(r)[:6] for r in got} == want
+
+
+def test_gold_lineage_has_a_row_for_each_gold_row(spark, odd):
+    traced = {(r["table_name"], r["part"]): r["count"] for r in jobs.gold_lineage(spark, odd).groupBy("table_name", "part").count().collect()}
+    ctx = gold_tables(spark, odd, ["fact_policies", "dim_policy"], "lineage_test")
+    for table, part in (("dim_policy", "values"), ("dim_customer", "values"), ("dim_agent", "values"), ("fact_policies", "keys")):
+        assert traced[table, part] == ctx.store.read("gold", table).count()
