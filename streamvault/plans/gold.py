@@ -12,14 +12,21 @@ from streamvault.sources.tables import TableStore
 GOLD = "gold"
 
 
-def build_dimension(store: TableStore, model: VaultModel, table: str) -> DataFrame:
+def _of(rows: DataFrame, entities: DataFrame | None, hash_key: str) -> DataFrame:
+    return rows if entities is None else rows.join(entities, hash_key, "left_semi")
+
+
+def build_dimension(store: TableStore, model: VaultModel, table: str, entities: DataFrame | None = None) -> DataFrame:
+    """A dimension from its hub and latest satellite rows; with ``entities``, only the rows of these hash keys."""
     spec = model.dimension(table)
     hub = model.hub(spec.hub)
-    return dimension(read_vault(store, model, hub.table), hub, store.read(VAULT, spec.satellite), spec)
+    return dimension(_of(read_vault(store, model, hub.table), entities, hub.hash_key), hub, _of(store.read(VAULT, spec.satellite), entities, hub.hash_key), spec)
 
 
-def build_fact(store: TableStore, model: VaultModel, table: str, dimensions: dict[str, DataFrame] | None = None) -> DataFrame:
-    """A fact from its hub, latest satellite rows, link and (stored) dimensions."""
+def build_fact(
+    store: TableStore, model: VaultModel, table: str, dimensions: dict[str, DataFrame] | None = None, entities: DataFrame | None = None
+) -> DataFrame:
+    """A fact from its hub, latest satellite rows, link and (stored) dimensions; with ``entities``, only the rows of these hash keys."""
     spec = model.fact(table)
     hub = model.hub(spec.hub)
     link_df = link_spec = None
@@ -27,7 +34,7 @@ def build_fact(store: TableStore, model: VaultModel, table: str, dimensions: dic
     keys: dict[str, str] = {}
     if spec.link is not None:
         link_spec = model.link(spec.link)
-        link_df = read_vault(store, model, spec.link, VAULT)
+        link_df = _of(read_vault(store, model, spec.link, VAULT), entities, link_spec.own_hash_key)
         for fd in spec.dimensions:
             dim_hub = model.hub(model.dimension(fd.dimension).hub)
             keys[fd.dimension] = dim_hub.hash_key
@@ -38,9 +45,9 @@ def build_fact(store: TableStore, model: VaultModel, table: str, dimensions: dic
                 given = store.spark.createDataFrame([], f"{dim_hub.hash_key} string")
             dims[fd.dimension] = given
     return fact(
-        read_vault(store, model, hub.table),
+        _of(read_vault(store, model, hub.table), entities, hub.hash_key),
         hub,
-        store.read(VAULT, spec.satellite),
+        _of(store.read(VAULT, spec.satellite), entities, hub.hash_key),
         spec,
         link_df,
         link_spec,

@@ -30,6 +30,7 @@ from streamvault.operators.vault import satellite_rows
 from streamvault.functions.hashing import hash_key
 from streamvault.plans.audit import AUDIT, CHANGES, CHECKS, LOADS, AuditLog
 from streamvault.plans.gold import GOLD
+from streamvault.plans.gold_refresh import refresh_gold
 from streamvault.plans.policy_model import GOLD_ORDER, PAYMENTS, TOPIC_ORDER, vault_model
 from streamvault.plans.loads import VAULT, LoadResult, counters_kept, run_concurrently, load_hub, load_link, load_satellite, load_topics, read_satellite, read_vault
 from streamvault.plans.stages import (
@@ -84,13 +85,15 @@ def all_feeds(spark: SparkSession, folder: str, topics: Iterable[str] = TOPIC_OR
     return out
 
 
-def typed_feeds(ctx: StageContext, folder: str, topics: Iterable[str], before: str | None = None) -> dict[str, DataFrame]:
-    """The topics' typed rows (that arrived before ``before``), stored so that several loads share one parse."""
+def typed_feeds(ctx: StageContext, folder: str, topics: Iterable[str], before: str | None = None, since: str | None = None) -> dict[str, DataFrame]:
+    """The topics' typed rows (that arrived from ``since`` on and before ``before``), stored so that several loads share one parse."""
     needless = ("key", "raw_json", "topic")
 
     def store(topic: str) -> DataFrame:
         flat = flat_batch(ctx, folder, topic).drop(*needless)
         name = f"{topic}-{ctx.load_seq}"
+        if since:
+            flat = flat.where(F.col("kafka_timestamp") >= utc_timestamp(since))
         ctx.store.append(flat.where(F.col("kafka_timestamp") < utc_timestamp(before)) if before else flat, "typed", name)
         return ctx.store.read("typed", name)
 
@@ -99,9 +102,9 @@ def typed_feeds(ctx: StageContext, folder: str, topics: Iterable[str], before: s
         return dict(zip(topics, pool.map(store, topics)))
 
 
-def load_vault(ctx: StageContext, folder: str, topics: Iterable[str], before: str | None = None) -> StageContext:
-    """Load hub, satellites and links of each topic from its feed, concurrently; with ``before``, from what had arrived by then."""
-    flats = typed_feeds(ctx, folder, topics, before)
+def load_vault(ctx: StageContext, folder: str, topics: Iterable[str], before: str | None = None, since: str | None = None) -> StageContext:
+    """Load hub, satellites and links of each topic from its feed, concurrently; ``since`` and ``before`` bound the arrival times."""
+    flats = typed_feeds(ctx, folder, topics, before, since)
     ctx.load_seq += 1
     results = load_topics(ctx.store, flats, ctx.model, utc_timestamp(ctx.load_time), ctx.load_seq)
     for r in results.values():
@@ -642,6 +645,22 @@ def gold_stage_job(spark: SparkSession, folder: str) -> DataFrame:
     return gold_stage(ctx)
 
 
+def gold_incremental_refresh(spark: SparkSession, folder: str, cuts: tuple[str, ...] = (DEFAULT_CUT,)) -> DataFrame:
+    """Gold built from what had arrived by the first of ``cuts``, then brought up to date after loading each later slice.
+
+    Returns what the last refresh changed in each gold table.
+    """
+    ctx = context(spark, folder, "gold_refresh", load_time=cuts[0], with_rules=True)
+    load_vault(ctx, folder, ctx.topics(), before=cuts[0])
+    rebuild_gold(ctx, [g.table for g in (*ctx.model.dimensions, *ctx.model.facts)])
+    for since, before in zip(cuts, (*cuts[1:], None)):
+        last_seq, last_time = ctx.load_seq, ctx.load_time
+        ctx.load_time = before or DEFAULT_LOAD_TIME
+        load_vault(ctx, folder, ctx.topics(), before, since)
+        report = refresh_gold(ctx, last_seq, last_time)
+    return report
+
+
 def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Topics to gold as one refresh: the four stages in order."""
     ctx = stage_context(spark, folder, "refresh")
