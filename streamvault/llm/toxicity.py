@@ -25,7 +25,7 @@ SAMPLE_DOCS = 10_000
 BEGINNINGS = 4, 6  # letters by which related words are recognized
 MIN_LIFT = 4.0  # of a typical beginning: share of toxic documents with it, against ordinary ones
 LEAST_TYPICAL, MOST_TYPICAL = 10, 1_000  # beginnings
-TOXIC_WORDS, ORDINARY_WORDS = 3_000, 20_000
+TOXIC_WORDS, ORDINARY_WORDS = 3_000, 8_000
 WINDOW_WORDS = 3
 GAP = " " * 6  # before each word, long enough for a match to begin there rather than inside a word
 END = "\n" * 8  # zstandard looks for no match in the last bytes
