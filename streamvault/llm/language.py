@@ -9,8 +9,6 @@ expectation-maximisation from labelled documents.
 from __future__ import annotations
 
 import re
-import sys
-import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,9 +25,7 @@ SAMPLE_DOCS = 1_500
 ROUNDS = 3
 CACHED_WORDS = 250_000
 SCORED_BYTES = 1 << 20  # bytes of text whose new words are scored at once
-#: Signs that Python counts among word characters, though they are numbers, such as fractions.
-_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isdecimal() and unicodedata.category(c)[0] != "L")
-_WORD = re.compile(rf"[^\W\d_{_SIGNS}]{{1,24}}")  # letters only; a longer word is scored in runs of 24
+_WORD = re.compile(r"[^\W\d_]{1,24}")  # a longer word is scored in runs of 24
 _SCALE = 16.0  # each byte's factor is scaled up by this, so that long words don't underflow
 _PSEUDO_COUNT = 0.01
 
@@ -45,6 +41,14 @@ def vocabulary(model_path: str) -> list[bytes]:
     return sorted(pieces)
 
 
+def letter_words(text: str) -> list[str]:
+    """Runs of letters in lower case, cut after 24."""
+    words = _WORD.findall(text.lower())
+    if words and not "".join(words).isalpha():  # the pattern also takes signs for numbers, such as fractions
+        words = _WORD.findall("".join(c if c.isalpha() else " " for c in text.lower()))
+    return words
+
+
 class Lattice:
     """Finds the pieces at every place of words and sums over all segmentations."""
 
@@ -114,7 +118,7 @@ class Scorer:
 
     def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Per text: its number of words, and its log-likelihood in each language."""
-        words = [_WORD.findall(t.lower()) if t else [] for t in texts]
+        words = [letter_words(t) if t else [] for t in texts]
         if len(self._known) > self._limit:
             self._known, self._rows = {}, self._rows[:0]
         new = list({w for ws in words for w in ws}.difference(self._known))

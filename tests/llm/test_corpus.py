@@ -17,7 +17,7 @@ from streamvault.llm.bpe_tree import TreeCodec, encode_documents
 from streamvault.llm.decontaminate import drop_contaminated, find_overlaps, words_of
 from streamvault.llm.exact_copies import drop_copies, exact_copies
 from streamvault.llm.huffman import Code, code_lengths
-from streamvault.llm.language import Lattice, detect_language, learn_languages, vocabulary
+from streamvault.llm.language import Lattice, detect_language, learn_languages, letter_words, vocabulary
 from streamvault.llm.near_copies import drop_near_copies, near_copies
 from streamvault.llm.repeats import remove_repeats
 from streamvault.llm.secret_scan import scan_secrets
@@ -296,3 +296,9 @@ def test_word_encoder_equals_the_tokenizer():
         ids, counts = encoder(pa.array(some), end_id=None)
         for text, got in zip(some, np.split(ids, np.cumsum(counts)[:-1])):
             assert got.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
+def test_words_of_letters_alone():
+    """Signs for numbers part words like any other sign; runs of 24 letters are counted between them."""
+    assert letter_words("Ab½c ² Ⅷ x_9y É٣漢字 " + "z" * 30) == ["ab", "c", "x", "y", "é", "漢字", "z" * 24, "z" * 6]
+    assert letter_words("½ 12 !") == letter_words("") == []
