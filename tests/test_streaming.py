@@ -1,4 +1,6 @@
 import datetime as dt
+import glob
+import shutil
 import time
 from unittest.mock import MagicMock
 
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from streamvault.operators.flatten import ENVELOPE_SCHEMA, flatten
 from streamvault.plans import policy_jobs as jobs
 from streamvault.plans.stages import bronze_stage, flatten_stage, gold_stage, vault_stage
-from streamvault.sources.feeds import read_feed, stream_files, stream_kafka
+from streamvault.sources.feeds import read_feed, stream_feed, stream_files, stream_kafka
 from streamvault.sources.tables import TableStore
 from streamvault.streaming.layers import bronze_writer
 from streamvault.streaming.runner import run_streams
@@ -38,6 +40,22 @@ def test_counts_cover_every_micro_batch(spark, sf001, scratch):
     assert store.read("bronze", "claims").exceptAll(feed).count() == 0
 
 
+def test_feed_streams_from_files_and_folders(spark, scratch):
+    """A feed may be one file, a folder of files, or several of both; other topics stay out."""
+    rows = [("k", claim_event(claim_id=f"made-up-{i}"), 0, i, at("2024-03-01 10:00:01")) for i in range(9)]
+    envelopes(spark, rows[:4]).repartition(2).write.parquet(f"{scratch}/feed_claims.parquet")
+    envelopes(spark, rows[4:6]).write.parquet(f"{scratch}/feed_claims-2.parquet")
+    envelopes(spark, rows[6:8]).coalesce(1).write.parquet(f"{scratch}/one_file")
+    shutil.copy(glob.glob(f"{scratch}/one_file/part-*")[0], f"{scratch}/feed_claims-3.parquet")
+    envelopes(spark, rows[8:]).write.parquet(f"{scratch}/feed_claims_closed.parquet")
+    store = TableStore(spark, f"{scratch}/store")
+    run = run_streams(spark, {"claims": lambda: bronze_writer(store, stream_feed(spark, scratch, "claims"), "claims")})["claims"]
+    assert (run.status, run.records_in) == ("SUCCESS", 8)
+    assert sorted(r["offset"] for r in store.read("bronze", "claims").collect()) == list(range(8))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        stream_feed(spark, f"{scratch}/missing", "claims")
+
+
 def test_restart_resumes_without_duplicates(spark, sf001, scratch):
     ctx = jobs.stage_context(spark, sf001, "restart_test")
     feed = read_feed(spark, sf001, "booking_line")
