@@ -50,7 +50,8 @@ ORDER_LINE_LINK = LinkSpec(
 
 def order_line_link(spark: SparkSession, folder: str, load_time: str = DEFAULT_LOAD_TIME) -> DataFrame:
     """Distinct (order, part, supplier) combinations of ``lineitem`` as a link; keys as decimal text."""
-    lines = read_table(spark, folder, "lineitem").select(
+    # Hardly any line repeats, so grouping before the shuffle would only hold a whole file split's keys in memory.
+    lines = read_table(spark, folder, "lineitem").select("l_orderkey", "l_partkey", "l_suppkey").repartition("l_orderkey").select(
         *[F.col(c).cast("string").alias(c) for c in ("l_orderkey", "l_partkey", "l_suppkey")]
     )
     return link_rows(lines, ORDER_LINE_LINK, utc_timestamp(load_time), "KAFKA")

@@ -74,3 +74,11 @@ def test_vault_tables_match_sql(spark, sf001, name):
     const, feed = VAULT_SQL[name]
     got = [tuple(r) for r in getattr(jobs, name)(spark, sf001).collect()]
     assert _same(got, _duck(sf001, getattr(jobs, const), [feed]))
+
+
+def test_order_lines_are_grouped_after_they_are_dealt_out(spark, scratch):
+    """Grouping in the tasks that read would need memory for all keys of a file's split."""
+    spark.range(50).selectExpr("id % 9 l_orderkey", "id % 7 l_partkey", "id % 2 l_suppkey").write.parquet(f"{scratch}/lineitem.parquet")
+    links = order_line_link(spark, scratch)
+    assert "Aggregate" not in links._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+    assert links.count() == len({(i % 9, i % 7, i % 2) for i in range(50)})
