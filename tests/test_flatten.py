@@ -61,7 +61,7 @@ def _edge_rows(spark):
     return envelopes(
         spark,
         [
-            ("CLM-001", claim_event(), 0, 1, t),
+            ("CLM-001", claim_event(claim_id="CLM-001", claim_amount=4200.0, claim_date="2023-11-18", event_timestamp="2023-11-20T16:45:30"), 0, 1, t),
             ("CLM-002", "{bad", 0, 2, t),
             ("CLM-003", '[{"claim_id":"CLM-003"}]', 0, 3, t),
             ("CLM-004", "", 0, 4, t),
