@@ -52,6 +52,12 @@ def test_each_payload_parsed_once_and_scans_pruned(spark, sf001):
         assert "key:binary" not in plan
 
 
+def test_links_are_shuffled_once(spark, sf001):
+    ctx = jobs.context(spark, sf001, "plan_link")
+    link = ctx.model.links_of_topic("claims")[0]
+    assert _plan(link_rows(jobs.flat_batch(ctx, sf001, "claims"), link, utc_timestamp("2025-04-01"), "KAFKA")).count("Exchange hashpartitioning") == 1
+
+
 def test_filters_reach_the_scan(spark, sf001):
     from pyspark.sql import functions as F
 
