@@ -12,6 +12,7 @@ ROWS_OF = {  # jobs that return a row for every message of these topics
 JOBS = [
     *ROWS_OF,
     "dq_flatten_checks",
+    "audit_pipeline_runs",
 ]
 
 
