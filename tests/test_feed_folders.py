@@ -13,6 +13,7 @@ JOBS = [
     *ROWS_OF,
     "dq_flatten_checks",
     "audit_pipeline_runs",
+    "claim_burst_alerts",
 ]
 
 
