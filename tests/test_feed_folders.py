@@ -8,6 +8,7 @@ from streamvault.plans import alert_jobs, policy_jobs
 from streamvault.plans.policy_model import TOPIC_ORDER
 
 ROWS_OF = {  # jobs that return a row for every message of these topics
+    "flatten_agents": ["agents"],
 }
 JOBS = [
     *ROWS_OF,
