@@ -10,6 +10,7 @@ from streamvault.plans.policy_model import TOPIC_ORDER
 ROWS_OF = {  # jobs that return a row for every message of these topics
     "flatten_agents": ["agents"],
     "flatten_booking_line": ["booking_line"],
+    "flatten_claims": ["claims"],
 }
 JOBS = [
     *ROWS_OF,
