@@ -11,6 +11,7 @@ ROWS_OF = {  # jobs that return a row for every message of these topics
     "flatten_agents": ["agents"],
     "flatten_booking_line": ["booking_line"],
     "flatten_claims": ["claims"],
+    "flatten_customers": ["customers"],
 }
 JOBS = [
     *ROWS_OF,
