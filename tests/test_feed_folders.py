@@ -12,6 +12,7 @@ ROWS_OF = {  # jobs that return a row for every message of these topics
     "flatten_booking_line": ["booking_line"],
     "flatten_claims": ["claims"],
     "flatten_customers": ["customers"],
+    "flatten_policies": ["policies"],
 }
 JOBS = [
     *ROWS_OF,
