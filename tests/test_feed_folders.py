@@ -13,6 +13,7 @@ ROWS_OF = {  # jobs that return a row for every message of these topics
     "flatten_claims": ["claims"],
     "flatten_customers": ["customers"],
     "flatten_policies": ["policies"],
+    "flatten_risk_assessment": ["risk_assessment"],
 }
 JOBS = [
     *ROWS_OF,
