@@ -21,6 +21,7 @@ JOBS = [
     "audit_pipeline_runs",
     "claim_burst_alerts",
     "end_to_end_refresh",
+    "flatten_stage_job",
 ]
 
 
