@@ -22,6 +22,7 @@ JOBS = [
     "claim_burst_alerts",
     "end_to_end_refresh",
     "flatten_stage_job",
+    "gold_stage_job",
 ]
 
 
