@@ -23,6 +23,7 @@ JOBS = [
     "end_to_end_refresh",
     "flatten_stage_job",
     "gold_stage_job",
+    "late_message_alerts",
 ]
 
 
