@@ -24,6 +24,7 @@ JOBS = [
     "flatten_stage_job",
     "gold_stage_job",
     "late_message_alerts",
+    "new_field_backfill",
 ]
 
 
