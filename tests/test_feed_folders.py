@@ -25,6 +25,7 @@ JOBS = [
     "gold_stage_job",
     "late_message_alerts",
     "new_field_backfill",
+    "load_reconciliation",
 ]
 
 
