@@ -26,6 +26,7 @@ JOBS = [
     "late_message_alerts",
     "new_field_backfill",
     "load_reconciliation",
+    "new_topic_onboarding",
 ]
 
 
