@@ -15,6 +15,7 @@ ROWS_OF = {  # jobs that return a row for every message of these topics
     "flatten_policies": ["policies"],
     "flatten_risk_assessment": ["risk_assessment"],
     "rescue_all_topics": TOPIC_ORDER,
+    "rescue_records": ["claims"],
 }
 JOBS = [
     *ROWS_OF,
