@@ -29,6 +29,7 @@ JOBS = [
     "new_field_backfill",
     "load_reconciliation",
     "new_topic_onboarding",
+    "vault_stage_job",
 ]
 
 
