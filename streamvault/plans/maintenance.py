@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
-from streamvault.operators.vault import current_satellite
+from streamvault.operators.vault import without_superseded
 from streamvault.plans.loads import VAULT, read_vault
 from streamvault.plans.stages import RULE_LAYER, StageContext
 from streamvault.streaming.layers import BRONZE, FLATTEN
@@ -28,7 +28,7 @@ def compact_tables(ctx: StageContext, target_bytes: int = TARGET_BYTES, workers:
     def compact(layer: str, name: str) -> tuple:
         before = len(store.files(layer, name))
         key = hash_keys.get(name) if layer == VAULT else None
-        store.compact(layer, name, target_bytes, (lambda rows: current_satellite(rows, key, keep_seq=True)) if key else None)
+        store.compact(layer, name, target_bytes, (lambda rows: without_superseded(rows, key)) if key else None)
         rows = read_vault(store, ctx.model, name) if layer == VAULT else store.read(layer, name)
         return RULE_LAYER if layer == VAULT else layer, name, rows.count(), before, len(store.files(layer, name))
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamvault.plans import policy_jobs as jobs
+from streamvault.operators.vault import without_superseded
 from streamvault.plans.maintenance import compact_tables
 from streamvault.plans.policy_model import PAYMENTS
 from streamvault.plans.stages import bronze_stage, flatten_stage, retype_topic, vault_stage
@@ -98,6 +99,25 @@ def test_replaced_table_is_always_whole(spark, scratch):
         draft.publish("gold", "numbers")
 
 
+def test_compaction_leaves_rows_in_their_order(spark, scratch):
+    """Files are joined as they are; their rows are not dealt out anew."""
+    store = TableStore(spark, scratch)
+    for part in range(6):
+        store.append(spark.range(part * 50_000, (part + 1) * 50_000, 1, 1), "bronze", "numbers")
+    assert store.compact("bronze", "numbers", 150_000)
+    for file in store.files("bronze", "numbers"):
+        ids = [r["id"] for r in spark.read.parquet(file).collect()]
+        assert all(b == a + 1 or b % 50_000 == 0 for a, b in zip(ids, ids[1:]))
+
+
+def test_only_replaced_versions_go(spark):
+    """Made-up versions: one replaced, one stored twice, one without a time replaced."""
+    rows = [("a", 1, "old", 1), ("a", 1, "new", 2), ("a", 2, "x", 1), ("b", 1, "y", 1), ("b", 1, "y", 1), ("c", None, "old", 1), ("c", None, "new", 3)]
+    stored = spark.createDataFrame(rows, "k string, load_date int, v string, _load_seq bigint")
+    left = sorted(map(tuple, without_superseded(stored, "k").collect()), key=str)
+    assert left == sorted([("a", 1, "new", 2), ("a", 2, "x", 1), ("b", 1, "y", 1), ("c", None, "new", 3)], key=str)
+
+
 @pytest.mark.parametrize("target", [1 << 30, 20_000])
 def test_compaction_is_unnoticed(spark, sf0001, scratch, target):
     """Readers and streams go on as before, and no two small files remain."""
